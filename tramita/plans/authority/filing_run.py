@@ -3,8 +3,7 @@
 A run publishes one load of JSON tables: per flow its records (``alta``, ``anexo``, ``baja``) and
 one of them as a sample (``alta_sample`` and so on), and a ``summary`` of what the ledger removed.
 
-The functions named after one flow run it alone and return its records. They take the keyword
-arguments of ``run_authority_filing``.
+The functions named after one flow run it alone and return its records.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,21 @@ SUMMARY = Table(
 )
 
 
+class FlowOptions(TypedDict, total=False):
+    """The arguments of ``run_authority_filing`` that a single flow takes."""
+
+    employer: Employer
+    ledger: str
+    require_ledger: bool
+    output: str
+
+
+class RunOptions(FlowOptions, total=False):
+    """All arguments of ``run_authority_filing``."""
+
+    flows: Sequence[str]
+
+
 @dataclass(frozen=True)
 class AuthorityRun:
     """What a run has published."""
@@ -168,22 +183,28 @@ def _summary(flows: list[str], candidates: list[DataFrame], filed: DataFrame) ->
     )
 
 
-def authority_filing_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def authority_filing_run(
+    spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]
+) -> DataFrame:
     """Prepare all three flows and return, per flow, what the ledger removed and what is left."""
     return run_authority_filing(spark, data_dir, **options).summary()
 
 
-def hires_to_file(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def hires_to_file(spark: SparkSession, data_dir: str, **options: Unpack[FlowOptions]) -> DataFrame:
     """New hires that the authority hasn't registered yet, on its form."""
     return run_authority_filing(spark, data_dir, flows=[HIRE], **options).records(HIRE)
 
 
-def annexes_to_file(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def annexes_to_file(
+    spark: SparkSession, data_dir: str, **options: Unpack[FlowOptions]
+) -> DataFrame:
     """Contract annexes that the authority hasn't registered yet, on its form."""
     return run_authority_filing(spark, data_dir, flows=[ANNEX], **options).records(ANNEX)
 
 
-def terminations_to_file(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def terminations_to_file(
+    spark: SparkSession, data_dir: str, **options: Unpack[FlowOptions]
+) -> DataFrame:
     """Terminations that the authority hasn't registered yet, on its form."""
     return run_authority_filing(spark, data_dir, flows=[TERMINATION], **options).records(TERMINATION)
 

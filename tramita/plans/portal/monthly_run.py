@@ -8,8 +8,7 @@ A run publishes one load with these JSON tables:
   to, so its tenant gets no records from that report rather than an incomplete set;
 * ``summary``: per tenant and endpoint, whether it was served, the period and the record count.
 
-The functions named after one endpoint run it alone and return its records. They take the keyword
-arguments of ``run_portal_filing``.
+The functions named after one endpoint run it alone and return its records.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +55,20 @@ SUMMARY = Table(
 )
 
 
+class FeedOptions(TypedDict, total=False):
+    """The arguments of ``run_portal_filing`` that a single endpoint takes."""
+
+    run_date: date
+    tenants: Sequence[str]
+    output: str
+
+
+class RunOptions(FeedOptions, total=False):
+    """All arguments of ``run_portal_filing``."""
+
+    endpoints: Sequence[str]
+
+
 @dataclass(frozen=True)
 class PortalRun:
     """What a run has published."""
@@ -179,75 +193,101 @@ def _summary(
     return counts.withColumns({name: F.when(F.col("ok"), value) for name, value in shown.items()})
 
 
-def monthly_portal_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def monthly_portal_run(
+    spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]
+) -> DataFrame:
     """Run all thirteen endpoints and return the summary per tenant and endpoint."""
     return run_portal_filing(spark, data_dir, **options).summary()
 
 
-def _records(spark: SparkSession, data_dir: str, endpoint: str, options: dict) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str, endpoint: str, options: FeedOptions) -> DataFrame:
     return run_portal_filing(spark, data_dir, endpoints=[endpoint], **options).records(endpoint)
 
 
-def signed_safety_kits(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def signed_safety_kits(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Last month's signed risk-prevention kits, once per requirement that they fulfil."""
     return _records(spark, data_dir, "kpr", options)
 
 
-def signed_contracts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def signed_contracts(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Last month's signed work contracts, once per requirement that they fulfil."""
     return _records(spark, data_dir, "contrato", options)
 
 
-def folder_settlements(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def folder_settlements(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Final settlements put into workers' folders last month."""
     return _records(spark, data_dir, "finiquito", options)
 
 
-def folder_ppe_deliveries(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def folder_ppe_deliveries(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Receipts for protective equipment put into workers' folders last month."""
     return _records(spark, data_dir, "epp", options)
 
 
-def folder_course_certificates(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def folder_course_certificates(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Guard course certificates put into workers' folders last month."""
     return _records(spark, data_dir, "os10", options)
 
 
-def folder_background_checks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def folder_background_checks(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Background certificates put into workers' folders last month."""
     return _records(spark, data_dir, "antecedentes", options)
 
 
-def folder_identity_cards(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def folder_identity_cards(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Copies of identity cards put into workers' folders last month."""
     return _records(spark, data_dir, "cedula", options)
 
 
-def folder_exit_letters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def folder_exit_letters(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Dismissal and resignation letters put into workers' folders last month."""
     return _records(spark, data_dir, "cdrv", options)
 
 
-def folder_ppe_trainings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def folder_ppe_trainings(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Records of training with protective equipment put into workers' folders last month."""
     return _records(spark, data_dir, "cuepp", options)
 
 
-def folder_relocation_annexes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def folder_relocation_annexes(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Annexes for a move to another site put into workers' folders last month."""
     return _records(spark, data_dir, "anexotraslado", options)
 
 
-def attendance_books(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def attendance_books(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Workers whose attendance book for last month is due, with the portal's name for the site."""
     return _records(spark, data_dir, "asistencia", options)
 
 
-def payslip_sites(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def payslip_sites(spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:
     """Sites and cost centres whose payslips for last month are due."""
     return _records(spark, data_dir, "liquidaciones", options)
 
 
-def bank_transfer_proofs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def bank_transfer_proofs(
+    spark: SparkSession, data_dir: str, **options: Unpack[FeedOptions]
+) -> DataFrame:
     """Proofs of wage transfers of any date, with the portal's name for the site."""
     return _records(spark, data_dir, "transferencias", options)

@@ -1,0 +1,38 @@
+"""Reports that lie in JSON files just as the HR system sent them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tramita.operators.shaping import conform, normalize_columns
+
+
+def read_json_report(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """One report as a table of text with normal headers.
+
+    Each file holds an array of objects or a single object; anything else raises, as do two headers
+    with the same normal name. With a ``schema`` the result has exactly its columns, even if the
+    report is empty. Without one it has the columns that were sent.
+    """
+    options = {"multiLine": True, "primitivesAsString": True, "mode": "FAILFAST"}
+    rows = normalize_columns(spark.read.json(path, **options))
+    return rows if schema is None else conform(rows, schema)
+
+
+def read_pull_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files laid out as ``tenant=<tenant>/report=<report>/*.json``, in the shape of pulls.
+
+    Unlike ``read_json_report``, landing these copes with headers that differ from file to file and
+    sets bad files aside. A filter on tenant or report skips the other folders.
+    """
+    schema = "value string, tenant string, report string"
+    files = spark.read.schema(schema).text(path, wholetext=True, pathGlobFilter="*.json")
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("pull_id"),
+        "tenant",
+        "report",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("pulled_at"),
+        F.col("value").alias("body"),
+    )
