@@ -39,12 +39,15 @@ def _meet(
 ) -> DataFrame:
     probes = _with_signatures(texts, block, _edit_layouts(growths))
     unedited = [(first, second, 0, 0) for first, second in combinations(range(SEGMENTS), 2)]
-    index = _with_signatures(known, block, unedited).withColumnRenamed("text", "other")
+    index = _with_signatures(known, block, unedited).select(
+        "signature", F.col("text").alias("other")
+    )
     # Size estimates don't account for the many signatures per text, so a broadcast is ruled out.
     return (
-        probes.join(index.hint("merge"), ["signature", *block])
+        probes.join(index.hint("merge"), "signature")
         .where(wanted)
-        .select(*block, "text", "other", F.levenshtein("text", "other", MAX_EDITS).alias("distance"))
+        .select(*block, "text", "other")
+        .withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .distinct()
     )
@@ -81,5 +84,5 @@ def _with_signatures(
     before = text.substr(F.lit(1), start(first))
     between = text.substr(start(first + 1) + F.col("shift") + 1, start(second) - start(first + 1))
     after = text.substr(start(second + 1) + F.col("growth") + 1, F.col("length"))
-    signature = F.xxhash64(unedited_length, first, second, before, between, after)
+    signature = F.xxhash64(*block, unedited_length, first, second, before, between, after)
     return rows.select(*block, "text", signature.alias("signature"))

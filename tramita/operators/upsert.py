@@ -6,8 +6,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tramita.operators.shaping import keep_values
 from tramita.sources.store import Store, Table
 
 
@@ -31,9 +31,9 @@ class KeyedTable:
         columns = self.table.struct.names
         rows = changes.select(columns)
         if store.loads(self.table):
-            (partition,) = self.table.partition_by
+            partition = F.col(self.table.partition_by[0]).cast("string")
             touched = [row[0] for row in rows.select(partition).distinct().collect()]
-            rows = keep_values(store.read_current(self.table), partition, touched).union(rows)
+            rows = store.read_current(self.table).where(partition.isin(touched)).union(rows)
         keys = [name for name in columns if name not in self.measures]
         combined = [combine(name).alias(name) for name, combine in self.measures.items()]
         return rows.groupBy(keys).agg(*combined)

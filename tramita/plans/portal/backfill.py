@@ -17,6 +17,7 @@ from tramita.operators.joins import broadcast_if_small
 from tramita.operators.shaping import stack
 from tramita.plans.portal.documents import DOCUMENT_REPORTS, MALFORMED_SCHEMA, read_documents
 from tramita.plans.portal.feeds import attach_requirements
+from tramita.sources.scratch import materialize
 from tramita.sources.store import Store, Table
 from tramita.sources.tables import read_table
 
@@ -55,45 +56,48 @@ def backfill_portal_months(
     singly: history is rebuilt as far as it can be.
     """
     store = Store(spark, output)
+    month = F.col("month").cast("string")
+    finished = _months(store.read_current(FINISHED)) - {str(day.replace(day=1)) for day in redo}
     closed = Period(date.min, Period.month_before(run_date).last_day)
-    pending = _months(read_documents(spark, data_dir, period=closed), "flog")
-    pending -= _months(store.read_current(FINISHED), "month")
-    pending = sorted(pending | {day.replace(day=1) for day in redo if day <= closed.last_day})
+    documents = read_documents(spark, data_dir, period=closed).withColumn(
+        "month", month_of(F.col("flog"))
+    )
+    catalogue = read_table(spark, data_dir, "requirement_catalogue")
+    counts = materialize(_counts(documents.where(~month.isin(finished)), catalogue))
+    pending = sorted(_months(counts) | {str(day.replace(day=1)) for day in redo})
 
+    tables = {
+        QUARANTINE: stack(
+            report.malformed_rows(read_table(spark, data_dir, report.table))
+            for report in DOCUMENT_REPORTS
+        )
+    }
     per_step = max(1, math.ceil(len(pending) / steps))
     for first in range(0, max(1, len(pending)), per_step):
-        _rebuild(store, data_dir, pending[first : first + per_step], quarantine=first == 0)
+        months = pending[first : first + per_step]
+        if months:
+            span = Period.of_months(date.fromisoformat(months[0]), date.fromisoformat(months[-1]))
+            due = documents.where(span.holds_text(F.col("raw_flog")) & month.isin(months))
+            tables[RECORDS] = attach_requirements(due, catalogue)
+            tables[FINISHED] = counts.where(month.isin(months))
+        _publish(store, tables, months)
+        tables = {}
     return store.read_current(FINISHED)
 
 
-def _months(rows: DataFrame, column: str) -> set[date]:
-    """The distinct months of a column, of which the calendar allows only so many."""
-    return {row[0] for row in rows.select(month_of(F.col(column))).distinct().collect()}
+def _months(rows: DataFrame) -> set[str]:
+    """The distinct months of the rows, of which the calendar allows only so many."""
+    return {row[0] for row in rows.select(F.col("month").cast("string")).distinct().collect()}
 
 
-def _rebuild(store: Store, data_dir: str, months: list[date], quarantine: bool) -> None:
-    spark, tables = store.spark, {}
-    if months:
-        documents = (
-            read_documents(spark, data_dir, period=Period.of_months(months[0], months[-1]))
-            .withColumn("month", month_of(F.col("flog")))
-            .where(F.col("month").isin([F.lit(str(month)).cast("date") for month in months]))
-        )
-        catalogue = read_table(spark, data_dir, "requirement_catalogue")
-        tables[RECORDS] = attach_requirements(documents, catalogue)
-        tables[FINISHED] = _counts(documents, catalogue)
-    if quarantine:
-        tables[QUARANTINE] = stack(
-            report.malformed_rows(read_table(spark, data_dir, report.table))
-            for report in DOCUMENT_REPORTS
-        )
+def _publish(store: Store, tables: dict[Table, DataFrame], months: list[str]) -> None:
     with store.new_load() as load:
         load.write(tables)
         # A month that has lost all its documents still has to replace what was there.
-        for month in months:
-            for table in (RECORDS, FINISHED):
+        for table in (RECORDS, FINISHED):
+            for month in months:
                 (load.folder_of(table) / f"month={month}").create()
-    log.info("finished months: %s", ", ".join(map(str, months)) or "none were pending")
+    log.info("finished months: %s", ", ".join(months) or "none were pending")
 
 
 def _counts(documents: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -29,8 +29,9 @@ class Folder:
         return self._files.exists(self._path)
 
     def create(self) -> None:
-        """Make the folder and its parents."""
-        self._files.mkdirs(self._path)
+        """Make the folder and its parents, unless it exists."""
+        if not self.exists():
+            self._files.mkdirs(self._path)
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if it doesn't exist."""

@@ -20,12 +20,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared.rstrip('/')}/tramita-{context.applicationId}/{name}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to scratch and read them back, in their own session or in ``spark``.
 
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the true
-    size of the rows.
+    size of the rows. A micro-batch that is read back in the main session can be used repeatedly
+    without touching the stream's state, and with adaptive execution, which stateful streams lack.
     """
-    path = scratch_path(rows.sparkSession, "step")
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -37,12 +37,8 @@ def read_checked(
     return read_table(spark, data_dir, name).select([c for c in declared if c in present])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder. A pattern matches a single file as well.
     return reader.parquet(table_path(escape_glob(data_dir), f"{{{name}}}"))

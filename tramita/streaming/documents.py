@@ -16,7 +16,7 @@ from tramita.plans.portal.uploads import document_attempts
 from tramita.plans.results.posts import portal_results
 from tramita.sources.store import Load, Store, Table
 from tramita.sources.tables import read_table, stream_table
-from tramita.streaming.runner import catch_up
+from tramita.streaming.runner import FILES_PER_BATCH, catch_up
 
 # A portal's success confirms a document if it comes within this many days of the log time.
 CONFIRMATION_DAYS = 60
@@ -47,15 +47,15 @@ def stream_report_landing(
     data_dir: str,
     *,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Land raw responses as they arrive, and account per tenant, report and day for each pull."""
+    store = Store(spark, output)
 
-    def land(pulls: DataFrame, load: Load, _: Store) -> None:
+    def land(pulls: DataFrame, load: Load) -> None:
         land_pulls(load, pulls)
         load.write({LANDING_ACCOUNT: _account(pulls, load)})
 
-    store = Store(spark, output)
     catch_up(stream_table(spark, data_dir, "report_pulls", files_per_batch), store, land)
     totals = [F.sum(name).alias(name) for name in ACCOUNT_COUNTS]
     return store.read_all(LANDING_ACCOUNT).groupBy(*ACCOUNT_KEY).agg(*totals)
@@ -86,12 +86,13 @@ def stream_documents_to_file(
     data_dir: str,
     *,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Feed the portals without waiting for month end: each new document once per requirement.
 
     A document that is delivered again adds nothing. Rows with a malformed log time are quarantined.
     """
+    store = Store(spark, output)
     documents, malformed = [], []
     for report in DOCUMENT_REPORTS:
         rows = stream_table(spark, data_dir, report.table, files_per_batch)
@@ -104,10 +105,9 @@ def stream_documents_to_file(
         .withColumns({"month": month_of(F.col("flog")), "table": F.lit(FILING_RECORDS.name)})
     )
 
-    def append(batch: DataFrame, load: Load, _: Store) -> None:
+    def append(batch: DataFrame, load: Load) -> None:
         load.write_routed(batch, ["tenant"])
 
-    store = Store(spark, output)
     catch_up(stack([records, *malformed]), store, append)
     return store.read_all(FILING_RECORDS)
 
@@ -117,9 +117,10 @@ def stream_document_confirmations(
     data_dir: str,
     *,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Match folder documents with the posts that confirm them, whichever arrives first."""
+    store = Store(spark, output)
     key = ["tenant", "endpoint", "worker_key", "doc_name", "doc_date"]
     flog, confirmed_at = F.col("flog"), F.col("confirmed_at")
     folders = stream_table(spark, data_dir, FOLDERS.table, files_per_batch)
@@ -144,9 +145,8 @@ def stream_document_confirmations(
         .withColumnRenamed("doc_name", "nombre_documento")
     )
 
-    def append(batch: DataFrame, load: Load, _: Store) -> None:
+    def append(batch: DataFrame, load: Load) -> None:
         load.write({CONFIRMATIONS: batch})
 
-    store = Store(spark, output)
     catch_up(confirmations, store, append)
     return store.read_all(CONFIRMATIONS)

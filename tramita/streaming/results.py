@@ -19,9 +19,10 @@ from tramita.plans.results.posts import (
     portal_results,
 )
 from tramita.plans.results.recording import write_results
+from tramita.sources.scratch import materialize
 from tramita.sources.store import Load, Store, Table
 from tramita.sources.tables import stream_table
-from tramita.streaming.runner import catch_up, computed_once
+from tramita.streaming.runner import FILES_PER_BATCH, catch_up
 
 # A robot that posts nothing for longer than this has ended its session.
 SESSION_GAP_SECONDS = 30 * 60
@@ -47,7 +48,7 @@ STUCK_FILINGS = Table(
 
 
 def stream_posts(
-    spark: SparkSession, data_dir: str, routes: Sequence[str], files_per_batch: int | None
+    spark: SparkSession, data_dir: str, routes: Sequence[str], files_per_batch: int
 ) -> DataFrame:
     """The posts to some routes as they arrive, each once however late it is delivered again."""
     posts = stream_table(spark, data_dir, "result_posts", files_per_batch)
@@ -59,18 +60,17 @@ def stream_results_to_ledger(
     data_dir: str,
     *,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append each accepted post of authority results to its ledger, exactly once.
 
     Refused posts are quarantined. ``output`` can be given to the filing run as its ``ledger``.
     """
+    store = Store(spark, output)
 
-    def append(batch: DataFrame, load: Load, _: Store) -> None:
-        with computed_once(batch) as posts:
-            write_results(load, posts, AUTHORITY_ROUTES)
+    def append(batch: DataFrame, load: Load) -> None:
+        write_results(load, materialize(batch, spark), AUTHORITY_ROUTES)
 
-    store = Store(spark, output)
     catch_up(stream_posts(spark, data_dir, AUTHORITY_ROUTES, files_per_batch), store, append)
     return store.read_all(APPENDED)
 
@@ -80,9 +80,10 @@ def stream_portal_error_rates(
     data_dir: str,
     *,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Failures per portal and tenant in one-hour windows every 15 minutes, with an outage alert."""
+    store = Store(spark, output)
     results = portal_results(stream_posts(spark, data_dir, [PORTAL_ROUTE], files_per_batch))
     rates = (
         results.groupBy("dominio", "cliente", F.window("fecha_carga", "1 hour", "15 minutes"))
@@ -91,12 +92,10 @@ def stream_portal_error_rates(
         .withColumn("alert", is_outage(F.col("results"), F.col("failures")))
     )
 
-    def update(batch: DataFrame, load: Load, stored: Store) -> None:
-        with computed_once(batch) as changed:
-            kept = _unchanged(stored, ERROR_RATES, changed, ["dominio", "cliente", "window_start"])
-            load.write({ERROR_RATES: stack([kept, changed])})
+    def update(batch: DataFrame, load: Load) -> None:
+        keys = ["dominio", "cliente", "window_start"]
+        load.write({ERROR_RATES: _updated(store, ERROR_RATES, batch, keys)})
 
-    store = Store(spark, output)
     catch_up(rates, store, update, mode="update")
     return store.read_latest(ERROR_RATES)
 
@@ -106,16 +105,17 @@ def stream_upload_sessions(
     data_dir: str,
     *,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The upload robots' working sessions per tenant.
 
     New posts are merged with the stored sessions, so a late post can extend one or join two.
     Spark's own session windows would gather all of a tenant's posts in one task.
     """
+    store = Store(spark, output)
     results = portal_results(stream_posts(spark, data_dir, [PORTAL_ROUTE], files_per_batch))
 
-    def extend(batch: DataFrame, load: Load, stored: Store) -> None:
+    def extend(batch: DataFrame, load: Load) -> None:
         posts = batch.groupBy("cliente", "post_id").agg(
             F.min("fecha_carga").alias("start"),
             F.max("fecha_carga").alias("end"),
@@ -124,10 +124,9 @@ def stream_upload_sessions(
             F.count_if("success").alias("successes"),
         )
         totals = dict.fromkeys(["posts", "results", "successes"], F.sum)
-        known = stack([stored.read_latest(SESSIONS), posts])
+        known = stack([store.read_latest(SESSIONS), posts])
         load.write({SESSIONS: merge_sessions(known, ["cliente"], SESSION_GAP_SECONDS, totals)})
 
-    store = Store(spark, output)
     catch_up(results.select("cliente", "post_id", "fecha_carga", "success"), store, extend)
     renamed = {"start": "session_start", "end": "session_end"}
     return store.read_latest(SESSIONS).withColumnsRenamed(renamed)
@@ -138,9 +137,10 @@ def stream_stuck_filings(
     data_dir: str,
     *,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A live list of the filings that keep failing. Any success takes a filing off it for good."""
+    store = Store(spark, output)
     filing = ["flow", "ledger_key"]
     rows = attempts(stream_table(spark, data_dir, "filing_ledger", files_per_batch)).select(
         *filing, "fecha_carga", "success", F.when(~F.col("success"), F.col("detalle")).alias("detalle")
@@ -159,17 +159,18 @@ def stream_stuck_filings(
         .withColumns({"last_load": F.col("last.fecha_carga"), "last_detalle": F.col("last.detalle")})
     )
 
-    def update(batch: DataFrame, load: Load, stored: Store) -> None:
-        with computed_once(batch) as changed:
-            stuck = changed.where(~F.col("filed") & (F.col("attempts") >= STUCK_ATTEMPTS))
-            kept = _unchanged(stored, STUCK_FILINGS, changed, filing)
-            load.write({STUCK_FILINGS: stack([kept, stuck])})
+    def update(batch: DataFrame, load: Load) -> None:
+        stuck = ~F.col("filed").eqNullSafe(True) & (F.col("attempts") >= STUCK_ATTEMPTS)
+        load.write({STUCK_FILINGS: _updated(store, STUCK_FILINGS, batch, filing).where(stuck)})
 
-    store = Store(spark, output)
     catch_up(states.drop("last"), store, update, mode="update")
     return store.read_latest(STUCK_FILINGS)
 
 
-def _unchanged(store: Store, table: Table, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored rows for which a batch of updates brings nothing new."""
-    return balanced_join(store.read_latest(table), changed, keys, "left_anti", unique_right=True)
+def _updated(store: Store, table: Table, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored table with the rows of an update-mode batch in place of their old versions."""
+    if not store.last_number():
+        return batch
+    changed = materialize(batch, store.spark)
+    kept = balanced_join(store.read_latest(table), changed, keys, "left_anti", unique_right=True)
+    return stack([kept, changed])

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -19,11 +18,14 @@ STATE_SETTINGS = {
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-BatchWriter = Callable[[DataFrame, Load, Store], None]
+# The most files that one micro-batch takes, which bounds the work that a stop can undo.
+FILES_PER_BATCH = 1000
 
 
-def catch_up(stream: DataFrame, store: Store, write: BatchWriter, mode: str = "append") -> None:
-    """Process all that has arrived, calling ``write(batch, load, store)`` for each micro-batch.
+def catch_up(
+    stream: DataFrame, store: Store, write: Callable[[DataFrame, Load], None], mode: str = "append"
+) -> None:
+    """Process all that has arrived, calling ``write(batch, load)`` for each micro-batch.
 
     Batch n becomes load n + 1, so the store must belong to this stream alone. If a stop came
     between publishing a load and Spark noting its batch as done, the batch is replayed: it is then
@@ -34,15 +36,14 @@ def catch_up(stream: DataFrame, store: Store, write: BatchWriter, mode: str = "a
         raise ValueError(f"{store.folder.path} holds loads that this stream didn't write")
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        own = Store(batch.sparkSession, store.folder.path)
-        published = own.last_number()
+        published = store.last_number()
         if published == batch_id + 1:
             batch.write.format("noop").mode("append").save()
         elif published == batch_id:
-            with own.new_load() as load:
-                write(batch, load, own)
+            with store.new_load() as load:
+                write(batch, load)
         else:
-            raise ValueError(f"{own.folder.path} has {published} loads before batch {batch_id}")
+            raise ValueError(f"{store.folder.path} has {published} loads before batch {batch_id}")
 
     settings = dict(STATE_SETTINGS)
     if spark.sparkContext.master.startswith("local"):
@@ -60,13 +61,3 @@ def catch_up(stream: DataFrame, store: Store, write: BatchWriter, mode: str = "a
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch that is used more than once, so that its state is updated only once."""
-    batch.persist().count()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
