@@ -1,7 +1,9 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import AwkwardTables
-from tests.support import sample_data, start_spark, write_tables
+from tests.support import add_rows, sample_data, start_spark, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +35,12 @@ def sample():
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).all_tables())
+    """The awkward tables in three files each, so that a key's rows start out in several tasks."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for table, rows in AwkwardTables(seed=1).all_tables().items():
+        for part in range(3):
+            add_rows(folder, table, rows[part::3])
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +48,32 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tmp_path_factory):
+    """Starts the module's ``run_case`` for all of its selected tests, several at a time.
+
+    A job over small tables keeps about one core busy. Each case gets a session of its own, a new
+    folder and the test's parameters, with ``data`` replaced by the fixture that it names.
+    """
+
+    def start(item):
+        case = dict(item.callspec.params, folder=tmp_path_factory.mktemp("case"))
+        if "data" in case:
+            case["data"] = request.getfixturevalue(case["data"])
+        return pool.submit(lambda: request.module.run_case(spark.newSession(), **case))
+
+    items = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {item: start(item) for item in items if "outcome" in item.fixturenames}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, outcomes):
+    """A function that waits for this test's case, and returns its result or raises its error."""
+    return outcomes[request.node].result
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Write the given input tables, and return their folder."""

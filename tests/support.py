@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from importlib import import_module
 from pathlib import Path
 from uuid import uuid4
 
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tramita.jobs import JOBS
 from tramita.session import build_session
 from tramita.sources.schemas import SCHEMAS
 
@@ -26,6 +28,8 @@ def start_spark(scratch: Path) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.driver.memory": "6g",
+            # The tables are tiny, so compiling quickly pays more than compiling well.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -55,6 +59,12 @@ def write_tables(data_dir: Path, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
+def statement_of(job: str) -> str | None:
+    """The SQL that states a job's result, from the module beside the job's own, if any does."""
+    package = JOBS[job].__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.sql"), job.upper(), None)
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The rows of a DuckDB statement over the input tables."""
     return _execute(data_dir, statement)[1]

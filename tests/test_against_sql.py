@@ -1,20 +1,16 @@
 """Every job whose result SQL can state gives that result, on ordinary, awkward and empty tables."""
 
-from importlib import import_module
-
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, statement_of
 from tramita.jobs import JOBS
 
 
-def statement_of(name):
-    package = JOBS[name].__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.sql"), name.upper(), None)
+def run_case(spark, folder, name, data):
+    assert_matches_sql(JOBS[name](spark, data), data, statement_of(name))
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-def test_job_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(name))
+def test_job_matches_its_sql(outcome, name, data):
+    outcome()

@@ -1,9 +1,12 @@
 import json
 from datetime import timedelta
 
+import pytest
+
 from tests.rows import NOON, pull
-from tests.support import tuples
+from tests.support import add_rows, tuples
 from tramita.plans.landing import pulls, roster
+from tramita.plans.landing.reports import read_report
 from tramita.sources.schemas import SCHEMAS
 from tramita.sources.store import Store
 
@@ -51,17 +54,38 @@ def test_objects_land_under_their_normal_headers(spark, tables, output):
         (2, 0, "1-9", "12"),
     ]
 
-    (load,) = Store(spark, output).loads()
-    assert tuples(pulls.read_landed(load, "asistencia", ["sur"]), "pull_id") == [(2,)]
-    signatures = pulls.read_landed(load, "firmas")
+    store = Store(spark, output)
+    assert tuples(pulls.read_landed(store, "asistencia", ["sur"]), "pull_id") == [(2,)]
+    signatures = pulls.read_landed(store, "firmas")
     assert signatures.isEmpty() and "firma_del_colaborador" in signatures.columns
 
 
+def test_landing_again_adds_only_the_new_pulls(spark, tables, output):
+    data = tables(report_pulls=[pull(1, GOOD), pull(2, None)])
+    pulls.land_report_pulls(spark, data, output=output)
+    add_rows(data, "report_pulls", [pull(3, GOOD)])
+    assert tuples(pulls.land_report_pulls(spark, data, output=output), "pull_id") == [(1,), (3,)]
+    assert tuples(Store(spark, output).read_all(pulls.UNUSABLE_PULLS), "pull_id") == [(2,)]
+
+
+def test_a_landed_listing_takes_the_place_of_the_stored_one(spark, tables, output):
+    known = {"tenant": "norte", "instalacion": "Sur", "cecos": "old"}
+    listed = [known | {"rut": "1.-9"}, known | {"rut": "2-7"}, known]
+    data = tables(roster_report=listed, report_pulls=[pull(1, GOOD), pull(2, GOOD)])
+    with pytest.raises(FileNotFoundError, match="nothing has been landed"):
+        read_report(spark, data, "roster_report", landed=output)
+
+    pulls.land_report_pulls(spark, data, output=output)
+    current = read_report(spark, data, "roster_report", landed=output)
+    assert tuples(current, "rut", "cecos") == [(None, "old"), ("1-9", "12"), ("2-7", "old")]
+
+
 def test_the_latest_pulled_row_wins_whatever_the_order_of_merges(spark, tables, output):
     known = {"tenant": "norte", "instalacion": "Sur", "cecos": "old", "faceid_enrolado": "SI"}
     newer = pull(1, GOOD)
     older = pull(2, GOOD.replace("12", "11"), pulled_at=NOON - timedelta(days=1))
-    data = tables(roster_report=[known | {"rut": "1.-9"}, known | {"rut": "2-7"}], report_pulls=[newer])
+    listed = [known | {"rut": "1.-9"}, known | {"rut": "2-7"}]
+    data = tables(roster_report=listed, report_pulls=[newer])
     roster.roster_upsert(spark, data, output=output)
 
     store = Store(spark, output)

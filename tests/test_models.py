@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.rows import NOON, attempt, folder_document, hire, post, result
-from tests.support import add_rows, assert_matches_sql, tuples
+from tests.support import add_rows, assert_matches_sql, tuples, write_tables
 from tramita.models import sql
 from tramita.models.base_pay import base_pay_model
 from tramita.models.document_types import document_type_model
@@ -32,41 +32,49 @@ def reported_quality(output):
 
 def one_hire_and_document(day):
     contract = hire(fecha_suscrpcion=day, fecha_ini_relaboral=day, sueldo_base="600000")
-    return {"contract_report": [contract], "folder_report": [folder_document(flog=f"{day} 10:00:00")]}
+    document = folder_document(flog=f"{day} 10:00:00")
+    return {"contract_report": [contract], "folder_report": [document]}
 
 
-@pytest.fixture
-def no_history(tables):
-    return tables(**one_hire_and_document("2025-09-01"))
+def write_one_example(folder):
+    data = write_tables(folder, **one_hire_and_document("2025-09-01"))
+    for table, rows in one_hire_and_document("2024-03-01").items():
+        add_rows(data, table, rows)
+    add_rows(data, "filing_ledger", [attempt(fecha_contrato=date(2024, 3, 1), estado="Error")])
+    return data
 
 
-@pytest.fixture
-def one_example(no_history):
-    for table, rows in one_hire_and_document("2024-03-01").items():
-        add_rows(no_history, table, rows)
-    add_rows(no_history, "filing_ledger", [attempt(fecha_contrato=date(2024, 3, 1), estado="Error")])
-    return no_history
+@pytest.fixture(scope="module")
+def no_history(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("data"), **one_hire_and_document("2025-09-01"))
+
+
+@pytest.fixture(scope="module")
+def one_example(tmp_path_factory):
+    return write_one_example(tmp_path_factory.mktemp("data"))
+
+
+def run_case(spark, folder, data, job, held_out, valid):
+    assert_matches_sql(job(spark, data).where(valid).drop(*PREDICTED), data, held_out)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty", "no_history", "one_example"])
 @pytest.mark.parametrize("job, held_out, valid", MODELS, ids=MODEL_NAMES)
-def test_exactly_the_held_out_rows_are_scored(spark, request, data, job, held_out, valid):
-    data_dir = request.getfixturevalue(data)
-    scores = job(spark, data_dir)
-    assert_matches_sql(scores.where(valid).drop(*PREDICTED), data_dir, held_out)
+def test_exactly_the_held_out_rows_are_scored(outcome, data, job, held_out, valid):
+    outcome()
 
 
 @pytest.mark.parametrize(
-    "job, outcome, least",
+    "job, label, least",
     [(filing_rejection_model, "rejected", 0.70), (early_exit_model, "left_early", 0.65)],
 )
-def test_risks_rank_the_held_out_outcomes(spark, sample, output, job, outcome, least):
+def test_risks_rank_the_held_out_outcomes(spark, sample, output, job, label, least):
     rows = job(spark, sample, output=output).collect()
-    harmless = sorted(row.risk for row in rows if row[outcome] is False)
+    harmless = sorted(row.risk for row in rows if row[label] is False)
     beaten = [
         (bisect_left(harmless, row.risk) + bisect_right(harmless, row.risk)) / 2 / len(harmless)
         for row in rows
-        if row[outcome]
+        if row[label]
     ]
     area = statistics.mean(beaten)
     assert area >= least
@@ -94,10 +102,11 @@ def test_a_saved_model_scores_as_it_did(spark, awkward, output, job):
     assert tuples(job(spark, awkward, model=output)) == trained
 
 
-def test_a_filings_own_outcome_does_not_move_its_risk(spark, one_example):
-    before = tuples(filing_rejection_model(spark, one_example), "rejected", "risk")
-    add_rows(one_example, "filing_ledger", [attempt()])
-    after = tuples(filing_rejection_model(spark, one_example), "rejected", "risk")
+def test_a_filings_own_outcome_does_not_move_its_risk(spark, tmp_path):
+    data = write_one_example(tmp_path)
+    before = tuples(filing_rejection_model(spark, data), "rejected", "risk")
+    add_rows(data, "filing_ledger", [attempt()])
+    after = tuples(filing_rejection_model(spark, data), "rejected", "risk")
     assert before == [(None, after[0][1])] and after[0][0] is False
 
 
@@ -105,10 +114,12 @@ def test_causes_are_found_from_wording_retries_and_outages(spark, tables):
     # All messages are made up for the test.
     def failures(first_rut, *messages):
         ruts = range(first_rut, first_rut + 8)
-        return [attempt(rut=str(r), estado="Error", detalle=f"{m} {r}") for r in ruts for m in messages]
+        texts = [(rut, f"{message} {rut}") for rut in ruts for message in messages]
+        return [attempt(rut=str(rut), estado="Error", detalle=text) for rut, text in texts]
 
     def uploads(hour, successes, *messages):
-        failed = [result(estado="Error", detalle=m, rut=f"{m}{n}") for m in messages for n in range(6)]
+        texts = [(f"{message}{n}", message) for message in messages for n in range(6)]
+        failed = [result(rut=rut, estado="Error", detalle=text) for rut, text in texts]
         received_at = NOON + timedelta(hours=hour)
         return post(hour, "portal", *failed, *[result()] * successes, received_at=received_at)
 
@@ -119,7 +130,10 @@ def test_causes_are_found_from_wording_retries_and_outages(spark, tables):
             *failures(300, "FALTA EL CORREO"),
             *failures(400, "Comuna desconocida"),
         ],
-        result_posts=[uploads(0, 1, "Sin respuesta", "Tiempo agotado"), uploads(1, 40, "Muy grande")],
+        result_posts=[
+            uploads(0, 1, "Sin respuesta", "Tiempo agotado"),
+            uploads(1, 40, "Muy grande"),
+        ],
     )
     causes = {}
     for cause, pattern in tuples(error_cause_clusters(spark, data), "cause", "pattern"):

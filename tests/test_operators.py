@@ -82,12 +82,17 @@ class TestJoins:
     @pytest.fixture
     def everything_is_large(self, configure, monkeypatch):
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+        monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+        monkeypatch.setattr(joins, "ONE_TASK_BYTES", 0)
+
+    @pytest.fixture
+    def many_keys_are_hot(self, everything_is_large, monkeypatch):
         monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
         monkeypatch.setattr(joins, "PROBE_SHARE", 1.0)
 
     @pytest.mark.parametrize("null_safe", [False, True])
     @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-    def test_slicing_hot_keys_changes_no_result(self, spark, everything_is_large, how, null_safe):
+    def test_slicing_hot_keys_changes_no_result(self, spark, many_keys_are_hot, how, null_safe):
         def side(name, counts):
             keys = Counter(counts).elements()
             return spark.createDataFrame(list(enumerate(keys)), f"{name} int, key string")
@@ -97,20 +102,21 @@ class TestJoins:
         match = left.key.eqNullSafe(right.key) if null_safe else left.key == right.key
         plain = left.join(right, match, how).drop(right.key)
 
-        balanced = joins.balanced_join(left, right, ["key"], how, null_safe=null_safe)
+        if how == "left_anti":
+            balanced = joins.anti_join(left, right, ["key"], null_safe=null_safe)
+        else:
+            balanced = joins.balanced_join(left, right, ["key"], how, null_safe=null_safe)
         assert "_slice_of_left" in final_plan(balanced)
         assert tuples(balanced) == tuples(plain)
 
-    def test_a_hot_key_is_joined_in_several_tasks(self, spark, configure):
-        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    @pytest.mark.parametrize("join", [joins.balanced_join, joins.lookup_join])
+    def test_a_hot_key_gets_several_tasks(self, spark, configure, everything_is_large, join):
         configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
         key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
         left = spark.range(1_500_000, numPartitions=16).select(key.alias("key"))
-        joined = joins.balanced_join(left, spark.range(1000).toDF("key"), ["key"], "left")
-        per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(
-            F.count_if(F.col("key") == 0).alias("hot")
-        )
-        hot = [row.hot for row in per_task.collect()]
+        joined = join(left, spark.range(1000).toDF("key"), ["key"], "left")
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+        hot = [count for _, count in tasks.agg(F.count_if(F.col("key") == 0)).collect()]
         assert sum(hot) == 500_000 and max(hot) < 250_000
 
     def test_shared_columns_are_refused(self, spark):
@@ -122,7 +128,8 @@ class TestJoins:
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
         def plan(size):
-            return final_plan(spark.range(5).join(joins.broadcast_if_small(spark.range(size)), "id"))
+            lookup = joins.broadcast_if_small(spark.range(size))
+            return final_plan(spark.range(5).join(lookup, "id"))
 
         assert "BroadcastHashJoin" in plan(100)
         assert "BroadcastHashJoin" not in plan(2_000_000)

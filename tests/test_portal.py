@@ -105,7 +105,7 @@ class TestBackfill:
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(backfill, "_publish", stop_in_august)
-            backfill.backfill_portal_months(spark, data, output=output)
+            backfill.backfill_portal_months(spark, data, output=output, months_per_load=1)
         add_rows(data, "folder_report", self.documents(7, 8))
 
         counts = backfill.backfill_portal_months(spark, data, output=output)

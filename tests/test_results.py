@@ -4,7 +4,7 @@ from pathlib import Path
 
 from tests.rows import NOON, attempt, post, result
 from tests.support import add_rows, tuples
-from tramita.plans.results import ledger, recording, status
+from tramita.plans.results import audits, ledger, recording, status
 from tramita.sources.store import Store
 
 
@@ -61,7 +61,7 @@ class TestCompaction:
         assert tuples(compacted, "fecha_carga", "copies") == expected
         assert tuples(Store(spark, output).read_latest(ledger.COMPACTION_REPORT)) == [(5, 2)]
 
-    def test_the_compacted_ledger_takes_over_and_can_be_compacted_again(self, spark, tables, output):
+    def test_a_compacted_ledger_takes_over_and_can_be_compacted_again(self, spark, tables, output):
         data = tables(
             filing_ledger=[attempt(), attempt(fecha_carga=seconds_later(50))],
             result_posts=[post(1, "alta", result(), received_at=seconds_later(100))],
@@ -76,6 +76,17 @@ class TestCompaction:
         filed = ledger.successful_filing_ids(spark, data, ledger=output)
         assert tuples(filed) == [("alta", "1-9_2025-09-01")]
 
+    def test_audits_see_recorded_results_and_count_the_copies(self, spark, tables, output):
+        failure = {"estado": "Error", "detalle": "Sin firma"}
+        data = tables(
+            filing_ledger=[attempt(**failure)] * 2,
+            result_posts=[post(1, "alta", result(**failure), received_at=seconds_later(5))],
+        )
+        recording.record_hire_results(spark, data, ledger=output)
+        ledger.compact_filing_ledger(spark, data, ledger=output)
+        patterns = audits.filing_error_patterns(spark, data, ledger=output)
+        assert tuples(patterns) == [("alta", "sin firma", 3, 1, 1, seconds_later(5))]
+
 
 def test_status_merge_is_repeatable_and_rewrites_only_the_months_it_touches(spark, tables, output):
     failure = result(estado="Error")

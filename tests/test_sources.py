@@ -5,8 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import tuples
-from tramita.plans.landing.pulls import UNUSABLE_PULLS, land_pulls, read_landed
-from tramita.sources.json_reports import read_json_report, read_pull_files
+from tramita.plans.landing.pulls import UNUSABLE_PULLS, land_report_pulls
+from tramita.sources.json_reports import read_json_report
 from tramita.sources.schemas import text_schema
 from tramita.sources.scratch import materialize, scratch_path
 from tramita.sources.store import Store, Table
@@ -41,6 +41,14 @@ class TestStore:
         rows = [(name, "x") for name in sorted(["", "007", "a/b", "*}[", "_x", "Ñu", "a%20b"])]
         self.publish(store, *rows)
         assert tuples(store.read_current(NOTES)) == rows
+        assert sorted(value for value, _ in store.partitions(NOTES)) == [name for name, _ in rows]
+
+    def test_only_the_chosen_partitions_are_listed(self, store):
+        self.publish(store, ("a", "old"), ("b", "old"))
+        self.publish(store, ("b", "new"))
+        appended, current = store.read_partitions(NOTES, ["b"]), store.read_current(NOTES, ["b"])
+        assert (tuples(appended), tuples(current)) == ([("b", "new"), ("b", "old")], [("b", "new")])
+        assert (len(appended.inputFiles()), len(current.inputFiles())) == (2, 1)
 
     def test_a_load_that_fails_is_never_seen(self, spark, store):
         self.publish(store, ("a", "kept"))
@@ -65,7 +73,8 @@ class TestStore:
 
 class TestScratch:
     def test_intermediate_results_go_to_the_shared_folder(self, spark):
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        shared = named or spark.sparkContext.getCheckpointDir()
         files = materialize(spark.range(3)).inputFiles()
         assert files and all(shared.removeprefix("file:") in file for file in files)
 
@@ -109,9 +118,8 @@ class TestJsonReports:
             folder = tmp_path / "raw" / f"tenant={tenant}" / "report=transferencias"
             folder.mkdir(parents=True)
             (folder / "monday.json").write_text(body)
-        with Store(spark, output).new_load() as load:
-            land_pulls(load, read_pull_files(spark, str(tmp_path / "raw")))
 
-        landed = read_landed(load, "transferencias")
+        landed = land_report_pulls(spark, str(tmp_path), files=str(tmp_path / "raw"), output=output)
         assert tuples(landed, "tenant", "instalacion", "codcecoscr") == [("007", "Sur", "7")]
-        assert tuples(load.read(UNUSABLE_PULLS), "tenant", "body") == [("b", "<html>")]
+        quarantined = Store(spark, output).read_all(UNUSABLE_PULLS)
+        assert tuples(quarantined, "tenant", "body") == [("b", "<html>")]

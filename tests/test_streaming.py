@@ -2,15 +2,17 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import MALFORMED_TIMES, AwkwardTables
-from tests.rows import NOON, attempt, hire, post, result
-from tests.support import add_rows, assert_matches_sql, tuples
+from tests.rows import NOON, attempt, folder_document, hire, post, result
+from tests.support import add_rows, assert_matches_sql, tuples, write_tables
 from tramita.jobs import JOBS
 from tramita.plans.authority.filing_run import hires_to_file
+from tramita.plans.results.ledger import compact_filing_ledger
 from tramita.plans.results.recording import REFUSED_POSTS, record_hire_results
 from tramita.sources.files import Folder
 from tramita.sources.store import Store
@@ -18,11 +20,29 @@ from tramita.streaming import documents, results, sql
 
 STREAMED = ("signature_report", "folder_report", "report_pulls", "filing_ledger", "result_posts")
 
+# Per output folder, where the test wants its next load to stop: "before" or "after" publishing.
+STOPS = {}
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_shuffled_deliveries_and_stops_around_publishing(spark, tables, output, monkeypatch, name):
-    content = AwkwardTables(seed=4).all_tables()
-    data = tables(requirement_catalogue=content["requirement_catalogue"])
+
+@pytest.fixture(scope="module", autouse=True)
+def stoppable_publishing():
+    rename = Folder.rename
+
+    def rename_or_stop(folder, target):
+        stop = STOPS.pop(str(Path(target.path).parent), None)
+        if stop != "before":
+            rename(folder, target)
+        if stop:
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "rename", rename_or_stop)
+        yield
+
+
+def run_case(spark, folder, name):
+    content, output = AwkwardTables(seed=4).all_tables(), str(folder / "output")
+    data = write_tables(folder / "data", requirement_catalogue=content["requirement_catalogue"])
     for table in STREAMED:
         random.Random(0).shuffle(content[table])
 
@@ -33,26 +53,20 @@ def test_shuffled_deliveries_and_stops_around_publishing(spark, tables, output,
     def run():
         return JOBS[name](spark, data, output=output, files_per_batch=2)
 
-    def run_until_stopped(after_publishing):
-        rename = Folder.rename
-
-        def stop(folder, target):
-            if after_publishing:
-                rename(folder, target)
-            raise InterruptedError("stopped by the test")
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(Folder, "rename", stop)
+    for part, stop in enumerate(["after", "before"]):
+        deliver(part)
+        STOPS[output] = stop
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
             run()
-
-    deliver(0)
-    run_until_stopped(after_publishing=True)
-    deliver(1)
-    run_until_stopped(after_publishing=False)
     deliver(2)
     run()
     assert_matches_sql(run(), data, getattr(sql, name.upper()))
-    assert Store(spark, output).last_number() == 3
+    assert [load.number for load in Store(spark, output).loads()] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_shuffled_deliveries_and_stops_around_publishing(outcome, name):
+    outcome()
 
 
 def test_a_late_post_joins_two_sessions(spark, tables, output):
@@ -67,8 +81,8 @@ def test_a_late_post_joins_two_sessions(spark, tables, output):
 
 
 def test_an_old_success_that_arrives_late_clears_a_stuck_filing(spark, tables, output):
-    failures = [attempt(estado="Error", fecha_carga=NOON + timedelta(days)) for days in (1, 2, 3, 3)]
-    data = tables(filing_ledger=failures)
+    times = [NOON + timedelta(days) for days in (1, 2, 3, 3)]
+    data = tables(filing_ledger=[attempt(estado="Error", fecha_carga=time) for time in times])
     assert tuples(results.stream_stuck_filings(spark, data, output=output), "attempts") == [(3,)]
     add_rows(data, "filing_ledger", [attempt()])
     assert results.stream_stuck_filings(spark, data, output=output).isEmpty()
@@ -88,8 +102,30 @@ def test_rows_with_a_malformed_time_are_quarantined(spark, awkward, output):
     assert tuples(quarantined, "raw_flog") == sorted((flog,) for flog in MALFORMED_TIMES * 2)
 
 
-def test_a_stream_refuses_a_folder_that_another_job_has_written(spark, tables, output):
+def test_batch_jobs_and_the_stream_share_one_ledger(spark, tables, output):
     data = tables(result_posts=[post(1, "alta", result())])
     record_hire_results(spark, data, ledger=output)
-    with pytest.raises(ValueError, match="didn't write"):
-        results.stream_results_to_ledger(spark, data, output=output)
+    add_rows(data, "result_posts", [post(2, "alta", result(rut="2-7"))])
+    results.stream_results_to_ledger(spark, data, output=output)
+    assert tuples(compact_filing_ledger(spark, data, ledger=output), "copies") == [(1,), (1,)]
+
+    add_rows(data, "result_posts", [post(3, "alta", result()), post(1, "alta", result())])
+    appended = results.stream_results_to_ledger(spark, data, output=output)
+    assert tuples(appended, "post_id") == [(1,), (2,), (3,)]
+
+
+def test_a_stream_refuses_to_start_over_on_its_own_loads(spark, empty, output):
+    (Path(output) / "load=000001" / "_batch-0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="not its checkpoint"):
+        results.stream_upload_sessions(spark, empty, output=output)
+
+
+def test_a_batch_of_documents_leaves_other_months_unread(spark, tables, output):
+    data = tables(folder_report=[folder_document(flog="2025-01-05 10:00:00"), folder_document()])
+    documents.stream_documents_to_file(spark, data, output=output)
+    (january,) = Path(output).glob("load=*/table=records/month=2025-01-01/*/*.parquet")
+    january.write_text("deliberately not Parquet")
+
+    add_rows(data, "folder_report", [folder_document(), folder_document(rut="2-7")])
+    records = documents.stream_documents_to_file(spark, data, output=output)
+    assert tuples(records.where("month = '2025-09-01'"), "worker_key") == [("1-9",), ("2-7",)]

@@ -69,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit gives one")
-        command.add_argument("--save", metavar="PATH", help="store the result instead of showing it")
+        command.add_argument("--save", metavar="PATH", help="store the result, don't show it")
         command.add_argument("--format", choices=("parquet", "json"), default="parquet")
         for option, kind in job_options(job).items():
             default = date.today() if option == "run_date" else argparse.SUPPRESS
@@ -88,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {name: value for name, value in vars(arguments).items() if name in job_options(job)}
     result = job(spark, arguments.data, **options)
     if arguments.save:
-        with Store(spark, arguments.save).new_load() as load:
-            load.write({Table(arguments.job, result.schema, format=arguments.format): result})
+        table = Table(arguments.job, result.schema, format=arguments.format)
+        Store(spark, arguments.save).publish(table, result)
     else:
         result.show(truncate=40)

@@ -14,7 +14,11 @@ CHECK_DIGITS = "0K987654321"
 
 def worker_key(rut: Column | str) -> Column:
     """What identifies a worker across reports: the rut without dots and padding, if any is left."""
-    return F.nullif(trim(F.replace(rut, F.lit("."))), F.lit(""))
+    rut = F.col(rut) if isinstance(rut, str) else rut
+    without_dots = F.replace(rut, F.lit("."))
+    # Trimming costs more than reading the column, and nearly all ruts plainly don't need it.
+    unpadded = rut.between("0", "z") & rut.substr(-1, 1).between("0", "z")
+    return F.when(unpadded, without_dots).otherwise(F.nullif(trim(without_dots), F.lit("")))
 
 
 def filing_id(worker: Column, event_date: Column) -> Column:
@@ -22,6 +26,11 @@ def filing_id(worker: Column, event_date: Column) -> Column:
     return F.concat(worker, F.lit("_"), F.coalesce(event_date.cast("string"), F.lit("")))
 
 
+def worker_of(dated_filing_id: Column) -> Column:
+    """The worker key in a filing id that has an event date."""
+    return F.left(dated_filing_id, F.length(dated_filing_id) - len("_yyyy-MM-dd"))
+
+
 def ledger_id(rut: Column, day: Column) -> Column:
     """The id under which a result is written to a ledger; the rut stays as it was posted."""
     return F.concat(rut, F.lit("_"), day.cast("string"))

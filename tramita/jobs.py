@@ -1,10 +1,10 @@
 """All jobs by name. Each takes a session and the data folder, and returns a DataFrame."""
 
 from tramita.models import base_pay, document_types, early_exits, error_causes, rejections
-from tramita.plans.authority import filing_run, progress
+from tramita.plans.authority import checks, filing_run, progress
 from tramita.plans.compliance import arrivals, paperwork, requirements, sites
 from tramita.plans.landing import pulls, roster
-from tramita.plans.portal import backfill, monthly_run, uploads
+from tramita.plans.portal import backfill, monthly_run, pending, uploads
 from tramita.plans.quality import codes, dates, identities, names, ruts
 from tramita.plans.results import audits, ledger, recording, status
 from tramita.plans.workforce import spells, terms
@@ -26,15 +26,21 @@ _JOBS = (
     monthly_run.payslip_sites,
     monthly_run.bank_transfer_proofs,
     monthly_run.monthly_portal_run,
+    monthly_run.portal_run_with_pulls,
     backfill.backfill_portal_months,
+    pending.portal_uploads_pending,
+    pending.site_uploads_pending,
+    pending.unexpected_portal_successes,
     uploads.portal_status_upsert,
-    uploads.portal_uploads_pending,
     uploads.portal_outcome_rollup,
     filing_run.hires_to_file,
     filing_run.annexes_to_file,
     filing_run.terminations_to_file,
     filing_run.authority_filing_run,
     filing_run.refile_after_results,
+    checks.pending_form_defects,
+    checks.conflicting_contracts,
+    progress.filings_awaiting_hire,
     progress.refiling_risks,
     progress.ledger_reconciliation,
     progress.filing_delay_by_month,

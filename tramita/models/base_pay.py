@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tramita.functions.text import fold
 from tramita.functions.values import amount
 from tramita.models.training import constant_model, feature_hasher, train_and_score
-from tramita.operators.joins import balanced_join
+from tramita.operators.joins import lookup_join
 from tramita.operators.shaping import with_computed
 from tramita.plans.authority.filings import HIRE, contract_filings, dated
 from tramita.sources.scratch import materialize
@@ -72,7 +72,7 @@ def _train(hires: DataFrame) -> PipelineModel:
     rows = hires.select(*FEATURES, F.log("sueldo_base").alias("label"))
     typical = rows.groupBy("cargo").agg(F.percentile_approx("label", 0.5, 100).alias("typical"))
     cells = materialize(
-        balanced_join(rows, typical, ["cargo"], null_safe=True, unique_right=True)
+        lookup_join(rows, typical, ["cargo"], null_safe=True)
         .where(F.abs(F.col("label") - F.col("typical")) <= math.log(SUSPECT_FACTOR))
         .groupBy(*FEATURES)
         .agg(F.avg("label").alias("label"), F.count("*").alias("count"))
@@ -87,11 +87,12 @@ def _train(hires: DataFrame) -> PipelineModel:
 
 def _score(fitted: PipelineModel, hires: DataFrame) -> DataFrame:
     pay, expected = F.col("sueldo_base"), F.col("expected_pay")
+    suspect = (pay > SUSPECT_FACTOR * expected) | (pay < expected / SUSPECT_FACTOR)
     return (
         fitted.transform(hires)
         .groupBy("filing_id", "sueldo_base")
         .agg(F.exp(F.max("prediction")).alias("expected_pay"))
-        .withColumn("suspect", (pay > SUSPECT_FACTOR * expected) | (pay < expected / SUSPECT_FACTOR))
+        .withColumn("suspect", suspect)
     )
 
 

@@ -39,11 +39,12 @@ def document_type_model(
     doc_type = F.col(FOLDERS.type_column)
     endpoint = choose(doc_type, FOLDERS.endpoint_by_type())
     label = F.when(doc_type.isNotNull(), F.coalesce(endpoint, F.lit(OTHER)))
-    is_past = doc_type.isNotNull() & (stamp(F.col("flog")).cast("date") < train_before)
+    logged_before = (stamp(F.col("flog")).cast("date") < train_before).eqNullSafe(True)
+    is_past = doc_type.isNotNull() & logged_before
     names = materialize(
         read_table(spark, data_dir, FOLDERS.table)
         .dropna(subset=["nombre_documento"])
-        .groupBy("nombre_documento", label.alias("label"), is_past.eqNullSafe(True).alias("is_past"))
+        .groupBy("nombre_documento", label.alias("label"), is_past.alias("is_past"))
         .agg(F.count("*").alias("n_rows"))
     )
 

@@ -12,7 +12,7 @@ from tramita.config import DEFAULT_RUN_DATE
 from tramita.functions.dates import loose_date
 from tramita.functions.text import fold
 from tramita.models.training import fit_risk_model, ranking_quality, train_and_score, with_risk
-from tramita.operators.joins import balanced_join
+from tramita.operators.joins import lookup_join
 from tramita.operators.timelines import nearest_facts
 from tramita.operators.workers import by_worker
 from tramita.plans.authority.filings import ENDED_ON, HIRE, STARTS_ON
@@ -91,7 +91,7 @@ def _hires(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("born").alias("born"))
     )
     per_start = outcomes.join(births, "worker_key", "left")
-    return balanced_join(hires, per_start, ["worker_key", "day"], unique_right=True).select(
+    return lookup_join(hires, per_start, ["worker_key", "day"]).select(
         "worker_key",
         F.col("day").alias("start_date"),
         *CATEGORIES,

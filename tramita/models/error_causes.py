@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tramita.functions.text import message_pattern
 from tramita.operators.components import connected_components
-from tramita.operators.joins import balanced_join
+from tramita.operators.joins import lookup_join
 from tramita.operators.shaping import stack
 from tramita.plans.portal.uploads import UPLOAD_KEY, is_outage
 from tramita.plans.results.ledger import read_attempts
-from tramita.plans.results.posts import PORTAL_ROUTE, distinct_posts, portal_results, read_posts
+from tramita.plans.results.posts import read_portal_results
 from tramita.sources.scratch import materialize
 
 # What each kind of evidence must reach: the share of words in common, how many times more often
@@ -51,9 +51,8 @@ def error_cause_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     # An empty message says nothing about its cause.
-    links = stack(
-        [_wording_links(patterns), _retry_links(failures.where("pattern != ''")), _outage_links(outcomes)]
-    )
+    worded = failures.where("pattern != ''")
+    links = stack([_wording_links(patterns), _retry_links(worded), _outage_links(outcomes)])
     members = connected_components(links.where("a != ''")).withColumnRenamed("node", "pattern")
     grouped = patterns.join(members, "pattern", "left").withColumn(
         "component", F.coalesce("component", "pattern")
@@ -61,7 +60,7 @@ def error_cause_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     causes = grouped.groupBy("component").agg(
         _best("pattern", "failures").alias("cause"), F.sum("failures").alias("cause_failures")
     )
-    return balanced_join(grouped, causes, ["component"], unique_right=True).select(
+    return lookup_join(grouped, causes, ["component"]).select(
         "cause", "cause_failures", *patterns.columns
     )
 
@@ -74,7 +73,7 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pattern = if_failed(message_pattern("detalle")).alias("pattern")
     filings = read_attempts(spark, data_dir).where(~F.col("success"))
-    uploads = portal_results(distinct_posts(read_posts(spark, data_dir, [PORTAL_ROUTE])))
+    uploads = read_portal_results(spark, data_dir)
     hour = F.xxhash64("dominio", "cliente", F.to_date("fecha_carga"), F.hour("fecha_carga"))
     return stack(
         [
@@ -96,11 +95,13 @@ def _wording_links(patterns: DataFrame) -> DataFrame:
     def words(pattern: str) -> Column:
         return F.array_distinct(F.regexp_extract_all(pattern, F.lit(r"\p{L}+"), 0))
 
-    uses = patterns.select(F.col("pattern").alias("a"), "failures", F.explode(words("pattern")).alias("word"))
+    word = F.explode(words("pattern")).alias("word")
+    uses = patterns.select(F.col("pattern").alias("a"), "failures", word)
     leaders = uses.groupBy("word").agg(_best("a", "failures").alias("b"))
-    common, together = F.array_intersect(words("a"), words("b")), F.array_union(words("a"), words("b"))
+    common = F.array_intersect(words("a"), words("b"))
+    together = F.array_union(words("a"), words("b"))
     return (
-        balanced_join(uses, leaders, ["word"], unique_right=True)
+        lookup_join(uses, leaders, ["word"])
         .where(F.col("a") != F.col("b"))
         .withColumn("overlap", F.try_divide(F.array_size(common), F.array_size(together)))
         .where(F.col("overlap") >= MIN_WORD_OVERLAP)
@@ -119,7 +120,7 @@ def _retry_links(failures: DataFrame) -> DataFrame:
 
     candidates = stack([mixed, reverse]).where(F.col("items") >= MIN_OBSERVATIONS)
     for end in ("a", "b"):
-        candidates = balanced_join(candidates, totals.toDF(end, f"{end}_items"), [end], unique_right=True)
+        candidates = lookup_join(candidates, totals.toDF(end, f"{end}_items"), [end])
     by_chance = F.col("a_items") * F.col("b_items") / pairs.select(F.sum("items")).scalar()
     return (
         candidates.where(F.col("items") >= MIN_LIFT * by_chance)
@@ -130,10 +131,10 @@ def _retry_links(failures: DataFrame) -> DataFrame:
 
 def _outage_links(outcomes: DataFrame) -> DataFrame:
     uploads = outcomes.dropna(subset=["portal_hour"]).select("portal_hour", "pattern")
-    hours = uploads.groupBy("portal_hour").agg(is_outage(F.count("*"), F.count("pattern")).alias("down"))
-    during = F.col("during")
+    down, during = is_outage(F.count("*"), F.count("pattern")), F.col("during")
+    hours = uploads.groupBy("portal_hour").agg(down.alias("down"))
     return (
-        balanced_join(uploads.dropna(), hours, ["portal_hour"], unique_right=True)
+        lookup_join(uploads.dropna(), hours, ["portal_hour"])
         .groupBy(F.col("pattern").alias("a"))
         .agg(F.count_if("down").alias("during"), F.count("*").alias("failures"))
         .where((during >= MIN_OBSERVATIONS) & (during >= MIN_OUTAGE_SHARE * F.col("failures")))

@@ -4,32 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramita.functions.identifiers import expected_check_digit, rut_problem
-from tramita.functions.text import trim
-from tramita.functions.values import amount
 from tramita.models.training import fit_risk_model, ranking_quality, train_and_score, with_risk
-from tramita.operators.joins import balanced_join
-from tramita.operators.lookup import LookupRule, apply_rules
-from tramita.plans.authority.filings import contract_filings, dated
-from tramita.plans.quality.identities import MAX_WORKERS_PER_CONTACT
+from tramita.plans.authority.checks import DEFECTS, read_defects
+from tramita.plans.authority.filings import FILING
 from tramita.plans.results.ledger import read_attempts
 from tramita.sources.scratch import materialize
 from tramita.sources.store import Store
-from tramita.sources.tables import read_table
-
-FILING = ["flow", "filing_id"]
-DISTRICT_COLUMNS = ("comuna", "faena_comuna")
-DEFECTS = (
-    "invalid_rut",
-    "no_email",
-    "placeholder_email",
-    "unreadable_pay",
-    "no_employee",
-    *[f"unknown_{column}" for column in DISTRICT_COLUMNS],
-)
 
 
 def filing_rejection_model(
@@ -37,6 +21,7 @@ def filing_rejection_model(
     data_dir: str,
     *,
     train_before: date = date(2025, 5, 1),
+    ledger: str | None = None,
     model: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -46,14 +31,19 @@ def filing_rejection_model(
     happened at first try, if there was one; the risk doesn't look at it.
     """
     is_past = F.col("event_date") < train_before
-    outcomes = _first_outcomes(read_attempts(spark, data_dir))
-    examples = materialize(_defects(spark, data_dir, train_before).join(outcomes, FILING, "left"))
+    outcomes = _first_outcomes(read_attempts(spark, data_dir, ledger))
+    defects = read_defects(spark, data_dir, known_before=train_before)
+    examples = materialize(defects.join(outcomes, FILING, "left"))
     training = examples.where(is_past).dropna(subset=["rejected"])
+
+    def score(fitted: PipelineModel) -> DataFrame:
+        return with_risk(fitted, examples.where(~is_past)).select(*FILING, "rejected", "risk")
+
     return train_and_score(
         Store(spark, output),
         model,
         lambda: fit_risk_model(training, ["flow", *DEFECTS], "rejected"),
-        lambda fitted: with_risk(fitted, examples.where(~is_past)).select(*FILING, "rejected", "risk"),
+        score,
         lambda scores: ranking_quality(scores, "rejected"),
     )
 
@@ -63,46 +53,3 @@ def _first_outcomes(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy("flow", F.col("ledger_key").alias("filing_id")).agg(
         (~F.min("fecha_carga").eqNullSafe(first_success)).alias("rejected")
     )
-
-
-def _defects(spark: SparkSession, data_dir: str, train_before: date) -> DataFrame:
-    """One row per filing, flagging each defect that any of its contract rows has."""
-    contracts = dated(contract_filings(read_table(spark, data_dir, "contract_report"))).select(
-        *FILING,
-        *DISTRICT_COLUMNS,
-        "event_date",
-        "worker_key",
-        "rut_trabajador",
-        F.nullif(F.lower(trim("email")), F.lit("")).alias("email"),
-        amount(F.col("sueldo_base")).alias("pay"),
-    )
-    placeholders = (
-        contracts.where(F.col("event_date") < train_before)
-        .groupBy("email")
-        .agg(F.count_distinct("worker_key").alias("email_users"))
-        .where(F.col("email_users") > MAX_WORKERS_PER_CONTACT)
-    )
-    registered = (
-        read_table(spark, data_dir, "employee_report")
-        .select(F.col("rut_dv").alias("rut_trabajador"), F.lit(True).alias("registered"))
-        .distinct()
-    )
-    rows = balanced_join(contracts, materialize(placeholders), ["email"], "left", unique_right=True)
-    rows = balanced_join(rows, registered, ["rut_trabajador"], "left", unique_right=True)
-    rules = [LookupRule(column, dictionary="comuna", on_miss="null") for column in DISTRICT_COLUMNS]
-    rows = apply_rules(rows, read_table(spark, data_dir, "code_labels"), rules)
-
-    key = F.col("worker_key")
-    found = {
-        "invalid_rut": rut_problem(key, F.col("expected")).isNotNull(),
-        "no_email": F.col("email").isNull(),
-        "placeholder_email": F.col("email_users").isNotNull(),
-        "unreadable_pay": F.col("pay").isNull(),
-        "no_employee": F.col("registered").isNull(),
-        **{f"unknown_{column}": F.col(column).isNull() for column in DISTRICT_COLUMNS},
-    }
-    return (
-        rows.withColumn("expected", expected_check_digit(key))
-        .groupBy(*FILING, "event_date")
-        .agg(*[F.bool_or(found[defect]).alias(defect) for defect in DEFECTS])
-    )

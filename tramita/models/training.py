@@ -59,12 +59,13 @@ def load_model(store: Store) -> PipelineModel:
 def constant_model(column: str, sql_value: str) -> PipelineModel:
     """What stands in for a model when there is nothing to learn from."""
     log.warning("there are no training examples; %s is %s for all rows", column, sql_value)
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {sql_value} AS {column} FROM __THIS__")])
+    statement = f"SELECT *, {sql_value} AS {column} FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])
 
 
 def feature_hasher(features: Sequence[str]) -> FeatureHasher:
     """Turns text and boolean columns into indicators, and passes numbers on."""
-    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    return FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
 
 
 def fit_risk_model(examples: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
@@ -73,7 +74,8 @@ def fit_risk_model(examples: DataFrame, features: Sequence[str], outcome: str) -
     Equal examples are counted first. Training then iterates over the combinations of features,
     whose number hardly grows with the data.
     """
-    cells = materialize(examples.groupBy(*features, F.col(outcome).cast("double").alias("label")).count())
+    label = F.col(outcome).cast("double").alias("label")
+    cells = materialize(examples.groupBy(*features, label).count())
     if cells.isEmpty():
         return constant_model("risk", "0.5D")
     regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=25, tol=1e-4)

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramita.operators.joins import balanced_join
+from tramita.operators.joins import lookup_join
 from tramita.sources.scratch import materialize
 
 # The most edges that a task holds in memory at a time.
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = contractions.pop() if contractions else edges.toDF("node", "component")
     for earlier in reversed(contractions):
         later = labels.toDF("component", "merged")
-        followed = balanced_join(earlier, later, ["component"], "left", unique_right=True)
+        followed = lookup_join(earlier, later, ["component"], "left")
         labels = materialize(
             followed.select("node", F.coalesce("merged", "component").alias("component"))
         )
@@ -63,7 +63,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         renamed = representatives.toDF(end, f"new_{end}")
-        edges = balanced_join(edges, renamed, [end], unique_right=True)
+        edges = lookup_join(edges, renamed, [end])
     contracted = edges.select(
         F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     )

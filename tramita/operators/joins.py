@@ -1,4 +1,9 @@
-"""Joins that broadcast only what is known to be small and that stay even under hot keys."""
+"""Joins that broadcast only what is known to be small and that stay even under hot keys.
+
+Where both sides grow with the data, the rows of each hot key are dealt into slices, and the other
+side's rows with that key are repeated once per slice. Hot keys are found in a sample, but no result
+depends on it: which keys count as hot only decides in which task rows meet.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +17,9 @@ from tramita.operators.shaping import stack
 # Catalogues and dictionaries up to this many stored bytes are sent to every executor.
 SMALL_TABLE_BYTES = 8 << 20
 
+# Tables up to this many stored bytes are no burden for a task, however their keys are spread.
+ONE_TASK_BYTES = 32 << 20
+
 # A join key with more rows than this is spread over several tasks, up to MAX_SLICES of them.
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 4096
@@ -21,24 +29,63 @@ MAX_SLICES = 4096
 PROBE_SHARE = 0.01
 MAX_HOT_KEYS = 1000
 
+_SLICE_COUNTS = ("_left_slices", "_right_slices")
+_SLICES = ("_slice_of_left", "_slice_of_right")
+
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from file sizes and ignores filters."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that the rows are computed from. Starts no Spark job.
+
+    An input whose size Spark doesn't know counts as huge.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if it is small; else Spark plans a shuffle join."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= SMALL_TABLE_BYTES else rows
+    return F.broadcast(rows) if input_bytes(rows) <= SMALL_TABLE_BYTES else rows
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on equally named columns, with null matching null. The left keys are kept."""
+def equi_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool = False
+) -> DataFrame:
+    """Join on equally named columns, which keep their place on the left. Hot keys aren't spread.
+
+    With ``null_safe``, null matches null. Raises if the sides share a column other than the keys,
+    which would be ambiguous.
+    """
+    if shared := sorted(set(left.columns) & set(right.columns) - set(on)):
+        raise ValueError(f"both sides of the join have: {', '.join(shared)}")
     renamed = {name: f"_right_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    pairs = [(F.col(name), F.col(other)) for name, other in renamed.items()]
+    matches = [one.eqNullSafe(other) if null_safe else one == other for one, other in pairs]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+) -> DataFrame:
+    """An ``inner``, ``left`` or ``left_anti`` join with a table that has one row per key."""
+    if input_bytes(rows) <= ONE_TASK_BYTES:
+        return equi_join(rows, lookup, on, how, null_safe=null_safe)
+    if input_bytes(lookup) <= SMALL_TABLE_BYTES:
+        return equi_join(rows, F.broadcast(lookup), on, how, null_safe=null_safe)
+    return _sliced_join(rows, lookup, on, how, null_safe, _hot_keys(on, left=rows))
+
+
+def anti_join(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], *, null_safe: bool = False
+) -> DataFrame:
+    """The rows whose key doesn't occur in ``others``."""
+    return lookup_join(rows, others.select(*on).distinct(), on, "left_anti", null_safe=null_safe)
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -46,78 +93,63 @@ def balanced_join(
     how: str = "inner",
     *,
     null_safe: bool = False,
-    unique_right: bool = False,
 ) -> DataFrame:
-    """An ``inner``, ``left`` or ``left_anti`` join of two tables that both grow with the data.
+    """An ``inner`` or ``left`` join of two tables that may both repeat a key any number of times."""
+    if max(input_bytes(left), input_bytes(right)) <= ONE_TASK_BYTES:
+        return equi_join(left, right, on, how, null_safe=null_safe)
+    return _sliced_join(left, right, on, how, null_safe, _hot_keys(on, left=left, right=right))
 
-    If the right side is within the session's broadcast threshold, this is a plain join. Otherwise
-    the rows of each hot key are dealt into slices, and the other side's rows with that key are
-    repeated once per slice. The result is the same either way: which keys count as hot only
-    decides where rows meet. ``unique_right`` spares looking for hot keys on the right.
 
-    Raises if the sides share a column other than the keys, which would be ambiguous.
-    """
-    if how not in ("inner", "left", "left_anti"):
-        raise ValueError(f"unsupported join type: {how}")
-    on = list(on)
-    if how == "left_anti":
-        right = right.select(on) if unique_right else right.select(on).distinct()
-        unique_right = True
-    added = [name for name in right.columns if name not in on]
-    shared = sorted(set(added) & set(left.columns))
-    if shared:
-        raise ValueError(f"both sides of the join have: {', '.join(shared)}")
+def _hot_keys(on: Sequence[str], **sides: DataFrame) -> DataFrame | None:
+    """At most ``MAX_HOT_KEYS`` keys per side with the slices that they need; None if none does."""
+    needed = F.ceil(F.count("*") / (PROBE_SHARE * ROWS_PER_SLICE))
+    candidates = stack(
+        rows.select(*on)
+        .sample(PROBE_SHARE, seed=0)
+        .groupBy(*on)
+        .agg(needed.alias("_slices"), F.lit(f"_{side}_slices").alias("_side"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"))
+        .limit(MAX_HOT_KEYS)
+        for side, rows in sides.items()
+    )
+
+    def slices(side: str) -> Column:
+        most = F.max(F.when(F.col("_side") == side, F.col("_slices")).otherwise(1))
+        return F.least(most, F.lit(MAX_SLICES)).cast("int").alias(side)
+
+    # Fetched once, so that both sides are sliced by the very same list.
+    hot = candidates.groupBy(*on).agg(*map(slices, _SLICE_COUNTS))
+    found = hot.toArrow()
+    return hot.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
-    join = null_safe_join if null_safe else _plain_join
-    columns = left.columns + added
-    fits = estimated_bytes(right) <= left.sparkSession._jconf.autoBroadcastJoinThreshold()
-    hot = None if fits else _hot_keys(left, None if unique_right else right, on)
-    if hot is None:
-        return join(left, right, on, how).select(columns)
 
-    joined = join(
+def _sliced_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    null_safe: bool,
+    hot: DataFrame | None,
+) -> DataFrame:
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"hot keys can't be spread in a join of type {how}")
+    if hot is None:
+        return equi_join(left, right, on, how, null_safe=null_safe)
+    partners = _sliced(right, hot, on, own="right", other="left").drop(*_SLICE_COUNTS)
+    joined = equi_join(
         _sliced(left, hot, on, own="left", other="right"),
-        _sliced(right, hot, on, own="right", other="left")
-        .drop("_left_slices", "_right_slices")
-        .withColumn("_matched", F.lit(True)),
-        [*on, "_slice_of_left", "_slice_of_right"],
+        partners.withColumn("_matched", F.lit(True)),
+        [*on, *_SLICES],
         how,
+        null_safe=null_safe,
     )
     if how == "left":
         joined = joined.where(F.col("_matched").isNotNull() | _has_no_partner(on, null_safe))
-    return joined.select(columns)
-
-
-def _plain_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
-    return left.join(right, on, how)
-
-
-def _hot_keys(left: DataFrame, right: DataFrame | None, on: list[str]) -> DataFrame | None:
-    """At most ``MAX_HOT_KEYS`` keys per side with the slices that they need; None if none does."""
-
-    def slices(rows: DataFrame, side: str) -> DataFrame:
-        needed = F.ceil(F.count("*") / (PROBE_SHARE * ROWS_PER_SLICE))
-        return (
-            rows.select(on)
-            .sample(PROBE_SHARE, seed=0)
-            .groupBy(on)
-            .agg(needed.alias("slices"), F.lit(side).alias("side"))
-            .where(F.col("slices") > 1)
-            .orderBy(F.desc("slices"))
-            .limit(MAX_HOT_KEYS)
-        )
-
-    def of_side(side: str) -> Column:
-        needed = F.max(F.when(F.col("side") == side, F.col("slices")).otherwise(1))
-        return F.least(needed, F.lit(MAX_SLICES)).cast("int").alias(f"_{side}_slices")
-
-    sides = [slices(left, "left")] + ([] if right is None else [slices(right, "right")])
-    # Fetched once, so that both sides are sliced by the very same list.
-    hot = stack(sides).groupBy(on).agg(of_side("left"), of_side("right")).toArrow()
-    return F.broadcast(left.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+    return joined.drop("_matched", *_SLICES, *_SLICE_COUNTS)
 
 
-def _sliced(rows: DataFrame, hot: DataFrame, on: list[str], own: str, other: str) -> DataFrame:
+def _sliced(rows: DataFrame, hot: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row into one slice of its own side and into every slice of the other side.
 
     The slice follows from the input partition and not from chance or row order, so a task that is
@@ -125,13 +157,13 @@ def _sliced(rows: DataFrame, hot: DataFrame, on: list[str], own: str, other: str
     """
     own_slices, other_slices = (F.coalesce(f"_{side}_slices", F.lit(1)) for side in (own, other))
     return (
-        null_safe_join(rows, hot, on, "left")
+        equi_join(rows, F.broadcast(hot), on, "left", null_safe=True)
         .withColumn(f"_slice_of_{own}", F.pmod(F.spark_partition_id(), own_slices))
         .withColumn(f"_slice_of_{other}", F.explode(F.sequence(F.lit(0), other_slices - 1)))
     )
 
 
-def _has_no_partner(on: list[str], null_safe: bool) -> Column:
+def _has_no_partner(on: Sequence[str], null_safe: bool) -> Column:
     """Whether an unmatched copy of a left row stands for a row that matches nothing at all.
 
     A key that is hot on the right has partners in some slice, unless it holds a null that isn't

@@ -93,13 +93,11 @@ def _apply_independent(
         )
         for n, rule in enumerate(rules)
     }
-    columns: dict[str, Column | str] = {name: name for name in rows.columns}
-    rows = rows.withColumns(keys)
-    for key, rule in zip(keys, rules):
-        label = f"{key}_label"
+    rows, translated, labels = rows.withColumns(keys), {}, [f"{key}_label" for key in keys]
+    for rule, key, label in zip(rules, keys, labels):
         rows = rows.join(tables[rule.folded].toDF(key, label), key, "left")
-        columns[rule.target] = F.coalesce(F.col(label), _on_miss(rule)).alias(rule.target)
-    return rows.select(*columns.values())
+        translated[rule.target] = F.coalesce(F.col(label), _on_miss(rule))
+    return rows.withColumns(translated).drop(*keys, *labels)
 
 
 def _on_miss(rule: LookupRule) -> Column:

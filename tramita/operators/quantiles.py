@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramita.operators.joins import null_safe_join
+from tramita.operators.joins import equi_join
 
 # A band of values spans about a thousandth of their size.
 BANDS_PER_LOG_UNIT = 1000
@@ -56,7 +56,7 @@ def exact_median(histogram: DataFrame, keys: Sequence[str], value: str) -> DataF
             (upper - F.col("below")).alias("upper"),
         )
     )
-    candidates = null_safe_join(values, middle_bands, [*keys, "band"], "inner")
+    candidates = equi_join(values, middle_bands, [*keys, "band"], "inner", null_safe=True)
     return (
         with_ranks(candidates, [*keys, "band"], value)
         .where(holds_rank(F.col("lower")) | holds_rank(F.col("upper")))

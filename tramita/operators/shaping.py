@@ -27,10 +27,15 @@ def upper_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[name.upper() for name in rows.columns])
 
 
+def in_order(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Exactly the named columns. Spares planning a wide projection that changes nothing."""
+    return rows if rows.columns == list(names) else rows.select(*names)
+
+
 def select_present(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Those of the named columns that exist, in the given order."""
     present = set(rows.columns)
-    return rows.select([name for name in names if name in present])
+    return in_order(rows, [name for name in names if name in present])
 
 
 def optional_text(rows: DataFrame, name: str, absent: str | None = None) -> Column:
@@ -54,22 +59,14 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the schema's columns, in its order and types; absent ones are null."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they enter."""
-    return conform(spark.range(1).limit(0), schema)
+    return spark.range(1).limit(0).select().to(schema.toNullable())
+
+
+def listed(spark: SparkSession, *columns: Column) -> DataFrame:
+    """The rows that constants and generators give: keys that a report shows even without data."""
+    return spark.range(1, numPartitions=1).select(*columns)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -80,10 +77,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Replace NaN, which JSON can't hold, by null."""
     floats = [f.name for f in rows.schema if isinstance(f.dataType, (FloatType, DoubleType))]
-    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
+    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in floats})
 
 
-def keep_values(rows: DataFrame, column: str, values: Sequence[object] | None) -> DataFrame:
+def keep_values(rows: DataFrame, column: str, values: Iterable[object] | None) -> DataFrame:
     """The rows whose column holds one of the values; all rows if ``values`` is None."""
     return rows if values is None else rows.where(F.col(column).isin(list(values)))
 

@@ -1,4 +1,8 @@
-"""Merging changes into a stored table that has one row per key."""
+"""Bringing stored tables up to date, at a cost that follows the partitions that change.
+
+A table's first partition column must follow from its key, so that a row has only one place to be
+looked for.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +10,19 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tramita.sources.store import Store, Table
+from tramita.operators.joins import equi_join
+from tramita.operators.shaping import empty_frame, in_order
+from tramita.sources.scratch import materialize
+from tramita.sources.store import Store, Table, partition_values
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose columns are either ``measures`` or part of its key.
+    """A table with one row per key, whose columns are either ``measures`` or part of that key.
 
     Each measure names the aggregate that combines a stored value with new ones. With min and max,
-    neither the order of merges nor repeating one changes the outcome. The table has one partition
-    column, which must follow from the rest of the key.
+    neither the order of merges nor repeating one changes the outcome.
     """
 
     table: Table
@@ -29,11 +34,10 @@ class KeyedTable:
         Known keys are updated and new ones inserted. Other partitions are not even read.
         """
         columns = self.table.struct.names
-        rows = changes.select(columns)
+        rows = in_order(changes, columns)
         if store.loads(self.table):
-            partition = F.col(self.table.partition_by[0]).cast("string")
-            touched = [row[0] for row in rows.select(partition).distinct().collect()]
-            rows = store.read_current(self.table).where(partition.isin(touched)).union(rows)
+            rows = materialize(rows, store.spark)
+            rows = store.read_current(self.table, partition_values(rows, self.table)).union(rows)
         keys = [name for name in columns if name not in self.measures]
         combined = [combine(name).alias(name) for name, combine in self.measures.items()]
         return rows.groupBy(keys).agg(*combined)
@@ -42,3 +46,22 @@ class KeyedTable:
         """Publish the merged partitions. Until that succeeds, readers see the previous table."""
         with store.new_load() as load:
             load.write({self.table: self.merged(store, changes)})
+
+    def read(self, store: Store) -> DataFrame:
+        """The table after all merges so far."""
+        return store.read_current(self.table)
+
+
+def unseen_rows(store: Store, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare rows with a table that loads append to and that holds no row twice.
+
+    Returns the distinct rows that it lacks, with null equal to null, and the rows that it holds in
+    the same partitions.
+    """
+    columns = table.struct.names
+    rows = in_order(rows, columns).distinct()
+    if not store.loads(table):
+        return rows, empty_frame(store.spark, table.struct)
+    rows = materialize(rows, store.spark)
+    stored = store.read_partitions(table, partition_values(rows, table))
+    return equi_join(rows, stored, columns, "left_anti", null_safe=True), stored

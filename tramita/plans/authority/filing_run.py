@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramita.config import EXAMPLE_EMPLOYER, Employer
-from tramita.operators.joins import balanced_join
-from tramita.operators.shaping import keep_values, require_known, stack
+from tramita.operators.joins import lookup_join
+from tramita.operators.shaping import keep_values, listed, require_known, stack
 from tramita.plans.authority.filings import (
     ANNEX,
     CONTRACT_FLOWS,
@@ -124,9 +124,12 @@ def run_authority_filing(
         contracts = read_checked(spark, data_dir, "contract_report", REQUIRED_OF_CONTRACTS)
         employees = read_checked(spark, data_dir, "employee_report")
         code_labels = read_table(spark, data_dir, "code_labels")
-        for flow in contract_flows:
-            forms[flow] = pending_contracts(contracts, employees, code_labels, filed, flow, employer)
-        candidates.append(_forms_per_contract(contract_filings(contracts, contract_flows), employees))
+        forms = {
+            flow: pending_contracts(contracts, employees, code_labels, filed, flow, employer)
+            for flow in contract_flows
+        }
+        filings = contract_filings(contracts, contract_flows)
+        candidates.append(_forms_per_contract(filings, employees))
     if TERMINATION in flows:
         report = read_checked(spark, data_dir, "termination_report", REQUIRED_OF_TERMINATIONS)
         terminations = termination_filings(report)
@@ -152,15 +155,13 @@ def _forms_per_contract(filings: DataFrame, employees: DataFrame) -> DataFrame:
     """How many forms each row would give, without building them: one per employee record."""
     records = employees.groupBy(F.col("rut_dv").alias("rut_trabajador")).count()
     rows = filings.select("flow", "rut_trabajador", "event_date", "filing_id")
-    matched = balanced_join(
-        rows, records, ["rut_trabajador"], "left", null_safe=True, unique_right=True
-    )
+    matched = lookup_join(rows, records, ["rut_trabajador"], "left", null_safe=True)
     return matched.withColumn("forms", F.coalesce("count", F.lit(1)))
 
 
 def _summary(flows: list[str], candidates: list[DataFrame], filed: DataFrame) -> DataFrame:
     rows = [part.select("flow", "filing_id", "event_date", "forms") for part in candidates]
-    every_flow = filed.sparkSession.range(1).select(F.explode(F.lit(flows)).alias("flow"))
+    every_flow = listed(filed.sparkSession, F.explode(F.lit(flows)).alias("flow"))
     forms = F.coalesce("forms", F.lit(0))
     per_id = (
         stack([*rows, filed.withColumn("filed", F.lit(True)), every_flow])
@@ -206,7 +207,8 @@ def terminations_to_file(
     spark: SparkSession, data_dir: str, **options: Unpack[FlowOptions]
 ) -> DataFrame:
     """Terminations that the authority hasn't registered yet, on its form."""
-    return run_authority_filing(spark, data_dir, flows=[TERMINATION], **options).records(TERMINATION)
+    run = run_authority_filing(spark, data_dir, flows=[TERMINATION], **options)
+    return run.records(TERMINATION)
 
 
 def refile_after_results(

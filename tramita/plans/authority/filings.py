@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tramita.functions.dates import loose_date
 from tramita.functions.identifiers import filing_id, worker_key
-from tramita.operators.joins import balanced_join
+from tramita.operators.joins import lookup_join
 from tramita.operators.shaping import stack, with_computed
 from tramita.sources.tables import read_table
 
@@ -17,6 +17,9 @@ HIRE, ANNEX, TERMINATION = "alta", "anexo", "baja"
 CONTRACT_FLOWS = (HIRE, ANNEX)
 FLOWS = (HIRE, ANNEX, TERMINATION)
 
+# The columns that identify a filing.
+FILING = ["flow", "filing_id"]
+
 SIGNED_ON, STARTS_ON, ENDED_ON = "fecha_suscrpcion", "fecha_ini_relaboral", "fechafiniquito"
 
 
@@ -39,7 +42,7 @@ def contract_filings(contracts: DataFrame, flows: Sequence[str] = CONTRACT_FLOWS
 
 
 def termination_filings(terminations: DataFrame) -> DataFrame:
-    """The termination rows with ``flow``, ``worker_key``, ``event_date`` and ``filing_id`` added."""
+    """Termination rows with ``flow``, ``worker_key``, ``event_date`` and ``filing_id`` added."""
     rows = _identified(terminations, "rut", loose_date(F.col(ENDED_ON)))
     return rows.withColumn("flow", F.lit(TERMINATION))
 
@@ -71,7 +74,7 @@ def dated(filings: DataFrame) -> DataFrame:
 
 def exclude_filed(filings: DataFrame, filed: DataFrame) -> DataFrame:
     """The rows whose id isn't among the distinct ``filed`` ones. Rows without an id stay."""
-    return balanced_join(filings, filed, ["flow", "filing_id"], "left_anti", unique_right=True)
+    return lookup_join(filings, filed, FILING, "left_anti")
 
 
 def _identified(rows: DataFrame, rut: str, event_date: Column) -> DataFrame:

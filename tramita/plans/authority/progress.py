@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramita.config import DEFAULT_RUN_DATE, HISTORY_START
 from tramita.functions.dates import month_of
-from tramita.functions.identifiers import bare_rut
-from tramita.operators.joins import balanced_join
+from tramita.functions.identifiers import bare_rut, worker_of
+from tramita.operators.joins import lookup_join
 from tramita.operators.quantiles import value_at_share, with_ranks
 from tramita.operators.shaping import stack
 from tramita.operators.timelines import nearest_facts
-from tramita.plans.authority.filings import FLOWS, dated, exclude_filed, read_filings
+from tramita.plans.authority.filings import FILING, FLOWS, HIRE, read_filings
 from tramita.plans.results.ledger import read_attempts
 from tramita.sources.scratch import materialize
 
@@ -47,16 +47,18 @@ def filing_outcomes(filings: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def _read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filing_outcomes(read_filings(spark, data_dir), read_attempts(spark, data_dir))
+def _read_outcomes(spark: SparkSession, data_dir: str, ledger: str | None) -> DataFrame:
+    return filing_outcomes(read_filings(spark, data_dir), read_attempts(spark, data_dir, ledger))
 
 
-def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_reconciliation(
+    spark: SparkSession, data_dir: str, *, ledger: str | None = None
+) -> DataFrame:
     """Per flow and month: filings that are filed, failed, never tried, or only in the ledger."""
     reported, tried, filed = F.col("reported"), F.col("tried"), F.col("filed_on").isNotNull()
     day = F.when(reported, F.col("event_date")).otherwise(F.col("ledger_date"))
     return (
-        _read_outcomes(spark, data_dir)
+        _read_outcomes(spark, data_dir, ledger)
         .groupBy("flow", month_of(day).alias("month"))
         .agg(
             F.count_if(reported & filed).alias("filed"),
@@ -67,11 +69,13 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def filing_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_delay_by_month(
+    spark: SparkSession, data_dir: str, *, ledger: str | None = None
+) -> DataFrame:
     """Per flow and month: the days from an event to its registration, and how many were in time."""
     delay, n = F.col("delay"), F.col("n")
     histogram = (
-        _read_outcomes(spark, data_dir)
+        _read_outcomes(spark, data_dir, ledger)
         .where(F.col("event_date").isNotNull())
         .groupBy(
             "flow",
@@ -99,20 +103,22 @@ def daily_filing_backlog(
     *,
     since: date = HISTORY_START,
     run_date: date = DEFAULT_RUN_DATE,
+    ledger: str | None = None,
 ) -> DataFrame:
     """Per flow and day up to yesterday: filings opened, closed and still waiting at its end."""
     last_day = run_date - timedelta(days=1)
     closes_on = F.when(F.col("filed_on").isNotNull(), F.greatest("filed_on", "event_date"))
 
-    def change(day, opened: int, closed: int):
+    def change(day: Column, opened: int, closed: int) -> Column:
         return F.struct(
             day.alias("on_date"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed")
         )
 
+    opening, closing = change(F.col("event_date"), 1, 0), change(closes_on, 0, 1)
     changes = (
-        _read_outcomes(spark, data_dir)
+        _read_outcomes(spark, data_dir, ledger)
         .where(F.col("event_date").isNotNull())
-        .select("flow", F.inline(F.array(change(F.col("event_date"), 1, 0), change(closes_on, 0, 1))))
+        .select("flow", F.inline(F.array(opening, closing)))
     )
     quiet_days = spark.range((run_date - since).days, numPartitions=1).select(
         F.explode(F.lit(list(FLOWS))).alias("flow"),
@@ -131,33 +137,67 @@ def daily_filing_backlog(
     )
 
 
-def refiling_risks(spark: SparkSession, data_dir: str, *, max_days_apart: int = 10) -> DataFrame:
+def filings_awaiting_hire(
+    spark: SparkSession, data_dir: str, *, ledger: str | None = None
+) -> DataFrame:
+    """Pending annexes and terminations whose hire isn't registered either, and has to go first.
+
+    A filing belongs to the worker's latest hire on or before its date. ``hire_tried`` tells a hire
+    that has failed from one that was never sent.
+    """
+    is_hire, pending = F.col("flow") == HIRE, F.col("filed_on").isNull()
+    hire = F.when(is_hire, F.struct("event_date", "filing_id", "tried", pending.alias("pending")))
+    # The window holds at most one row per flow and day of a worker.
+    so_far = Window.partitionBy(worker_of(F.col("filing_id"))).orderBy("event_date")
+    return (
+        _read_outcomes(spark, data_dir, ledger)
+        .where(F.col("event_date").isNotNull() & (is_hire | pending))
+        .withColumn("hire", F.max(hire).over(so_far))
+        .where(~is_hire & F.col("hire.pending"))
+        .select(
+            *FILING,
+            "event_date",
+            F.col("hire.filing_id").alias("hire_id"),
+            F.col("hire.tried").alias("hire_tried"),
+        )
+    )
+
+
+def refiling_risks(
+    spark: SparkSession, data_dir: str, *, max_days_apart: int = 10, ledger: str | None = None
+) -> DataFrame:
     """Pending filings that were probably filed under another spelling of the rut or a nearby date.
 
     The suspects are successes in the ledger that no report row accounts for. Each pending filing
     is shown with the nearest of them in days.
     """
-    filings = read_filings(spark, data_dir)
-    successes = read_attempts(spark, data_dir).where("success").select(
-        "flow", F.col("ledger_key").alias("filing_id"), "rut", F.col("fecha_contrato").alias("day")
+    filings = read_filings(spark, data_dir).select(
+        *FILING, "rut", F.col("event_date").alias("day"), F.lit(True).alias("reported")
     )
-    candidates = dated(filings).select(
-        "flow", "filing_id", F.col("worker_key").alias("rut"), F.col("event_date").alias("day")
+    successes = (
+        read_attempts(spark, data_dir, ledger)
+        .where("success")
+        .withColumnsRenamed({"ledger_key": "filing_id", "fecha_contrato": "day"})
+        .select(*FILING, "rut", "day", F.lit(False).alias("reported"))
     )
-
-    def by_person(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("rut", bare_rut("rut")).dropna(subset=["rut"])
-
-    filed = successes.select("flow", "filing_id").distinct()
-    pending = materialize(by_person(exclude_filed(candidates, filed)).distinct())
-    unexplained = by_person(balanced_join(successes, filings, ["flow", "filing_id"], "left_anti"))
+    mentions = materialize(stack([filings, successes]))
+    one_sided = (
+        mentions.groupBy(FILING)
+        .agg((F.bool_or("reported") == F.bool_and("reported")).alias("one_sided"))
+        .where("one_sided")
+    )
+    unmatched = materialize(
+        lookup_join(mentions, one_sided, FILING).withColumn("rut", bare_rut("rut")).distinct()
+    ).dropna()
+    pending, reported = unmatched.where("reported"), F.col("reported")
+    suspects = unmatched.where(~reported).withColumnRenamed("filing_id", "suspect")
     nearest = nearest_facts(
         pending,
-        unexplained.withColumnRenamed("filing_id", "suspect"),
+        suspects.select("flow", "rut", "day", "suspect"),
         ["flow", "rut"],
         days_before=max_days_apart,
         days_after=max_days_apart,
     ).dropna(subset=["suspect"])
-    return balanced_join(pending, nearest, ["flow", "rut", "day"], unique_right=True).select(
-        "flow", "filing_id", F.col("suspect.value").alias("ledger_key"), "suspect.days_apart"
+    return lookup_join(pending, nearest, ["flow", "rut", "day"]).select(
+        *FILING, F.col("suspect.value").alias("ledger_key"), "suspect.days_apart"
     )

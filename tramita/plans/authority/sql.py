@@ -1,7 +1,8 @@
 """The results of this package's jobs in DuckDB SQL, for the tests to compare with."""
 
 from tramita.config import EXAMPLE_EMPLOYER
-from tramita.functions.sql import amount, decoded, loose_date, month_of, worker_key
+from tramita.functions.sql import amount, decoded, label, loose_date, month_of, trim, worker_key
+from tramita.plans.quality.sql import RUT_VALIDITY_AUDIT
 from tramita.plans.results.sql import ATTEMPTS, ATTEMPTS_WITH_POSTED, SUCCESSFUL_FILING_IDS
 
 _FILING_ID = "worker_key || '_' || coalesce(event_date::VARCHAR, '') AS filing_id"
@@ -160,7 +161,8 @@ FROM (
 DAILY_FILING_BACKLOG = f"""
 SELECT flow, on_date, count(*) FILTER (event_date = on_date) AS opened,
     count(*) FILTER (closes_on = on_date) AS closed,
-    count(*) FILTER (event_date <= on_date AND (closes_on IS NULL OR closes_on > on_date)) AS backlog
+    count(*) FILTER (event_date <= on_date AND (closes_on IS NULL OR closes_on > on_date))
+        AS backlog
 FROM (
     SELECT unnest(['alta', 'anexo', 'baja']) AS flow, range::DATE AS on_date
     FROM range(DATE '2024-01-01', DATE '2025-10-15', INTERVAL 1 DAY))
@@ -170,6 +172,45 @@ LEFT JOIN (
 GROUP BY ALL
 """
 
+FILINGS_AWAITING_HIRE = f"""
+WITH filings AS MATERIALIZED ({DATED_FILINGS})
+SELECT f.flow, f.filing_id, f.event_date, h.filing_id AS hire_id,
+    h.filing_id IN (SELECT ledger_key FROM ({ATTEMPTS}) a WHERE a.flow = 'alta') AS hire_tried
+FROM filings f
+JOIN filings h ON h.flow = 'alta' AND h.worker_key = f.worker_key AND h.event_date <= f.event_date
+WHERE f.flow <> 'alta' AND f.filed_on IS NULL
+QUALIFY h.filed_on IS NULL
+    AND row_number() OVER (PARTITION BY f.flow, f.filing_id ORDER BY h.event_date DESC) = 1
+"""
+
+PENDING_FORM_DEFECTS = f"""
+WITH contracts AS MATERIALIZED (
+    SELECT *, nullif(lower({trim("email")}), '') AS address FROM ({CONTRACT_FILINGS})
+    WHERE worker_key IS NOT NULL AND event_date IS NOT NULL)
+SELECT DISTINCT * FROM (
+    SELECT flow, filing_id, event_date, unnest([
+        if(worker_key IN (SELECT worker_key FROM ({RUT_VALIDITY_AUDIT})), 'invalid_rut', NULL),
+        if(address IS NULL, 'no_email', NULL),
+        if((SELECT count(DISTINCT worker_key) FROM contracts o WHERE o.address = c.address) > 10,
+            'placeholder_email', NULL),
+        if({amount("sueldo_base")} IS NULL, 'unreadable_pay', NULL),
+        if(rut_trabajador IN (SELECT rut_dv FROM employee_report), NULL, 'no_employee'),
+        if({label("comuna", "c.comuna")} IS NULL, 'unknown_comuna', NULL),
+        if({label("comuna", "c.faena_comuna")} IS NULL, 'unknown_faena_comuna', NULL)]) AS defect
+    FROM contracts c WHERE {NOT_FILED})
+WHERE defect IS NOT NULL
+"""
+
+CONFLICTING_CONTRACTS = f"""
+SELECT flow, filing_id, column_name, count(*) AS n_rows, count(*) - count(cell) AS blank_rows,
+    min(cell) AS least_value, max(cell) AS greatest_value
+FROM (
+    SELECT * EXCLUDE (rut_trabajador, worker_key, event_date) FROM ({CONTRACT_FILINGS})
+    WHERE worker_key IS NOT NULL AND event_date IS NOT NULL)
+UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (flow, filing_id))))
+GROUP BY ALL HAVING count(DISTINCT cell) + sign(blank_rows) > 1
+"""
+
 
 def _bare(rut: str) -> str:
     return f"nullif(ltrim(regexp_replace(upper({rut}), '[^0-9K]', '', 'g'), '0'), '')"

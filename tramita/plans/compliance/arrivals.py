@@ -73,12 +73,13 @@ def approx_workers_documented(
     The monthly sketches are stored, and ``hll_union_agg`` combines them over any other grouping
     without the reports being read again.
     """
-    with Store(spark, output).new_load() as load:
-        load.write({WORKER_SKETCHES: worker_sketches(read_documents(spark, data_dir))})
-    to_date = F.hll_union_agg("sketch").over(Window.partitionBy("tenant", "endpoint").orderBy("month"))
+    sketches = worker_sketches(read_documents(spark, data_dir))
+    to_date = Window.partitionBy("tenant", "endpoint").orderBy("month")
+    combined = F.hll_union_agg("sketch").over(to_date)
     return (
-        load.read(WORKER_SKETCHES)
+        Store(spark, output)
+        .publish(WORKER_SKETCHES, sketches)
         .withColumn("workers", F.hll_sketch_estimate("sketch"))
-        .withColumn("workers_to_date", F.hll_sketch_estimate(to_date))
+        .withColumn("workers_to_date", F.hll_sketch_estimate(combined))
         .drop("sketch")
     )

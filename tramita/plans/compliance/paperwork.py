@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tramita.config import DEFAULT_RUN_DATE
 from tramita.functions.dates import stamp
-from tramita.operators.joins import balanced_join
+from tramita.operators.joins import lookup_join
 from tramita.operators.timelines import nearest_facts
 from tramita.operators.workers import by_worker
 from tramita.plans.authority.filings import HIRE, contract_filings, dated, termination_filings
@@ -26,7 +26,7 @@ EXIT_PAPER_DAYS = 30
 def latest_worker_documents(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Each worker's newest document per tenant and endpoint, its age and how many versions exist."""
+    """Each worker's newest document per tenant and endpoint, its age and its number of versions."""
     key = ["tenant", "worker_key", "endpoint"]
     return (
         by_worker(read_documents(spark, data_dir))
@@ -61,7 +61,7 @@ def unsigned_documents(
     )
     unsigned = rows.where(~signed).select(*document, "logged", state.alias("state"))
     return (
-        balanced_join(unsigned, waiting, document, null_safe=True, unique_right=True)
+        lookup_join(unsigned, waiting, document, null_safe=True)
         .where(after_last_signature(logged))
         .groupBy(document)
         .agg(

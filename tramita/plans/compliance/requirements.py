@@ -6,11 +6,11 @@ add up to one small row before anything is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramita.functions.values import choose
-from tramita.operators.joins import balanced_join, broadcast_if_small
+from tramita.operators.joins import broadcast_if_small, lookup_join
 from tramita.operators.quantiles import with_ranks
 from tramita.operators.shaping import stack
 from tramita.operators.workers import by_worker
@@ -59,14 +59,15 @@ def worker_requirement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("bit").alias("bit"), F.bit_or("bit").alias("fulfilled_by"))
     )
 
-    def fulfils(held: str):
+    def fulfils(held: str) -> Column:
         return F.col(held).bitwiseAND(F.col("fulfilled_by")) != 0
 
     return (
         workers.withColumn("bit", F.explode(F.lit(sorted(set(BIT_OF_TYPE.values())))))
         .join(broadcast_if_small(requirements), "bit")
         .where(~fulfils("held"))
-        .select("tenant", "worker_key", "requisito", fulfils("held_anywhere").alias("held_elsewhere"))
+        .withColumn("held_elsewhere", fulfils("held_anywhere"))
+        .select("tenant", "worker_key", "requisito", "held_elsewhere")
     )
 
 
@@ -83,7 +84,7 @@ def site_compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         *worker, "instalacion", is_enrolled().alias("enrolled")
     )
     sites = materialize(
-        balanced_join(roster, complete, worker, "left", unique_right=True)
+        lookup_join(roster, complete, worker, "left")
         .groupBy(*worker, "instalacion", "held")
         .agg(F.bool_or("enrolled").alias("enrolled"))
         .groupBy("tenant", "instalacion")
@@ -100,4 +101,4 @@ def site_compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = with_ranks(shares, ["tenant"], "share").select(
         "tenant", "share", (better + 1).cast("int").alias("site_rank")
     )
-    return balanced_join(sites, ranks, ["tenant", "share"], unique_right=True)
+    return lookup_join(sites, ranks, ["tenant", "share"])

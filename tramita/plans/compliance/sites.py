@@ -12,7 +12,7 @@ from tramita.functions.dates import Period, month_of, months_through, spanish_mo
 from tramita.functions.identifiers import worker_key
 from tramita.functions.text import site_key
 from tramita.operators.components import connected_components
-from tramita.operators.joins import balanced_join
+from tramita.operators.joins import lookup_join
 from tramita.operators.shaping import stack
 from tramita.sources.scratch import materialize
 from tramita.sources.tables import read_table
@@ -62,7 +62,8 @@ def shared_staff_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = materialize(
         read_table(spark, data_dir, "roster_report")
         .dropna(subset=["instalacion"])
-        .select("tenant", site_key("instalacion").alias("site"), worker_key("rut").alias("worker_key"))
+        .withColumns({"site": site_key("instalacion"), "worker_key": worker_key("rut")})
+        .select("tenant", "site", "worker_key")
         .distinct()
         .withColumn("node", F.to_json(F.array("tenant", "site")))
     )
@@ -74,11 +75,11 @@ def shared_staff_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("node").alias("a"), F.count("*").alias("sites"))
         .where(F.col("sites") > 1)
     )
-    links = balanced_join(listings, first_sites, worker, unique_right=True)
+    links = lookup_join(listings, first_sites, worker)
     members = connected_components(links.withColumnRenamed("node", "b"))
 
     def with_component(rows: DataFrame) -> DataFrame:
-        labelled = balanced_join(rows, members, ["node"], "left", unique_right=True)
+        labelled = lookup_join(rows, members, ["node"], "left")
         return labelled.withColumn("component", F.coalesce("component", "node"))
 
     groups = (
@@ -91,4 +92,4 @@ def shared_staff_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     sites = with_component(listings.select("tenant", "site", "node").distinct())
-    return balanced_join(sites, groups, ["component"], unique_right=True).drop("node", "component")
+    return lookup_join(sites, groups, ["component"]).drop("node", "component")

@@ -15,20 +15,23 @@ from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
 from tramita.functions.text import normal_header
 from tramita.functions.values import choose
+from tramita.operators.joins import anti_join
 from tramita.operators.shaping import keep_values, stack, with_computed
+from tramita.sources.json_reports import read_pull_files
 from tramita.sources.schemas import SCHEMAS, text_schema
 from tramita.sources.store import Load, Store, Table
 from tramita.sources.tables import read_table
 
-# The HR system's name for each report, and the columns that it must deliver.
+# The HR system's name for the report behind each table, and the columns that it must deliver.
+REPORT_OF_TABLE = {
+    "signature_report": "firmas",
+    "folder_report": "carpeta",
+    "roster_report": "asistencia",
+    "transfer_report": "transferencias",
+}
 REPORT_COLUMNS = {
     report: [name for name in SCHEMAS[table].names if name not in ("tenant", "landed_at")]
-    for report, table in {
-        "firmas": "signature_report",
-        "carpeta": "folder_report",
-        "asistencia": "roster_report",
-        "transferencias": "transfer_report",
-    }.items()
+    for table, report in REPORT_OF_TABLE.items()
 }
 ALL_COLUMNS = [
     *dict.fromkeys(name for names in REPORT_COLUMNS.values() for name in names if name != "flog"),
@@ -43,7 +46,9 @@ LANDED = {
     report: Table(report, text_schema([*_ORIGIN, "pos", *names], **_TYPES), ("tenant",))
     for report, names in REPORT_COLUMNS.items()
 }
-UNUSABLE_PULLS = Table("quarantine", text_schema([*_ORIGIN, "reason", "body"], **_TYPES), ("tenant",))
+UNUSABLE_PULLS = Table(
+    "quarantine", text_schema([*_ORIGIN, "reason", "body"], **_TYPES), ("tenant",)
+)
 
 
 def with_objects(pulls: DataFrame) -> DataFrame:
@@ -59,7 +64,8 @@ def with_objects(pulls: DataFrame) -> DataFrame:
     as_list = F.when(is_lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
     sealed = F.concat(F.lit("["), as_list, F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    rows = with_computed(pulls, _parsed=F.from_json(sealed, "array<array<map<string,string>>>", strict))
+    lists = F.from_json(sealed, "array<array<map<string, string>>>", strict)
+    rows = with_computed(pulls, _parsed=lists)
 
     objects = F.get(parsed, 0)
     readable = (
@@ -131,9 +137,19 @@ def land_pulls(load: Load, pulls: DataFrame) -> None:
     load.write_routed(unpack_pulls(pulls).withColumn("table", table), ["tenant"])
 
 
-def read_landed(load: Load, report: str, tenants: Sequence[str] | None = None) -> DataFrame:
+def land_new_pulls(store: Store, pulls: DataFrame) -> None:
+    """Publish a load of the pulls that the store has neither landed nor quarantined yet."""
+    with store.new_load() as load:
+        if load.number > 1:
+            stored = [store.read_all(table) for table in (*LANDED.values(), UNUSABLE_PULLS)]
+            pulls = anti_join(pulls, stack(rows.select("pull_id") for rows in stored), ["pull_id"])
+        land_pulls(load, pulls)
+
+
+def read_landed(store: Store, report: str, tenants: Sequence[str] | None = None) -> DataFrame:
     """One report of the chosen tenants as one table, which has its columns even without rows."""
-    return keep_values(load.read(LANDED[report]), "tenant", tenants)
+    table = LANDED[report]
+    return store.read_all(table) if tenants is None else store.read_partitions(table, tenants)
 
 
 def land_report_pulls(
@@ -141,15 +157,19 @@ def land_report_pulls(
     data_dir: str,
     *,
     tenants: Sequence[str] | None = None,
+    files: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Land the raw responses as report tables with normal headers, setting bad responses aside.
 
-    Returns the rows of all four reports together, with null in the other reports' columns.
+    The responses are those of ``report_pulls``, or the JSON files below the folder ``files``. Any
+    that ``output`` already has is skipped. Returns the rows of all four reports together, with
+    null in the other reports' columns.
     """
-    with Store(spark, output).new_load() as load:
-        land_pulls(load, keep_values(read_table(spark, data_dir, "report_pulls"), "tenant", tenants))
-    landed = stack(read_landed(load, report) for report in LANDED)
+    store = Store(spark, output)
+    pulls = read_pull_files(spark, files) if files else read_table(spark, data_dir, "report_pulls")
+    land_new_pulls(store, keep_values(pulls, "tenant", tenants))
+    landed = stack(read_landed(store, report, tenants) for report in LANDED)
     return landed.select("pull_id", "pos", "tenant", "report", *ALL_COLUMNS)
 
 

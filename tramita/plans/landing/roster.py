@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramita.operators.shaping import conform
 from tramita.operators.upsert import KeyedTable
 from tramita.operators.workers import by_worker
-from tramita.plans.landing.pulls import LANDED, land_pulls, read_landed
+from tramita.plans.landing.pulls import LANDED, REPORT_OF_TABLE, land_pulls
 from tramita.sources.store import Store, Table
 from tramita.sources.tables import read_table
 
-ATTENDANCE_REPORT = "asistencia"
+ATTENDANCE_REPORT = REPORT_OF_TABLE["roster_report"]
 
 # The fields of an entry are in order of precedence. Rows from before the first pull have no pull
 # fields, so they lose to any pulled row and are decided among themselves by their values.
@@ -37,13 +36,13 @@ def merge_roster_pulls(store: Store, pulls: DataFrame) -> None:
     """
     with store.new_load() as load:
         land_pulls(load, pulls.where(F.col("report") == ATTENDANCE_REPORT))
-        changes = _entries(read_landed(load, ATTENDANCE_REPORT))
+        changes = _entries(load.read(LANDED[ATTENDANCE_REPORT]))
         load.write({ROSTER.table: ROSTER.merged(store, changes)})
 
 
 def read_roster(store: Store) -> DataFrame:
     """One row per tenant, worker and site; ``updated_at`` is null until a pull has listed it."""
-    return store.read_current(ROSTER.table).select(
+    return ROSTER.read(store).select(
         "tenant",
         "worker_key",
         "instalacion",
@@ -59,7 +58,7 @@ def roster_upsert(spark: SparkSession, data_dir: str, *, output: str | None = No
     store = Store(spark, output)
     if not store.loads(ROSTER.table):
         known = read_table(spark, data_dir, "roster_report")
-        ROSTER.merge(store, _entries(conform(known, LANDED[ATTENDANCE_REPORT].struct)))
+        ROSTER.merge(store, _entries(known.to(LANDED[ATTENDANCE_REPORT].struct)))
     merge_roster_pulls(store, read_table(spark, data_dir, "report_pulls"))
     return read_roster(store)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,7 +17,7 @@ from tramita.operators.shaping import stack
 from tramita.plans.portal.documents import DOCUMENT_REPORTS, MALFORMED_SCHEMA, read_documents
 from tramita.plans.portal.feeds import attach_requirements
 from tramita.sources.scratch import materialize
-from tramita.sources.store import Store, Table
+from tramita.sources.store import Store, Table, partition_values
 from tramita.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -46,50 +45,40 @@ def backfill_portal_months(
     run_date: date = DEFAULT_RUN_DATE,
     output: str | None = None,
     redo: Sequence[date] = (),
-    steps: int = 2,
+    months_per_load: int = 12,
 ) -> DataFrame:
     """Write the filing records of every closed month, and count them per tenant and endpoint.
 
-    The months not yet finished in ``output`` are done in at most ``steps`` loads. More steps lose
-    less work to a stop, but each scans the reports unless these are stored in order of time. The
-    months in ``redo`` are replaced, and no others. Rows with a malformed log time are quarantined
-    singly: history is rebuilt as far as it can be.
+    The months not yet finished in ``output`` are published ``months_per_load`` at a time. Smaller
+    loads lose less work to a stop, but each scans the reports unless these are stored in order of
+    time. The months in ``redo`` are replaced, and no others. Rows with a malformed log time are
+    quarantined singly: history is rebuilt as far as it can be.
     """
-    store = Store(spark, output)
-    month = F.col("month").cast("string")
-    finished = _months(store.read_current(FINISHED)) - {str(day.replace(day=1)) for day in redo}
+    store, month = Store(spark, output), F.col("month").cast("string")
+    redone = {str(day.replace(day=1)) for day in redo}
+    finished = {value for value, _ in store.partitions(FINISHED)} - redone
     closed = Period(date.min, Period.month_before(run_date).last_day)
-    documents = read_documents(spark, data_dir, period=closed).withColumn(
-        "month", month_of(F.col("flog"))
-    )
+    documents = read_documents(spark, data_dir, period=closed)
+    documents = documents.withColumn("month", month_of(F.col("flog")))
     catalogue = read_table(spark, data_dir, "requirement_catalogue")
     counts = materialize(_counts(documents.where(~month.isin(finished)), catalogue))
-    pending = sorted(_months(counts) | {str(day.replace(day=1)) for day in redo})
+    pending = sorted(partition_values(counts, FINISHED) | redone)
 
-    tables = {
-        QUARANTINE: stack(
-            report.malformed_rows(read_table(spark, data_dir, report.table))
-            for report in DOCUMENT_REPORTS
-        )
-    }
-    per_step = max(1, math.ceil(len(pending) / steps))
-    for first in range(0, max(1, len(pending)), per_step):
-        months = pending[first : first + per_step]
-        if months:
+    malformed = stack(
+        report.malformed_rows(read_table(spark, data_dir, report.table))
+        for report in DOCUMENT_REPORTS
+    )
+    for first in range(0, max(1, len(pending)), months_per_load):
+        tables = {QUARANTINE: malformed} if first == 0 else {}
+        if months := pending[first : first + months_per_load]:
             span = Period.of_months(date.fromisoformat(months[0]), date.fromisoformat(months[-1]))
             due = documents.where(span.holds_text(F.col("raw_flog")) & month.isin(months))
             tables[RECORDS] = attach_requirements(due, catalogue)
             tables[FINISHED] = counts.where(month.isin(months))
         _publish(store, tables, months)
-        tables = {}
     return store.read_current(FINISHED)
 
 
-def _months(rows: DataFrame) -> set[str]:
-    """The distinct months of the rows, of which the calendar allows only so many."""
-    return {row[0] for row in rows.select(F.col("month").cast("string")).distinct().collect()}
-
-
 def _publish(store: Store, tables: dict[Table, DataFrame], months: list[str]) -> None:
     with store.new_load() as load:
         load.write(tables)

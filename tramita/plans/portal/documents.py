@@ -49,38 +49,42 @@ class DocumentReport:
         self, rows: DataFrame, endpoints: Iterable[str] | None = None, period: Period | None = None
     ) -> DataFrame:
         """The rows that have a stamp and an endpoint, in columns common to both reports."""
-        endpoint_of = self.endpoint_by_type(endpoints)
-        # Conditions on the stored columns, which the Parquet scan can use to skip data.
-        raw_types = [*endpoint_of, CUSTOM_ANNEX] if SAFETY_KIT in endpoint_of else [*endpoint_of]
-        wanted = F.col(self.type_column).isin(raw_types)
-        if self.needs_signature:
-            wanted &= (F.col("firma_del_colaborador") == SIGNED) & self.doc_type().isin(*endpoint_of)
-        if period:
-            wanted &= period.holds_text(F.col("flog"))
-        return (
-            with_computed(rows.where(wanted), stamp=stamp(F.col("flog")))
-            .where(F.col("stamp").isNotNull())
-            .select(
-                "tenant",
-                choose(self.doc_type(), endpoint_of).alias("endpoint"),
-                "rut",
-                self.doc_type().alias("doc_type"),
-                F.col(self.name_column).alias("doc_name"),
-                F.col("stamp").alias("flog"),
-                F.col("flog").alias("raw_flog"),
-                "landed_at",
-            )
-        )
+        wanted = self._in_common_columns(rows.where(self._is_wanted(endpoints, period)), endpoints)
+        return wanted.where(F.col("flog").isNotNull())
 
     def malformed_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows whose log time can't be read, in the columns of ``MALFORMED_SCHEMA``."""
-        return rows.where(is_malformed(F.col("flog"))).select(
+        """The rows whose log time can't be read, in the same columns; their ``flog`` is null."""
+        return self._in_common_columns(rows.where(is_malformed(F.col("flog"))), endpoints=[])
+
+    def screened(
+        self, rows: DataFrame, endpoints: Iterable[str] | None = None, period: Period | None = None
+    ) -> DataFrame:
+        """Both the documents and the malformed rows, found in one pass over the report."""
+        kept = self._is_wanted(endpoints, period) | is_malformed(F.col("flog"))
+        return self._in_common_columns(rows.where(kept), endpoints)
+
+    def _is_wanted(self, endpoints: Iterable[str] | None, period: Period | None) -> Column:
+        """Tests the stored columns as they are, so that the Parquet scan can skip data."""
+        types = list(self.endpoint_by_type(endpoints))
+        flog, raw_type = F.col("flog"), F.col(self.type_column)
+        in_time = period.holds_text(flog) if period else flog.isNotNull()
+        if not self.needs_signature:
+            return in_time & raw_type.isin(types)
+        signed = F.col("firma_del_colaborador") == SIGNED
+        return in_time & signed & raw_type.isin(*types, CUSTOM_ANNEX) & self.doc_type().isin(types)
+
+    def _in_common_columns(self, rows: DataFrame, endpoints: Iterable[str] | None) -> DataFrame:
+        doc_type = self.doc_type()
+        return with_computed(rows, stamp=stamp(F.col("flog"))).select(
             F.lit(self.table).alias("report"),
             "tenant",
+            choose(doc_type, self.endpoint_by_type(endpoints)).cast("string").alias("endpoint"),
             "rut",
-            F.col(self.type_column).alias("doc_type"),
+            doc_type.alias("doc_type"),
             F.col(self.name_column).alias("doc_name"),
+            F.col("stamp").alias("flog"),
             F.col("flog").alias("raw_flog"),
+            "landed_at",
         )
 
 
@@ -112,6 +116,7 @@ FOLDERS = DocumentReport(
     },
 )
 DOCUMENT_REPORTS = (SIGNATURES, FOLDERS)
+DOCUMENT_ENDPOINTS = (*SIGNATURES.endpoints, *FOLDERS.endpoints)
 
 
 def read_documents(

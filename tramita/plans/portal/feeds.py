@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,15 +63,9 @@ def with_portal_site(rows: DataFrame, code_labels: DataFrame) -> DataFrame:
     )
 
 
-def document_feed(
-    report: DocumentReport,
-    rows: DataFrame,
-    catalogue: DataFrame,
-    period: Period,
-    endpoints: Iterable[str] | None = None,
-) -> DataFrame:
-    """A period's documents, once per requirement, for several endpoints in one pass."""
-    return attach_requirements(report.documents(rows, endpoints, period), catalogue).select(
+def document_feed(report: DocumentReport, documents: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """A report's documents of any endpoints, once per requirement, in the report's own words."""
+    return attach_requirements(documents, catalogue).select(
         "endpoint",
         "tenant",
         "rut",

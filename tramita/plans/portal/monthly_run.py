@@ -1,21 +1,23 @@
 """The monthly filing with the portals: last month's records per endpoint and tenant.
 
-A run publishes one load with these JSON tables:
+A run publishes one load with these tables:
 
-* ``signed``, ``folder``, ``attendance``, ``payslips`` and ``transfers``: the records, in folders
-  by endpoint and tenant;
+* ``signed``, ``folder``, ``attendance``, ``payslips`` and ``transfers``: the records as JSON, in
+  folders by endpoint and tenant;
+* ``summary``: per tenant and endpoint, whether it was served, the period and the record count;
 * ``refused``: the rows with a malformed log time. Nobody can tell which month such a row belongs
   to, so its tenant gets no records from that report rather than an incomplete set;
-* ``summary``: per tenant and endpoint, whether it was served, the period and the record count.
+* ``due``: the month's documents, including those held back for a refused tenant.
 
 The functions named after one endpoint run it alone and return its records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,10 @@ from pyspark.sql import functions as F
 from tramita.config import DEFAULT_RUN_DATE
 from tramita.functions.dates import Period
 from tramita.functions.values import choose
-from tramita.operators.joins import broadcast_if_small
+from tramita.operators.joins import anti_join
 from tramita.operators.shaping import keep_values, require_known, stack, with_constants
+from tramita.plans.landing.pulls import land_new_pulls
+from tramita.plans.landing.reports import read_report
 from tramita.plans.portal import feeds
 from tramita.plans.portal.documents import (
     DOCUMENT_REPORTS,
@@ -34,7 +38,7 @@ from tramita.plans.portal.documents import (
     SIGNATURES,
 )
 from tramita.sources.store import Load, Store, Table
-from tramita.sources.tables import read_checked, read_table
+from tramita.sources.tables import read_table
 
 # The report that feeds each endpoint.
 SOURCE_OF = {
@@ -45,8 +49,14 @@ SOURCE_OF = {
     "transferencias": "transfer_report",
 }
 ENDPOINTS = tuple(SOURCE_OF)
+_SITE_REPORTS = {"roster_report", "transfer_report"}
 
-REFUSED = Table("refused", MALFORMED_SCHEMA, format="json")
+DUE = Table(
+    "due",
+    "report string, tenant string, endpoint string, rut string, doc_type string, doc_name string, "
+    "flog timestamp_ntz",
+)
+REFUSED = Table("refused", MALFORMED_SCHEMA)
 SUMMARY = Table(
     "summary",
     "tenant string, endpoint string, ok boolean, desde string, hasta string, periodo string, "
@@ -60,6 +70,7 @@ class FeedOptions(TypedDict, total=False):
 
     run_date: date
     tenants: Sequence[str]
+    landed: str
     output: str
 
 
@@ -90,6 +101,31 @@ class PortalRun:
         return self.load.read(REFUSED)
 
 
+@dataclass(frozen=True)
+class _Feed:
+    """The records of the endpoints that share a table, before refused tenants are taken out."""
+
+    name: str
+    endpoints: Sequence[str]
+    rows: DataFrame
+    refused: DataFrame | None = None
+
+    @cached_property
+    def table(self) -> Table:
+        return Table(self.name, self.rows.schema, ("endpoint", "tenant"), "json")
+
+    def records(self) -> DataFrame:
+        return self.rows if self.refused is None else anti_join(self.rows, self.refused, ["tenant"])
+
+    def tallies(self) -> DataFrame:
+        """Per tenant and endpoint, a row for each ``record`` and each reason for ``refusal``."""
+        records = self.rows.select("tenant", "endpoint", F.lit(1).alias("record"))
+        if self.refused is None:
+            return records
+        endpoint = F.explode(F.lit(list(self.endpoints))).alias("endpoint")
+        return stack([records, self.refused.select("tenant", endpoint, F.lit(1).alias("refusal"))])
+
+
 def run_portal_filing(
     spark: SparkSession,
     data_dir: str,
@@ -97,100 +133,106 @@ def run_portal_filing(
     run_date: date = DEFAULT_RUN_DATE,
     tenants: Sequence[str] | None = None,
     endpoints: Sequence[str] = ENDPOINTS,
+    landed: str | None = None,
     output: str | None = None,
 ) -> PortalRun:
-    """File the month before ``run_date``. A refused tenant doesn't stop the others."""
+    """File the month before ``run_date``. A refused tenant doesn't stop the others.
+
+    ``landed`` is the output of a landing job, whose rows then count as part of the reports.
+    """
     require_known(endpoints, ENDPOINTS, "endpoints")
     endpoints = [name for name in ENDPOINTS if name in endpoints]
     period = Period.month_before(run_date)
     reports = {
-        name: keep_values(read_checked(spark, data_dir, name), "tenant", tenants)
+        name: keep_values(read_report(spark, data_dir, name, landed), "tenant", tenants)
         for name in dict.fromkeys(SOURCE_OF[endpoint] for endpoint in endpoints)
     }
     catalogue = read_table(spark, data_dir, "requirement_catalogue")
-    code_labels = None
-    if reports.keys() & {"roster_report", "transfer_report"}:
-        code_labels = read_table(spark, data_dir, "code_labels")
+    code_labels = read_table(spark, data_dir, "code_labels") if _SITE_REPORTS & {*reports} else None
 
     with Store(spark, output).new_load() as load:
-        gated = [report for report in DOCUMENT_REPORTS if report.table in reports]
-        if gated:
-            load.write({REFUSED: stack(r.malformed_rows(reports[r.table]) for r in gated)})
-        refused = load.read(REFUSED).select("report", "tenant").distinct()
-
-        records, tables = {}, {}
-        for name, served, rows in _feeds(reports, refused, catalogue, code_labels, period, endpoints):
-            table = Table(name, rows.schema, ("endpoint", "tenant"), "json")
-            records[table] = rows
-            tables |= dict.fromkeys(served, table)
-        load.write(records)
-
-        written = stack(load.read(table).select("tenant", "endpoint") for table in records)
-        load.write({SUMMARY: _summary(reports, refused, written, period, endpoints)})
-    return PortalRun(load, tables)
+        _screen(load, reports, endpoints, period)
+        planned = [
+            *_document_feeds(load, catalogue, endpoints),
+            *_site_feeds(reports, catalogue, code_labels, endpoints, period),
+        ]
+        summary = _summary(reports, planned, endpoints, period)
+        load.write({SUMMARY: summary, **{feed.table: feed.records() for feed in planned}})
+    return PortalRun(load, {name: feed.table for feed in planned for name in feed.endpoints})
+
+
+def _screen(
+    load: Load, reports: Mapping[str, DataFrame], endpoints: Sequence[str], period: Period
+) -> None:
+    """The one full pass over the document reports. What it keeps is a small part of them."""
+    screened = [
+        report.screened(reports[report.table], endpoints, period)
+        for report in DOCUMENT_REPORTS
+        if report.table in reports
+    ]
+    if screened:
+        table = F.when(F.col("flog").isNull(), REFUSED.name).otherwise(DUE.name)
+        load.write_routed(stack(screened).withColumn("table", table).drop("landed_at"))
+
+
+def _document_feeds(load: Load, catalogue: DataFrame, endpoints: Sequence[str]) -> Iterator[_Feed]:
+    for name, report in (("signed", SIGNATURES), ("folder", FOLDERS)):
+        if served := report.served(endpoints):
+            own = F.col("report") == report.table
+            rows = feeds.document_feed(report, load.read(DUE).where(own), catalogue)
+            yield _Feed(name, served, rows, load.read(REFUSED).where(own))
 
 
-def _feeds(
+def _site_feeds(
     reports: Mapping[str, DataFrame],
-    refused: DataFrame,
     catalogue: DataFrame,
     code_labels: DataFrame | None,
-    period: Period,
     endpoints: Sequence[str],
-) -> list[tuple[str, list[str], DataFrame]]:
-    """The name, the endpoints and the rows of each record table that the run needs."""
-    planned = []
-    for name, report in (("signed", SIGNATURES), ("folder", FOLDERS)):
-        if served := report.served(endpoints):
-            rows = feeds.document_feed(report, reports[report.table], catalogue, period, served)
-            barred = refused.where(F.col("report") == report.table).select("tenant")
-            planned.append((name, served, rows.join(broadcast_if_small(barred), "tenant", "anti")))
-
-    def add(name: str, endpoint: str, rows: DataFrame) -> None:
-        planned.append((name, [endpoint], with_constants(rows, {"endpoint": endpoint})))
+    period: Period,
+) -> Iterator[_Feed]:
+    def feed(name: str, endpoint: str, rows: DataFrame) -> _Feed:
+        return _Feed(name, [endpoint], with_constants(rows, {"endpoint": endpoint}))
 
-    roster, transfers = reports.get("roster_report"), reports.get("transfer_report")
     if "asistencia" in endpoints:
-        add("attendance", "asistencia", feeds.attendance_feed(roster, catalogue, code_labels, period))
+        books = feeds.attendance_feed(reports["roster_report"], catalogue, code_labels, period)
+        yield feed("attendance", "asistencia", books)
     if "liquidaciones" in endpoints:
-        add("payslips", "liquidaciones", feeds.payslip_feed(roster, catalogue, code_labels, period))
+        sites = feeds.payslip_feed(reports["roster_report"], catalogue, code_labels, period)
+        yield feed("payslips", "liquidaciones", sites)
     if "transferencias" in endpoints:
-        add("transfers", "transferencias", feeds.transfer_feed(transfers, catalogue, code_labels))
-    return planned
+        proofs = feeds.transfer_feed(reports["transfer_report"], catalogue, code_labels)
+        yield feed("transfers", "transferencias", proofs)
 
 
 def _summary(
-    reports: Mapping[str, DataFrame],
-    refused: DataFrame,
-    written: DataFrame,
-    period: Period,
-    endpoints: list[str],
+    reports: Mapping[str, DataFrame], planned: list[_Feed], endpoints: list[str], period: Period
 ) -> DataFrame:
-    endpoint = F.col("endpoint")
-    each_endpoint = F.explode(F.lit(endpoints)).alias("endpoint")
     tenants = stack(rows.select("tenant") for rows in reports.values()).distinct()
-    refusals = refused.select("*", each_endpoint).where(choose(endpoint, SOURCE_OF) == F.col("report"))
+    calls = tenants.withColumns(
+        {"endpoint": F.explode(F.lit(endpoints)), "refusal": F.lit(None).cast("int")}
+    )
     counts = (
-        stack(
-            [
-                tenants.select("tenant", each_endpoint),
-                refusals.select("tenant", "endpoint", F.lit(1).alias("refusal")),
-                written.withColumn("record", F.lit(1)),
-            ]
-        )
+        stack([calls, *[feed.tallies() for feed in planned]])
         .groupBy("tenant", "endpoint")
         .agg((F.count("refusal") == 0).alias("ok"), F.count("record").alias("records"))
     )
+    labels = {name: _period_labels(name, period) for name in endpoints}
+    shown = {"total_registros": F.col("records")}
+    for field in ("desde", "hasta", "periodo"):
+        texts = {name: own[field] for name, own in labels.items() if field in own}
+        shown[field] = choose(F.col("endpoint"), texts).cast("string")
+    ok = F.col("ok")
+    return counts.withColumns({name: F.when(ok, value) for name, value in shown.items()})
 
-    bounds = {name: period.bounds() for report in DOCUMENT_REPORTS for name in report.endpoints}
-    bounds["asistencia"] = period.day_labels()
-    shown = {
-        "desde": choose(endpoint, {name: first for name, (first, _) in bounds.items()}),
-        "hasta": choose(endpoint, {name: last for name, (_, last) in bounds.items()}),
-        "periodo": F.when(endpoint == "liquidaciones", period.english_label()),
-        "total_registros": F.col("records"),
-    }
-    return counts.withColumns({name: F.when(F.col("ok"), value) for name, value in shown.items()})
+
+def _period_labels(endpoint: str, period: Period) -> dict[str, str]:
+    """How an endpoint's summary states the period."""
+    if endpoint == "transferencias":
+        return {}
+    if endpoint == "liquidaciones":
+        return {"periodo": period.english_label()}
+    first, last = period.day_labels() if endpoint == "asistencia" else period.bounds()
+    return {"desde": first, "hasta": last}
 
 
 def monthly_portal_run(
@@ -200,6 +242,18 @@ def monthly_portal_run(
     return run_portal_filing(spark, data_dir, **options).summary()
 
 
+def portal_run_with_pulls(
+    spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]
+) -> DataFrame:
+    """Land the HR system's raw responses, then run the month over the reports and those rows.
+
+    The responses hold what the nightly loads haven't brought yet. Returns the run's summary.
+    """
+    landed = Store(spark, options.pop("landed", None))
+    land_new_pulls(landed, read_table(spark, data_dir, "report_pulls"))
+    return monthly_portal_run(spark, data_dir, landed=landed.folder.path, **options)
+
+
 def _records(spark: SparkSession, data_dir: str, endpoint: str, options: FeedOptions) -> DataFrame:
     return run_portal_filing(spark, data_dir, endpoints=[endpoint], **options).records(endpoint)
 

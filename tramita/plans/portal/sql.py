@@ -1,6 +1,7 @@
 """The results of this package's jobs in DuckDB SQL, for the tests to compare with."""
 
 from tramita.functions.sql import month_of, stamp, worker_key
+from tramita.plans.landing.sql import LAND_REPORT_PULLS
 from tramita.plans.results.sql import POSTED_UPLOADS
 
 DOCUMENT_ROWS = f"""
@@ -68,7 +69,8 @@ FOLDER_RELOCATION_ANNEXES = f"{_FOLDER} WHERE endpoint = 'anexotraslado'"
 
 _PORTAL_SITE = """
 CASE WHEN 'sitios:' || tenant IN (SELECT dictionary FROM code_labels)
-    THEN (SELECT label FROM code_labels WHERE dictionary = 'sitios:' || tenant AND code = instalacion)
+    THEN (SELECT label FROM code_labels
+        WHERE dictionary = 'sitios:' || tenant AND code = instalacion)
     ELSE instalacion END AS instalacion_portal
 """
 
@@ -98,7 +100,8 @@ WITH tenants AS (
     UNION SELECT tenant FROM roster_report UNION SELECT tenant FROM transfer_report),
 calls AS (
     SELECT tenant, unnest(['kpr', 'contrato', 'finiquito', 'epp', 'os10', 'antecedentes', 'cedula',
-        'cdrv', 'cuepp', 'anexotraslado', 'asistencia', 'liquidaciones', 'transferencias']) AS endpoint
+        'cdrv', 'cuepp', 'anexotraslado', 'asistencia', 'liquidaciones', 'transferencias'])
+        AS endpoint
     FROM tenants),
 gated AS (
     SELECT *, CASE WHEN endpoint IN ('kpr', 'contrato') THEN 'signature_report'
@@ -124,6 +127,35 @@ LEFT JOIN (SELECT *, true AS refused FROM ({REFUSED_TENANTS})) USING (tenant, re
 LEFT JOIN counts USING (tenant, endpoint)
 """
 
+PORTAL_RUN_WITH_PULLS = f"""
+WITH landed AS MATERIALIZED (
+    SELECT l.*, pulled_at FROM ({LAND_REPORT_PULLS}) l JOIN report_pulls USING (pull_id)),
+relisted AS (
+    SELECT *, {worker_key("rut")} AS worker FROM landed
+    WHERE report = 'asistencia' AND worker IS NOT NULL AND instalacion IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY tenant, worker, instalacion
+        ORDER BY pulled_at DESC, pull_id DESC, pos DESC) = 1),
+signature_report AS (
+    FROM main.signature_report UNION ALL
+    SELECT tenant, rut, nombre_del_documento, tipo_del_documento, firma_del_colaborador, flog,
+        pulled_at
+    FROM landed WHERE report = 'firmas'),
+folder_report AS (
+    FROM main.folder_report UNION ALL
+    SELECT tenant, rut, tipo_documento, nombre_documento, flog, pulled_at
+    FROM landed WHERE report = 'carpeta'),
+transfer_report AS (
+    FROM main.transfer_report UNION ALL
+    SELECT tenant, instalacion, codcecoscr, nombre_archivo, flog
+    FROM landed WHERE report = 'transferencias'),
+roster_report AS (
+    FROM main.roster_report o WHERE NOT EXISTS (
+        SELECT 1 FROM relisted n WHERE n.tenant = o.tenant AND n.instalacion = o.instalacion
+            AND n.worker = {worker_key("o.rut")})
+    UNION ALL SELECT tenant, rut, cliente, instalacion, cecos, faceid_enrolado FROM relisted)
+FROM ({MONTHLY_PORTAL_RUN})
+"""
+
 BACKFILL_PORTAL_MONTHS = f"""
 SELECT tenant, {month_of("stamp")} AS month, endpoint, count(*) AS documents,
     sum(greatest(1, (SELECT count(*) FROM requirement_catalogue
@@ -144,6 +176,44 @@ LEFT JOIN ({POSTED_UPLOADS}) r
 GROUP BY ALL HAVING count(*) FILTER (r.success) = 0
 """
 
+SITE_UPLOADS_PENDING = f"""
+SELECT d.*, count(r.post_id) AS failures, max(r.fecha_carga) AS last_tried
+FROM (
+    SELECT tenant, 'asistencia' AS endpoint, instalacion, cecos, {worker_key("rut")} AS worker_key,
+        NULL::VARCHAR AS nombre_archivo
+    FROM roster_report WHERE faceid_enrolado = 'SI'
+    UNION SELECT tenant, 'liquidaciones', instalacion, cecos, NULL, NULL FROM roster_report
+    UNION SELECT tenant, 'transferencias', instalacion, codcecoscr, NULL, nombre_archivo
+    FROM transfer_report WHERE {month_of(stamp("flog"))} = DATE '2025-09-01') d
+LEFT JOIN ({POSTED_UPLOADS}) r
+    ON r.cliente = d.tenant AND r.endpoint = d.endpoint
+    AND {month_of("r.fecha_referencia")} = DATE '2025-09-01'
+    AND r.instalacion IS NOT DISTINCT FROM d.instalacion AND r.cecos IS NOT DISTINCT FROM d.cecos
+    AND (d.endpoint <> 'asistencia' OR {worker_key("r.rut")} IS NOT DISTINCT FROM d.worker_key)
+    AND (d.endpoint <> 'transferencias' OR r.nombre_archivo IS NOT DISTINCT FROM d.nombre_archivo)
+GROUP BY ALL HAVING count(*) FILTER (r.success) = 0
+"""
+
+UNEXPECTED_PORTAL_SUCCESSES = f"""
+WITH confirmed AS (
+    SELECT cliente AS tenant, endpoint, {worker_key("rut")} AS worker_key,
+        nombre_documento AS doc_name, fecha_referencia::DATE AS doc_date, count(*) AS successes,
+        min(fecha_carga) AS first_confirmed, max(fecha_carga) AS last_confirmed,
+        count(DISTINCT fecha_carga::DATE) AS days
+    FROM ({POSTED_UPLOADS})
+    WHERE success AND worker_key IS NOT NULL AND doc_name IS NOT NULL
+        AND endpoint IN ('kpr', 'contrato', 'finiquito', 'epp', 'os10', 'antecedentes', 'cedula',
+            'cdrv', 'cuepp', 'anexotraslado')
+    GROUP BY ALL),
+reported AS (
+    SELECT tenant, endpoint, worker_key, doc_name, stamp::DATE AS doc_date, count(*) AS n
+    FROM ({PORTAL_DOCUMENTS}) GROUP BY ALL)
+SELECT tenant, endpoint, worker_key, doc_name, doc_date, coalesce(n, 0) AS documents, successes,
+    first_confirmed, last_confirmed, if(n IS NULL, 'no_document', 'uploaded_again') AS problem
+FROM confirmed LEFT JOIN reported USING (tenant, endpoint, worker_key, doc_name, doc_date)
+WHERE n IS NULL OR days > 1
+"""
+
 PORTAL_OUTCOME_ROLLUP = f"""
 SELECT (3 - grouping(dominio) - grouping(cliente) - grouping(endpoint))::INT AS depth,
     dominio, cliente, endpoint, count(*) AS results, count(*) FILTER (success) AS successes,

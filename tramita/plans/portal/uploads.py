@@ -1,39 +1,27 @@
-"""What the portals have answered to uploads, and what is still to be sent."""
+"""What the portals have answered to uploads."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-from itertools import pairwise
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramita.config import DEFAULT_RUN_DATE
-from tramita.functions.dates import Period, month_of
+from tramita.functions.dates import month_of
 from tramita.functions.identifiers import worker_key
-from tramita.operators.shaping import stack
 from tramita.operators.upsert import KeyedTable
-from tramita.plans.portal.documents import read_documents
 from tramita.plans.results.posts import (
     PORTAL_ROUTE,
-    distinct_posts,
     portal_results,
+    read_portal_results,
     read_posts,
 )
-from tramita.plans.results.recording import receipt_tables, unrecorded_posts
+from tramita.plans.results.recording import judge_new_posts, receipt_tables
 from tramita.sources.store import Store, Table
 
 # Fewer results than this in an hour say nothing about a portal's health.
 OUTAGE_MIN_RESULTS = 10
 
-PENDING_UPLOADS = Table(
-    "pending",
-    "tenant string, endpoint string, worker_key string, doc_name string, doc_date date, "
-    "failures bigint, last_tried timestamp_ntz",
-    ("tenant", "endpoint"),
-)
-
 # Several uploads can share an id, so the site and the file tell them apart.
 UPLOAD_KEY = ("id", "instalacion", "cecos", "nombre_documento", "nombre_archivo")
 UPLOAD_STATUS = KeyedTable(
@@ -48,63 +36,8 @@ UPLOAD_STATUS = KeyedTable(
 )
 
 
-def portal_uploads_pending(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_date: date = DEFAULT_RUN_DATE,
-    output: str | None = None,
-) -> DataFrame:
-    """Write the list of last month's documents that no portal has confirmed, to upload again.
-
-    Each shows how often it has failed and when it was last tried. A document without a worker key
-    or a name can't be matched to any result and always stays on the list.
-    """
-    period = Period.month_before(run_date)
-    key = ["tenant", "endpoint", "worker_key", "doc_name", "doc_date"]
-    documents = read_documents(spark, data_dir, period=period).select(
-        "tenant",
-        "endpoint",
-        worker_key("rut").alias("worker_key"),
-        "doc_name",
-        F.col("flog").cast("date").alias("doc_date"),
-        F.lit(True).alias("due"),
-    )
-    results = portal_results(distinct_posts(read_posts(spark, data_dir, [PORTAL_ROUTE])))
-    attempts = document_attempts(results).where(
-        F.col("doc_date").between(period.first_day, period.last_day)
-    )
-    pending = (
-        stack([documents, attempts])
-        .groupBy(key)
-        .agg(
-            (F.bool_or("due") & (F.count_if("success") == 0)).alias("pending"),
-            F.count("fecha_carga").alias("failures"),
-            F.max("fecha_carga").alias("last_tried"),
-        )
-        .where("pending")
-    )
-    with Store(spark, output).new_load() as load:
-        load.write({PENDING_UPLOADS: pending})
-    return load.read(PENDING_UPLOADS)
-
-
-def document_attempts(results: DataFrame) -> DataFrame:
-    """The portal results that name a worker's document, in the columns that identify it."""
-    return results.select(
-        F.col("cliente").alias("tenant"),
-        "endpoint",
-        worker_key("rut").alias("worker_key"),
-        F.col("nombre_documento").alias("doc_name"),
-        F.col("fecha_referencia").cast("date").alias("doc_date"),
-        "post_id",
-        "fecha_carga",
-        "success",
-    ).dropna(subset=["worker_key", "doc_name"])
-
-
 def is_outage(results: Column, failures: Column) -> Column:
-    """Whether an hour's counts show a portal to be down: enough results, and most of them failed."""
+    """Whether an hour's counts show a portal to be down: enough results, most of them failed."""
     return (results >= OUTAGE_MIN_RESULTS) & (2 * failures > results)
 
 
@@ -114,7 +47,7 @@ def portal_outcome_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     ``depth`` is the number of those three columns that a row is broken down by.
     """
     levels = ["dominio", "cliente", "endpoint"]
-    results = portal_results(distinct_posts(read_posts(spark, data_dir, [PORTAL_ROUTE])))
+    results = read_portal_results(spark, data_dir)
     # One row per worker first, since the rollup repeats its input once per level.
     per_worker = results.groupBy(*levels, worker_key("rut").alias("worker_key")).agg(
         F.count("*").alias("results"), F.count_if("success").alias("successes")
@@ -138,41 +71,38 @@ def merge_upload_status(store: Store, posts: DataFrame) -> None:
     Loads may come in any order: the result that was received last wins. Posts that the store has
     seen before are skipped, so repeating a load changes nothing.
     """
-    with store.new_load() as load:
-        posts = unrecorded_posts(posts.where(F.col("route") == PORTAL_ROUTE), store)
+    with store.new_load() as load, judge_new_posts(store, posts, [PORTAL_ROUTE]) as judged:
         latest = F.max(F.struct("fecha_carga", "post_id", "pos", "estado", "detalle"))
         per_post = (
-            portal_results(posts)
+            portal_results(judged)
             .groupBy(month_of(F.col("fecha_referencia")).alias("month"), *UPLOAD_KEY, "post_id")
             .agg(latest.alias("latest"), F.lit(1).cast("long").alias("posts"))
         )
         merged = UPLOAD_STATUS.merged(store, per_post)
-        load.write({UPLOAD_STATUS.table: merged, **receipt_tables(posts)})
+        load.write({UPLOAD_STATUS.table: merged, **receipt_tables(judged)})
 
 
 def read_upload_status(store: Store) -> DataFrame:
     """The latest outcome of each upload, and the number of posts that have reported it."""
-    return store.read_current(UPLOAD_STATUS.table).select(
+    return UPLOAD_STATUS.read(store).select(
         *UPLOAD_KEY, "latest.estado", "latest.detalle", "latest.fecha_carga", "posts"
     )
 
 
 def portal_status_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    split_at: Sequence[date] = (DEFAULT_RUN_DATE.replace(day=1),),
+    spark: SparkSession, data_dir: str, *, output: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Bring the stored outcome of each portal upload up to date from the posted results.
 
-    The posts are merged in several loads, cut by arrival at the days in ``split_at``, so that
+    The days on which posts arrived are merged in up to ``loads`` parts, oldest first, so that
     catching up on a long backlog doesn't hang on a single commit.
     """
     store = Store(spark, output)
     posts = read_posts(spark, data_dir, [PORTAL_ROUTE])
     day = F.col("received_at").cast("date")
-    for since, until in pairwise([None, *sorted(split_at), None]):
-        arrived = posts.where(day >= since) if since else posts
-        merge_upload_status(store, arrived.where(day < until) if until else arrived)
+    days = sorted(row[0] for row in posts.select(day).distinct().collect())
+    per_load = max(1, math.ceil(len(days) / loads))
+    for first in range(0, len(days), per_load):
+        part = days[first : first + per_load]
+        merge_upload_status(store, posts.where(day.between(part[0], part[-1])))
     return read_upload_status(store)

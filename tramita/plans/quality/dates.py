@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tramita.config import DEFAULT_RUN_DATE
 from tramita.functions.dates import Period, looks_year_first, loose_date, stamp
-from tramita.operators.shaping import stack, with_computed
+from tramita.operators.shaping import listed, stack, with_computed
 from tramita.plans.authority.filings import (
     ANNEX,
     ENDED_ON,
@@ -87,8 +87,8 @@ def date_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.unpivot([], rows.columns, "field", "form").withColumn("flow", F.lit(flow))
         for flow, rows in by_flow.items()
     ]
-    listed = F.array(*[F.struct(F.lit(flow), F.lit(field)) for flow, field in PROFILED_FIELDS])
-    every_field = spark.range(1, numPartitions=1).select(F.inline(listed).alias("flow", "field"))
+    pairs = F.array(*[F.struct(F.lit(flow), F.lit(field)) for flow, field in PROFILED_FIELDS])
+    every_field = listed(spark, F.inline(pairs).alias("flow", "field"))
 
     form = F.col("form")
     return (

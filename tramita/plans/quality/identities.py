@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tramita.config import MAX_WORKERS_PER_CONTACT
 from tramita.functions.dates import loose_date
 from tramita.functions.text import fold, trim
 from tramita.operators.components import connected_components
-from tramita.operators.joins import balanced_join
+from tramita.operators.joins import balanced_join, lookup_join
 from tramita.operators.shaping import stack
 from tramita.operators.similarity import near_pairs
 from tramita.operators.workers import by_worker
@@ -20,9 +21,6 @@ from tramita.sources.tables import read_table
 # What is keyed in when the birth date isn't known.
 UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
 
-# A contact that more workers than this have given is a placeholder and identifies nobody.
-MAX_WORKERS_PER_CONTACT = 10
-
 
 def worker_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker key with the person behind it, following shared contact data through any chain.
@@ -35,7 +33,7 @@ def worker_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("node").alias("person_key"), F.count("*").alias("cluster_size")
     )
-    linked = balanced_join(members, clusters, ["component"], unique_right=True)
+    linked = lookup_join(members, clusters, ["component"])
     return (
         contracts.select("worker_key")
         .distinct()
@@ -87,7 +85,8 @@ def near_duplicate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
     names = people.groupBy("born", "text").count()
     shared = names.where(F.col("count") > 1).withColumn("other", F.col("text"))
-    matches = materialize(stack([near_pairs(names, ["born"]), shared]).select("born", "text", "other"))
+    matches = stack([near_pairs(names, ["born"]), shared])
+    matches = materialize(matches.select("born", "text", "other"))
     one_side = balanced_join(matches, people.toDF("born", "text", "a"), ["born", "text"])
     return (
         balanced_join(one_side, people.toDF("born", "other", "b"), ["born", "other"])

@@ -49,13 +49,12 @@ def employee_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     contracts = read_table(spark, data_dir, "contract_report")
     employees = read_table(spark, data_dir, "employee_report")
+    mentions = [
+        contracts.select("rut_trabajador", F.lit(1).alias("contract")),
+        employees.select(F.col("rut_dv").alias("rut_trabajador"), F.lit(1).alias("employee")),
+    ]
     spellings = (
-        stack(
-            [
-                contracts.select("rut_trabajador", F.lit(1).alias("contract")),
-                employees.select(F.col("rut_dv").alias("rut_trabajador"), F.lit(1).alias("employee")),
-            ]
-        )
+        stack(mentions)
         .groupBy("rut_trabajador")
         .agg(F.count("contract").alias("contract_rows"), F.count("employee").alias("exact_matches"))
         .withColumn("worker_key", worker_key("rut_trabajador"))

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramita.functions.text import message_pattern
-from tramita.operators.joins import balanced_join
+from tramita.operators.joins import lookup_join
 from tramita.plans.results.ledger import RETRY_SECONDS, read_attempts
 
 FILING = ["flow", "ledger_key"]
 
 
-def double_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_filings(spark: SparkSession, data_dir: str, *, ledger: str | None = None) -> DataFrame:
     """Filings that were sent again although the ledger already held a success for them.
 
     Rows loaded right after the first success are retried appends, not new filings.
     """
-    attempts = read_attempts(spark, data_dir).select(*FILING, "fecha_carga", "success")
+    attempts = read_attempts(spark, data_dir, ledger).select(*FILING, "fecha_carga", "success")
     settled = F.col("first_success") + F.expr(f"INTERVAL {RETRY_SECONDS} SECONDS")
     refiled = (
         attempts.groupBy(FILING)
@@ -29,7 +29,7 @@ def double_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     filing = [*FILING, "first_success", "last_load"]
     return (
-        balanced_join(attempts, refiled, FILING, unique_right=True)
+        lookup_join(attempts, refiled, FILING)
         .where(F.col("fecha_carga") > settled)
         .groupBy(*filing, "fecha_carga")
         .agg(F.bool_or("success").alias("success"))
@@ -39,16 +39,18 @@ def double_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def filing_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_error_patterns(
+    spark: SparkSession, data_dir: str, *, ledger: str | None = None
+) -> DataFrame:
     """The authority's failure messages by pattern, and how many filings each leaves unresolved."""
-    attempts = read_attempts(spark, data_dir)
-    failures = attempts.where(~F.col("success")).select(*FILING, "detalle", "fecha_carga")
+    attempts = read_attempts(spark, data_dir, ledger)
+    failures = attempts.where(~F.col("success")).select(*FILING, "detalle", "last_copy", "copies")
     resolved = attempts.where("success").select(*FILING, F.lit(True).alias("resolved")).distinct()
     return (
-        balanced_join(failures, resolved, FILING, "left", unique_right=True)
+        lookup_join(failures, resolved, FILING, "left")
         .withColumn("pattern", message_pattern("detalle"))
         .groupBy(*FILING, "pattern", "resolved")
-        .agg(F.count("*").alias("failures"), F.max("fecha_carga").alias("last_seen"))
+        .agg(F.sum("copies").alias("failures"), F.max("last_copy").alias("last_seen"))
         .groupBy("flow", "pattern")
         .agg(
             F.sum("failures").alias("failures"),

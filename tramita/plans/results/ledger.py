@@ -16,7 +16,7 @@ from tramita.operators.timelines import merge_sessions
 from tramita.sources.files import Folder
 from tramita.sources.schemas import SCHEMAS
 from tramita.sources.store import Store, Table
-from tramita.sources.tables import read_checked, read_table, table_path
+from tramita.sources.tables import read_checked, table_path
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,9 @@ COMPACTED = Table(
     "fecha_carga timestamp_ntz, last_copy timestamp_ntz, copies bigint",
     ("fecha_contrato",),
 )
-COMPACTION_REPORT = Table("compaction_report", "rows_before bigint, rows_after bigint", format="json")
+COMPACTION_REPORT = Table(
+    "compaction_report", "rows_before bigint, rows_after bigint", format="json"
+)
 
 
 @dataclass(frozen=True)
@@ -68,14 +70,17 @@ class Ledger:
     def rows(self) -> DataFrame:
         """The whole ledger. A compaction stands in for everything that came before it."""
         compactions = self.store.loads(COMPACTED)
-        appended = self.store.read_all(APPENDED, after=compactions[-1].number if compactions else 0)
-        singles = appended if compactions else stack([self.history, appended])
-        singles = singles.select(
-            *LEDGER_COLUMNS,
-            F.col("fecha_carga").alias("last_copy"),
-            F.lit(1).cast("long").alias("copies"),
-        )
-        return stack([singles, *[load.read(COMPACTED) for load in compactions[-1:]]])
+        since = compactions[-1].number if compactions else 0
+        parts = [compactions[-1].read(COMPACTED) if compactions else _as_singles(self.history)]
+        if self.store.loads(APPENDED):
+            parts.append(_as_singles(self.store.read_all(APPENDED, after=since)))
+        return stack(parts)
+
+
+def _as_singles(rows: DataFrame) -> DataFrame:
+    """Ledger rows in the columns of a compacted ledger, each standing for itself alone."""
+    copies = F.lit(1).cast("long").alias("copies")
+    return rows.select(*LEDGER_COLUMNS, F.col("fecha_carga").alias("last_copy"), copies)
 
 
 def attempts(ledger: DataFrame) -> DataFrame:
@@ -85,9 +90,9 @@ def attempts(ledger: DataFrame) -> DataFrame:
     return with_computed(ledger, ledger_key=key).withColumn("success", success)
 
 
-def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attempts in the input table ``filing_ledger``."""
-    return attempts(read_table(spark, data_dir, "filing_ledger"))
+def read_attempts(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """The attempts in the input table ``filing_ledger`` and those recorded under ``ledger``."""
+    return attempts(Ledger.open(spark, data_dir, ledger).rows())
 
 
 def filed_ids(ledger: DataFrame) -> DataFrame:

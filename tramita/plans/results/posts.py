@@ -40,15 +40,6 @@ class Route:
         dates = results[self.date_field]
         return F.filter(dates, lambda text: text.isNotNull() & self.parse_date(text).isNull())
 
-    def verdict(self, results: Column) -> Column:
-        """The first reason to refuse a post to this route, or that it is accepted."""
-        return (
-            F.when(results.isNull() | (F.array_size(results) == 0), "empty")
-            .when(self.lacks_field(results), "missing_field")
-            .when(F.array_size(self.bad_dates(results)) > 0, "bad_date")
-            .otherwise(ACCEPTED)
-        )
-
 
 AUTHORITY_ROUTES = ("alta", "anexo", "baja")
 PORTAL_ROUTE = "portal"
@@ -62,7 +53,9 @@ ROUTES = {
 }
 
 
-def read_posts(spark: SparkSession, data_dir: str, routes: Sequence[str] | None = None) -> DataFrame:
+def read_posts(
+    spark: SparkSession, data_dir: str, routes: Sequence[str] | None = None
+) -> DataFrame:
     """The posts to some routes, or all posts. A post that was delivered twice is there twice."""
     return keep_values(read_table(spark, data_dir, "result_posts"), "route", routes)
 
@@ -72,29 +65,43 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["post_id"])
 
 
-def with_verdict(posts: DataFrame) -> DataFrame:
-    """Add ``verdict``, the numbers of ``results`` and ``rows_inserted``, and ``bad_dates``."""
-    datos = F.col("datos")
-    size = F.coalesce(F.array_size(datos), F.lit(0))
-    bad_dates = choose(F.col("route"), {name: r.bad_dates(datos) for name, r in ROUTES.items()})
-    judged = posts.withColumn("verdict", F.coalesce(_verdict(ROUTES), F.lit("unknown_route")))
-    return judged.withColumns(
-        {
-            "results": size,
-            "rows_inserted": F.when(F.col("verdict") == ACCEPTED, size).otherwise(0),
-            "bad_dates": F.coalesce(bad_dates, F.array()),
-        }
+def with_verdict(posts: DataFrame, routes: Sequence[str] = tuple(ROUTES)) -> DataFrame:
+    """Add ``bad_dates``, the number of ``results``, the ``verdict`` and ``rows_inserted``.
+
+    The verdict is the first reason to refuse the post, or that it is accepted. A route other than
+    the given ones is unknown.
+    """
+    route, datos, results = F.col("route"), F.col("datos"), F.col("results")
+    lacks_field = choose(route, {name: ROUTES[name].lacks_field(datos) for name in routes})
+    bad_dates = choose(route, {name: ROUTES[name].bad_dates(datos) for name in routes})
+    verdict = (
+        F.when(~route.isin(*routes), "unknown_route")
+        .when(results == 0, "empty")
+        .when(lacks_field, "missing_field")
+        .when(F.array_size("bad_dates") > 0, "bad_date")
+        .otherwise(ACCEPTED)
     )
+    return (
+        posts.withColumn("bad_dates", F.coalesce(bad_dates, F.array()))
+        .withColumn("results", F.coalesce(F.array_size(datos), F.lit(0)))
+        .withColumn("verdict", verdict)
+        .withColumn("rows_inserted", F.when(is_accepted(), results).otherwise(0))
+    )
+
+
+def is_accepted() -> Column:
+    """Whether a post with a verdict has passed."""
+    return F.col("verdict") == ACCEPTED
 
 
-def ledger_rows(posts: DataFrame, flows: Sequence[str] = AUTHORITY_ROUTES) -> DataFrame:
-    """The results of accepted posts to the authority's routes, as ledger rows.
+def ledger_rows(judged: DataFrame) -> DataFrame:
+    """The results of the accepted posts to the authority's routes, as ledger rows.
 
     A termination's date goes into ``fecha_contrato`` as well, so that all ledgers look alike.
     """
-    dates = {flow: F.col(ROUTES[flow].date_field) for flow in flows}
+    dates = {flow: F.col(ROUTES[flow].date_field) for flow in AUTHORITY_ROUTES}
     day = choose(F.col("route"), dates).try_cast("date")
-    return _accepted_results(posts, flows).select(
+    return _accepted_results(judged, AUTHORITY_ROUTES).select(
         "post_id",
         "pos",
         F.col("route").alias("flow"),
@@ -107,11 +114,11 @@ def ledger_rows(posts: DataFrame, flows: Sequence[str] = AUTHORITY_ROUTES) -> Da
     )
 
 
-def portal_results(posts: DataFrame) -> DataFrame:
-    """The results of accepted portal posts, with an ``id`` and whether each is a ``success``."""
+def portal_results(judged: DataFrame) -> DataFrame:
+    """The results of the accepted portal posts, with an ``id`` and whether each is a success."""
     moment = F.col("fecha_referencia")
     return (
-        _accepted_results(posts, [PORTAL_ROUTE])
+        _accepted_results(judged, [PORTAL_ROUTE])
         .withColumn("fecha_referencia", moment.try_cast("timestamp_ntz"))
         .withColumns(
             {
@@ -124,13 +131,15 @@ def portal_results(posts: DataFrame) -> DataFrame:
     )
 
 
-def _verdict(routes: Sequence[str]) -> Column:
-    return choose(F.col("route"), {name: ROUTES[name].verdict(F.col("datos")) for name in routes})
+def read_portal_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results of the accepted portal posts in the input tables, each post taken once."""
+    posts = distinct_posts(read_posts(spark, data_dir, [PORTAL_ROUTE]))
+    return portal_results(with_verdict(posts, [PORTAL_ROUTE]))
 
 
-def _accepted_results(posts: DataFrame, routes: Sequence[str]) -> DataFrame:
+def _accepted_results(judged: DataFrame, routes: Sequence[str]) -> DataFrame:
     return (
-        posts.where(F.col("route").isin(*routes) & (_verdict(routes) == ACCEPTED))
+        judged.where(F.col("route").isin(*routes) & is_accepted())
         .select("post_id", "route", "received_at", F.posexplode("datos").alias("pos", "result"))
         .select("post_id", "route", "received_at", "pos", "result.*")
     )

@@ -8,25 +8,26 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramita.operators.joins import balanced_join
 from tramita.operators.shaping import keep_values, require_known
 from tramita.plans.results.ledger import APPENDED
 from tramita.plans.results.posts import (
-    ACCEPTED,
     AUTHORITY_ROUTES,
     PORTAL_ROUTE,
     ROUTES,
     distinct_posts,
+    is_accepted,
     ledger_rows,
     portal_results,
     read_posts,
     with_verdict,
 )
 from tramita.sources.schemas import POSTED_RESULT
+from tramita.sources.scratch import cached
 from tramita.sources.store import Load, Store, Table
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ RECEIPTS = Table(
     "post_id bigint, route string, verdict string, results int, rows_inserted int, "
     "bad_dates array<string>",
 )
+VERDICTS = Table("verdicts", RECEIPTS.schema)
 REFUSED_POSTS = Table(
     "quarantine",
     "post_id bigint, route string, received_at timestamp_ntz, verdict string, "
@@ -50,43 +52,44 @@ REFUSED_POSTS = Table(
 )
 
 
-def unrecorded_posts(posts: DataFrame, store: Store) -> DataFrame:
-    """The posts for which the store holds no receipt."""
-    if not store.loads(RECEIPTS):
-        return posts
-    return balanced_join(posts, store.read_all(RECEIPTS), ["post_id"], "left_anti", unique_right=True)
+def judge_new_posts(
+    store: Store, posts: DataFrame, routes: Sequence[str]
+) -> AbstractContextManager[DataFrame]:
+    """Within a block: the posts to these routes without a receipt, each once, with its verdict."""
+    posts = keep_values(posts, "route", routes)
+    new = distinct_posts(posts)
+    if store.loads(RECEIPTS):
+        # Ids grow with time, so this bound lets the scan skip nearly all old receipts.
+        (oldest,) = posts.agg(F.min("post_id")).first()
+        receipts = store.read_all(RECEIPTS).where(F.col("post_id") >= F.lit(oldest))
+        new = new.join(receipts, "post_id", "left_anti")
+    return cached(with_verdict(new, routes))
 
 
-def receipt_tables(posts: DataFrame) -> dict[Table, DataFrame]:
+def receipt_tables(judged: DataFrame) -> dict[Table, DataFrame]:
     """A receipt for each post, and the refused posts with their verdict and offending values."""
-    judged = with_verdict(posts)
-    return {
-        RECEIPTS: distinct_posts(judged.select(RECEIPTS.struct.names)),
-        REFUSED_POSTS: distinct_posts(judged.where(F.col("verdict") != ACCEPTED)),
-    }
+    return {RECEIPTS: judged, REFUSED_POSTS: judged.where(~is_accepted())}
 
 
-def write_results(load: Load, posts: DataFrame, routes: Sequence[str]) -> None:
-    """Write the accepted results, receipts and refusals of posts to these routes into a load."""
-    tables = receipt_tables(posts)
-    if flows := [route for route in AUTHORITY_ROUTES if route in routes]:
-        tables[APPENDED] = ledger_rows(distinct_posts(posts), flows)
-    if PORTAL_ROUTE in routes:
-        tables[PORTAL_RESULTS] = portal_results(distinct_posts(posts))
-    load.write(tables)
+def write_results(store: Store, load: Load, posts: DataFrame, routes: Sequence[str]) -> None:
+    """Write the results, receipts and refusals of the posts that are new to the store."""
+    with judge_new_posts(store, posts, routes) as judged:
+        tables = receipt_tables(judged)
+        if set(routes) & set(AUTHORITY_ROUTES):
+            tables[APPENDED] = ledger_rows(judged)
+        if PORTAL_ROUTE in routes:
+            tables[PORTAL_RESULTS] = portal_results(judged)
+        load.write(tables)
 
 
 def record_posts(store: Store, posts: DataFrame, routes: Sequence[str] = tuple(ROUTES)) -> Load:
     """Append the posts to these routes that the store hasn't seen, leaving earlier rows alone."""
     require_known(routes, ROUTES, "routes")
     with store.new_load() as load:
-        write_results(load, unrecorded_posts(keep_values(posts, "route", routes), store), routes)
+        write_results(store, load, posts, routes)
 
-    totals = (
-        load.read(RECEIPTS)
-        .groupBy("route")
-        .agg(F.sum("rows_inserted"), F.count_if(F.col("verdict") != ACCEPTED))
-    )
+    receipts = load.read(RECEIPTS)
+    totals = receipts.groupBy("route").agg(F.sum("rows_inserted"), F.count_if(~is_accepted()))
     for route, inserted, refused in totals.collect():
         target = load.folder_of(PORTAL_RESULTS if route == PORTAL_ROUTE else APPENDED).path
         log.info("%s: inserted %d rows into %s, refused %d posts", route, inserted, target, refused)
@@ -134,7 +137,9 @@ def result_post_verdicts(
 
     Refused posts are quarantined in ``output``. Nothing is recorded, so no receipts are stored.
     """
-    tables = receipt_tables(read_posts(spark, data_dir))
-    with Store(spark, output).new_load() as load:
-        load.write({REFUSED_POSTS: tables[REFUSED_POSTS]})
-    return tables[RECEIPTS]
+    judged = with_verdict(read_posts(spark, data_dir))
+    # Only a refused post's content is kept, so the others' needn't go through the shuffle.
+    judged = judged.withColumn("datos", F.when(~is_accepted(), F.col("datos")))
+    with Store(spark, output).new_load() as load, cached(distinct_posts(judged)) as posts:
+        load.write({VERDICTS: posts, REFUSED_POSTS: posts.where(~is_accepted())})
+    return load.read(VERDICTS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tramita.operators.upsert import KeyedTable
 from tramita.plans.results.ledger import attempts
-from tramita.plans.results.posts import AUTHORITY_ROUTES, ledger_rows, read_posts
+from tramita.plans.results.posts import AUTHORITY_ROUTES, ledger_rows, read_posts, with_verdict
 from tramita.sources.store import Store, Table
 from tramita.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def merge_filing_status(store: Store, rows: DataFrame, posted: bool = True) -> N
 def read_filing_status(store: Store) -> DataFrame:
     """The status table; ``change`` says what the posted results have done to each filing."""
     change = F.when(~F.col("posted"), "unchanged").when(F.col("in_ledger"), "updated")
-    return store.read_current(FILING_STATUS.table).select(
+    return FILING_STATUS.read(store).select(
         "flow",
         "ledger_key",
         "first_load",
@@ -63,9 +63,10 @@ def read_filing_status(store: Store) -> DataFrame:
 def filing_status_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Merge the accepted results into the status table, which a first run builds from the ledger."""
+    """Merge accepted results into the status table, which a first run builds from the ledger."""
     store = Store(spark, output)
     if not store.loads(FILING_STATUS.table):
         merge_filing_status(store, read_table(spark, data_dir, "filing_ledger"), posted=False)
-    merge_filing_status(store, ledger_rows(read_posts(spark, data_dir, AUTHORITY_ROUTES)))
+    posts = read_posts(spark, data_dir, AUTHORITY_ROUTES)
+    merge_filing_status(store, ledger_rows(with_verdict(posts, AUTHORITY_ROUTES)))
     return read_filing_status(store)

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramita.config import DEFAULT_RUN_DATE, HISTORY_START
 from tramita.functions.dates import Period, loose_date, month_of, months_through
-from tramita.operators.joins import balanced_join
-from tramita.operators.shaping import stack
+from tramita.operators.joins import lookup_join
+from tramita.operators.shaping import listed, stack
 from tramita.operators.workers import by_worker
 from tramita.plans.authority.filings import ENDED_ON, HIRE, STARTS_ON
 from tramita.plans.portal.feeds import is_enrolled
@@ -86,7 +86,8 @@ def monthly_turnover(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Starts, exits, closing headcount and turnover for each closed month."""
-    months = months_through(F.lit(since.replace(day=1)), F.lit(Period.month_before(run_date).first_day))
+    last_month = Period.month_before(run_date).first_day
+    months = months_through(F.lit(since.replace(day=1)), F.lit(last_month))
     began, ended, month = F.col("began"), F.col("ended"), F.col("month")
     cohorts = (
         employment_spells(spark, data_dir)
@@ -95,9 +96,9 @@ def monthly_turnover(
         )
         .count()
     )
-    nobody = spark.range(1, numPartitions=1).select(F.lit(0).alias("count"))
+    nobody = listed(spark, F.lit(0).alias("count"))
 
-    def spells(condition):
+    def spells(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
@@ -158,7 +159,10 @@ def terminated_still_on_roster(
     )
     roster = by_worker(read_table(spark, data_dir, "roster_report"))
     return (
-        balanced_join(roster, leavers, ["worker_key"], unique_right=True)
+        lookup_join(roster, leavers, ["worker_key"])
         .groupBy("tenant", "worker_key", "last_start", "last_end")
-        .agg(F.count_distinct("instalacion").alias("sites"), F.bool_or(is_enrolled()).alias("enrolled"))
+        .agg(
+            F.count_distinct("instalacion").alias("sites"),
+            F.bool_or(is_enrolled()).alias("enrolled"),
+        )
     )

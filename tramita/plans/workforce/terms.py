@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tramita.config import DEFAULT_RUN_DATE
 from tramita.functions.dates import loose_date, month_of
 from tramita.functions.values import amount, sum_of_amounts
-from tramita.operators.joins import null_safe_join
+from tramita.operators.joins import equi_join
 from tramita.operators.lookup import LookupRule, apply_rules
 from tramita.operators.quantiles import exact_median
 from tramita.operators.shaping import stack, with_computed
@@ -54,11 +54,10 @@ def contract_terms_history(
     history = (
         per_day.withColumn("changed", ~F.col("terms").eqNullSafe(F.lag("terms").over(in_order)))
         .where("changed")
-        .select("worker_key", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), "terms.*")
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .select("worker_key", "valid_from", "valid_to", "terms.*")
     )
-    with Store(spark, output).new_load() as load:
-        load.write({TERMS_HISTORY: history})
-    return load.read(TERMS_HISTORY)
+    return Store(spark, output).publish(TERMS_HISTORY, history)
 
 
 def expiring_contracts(
@@ -122,6 +121,6 @@ def declared_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("untaxed").alias("untaxed_total"),
     )
     medians = exact_median(histogram, group, "base").withColumnRenamed("median", "base_median")
-    return null_safe_join(totals, medians, group, "left").select(
+    return equi_join(totals, medians, group, "left", null_safe=True).select(
         *group, "hires", "unreadable_pay", "base_total", "base_median", "untaxed_total"
     )

@@ -9,17 +9,43 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These only affect speed: the jobs give the same results in any session.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The application has one owner, so generated code can be compiled once and shared.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Beyond 2000 partitions Spark averages block sizes, which hides skew from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
+# Without its native library Hadoop starts a process for every local file, checksum files included.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. Cluster sizing is left to ``spark-submit`` and ``settings``."""
-    builder = SparkSession.builder.appName("tramita").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tramita").config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether a master runs everything in the process that starts it."""
+    return master == "local" or master.startswith("local[")
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply tuning settings within a block, except those that the session has set itself."""
@@ -33,12 +59,11 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(name)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster.
 
-    Waits for all of them and then raises the first failure, if any.
+    Waits for all of them, and then returns their results or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -18,12 +19,18 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def exists(self) -> bool:
         """Whether a file or folder has this path."""
         return self._files.exists(self._path)
@@ -33,12 +40,11 @@ class Folder:
         if not self.exists():
             self._files.mkdirs(self._path)
 
-    def names(self, prefix: str) -> list[str]:
-        """The sorted names of the entries that start with ``prefix``; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if name.startswith(prefix))
+    def find(self, *patterns: str) -> list[list[str]]:
+        """The entries below this folder that match one pattern per level, as lists of names."""
+        glob = Folder(self.spark, "/".join([escape_glob(self.path), *patterns]))
+        entries = self._files.globStatus(glob._path) or []
+        return [entry.getPath().toString().split("/")[-len(patterns) :] for entry in entries]
 
     def rename(self, target: Folder) -> None:
         """Give the folder a name that isn't taken yet."""

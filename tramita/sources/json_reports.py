@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tramita.operators.shaping import conform, normalize_columns
+from tramita.operators.shaping import normalize_columns
 
 
 def read_json_report(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def read_json_report(spark: SparkSession, path: str, schema: StructType | None =
     """
     options = {"multiLine": True, "primitivesAsString": True, "mode": "FAILFAST"}
     rows = normalize_columns(spark.read.json(path, **options))
-    return rows if schema is None else conform(rows, schema)
+    return rows if schema is None else rows.to(schema)
 
 
 def read_pull_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,19 +1,27 @@
-"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Keeping intermediate results that are needed more than once, safe from lost executors."""
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tramita.session import is_local, session_defaults
+from tramita.sources.files import escape_glob
+
+# Nothing is read before its write has returned or been published, so nobody needs the marker file.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path that all executors can reach, below one folder per Spark application."""
+    """A new path in the shared ``spark.checkpoint.dir``, below one folder per Spark application."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_local(context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tramita-"))
         shared = context.getCheckpointDir()
@@ -23,11 +31,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write rows to scratch and read them back, in their own session or in ``spark``.
 
-    This cuts the lineage in a way that survives lost executors, and tells the optimizer the true
-    size of the rows. A micro-batch that is read back in the main session can be used repeatedly
-    without touching the stream's state, and with adaptive execution, which stateful streams lack.
+    This cuts the lineage, and tells the optimizer the true size of the rows. A micro-batch that is
+    read back in the main session can be used repeatedly without touching the stream's state, and
+    with adaptive execution, which stateful streams lack.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once for all actions in a block. Lost parts are computed again."""
+    may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_defaults(rows.sparkSession, may_coalesce):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()

@@ -12,23 +12,27 @@ or replaces it is a matter of how the table is read.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tramita.operators.shaping import empty_frame, nan_to_null
+from tramita.operators.shaping import empty_frame, in_order, nan_to_null
 from tramita.session import run_together, session_defaults
 from tramita.sources.files import Folder, escape_glob
-from tramita.sources.scratch import scratch_path
+from tramita.sources.scratch import NO_SUCCESS_MARKER, scratch_path
 
 log = logging.getLogger(__name__)
 
+# How Spark names the folder of a partition whose value is empty text.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -39,48 +43,50 @@ class Table:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
 
-    @property
+    @cached_property
     def struct(self) -> StructType:
         """The schema as a type; it may be given as DDL text."""
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
+    @property
+    def folder_name(self) -> str:
+        """The name of the table's folder in a load."""
+        return f"table={self.name}"
 
+
+@dataclass
 class Load:
     """The tables of one run."""
 
-    def __init__(self, folder: Folder, number: int):
-        self.folder = folder
-        self.number = number
+    folder: Folder
+    number: int
 
     def folder_of(self, table: Table) -> Folder:
         """Where this load keeps a table."""
-        return self.folder / f"table={table.name}"
+        return self.folder / table.folder_name
 
     def write(self, tables: Mapping[Table, DataFrame]) -> None:
         """Write tables side by side. JSON records spell out their nulls."""
         writes = [partial(self._write_table, table, rows) for table, rows in tables.items()]
-        run_together(self.folder.spark, writes)
+        with ExitStack() as settings:
+            # A stream's batches belong to a session of their own.
+            for spark in {rows.sparkSession for rows in tables.values()}:
+                settings.enter_context(_tuned_for_many_folders(spark))
+            run_together(self.folder.spark, writes)
 
-    def write_routed(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def write_routed(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Fill several Parquet tables in one pass; column ``table`` names each row's own."""
-        layout = ["table", *partition_by]
-        writer = rows.hint("rebalance", *layout).write.partitionBy(*layout)
-        writer.mode("append").parquet(self.folder.path)
+        with _tuned_for_many_folders(rows.sparkSession):
+            _save(rows, self.folder, "parquet", ["table", *partition_by])
 
     def read(self, table: Table) -> DataFrame:
         """The rows that this load wrote to a table."""
-        return _read(self.folder, table, [self.folder_of(table)])
+        folder = self.folder_of(table)
+        return _read(folder, table, [folder] if folder.exists() else [])
 
     def _write_table(self, table: Table, rows: DataFrame) -> None:
-        rows = rows.select(table.struct.names)
-        options = {}
-        if table.format == "json":
-            rows, options = nan_to_null(rows), {"ignoreNullFields": "false"}
-        if table.partition_by:
-            # Gives files of even size: small partitions are gathered and large ones split.
-            rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.write.format(table.format).options(**options)
-        writer.partitionBy(*table.partition_by).save(self.folder_of(table).path)
+        rows = in_order(rows, table.struct.names)
+        _save(rows, self.folder_of(table), table.format, table.partition_by)
 
 
 class Store:
@@ -92,14 +98,9 @@ class Store:
 
     def loads(self, table: Table | None = None) -> list[Load]:
         """The published loads, oldest first; with ``table``, those that wrote to it."""
-        names = self.folder.names("load=")
-        loads = [Load(self.folder / name, int(name.removeprefix("load="))) for name in names]
-        loads.sort(key=lambda load: load.number)
-        return [load for load in loads if table is None or load.folder_of(table).exists()]
-
-    def last_number(self) -> int:
-        """The number of the newest published load; 0 if there is none."""
-        return max((int(n.removeprefix("load=")) for n in self.folder.names("load=")), default=0)
+        found = self.folder.find("load=*", *([table.folder_name] if table else []))
+        loads = [Load(self.folder / name, _load_number(name)) for name, *_ in found]
+        return sorted(loads, key=lambda load: load.number)
 
     @contextmanager
     def new_load(self) -> Iterator[Load]:
@@ -108,55 +109,99 @@ class Store:
         The number is taken first. Of two runs that overlap, the second to finish therefore fails
         instead of publishing rows computed from an outdated state.
         """
-        load = Load(self.folder / f"_unfinished-{uuid4().hex}", self.last_number() + 1)
+        number = 1 + max((load.number for load in self.loads()), default=0)
+        load = Load(self.folder / f"_unfinished-{uuid4().hex}", number)
         load.folder.create()
-        with session_defaults(self.spark, _many_folder_settings(self.spark)):
-            yield load
-        published = self.folder / f"load={load.number:06d}"
+        yield load
+        published = self.folder / f"load={number:06d}"
         load.folder.rename(published)
         load.folder = published
         log.info("published %s", published.path)
 
+    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write one table as a load of its own, and return it as stored."""
+        with self.new_load() as load:
+            load.write({table: rows})
+        return load.read(table)
+
     def read_all(self, table: Table, after: int = 0) -> DataFrame:
         """A table that every load appends to, leaving out the loads up to number ``after``."""
-        folders = [load.folder_of(table) for load in self.loads() if load.number > after]
+        folders = [load.folder_of(table) for load in self.loads(table) if load.number > after]
+        return _read(self.folder, table, folders)
+
+    def read_partitions(self, table: Table, values: Collection[str]) -> DataFrame:
+        """Some top-level partitions of a table that every load appends to."""
+        folders = [folder for value, folder in self.partitions(table) if value in values]
         return _read(self.folder, table, folders)
 
     def read_latest(self, table: Table) -> DataFrame:
         """A table that every load writes whole."""
         return _read(self.folder, table, [load.folder_of(table) for load in self.loads(table)[-1:]])
 
-    def read_current(self, table: Table) -> DataFrame:
-        """A table in which a load replaces the top-level partitions that it has written."""
-        newest = {}
-        for load in self.loads():
-            folder = load.folder_of(table)
-            newest |= dict.fromkeys(folder.names(f"{table.partition_by[0]}="), folder)
-        return _read(self.folder, table, [folder / name for name, folder in newest.items()])
+    def read_current(self, table: Table, values: Collection[str] | None = None) -> DataFrame:
+        """A table in which a load replaces the top-level partitions that it has written.
+
+        With ``values``, only those partitions are listed and read.
+        """
+        newest = dict(self.partitions(table))
+        folders = [folder for value, folder in newest.items() if values is None or value in values]
+        return _read(self.folder, table, folders)
+
+    def partitions(self, table: Table) -> list[tuple[str, Folder]]:
+        """The value, as text, and the folder of each top-level partition, oldest load first."""
+        found = self.folder.find("load=*", table.folder_name, f"{table.partition_by[0]}=*")
+        found.sort(key=lambda names: _load_number(names[0]))
+        return [(_partition_value(names[-1]), self.folder / "/".join(names)) for names in found]
+
+
+def partition_values(rows: DataFrame, table: Table) -> set[str]:
+    """The top-level partitions of a table that the rows fall into: one value per folder."""
+    value = F.col(table.partition_by[0]).cast("string")
+    return {row[0] for row in rows.select(value).distinct().collect()}
+
 
+def _load_number(name: str) -> int:
+    return int(name.removeprefix("load="))
 
-def _many_folder_settings(spark: SparkSession) -> dict[str, object]:
-    """Tuning for tables with many partition folders, where files cost more than bytes.
+
+def _partition_value(name: str) -> str:
+    value = unquote(name.partition("=")[2])
+    return "" if value == EMPTY_PARTITION else value
+
+
+def _tuned_for_many_folders(spark: SparkSession) -> AbstractContextManager:
+    """Settings for tables with many partition folders, where files cost more than bytes.
 
     By default Spark would write a small table's folders from a single task, and list them with one
     task each.
     """
-    return {
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    settings = {
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-            2 * spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
     }
+    return session_defaults(spark, settings)
+
+
+def _save(rows: DataFrame, folder: Folder, file_format: str, partition_by: Sequence[str]) -> None:
+    options = dict(NO_SUCCESS_MARKER)
+    if file_format == "json":
+        rows, options["ignoreNullFields"] = nan_to_null(rows), "false"
+    if partition_by:
+        # Gives files of even size: small partitions are gathered and large ones split.
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.save(folder.path, file_format, "append", list(partition_by), **options)
 
 
 def _read(base: Folder, table: Table, folders: Sequence[Folder]) -> DataFrame:
     spark, schema = base.spark, table.struct
-    paths = [escape_glob(folder.path) for folder in folders if folder.exists()]
-    if not paths:
+    if not folders:
         return empty_frame(spark, schema)
-    with session_defaults(spark, _many_folder_settings(spark)):
+    paths = [escape_glob(folder.path) for folder in folders]
+    with _tuned_for_many_folders(spark):
         rows = spark.read.load(paths, table.format, schema, basePath=base.path)
     # A folder name can't hold empty text, which therefore comes back as null.
-    texts = [name for name in table.partition_by if schema[name].dataType == StringType()]
-    restored = {name: F.coalesce(name, F.lit("")) for name in texts}
-    return rows.withColumns(restored).select(schema.names)
+    for name in table.partition_by:
+        if schema[name].dataType == StringType():
+            rows = rows.withColumn(name, F.coalesce(name, F.lit("")))
+    return in_order(rows, schema.names)

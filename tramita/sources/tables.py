@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tramita.operators.shaping import require_columns
+from tramita.operators.shaping import in_order, require_columns
 from tramita.sources.files import escape_glob
 from tramita.sources.schemas import SCHEMAS
 
@@ -18,8 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema. Starts no Spark job."""
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
+    return _read(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def read_checked(
@@ -30,11 +30,11 @@ def read_checked(
     A declared schema alone would fill a missing column with nulls, and a filing would go out
     blank. This raises unless the ``required`` columns (by default all) are stored.
     """
-    declared = SCHEMAS[name].names
-    stored = spark.read.parquet(table_path(data_dir, name))
-    require_columns(stored, declared if required is None else required, name)
+    path, declared = table_path(data_dir, name), SCHEMAS[name]
+    stored = spark.read.parquet(escape_glob(path))
+    require_columns(stored, declared.names if required is None else required, name)
     present = set(stored.columns)
-    return read_table(spark, data_dir, name).select([c for c in declared if c in present])
+    return _read(spark, path, StructType([field for field in declared if field.name in present]))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -42,3 +42,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder. A pattern matches a single file as well.
     return reader.parquet(table_path(escape_glob(data_dir), f"{{{name}}}"))
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return in_order(spark.read.schema(schema).parquet(escape_glob(path)), schema.names)

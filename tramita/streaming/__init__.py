@@ -3,6 +3,8 @@
 Each call catches up with what has arrived and returns the current result. Called again with the
 same ``output``, it goes on where it left off, without losing or doubling rows.
 
-Filings are corrected and delivered again months late, and all of that must count. The streams
-therefore set no watermark, and keep their state on disk in RocksDB rather than on the heap.
+Filings are corrected and delivered again months late, and all of that must count, so no watermark
+can bound what a stream has to remember. Where that is little (post ids, counts per window, a few
+fields per filing) it is Spark's state, on disk in RocksDB. Where it is as large as the input (every
+document ever seen) it is the stored output itself, of which a batch reads the months it touches.
 """

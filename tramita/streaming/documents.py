@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tramita.functions.dates import clock_seconds, month_of
 from tramita.functions.identifiers import worker_key
-from tramita.operators.shaping import stack
-from tramita.operators.workers import by_worker
+from tramita.operators.joins import balanced_join
+from tramita.operators.shaping import keep_values, stack
+from tramita.operators.upsert import unseen_rows
 from tramita.plans.landing.pulls import LANDED, UNREADABLE, UNUSABLE_PULLS, land_pulls
 from tramita.plans.portal.documents import DOCUMENT_REPORTS, FOLDERS, MALFORMED_SCHEMA
 from tramita.plans.portal.feeds import attach_requirements
-from tramita.plans.portal.uploads import document_attempts
-from tramita.plans.results.posts import portal_results
+from tramita.plans.portal.pending import DOCUMENT_KEY, document_attempts, document_uploads
+from tramita.plans.results.posts import PORTAL_ROUTE, portal_results, with_verdict
 from tramita.sources.store import Load, Store, Table
 from tramita.sources.tables import read_table, stream_table
 from tramita.streaming.runner import FILES_PER_BATCH, catch_up
@@ -32,9 +33,16 @@ FILING_RECORDS = Table(
     "records",
     "tenant string, endpoint string, worker_key string, doc_name string, flog timestamp_ntz, "
     "requisito string, month date",
-    ("tenant",),
+    ("month", "tenant"),
 )
 MALFORMED_ROWS = Table("quarantine", MALFORMED_SCHEMA, ("tenant",))
+# Both sides of the confirmation match: a document has a log time, a success has a post.
+SIGHTINGS = Table(
+    "sightings",
+    "tenant string, endpoint string, worker_key string, doc_name string, doc_date date, "
+    "flog timestamp_ntz, post_id bigint, confirmed_at timestamp_ntz, month date",
+    ("month",),
+)
 CONFIRMATIONS = Table(
     "confirmations",
     "tenant string, endpoint string, worker_key string, nombre_documento string, "
@@ -90,25 +98,24 @@ def stream_documents_to_file(
 ) -> DataFrame:
     """Feed the portals without waiting for month end: each new document once per requirement.
 
-    A document that is delivered again adds nothing. Rows with a malformed log time are quarantined.
+    A document that is delivered again adds nothing. Malformed rows are quarantined.
     """
     store = Store(spark, output)
-    documents, malformed = [], []
-    for report in DOCUMENT_REPORTS:
-        rows = stream_table(spark, data_dir, report.table, files_per_batch)
-        documents.append(report.documents(rows).withColumn("worker_key", worker_key("rut")))
-        malformed.append(report.malformed_rows(rows).withColumn("table", F.lit(MALFORMED_ROWS.name)))
-    records = (
-        attach_requirements(stack(documents), read_table(spark, data_dir, "requirement_catalogue"))
-        .select("tenant", "endpoint", "worker_key", "doc_name", "flog", "requisito")
-        .dropDuplicates()
-        .withColumns({"month": month_of(F.col("flog")), "table": F.lit(FILING_RECORDS.name)})
+    catalogue = read_table(spark, data_dir, "requirement_catalogue")
+    screened = stack(
+        report.screened(stream_table(spark, data_dir, report.table, files_per_batch))
+        for report in DOCUMENT_REPORTS
     )
 
     def append(batch: DataFrame, load: Load) -> None:
-        load.write_routed(batch, ["tenant"])
+        flog = F.col("flog")
+        documents = batch.where(flog.isNotNull()).withColumns(
+            {"worker_key": worker_key("rut"), "month": month_of(flog)}
+        )
+        new, _ = unseen_rows(store, FILING_RECORDS, attach_requirements(documents, catalogue))
+        load.write({FILING_RECORDS: new, MALFORMED_ROWS: batch.where(flog.isNull())})
 
-    catch_up(stack([records, *malformed]), store, append)
+    catch_up(screened.drop("landed_at"), store, append)
     return store.read_all(FILING_RECORDS)
 
 
@@ -121,32 +128,34 @@ def stream_document_confirmations(
 ) -> DataFrame:
     """Match folder documents with the posts that confirm them, whichever arrives first."""
     store = Store(spark, output)
-    key = ["tenant", "endpoint", "worker_key", "doc_name", "doc_date"]
-    flog, confirmed_at = F.col("flog"), F.col("confirmed_at")
     folders = stream_table(spark, data_dir, FOLDERS.table, files_per_batch)
-    documents = (
-        by_worker(FOLDERS.documents(folders).dropna(subset=["doc_name"]))
-        .withColumn("doc_date", flog.cast("date"))
-        .select(*key, "flog")
-        .dropDuplicates()
-    )
+    documents = document_uploads(FOLDERS.documents(folders)).dropna()
     posts = stream_table(spark, data_dir, "result_posts", files_per_batch)
-    successes = (
-        document_attempts(portal_results(posts))
-        .where(F.col("success") & F.col("endpoint").isin(*FOLDERS.endpoints))
-        .select(*key, "post_id", F.col("fecha_carga").alias("confirmed_at"))
-        .dropDuplicates()
-    )
+    results = portal_results(with_verdict(posts, [PORTAL_ROUTE])).where("success")
+    successes = document_attempts(keep_values(results, "endpoint", FOLDERS.endpoints))
+    sightings = stack([documents, successes.withColumnRenamed("fecha_carga", "confirmed_at")])
+
+    def append(batch: DataFrame, load: Load) -> None:
+        unseen, earlier = unseen_rows(store, SIGHTINGS, batch)
+        load.write({SIGHTINGS: unseen})
+        # A pair is made once, by the batch that brings the later of its two halves.
+        new = load.read(SIGHTINGS)
+        pairs = [_confirmations(new, stack([new, earlier])), _confirmations(earlier, new)]
+        load.write({CONFIRMATIONS: stack(pairs)})
+
+    catch_up(sightings.withColumn("month", month_of(F.col("doc_date"))), store, append)
+    return store.read_all(CONFIRMATIONS)
+
+
+def _confirmations(with_documents: DataFrame, with_successes: DataFrame) -> DataFrame:
+    """The documents among some sightings, paired with their confirmations among others."""
+    flog, confirmed_at = F.col("flog"), F.col("confirmed_at")
+    documents = with_documents.where(flog.isNotNull()).select(*DOCUMENT_KEY, "flog")
+    successes = with_successes.where(flog.isNull()).select(*DOCUMENT_KEY, "post_id", confirmed_at)
     hours = F.floor((clock_seconds(confirmed_at) - clock_seconds(flog)) / 3600)
-    confirmations = (
-        documents.join(successes, key)
+    return (
+        balanced_join(documents, successes, DOCUMENT_KEY)
         .where(confirmed_at.between(flog, flog + F.expr(f"INTERVAL {CONFIRMATION_DAYS} DAYS")))
         .withColumn("hours", hours.cast("int"))
         .withColumnRenamed("doc_name", "nombre_documento")
     )
-
-    def append(batch: DataFrame, load: Load) -> None:
-        load.write({CONFIRMATIONS: batch})
-
-    catch_up(confirmations, store, append)
-    return store.read_all(CONFIRMATIONS)

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramita.operators.joins import balanced_join
+from tramita.functions.dates import month_of
 from tramita.operators.shaping import keep_values, stack
 from tramita.operators.timelines import merge_sessions
+from tramita.operators.upsert import KeyedTable
 from tramita.plans.portal.uploads import is_outage
 from tramita.plans.results.ledger import APPENDED, attempts
 from tramita.plans.results.posts import (
     AUTHORITY_ROUTES,
     PORTAL_ROUTE,
-    distinct_posts,
     portal_results,
+    with_verdict,
 )
 from tramita.plans.results.recording import write_results
 from tramita.sources.scratch import materialize
 from tramita.sources.store import Load, Store, Table
 from tramita.sources.tables import stream_table
-from tramita.streaming.runner import FILES_PER_BATCH, catch_up
+from tramita.streaming.runner import FILES_PER_BATCH, catch_up, first_deliveries
 
 # A robot that posts nothing for longer than this has ended its session.
 SESSION_GAP_SECONDS = 30 * 60
@@ -30,10 +29,15 @@ SESSION_GAP_SECONDS = 30 * 60
 # A filing is stuck after this many attempts without a success.
 STUCK_ATTEMPTS = 3
 
-ERROR_RATES = Table(
-    "error_rates",
-    "dominio string, cliente string, window_start timestamp_ntz, results bigint, failures bigint, "
-    "alert boolean",
+# A window's counts only grow, so its largest are its latest.
+WINDOW_COUNTS = KeyedTable(
+    Table(
+        "window_counts",
+        "month date, dominio string, cliente string, window_start timestamp_ntz, results bigint, "
+        "failures bigint",
+        ("month",),
+    ),
+    {"results": F.max, "failures": F.max},
 )
 SESSIONS = Table(
     "sessions",
@@ -47,12 +51,11 @@ STUCK_FILINGS = Table(
 )
 
 
-def stream_posts(
-    spark: SparkSession, data_dir: str, routes: Sequence[str], files_per_batch: int
-) -> DataFrame:
-    """The posts to some routes as they arrive, each once however late it is delivered again."""
+def stream_portal_results(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    """The results of accepted portal posts as they arrive, each post taken once."""
     posts = stream_table(spark, data_dir, "result_posts", files_per_batch)
-    return distinct_posts(keep_values(posts, "route", routes))
+    posts = first_deliveries(keep_values(posts, "route", [PORTAL_ROUTE]), ["post_id"])
+    return portal_results(with_verdict(posts, [PORTAL_ROUTE]))
 
 
 def stream_results_to_ledger(
@@ -64,14 +67,16 @@ def stream_results_to_ledger(
 ) -> DataFrame:
     """Append each accepted post of authority results to its ledger, exactly once.
 
-    Refused posts are quarantined. ``output`` can be given to the filing run as its ``ledger``.
+    Refused posts are quarantined. ``output`` is the folder that the batch jobs take as ``ledger``;
+    they can record into it and compact it between two calls.
     """
     store = Store(spark, output)
 
     def append(batch: DataFrame, load: Load) -> None:
-        write_results(load, materialize(batch, spark), AUTHORITY_ROUTES)
+        write_results(store, load, batch, AUTHORITY_ROUTES)
 
-    catch_up(stream_posts(spark, data_dir, AUTHORITY_ROUTES, files_per_batch), store, append)
+    posts = stream_table(spark, data_dir, "result_posts", files_per_batch)
+    catch_up(keep_values(posts, "route", AUTHORITY_ROUTES), store, append)
     return store.read_all(APPENDED)
 
 
@@ -84,20 +89,20 @@ def stream_portal_error_rates(
 ) -> DataFrame:
     """Failures per portal and tenant in one-hour windows every 15 minutes, with an outage alert."""
     store = Store(spark, output)
-    results = portal_results(stream_posts(spark, data_dir, [PORTAL_ROUTE], files_per_batch))
-    rates = (
-        results.groupBy("dominio", "cliente", F.window("fecha_carga", "1 hour", "15 minutes"))
+    start = F.col("window.start")
+    counts = (
+        stream_portal_results(spark, data_dir, files_per_batch)
+        .groupBy("dominio", "cliente", F.window("fecha_carga", "1 hour", "15 minutes"))
         .agg(F.count("*").alias("results"), F.count_if(~F.col("success")).alias("failures"))
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("alert", is_outage(F.col("results"), F.col("failures")))
+        .withColumns({"window_start": start, "month": month_of(start)})
     )
 
     def update(batch: DataFrame, load: Load) -> None:
-        keys = ["dominio", "cliente", "window_start"]
-        load.write({ERROR_RATES: _updated(store, ERROR_RATES, batch, keys)})
+        load.write({WINDOW_COUNTS.table: WINDOW_COUNTS.merged(store, batch)})
 
-    catch_up(rates, store, update, mode="update")
-    return store.read_latest(ERROR_RATES)
+    catch_up(counts, store, update, mode="update")
+    alert = is_outage(F.col("results"), F.col("failures"))
+    return WINDOW_COUNTS.read(store).drop("month").withColumn("alert", alert)
 
 
 def stream_upload_sessions(
@@ -113,7 +118,7 @@ def stream_upload_sessions(
     Spark's own session windows would gather all of a tenant's posts in one task.
     """
     store = Store(spark, output)
-    results = portal_results(stream_posts(spark, data_dir, [PORTAL_ROUTE], files_per_batch))
+    results = stream_portal_results(spark, data_dir, files_per_batch)
 
     def extend(batch: DataFrame, load: Load) -> None:
         posts = batch.groupBy("cliente", "post_id").agg(
@@ -141,36 +146,30 @@ def stream_stuck_filings(
 ) -> DataFrame:
     """A live list of the filings that keep failing. Any success takes a filing off it for good."""
     store = Store(spark, output)
-    filing = ["flow", "ledger_key"]
+    filing, failed = ["flow", "ledger_key"], ~F.col("success")
     rows = attempts(stream_table(spark, data_dir, "filing_ledger", files_per_batch)).select(
-        *filing, "fecha_carga", "success", F.when(~F.col("success"), F.col("detalle")).alias("detalle")
+        *filing, "fecha_carga", "success", F.when(failed, F.col("detalle")).alias("detalle")
     )
     # Streams have no distinct count, so a failure's load time passes once more when first seen.
-    new_times = rows.where(~F.col("success")).select(*filing, "fecha_carga").dropDuplicates()
+    times = rows.where(failed).select(*filing, "fecha_carga")
+    new_times = first_deliveries(times, times.columns).withColumn("attempt", F.lit(1))
     states = (
-        stack([rows, new_times.withColumn("attempt", F.lit(1))])
+        stack([rows, new_times])
         .groupBy(filing)
         .agg(
-            F.bool_or("success").alias("filed"),
+            F.count_if("success").alias("successes"),
             F.count("attempt").alias("attempts"),
             F.min("fecha_carga").alias("first_load"),
-            F.max(F.struct("fecha_carga", "detalle")).alias("last"),
+            F.max("fecha_carga").alias("last_load"),
+            F.max(F.struct("fecha_carga", "detalle"))["detalle"].alias("last_detalle"),
         )
-        .withColumns({"last_load": F.col("last.fecha_carga"), "last_detalle": F.col("last.detalle")})
     )
 
     def update(batch: DataFrame, load: Load) -> None:
-        stuck = ~F.col("filed").eqNullSafe(True) & (F.col("attempts") >= STUCK_ATTEMPTS)
-        load.write({STUCK_FILINGS: _updated(store, STUCK_FILINGS, batch, filing).where(stuck)})
+        changed = materialize(batch, spark)
+        stuck = changed.where((F.col("successes") == 0) & (F.col("attempts") >= STUCK_ATTEMPTS))
+        unchanged = store.read_latest(STUCK_FILINGS).join(changed, filing, "left_anti")
+        load.write({STUCK_FILINGS: stack([unchanged, stuck])})
 
-    catch_up(states.drop("last"), store, update, mode="update")
+    catch_up(states, store, update, mode="update")
     return store.read_latest(STUCK_FILINGS)
-
-
-def _updated(store: Store, table: Table, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored table with the rows of an update-mode batch in place of their old versions."""
-    if not store.last_number():
-        return batch
-    changed = materialize(batch, store.spark)
-    kept = balanced_join(store.read_latest(table), changed, keys, "left_anti", unique_right=True)
-    return stack([kept, changed])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tramita.session import session_defaults
+from tramita.session import is_local, session_defaults
 from tramita.sources.store import Load, Store
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -27,26 +29,25 @@ def catch_up(
 ) -> None:
     """Process all that has arrived, calling ``write(batch, load)`` for each micro-batch.
 
-    Batch n becomes load n + 1, so the store must belong to this stream alone. If a stop came
-    between publishing a load and Spark noting its batch as done, the batch is replayed: it is then
-    computed, which the stream's state needs, but not written again.
+    Each load is marked with its batch's number. If a stop came between publishing a load and Spark
+    noting its batch as done, the batch is replayed: it is then computed, which the stream's state
+    needs, but not written again. Batch jobs may use the same store, but no other stream.
     """
     spark, checkpoint = stream.sparkSession, store.folder / "_checkpoint"
-    if store.last_number() and not checkpoint.exists():
-        raise ValueError(f"{store.folder.path} holds loads that this stream didn't write")
+    if not checkpoint.exists() and store.folder.find("load=*", "_batch-*"):
+        raise ValueError(f"{store.folder.path} holds a stream's loads but not its checkpoint")
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        published = store.last_number()
-        if published == batch_id + 1:
+        mark = f"_batch-{batch_id}"
+        if store.folder.find("load=*", mark):
             batch.write.format("noop").mode("append").save()
-        elif published == batch_id:
-            with store.new_load() as load:
-                write(batch, load)
-        else:
-            raise ValueError(f"{store.folder.path} has {published} loads before batch {batch_id}")
+            return
+        with store.new_load() as load:
+            write(batch, load)
+            (load.folder / mark).create()
 
     settings = dict(STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark.sparkContext.master):
         # Every shuffle partition is a state store, and one machine has no use for 200 of them.
         settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     with session_defaults(spark, settings):
@@ -61,3 +62,20 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, however late the key is delivered again.
+
+    On a stream, ``dropDuplicates`` sends every copy to the one task that owns its key. Dropping the
+    copies within each Arrow batch beforehand keeps a storm of retries from piling up there.
+    """
+    keys = list(keys)
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({"_row": np.arange(batch.num_rows), **{k: batch[k] for k in keys}})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates(keys)
