@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 
 from tramita.plans.authority.forms import CONTRACT_RULES, FLAGS
 from tramita.plans.landing.pulls import REPORT_COLUMNS
-from tramita.plans.portal.documents import FOLDERS, SAFETY_KIT
+from tramita.plans.portal.documents import FOLDERS, SAFETY_KIT, SIGNED
 
 TENANTS = ["norte", "norte", "norte", "Ñu/ble *[x]}", "", "007"]
 RUTS = [
@@ -30,11 +30,13 @@ DAYS = [
 ]
 TIMES = ["00:00:00", "00:30:00", "12:00:00", "23:59:59"]
 JUNK_DATES = [None, "", "por definir", "2025-02-30", "0000-01-01", "1-9-2025", "٢٠٢٥-٠٩-٠١"]
+EXTREME_TIMES = ["0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"]
 MALFORMED_TIMES = [
     *["2025-09-31 10:00:00", "2025-09-10", " 2025-09-10 10:00:00", "2025-09-10 10:00:00\n", ""],
     *["2025-09-10T10:00:00", "2025-09-10 24:00:00", "2025-09-10 23:59:60", "0000-09-10 10:00:00"],
 ]
-AMOUNTS = ["500000", "500000", "500001", " 7.5\t", "+.5e3", "-3.", "0", "25,000", "5d", "NaN", "1e999"]
+JUNK_AMOUNTS = ["25,000", "5d", "NaN", "1e999"]
+AMOUNTS = ["500000", "500000", "500001", " 7.5\t", "+.5e3", "-3.", "0", *JUNK_AMOUNTS]
 CODES = ["1", "1", "2", " 2\xa0", "01", "é", "é", "e", "E", "Uno", "", None]
 STATES = ["Exitoso", "\xa0OK\n", "terminado", *["Error"] * 6, "error", "Error ", "No exitoso", ""]
 DETAILS = [
@@ -58,8 +60,9 @@ class AwkwardTables:
         """The rows of every input table."""
         folders = self._rows(900, self._folder) + self._malformed(self._folder, "sin hora")
         posts = [self._post(number, folders) for number in range(400)]
+        signatures = self._rows(700, self._signature) + self._malformed(self._signature, "007")
         return {
-            "signature_report": self._rows(700, self._signature) + self._malformed(self._signature, "007"),
+            "signature_report": signatures,
             "folder_report": folders,
             "roster_report": self._rows(60, self._listing),
             "transfer_report": self._rows(60, self._transfer),
@@ -82,7 +85,7 @@ class AwkwardTables:
 
     def _flog(self):
         if self.random.random() < 0.04:
-            return self.pick([None, "0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"])
+            return self.pick([None, *EXTREME_TIMES])
         return f"{self.pick(DAYS)} {self.pick(TIMES)}"
 
     def _moment(self, day=None):
@@ -104,7 +107,7 @@ class AwkwardTables:
         return self._logged() | {
             "nombre_del_documento": self.pick([SAFETY_KIT, "c", None]),
             "tipo_del_documento": self.pick([SAFETY_KIT, "Contrato", "AnexoPersonalizado", None]),
-            "firma_del_colaborador": self.pick([*["Firmado Colaborador"] * 3, "Por Firmar", "", None]),
+            "firma_del_colaborador": self.pick([*[SIGNED] * 3, "Por Firmar", "", None]),
         }
 
     def _folder(self):
@@ -132,7 +135,7 @@ class AwkwardTables:
 
     def _pull(self, number):
         report = self.pick([*REPORT_COLUMNS, "asistencia", "asistencia", "otro"])
-        style = self.pick([str, str.upper, lambda name: name.replace("_", " ").replace("o", "Ó") + "."])
+        style = self.pick([str, str.upper, lambda h: h.replace("_", " ").replace("o", "Ó") + "."])
         columns = REPORT_COLUMNS.get(report, ["rut"])[self.pick([0] * 9 + [1]) :]
 
         def item():
@@ -217,6 +220,7 @@ class AwkwardTables:
         def result():
             document = self.pick(folders[:150])
             flog = document["flog"] or "2025-09-07 00:00:00"
+            precise = flog.replace(" ", "T") + ".123456"
             fields = {
                 "fecha_contrato": str(self.pick(DAYS)),
                 "fecha_finiquito": str(self.pick(DAYS)),
@@ -228,7 +232,7 @@ class AwkwardTables:
                 "endpoint": FOLDERS.endpoint_by_type().get(document["tipo_documento"], "kpr"),
                 "instalacion": self.pick([None, None, "Sur"]),
                 "nombre_documento": document["nombre_documento"],
-                "fecha_referencia": self.pick([flog, flog[:10], flog.replace(" ", "T") + ".123456"]),
+                "fecha_referencia": self.pick([flog, flog[:10], precise]),
             }
             bad = self.pick([None, *JUNK_DATES, f"{flog}.1234567", f"{flog}Z", f"{flog[:10]}\n"])
             spoilt = fields | dict.fromkeys(self.random.sample(sorted(fields), 3), bad)
@@ -253,10 +257,8 @@ class AwkwardTables:
             {"requisito": name, "documento_cr_carpeta2": doc_type, "modulo": str(number)}
             for number, (name, doc_type) in enumerate(by_type)
         ]
-        return rows + [
-            {"requisito": "Libro", "documento_cr_carpeta": "Asistencia"},
-            {"requisito": "Marcas", "documento_cr_carpeta": "Asistencia", "tablero": "Liquidaciones"},
-        ]
+        book = {"requisito": "Libro", "documento_cr_carpeta": "Asistencia"}
+        return [*rows, book, book | {"requisito": "Marcas", "tablero": "Liquidaciones"}]
 
     def _code_labels(self):
         coded = {"1": "Uno", "2": "Dós", "é": "Tilde", "e": "Llana", "": "Vacío"}

@@ -19,6 +19,11 @@ def test_every_job_has_a_command():
     assert "monthly_portal_run" in parser.format_help()
 
 
+def test_every_job_is_in_the_readme():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_the_monthly_run_takes_date_tenants_endpoints_and_output(spark, tables, output):
     february = [signature(tenant=tenant, flog="2024-02-29 10:00:00") for tenant in ("norte", "sur")]
     data = tables(signature_report=february, requirement_catalogue=CATALOGUE)

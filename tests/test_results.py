@@ -1,3 +1,4 @@
+import json
 import logging
 from datetime import date, timedelta
 from pathlib import Path
@@ -52,6 +53,24 @@ def test_recording_appends_new_posts_and_leaves_earlier_files_alone(spark, table
     assert file.read_bytes() == written
 
 
+def test_posts_can_come_from_json_files(spark, tmp_path, output):
+    body = json.dumps({"datos": [result(), result(rut="2-7")]})
+    folder = tmp_path / "posted" / "route=anexo"
+    folder.mkdir(parents=True)
+    (folder / "whole.json").write_text(body)
+    (folder / "cut_off.json").write_text(body[:-30])
+    (folder / "unclosed.json").write_text(body[:-1])
+
+    def record():
+        files = str(folder.parent)
+        return recording.record_annex_results(spark, str(tmp_path), files=files, ledger=output)
+
+    assert tuples(record(), "id") == [("1-9_2025-09-01",), ("2-7_2025-09-01",)]
+    assert record().isEmpty()
+    refused = Store(spark, output).read_all(recording.REFUSED_POSTS)
+    assert tuples(refused, "verdict") == [("empty",), ("empty",)]
+
+
 class TestCompaction:
     def test_chains_of_retries_become_one_row(self, spark, tables, output):
         times = [0, 0, 60, 120, 180.000001]

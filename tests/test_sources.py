@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import tuples
 from tramita.plans.landing.pulls import UNUSABLE_PULLS, land_report_pulls
-from tramita.sources.json_reports import read_json_report
+from tramita.sources.json_files import read_json_report
 from tramita.sources.schemas import text_schema
 from tramita.sources.scratch import materialize, scratch_path
 from tramita.sources.store import Store, Table

@@ -40,7 +40,7 @@ OUTAGE = "OUTAGE"
 
 
 def error_cause_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pattern of failure messages with its ``cause``, named after its most frequent pattern."""
+    """Each pattern of failure messages with its ``cause``, named after its commonest pattern."""
     outcomes = materialize(_outcomes(spark, data_dir))
     failures = outcomes.dropna(subset=["pattern"])
     patterns = materialize(

@@ -18,7 +18,7 @@ from tramita.operators.shaping import stack
 SMALL_TABLE_BYTES = 8 << 20
 
 # Tables up to this many stored bytes are no burden for a task, however their keys are spread.
-ONE_TASK_BYTES = 32 << 20
+ONE_TASK_BYTES = 16 << 20
 
 # A join key with more rows than this is spread over several tasks, up to MAX_SLICES of them.
 ROWS_PER_SLICE = 50_000
@@ -94,7 +94,7 @@ def balanced_join(
     *,
     null_safe: bool = False,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join of two tables that may both repeat a key any number of times."""
+    """An ``inner`` or ``left`` join of tables that may both repeat a key any number of times."""
     if max(input_bytes(left), input_bytes(right)) <= ONE_TASK_BYTES:
         return equi_join(left, right, on, how, null_safe=null_safe)
     return _sliced_join(left, right, on, how, null_safe, _hot_keys(on, left=left, right=right))

@@ -118,10 +118,12 @@ def conflicting_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lookup_join(contracts, materialize(disputed), FILING)
         .unpivot(FILING, terms, "column_name", "value")
+        .groupBy(*FILING, "column_name", "value")
+        .count()
         .groupBy(*FILING, "column_name")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("value").isNull()).alias("blank_rows"),
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("blank_rows"),
             F.min("value").alias("least_value"),
             F.max("value").alias("greatest_value"),
         )

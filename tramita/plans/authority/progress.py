@@ -171,29 +171,23 @@ def refiling_risks(
     The suspects are successes in the ledger that no report row accounts for. Each pending filing
     is shown with the nearest of them in days.
     """
-    filings = read_filings(spark, data_dir).select(
-        *FILING, "rut", F.col("event_date").alias("day"), F.lit(True).alias("reported")
-    )
-    successes = (
-        read_attempts(spark, data_dir, ledger)
-        .where("success")
-        .withColumnsRenamed({"ledger_key": "filing_id", "fecha_contrato": "day"})
-        .select(*FILING, "rut", "day", F.lit(False).alias("reported"))
-    )
-    mentions = materialize(stack([filings, successes]))
-    one_sided = (
-        mentions.groupBy(FILING)
-        .agg((F.bool_or("reported") == F.bool_and("reported")).alias("one_sided"))
-        .where("one_sided")
+    reported, filed = F.col("reported"), F.col("filed_on").isNotNull()
+    outcomes = _read_outcomes(spark, data_dir, ledger).where(reported != filed)
+    one_sided = materialize(outcomes.select(*FILING, reported, "event_date"))
+    person = bare_rut(worker_of(F.col("filing_id"))).alias("rut")
+    pending = one_sided.select(*FILING, person, F.col("event_date").alias("day")).dropna()
+
+    successes = read_attempts(spark, data_dir, ledger).where("success")
+    successes = successes.withColumnRenamed("ledger_key", "filing_id")
+    suspects = lookup_join(successes, one_sided.where(~reported), FILING).select(
+        "flow",
+        bare_rut("rut").alias("rut"),
+        F.col("fecha_contrato").alias("day"),
+        F.col("filing_id").alias("suspect"),
     )
-    unmatched = materialize(
-        lookup_join(mentions, one_sided, FILING).withColumn("rut", bare_rut("rut")).distinct()
-    ).dropna()
-    pending, reported = unmatched.where("reported"), F.col("reported")
-    suspects = unmatched.where(~reported).withColumnRenamed("filing_id", "suspect")
     nearest = nearest_facts(
         pending,
-        suspects.select("flow", "rut", "day", "suspect"),
+        suspects.dropna(),
         ["flow", "rut"],
         days_before=max_days_apart,
         days_after=max_days_apart,

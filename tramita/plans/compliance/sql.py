@@ -12,7 +12,8 @@ WORKER_REQUIREMENT_GAPS = f"""
 WITH required AS (
     SELECT requisito, documento_cr_carpeta2 AS doc_type FROM requirement_catalogue
     WHERE doc_type IN ('KIT PREVENCION DE RIESGOS', 'Contrato', 'Entrega de EPP',
-        'Certificado Curso', 'Certificado Antecedentes', 'Cedula Identidad', 'Capacitacion Uso EPP')),
+        'Certificado Curso', 'Certificado Antecedentes', 'Cedula Identidad',
+        'Capacitacion Uso EPP')),
 fulfilled AS (
     SELECT DISTINCT tenant, worker_key, requisito
     FROM ({PORTAL_DOCUMENTS}) JOIN required USING (doc_type)),

@@ -17,7 +17,7 @@ from tramita.functions.text import normal_header
 from tramita.functions.values import choose
 from tramita.operators.joins import anti_join
 from tramita.operators.shaping import keep_values, stack, with_computed
-from tramita.sources.json_reports import read_pull_files
+from tramita.sources.json_files import read_pull_files
 from tramita.sources.schemas import SCHEMAS, text_schema
 from tramita.sources.store import Load, Store, Table
 from tramita.sources.tables import read_table

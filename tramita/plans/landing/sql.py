@@ -34,7 +34,8 @@ SELECT *, translate(lower(raw_header), ' -áéíóúñ.%()°', '__aeioun') AS he
 
 JUDGED_PULLS = f"""
 SELECT *, coalesce(readable AND wanted IS NOT NULL AND (
-    len(items) = 0 OR (raw_headers = len(headers) AND list_has_all(headers, wanted))), false) AS usable
+    len(items) = 0 OR (raw_headers = len(headers) AND list_has_all(headers, wanted))), false)
+    AS usable
 FROM ({PARSED_PULLS}) LEFT JOIN (
     SELECT pull_id, count(DISTINCT raw_header) AS raw_headers, list(DISTINCT header) AS headers
     FROM ({PULL_CELLS}) GROUP BY pull_id) USING (pull_id)

@@ -112,7 +112,7 @@ class _Feed:
 
     @cached_property
     def table(self) -> Table:
-        return Table(self.name, self.rows.schema, ("endpoint", "tenant"), "json")
+        return Table(self.name, self.rows.schema, ("endpoint", "tenant"), "json", lanes=8)
 
     def records(self) -> DataFrame:
         return self.rows if self.refused is None else anti_join(self.rows, self.refused, ["tenant"])

@@ -52,7 +52,8 @@ readings AS (
 SELECT flow, field, count(seen) AS n_rows, count(seen) - count(text) AS missing,
     count(parsed) FILTER (NOT starts_short) AS year_first,
     count(parsed) FILTER (starts_short) AS day_first, count(text) - count(parsed) AS unreadable,
-    count(*) FILTER (starts_short AND day(parsed) <= 12 AND day(parsed) <> month(parsed)) AS ambiguous
+    count(*) FILTER (starts_short AND day(parsed) <= 12 AND day(parsed) <> month(parsed))
+        AS ambiguous
 FROM (VALUES ('alta', 'fecha_suscrpcion'), ('alta', 'fecha_ini_relaboral'), ('alta', 'fallback'),
     ('anexo', 'fecha_suscrpcion'), ('baja', 'fechafiniquito')) fields(flow, field)
 LEFT JOIN readings USING (flow, field) GROUP BY flow, field
@@ -99,7 +100,8 @@ WITH unnamed AS (
     ANTI JOIN code_labels ON dictionary = 'sitios:' || tenant AND code = instalacion
     WHERE instalacion IS NOT NULL AND 'sitios:' || tenant IN (SELECT dictionary FROM code_labels)
     GROUP BY ALL)
-SELECT tenant, instalacion, unnamed.n_rows, code AS suggested_code, label AS suggested_alias, distance
+SELECT tenant, instalacion, unnamed.n_rows, code AS suggested_code, label AS suggested_alias,
+    distance
 FROM unnamed
 LEFT JOIN (SELECT * FROM ({edit_distances(_SITES_AND_CODES)}) WHERE distance <= 2)
     USING (tenant, instalacion)
@@ -171,7 +173,8 @@ FROM people x JOIN people y ON x.born = y.born AND x.worker_key < y.worker_key
 NEAR_DUPLICATE_EMPLOYEES = f"""
 WITH people AS MATERIALIZED (
     SELECT {worker_key("rut_dv")} AS worker_key, {loose_date("fecha_nacimiento")} AS born,
-        concat_ws(' ', nullif(lower({fold("nombres")}), ''), nullif(lower({fold("ap_paterno")}), ''),
+        concat_ws(' ', nullif(lower({fold("nombres")}), ''),
+            nullif(lower({fold("ap_paterno")}), ''),
             nullif(lower({fold("ap_materno")}), '')) AS name
     FROM employee_report
     WHERE nombres IS NOT NULL AND ap_paterno IS NOT NULL AND born <> DATE '1900-01-01')

@@ -1,7 +1,8 @@
 """Appending posted results to the ledgers and to the portal result table, exactly once.
 
 Each run publishes one load with the new rows, a receipt per post, and the refused posts in full.
-The receipts are also how a later run knows which posts to skip.
+The receipts are also how a later run knows which posts to skip. The posts are those of the input
+table ``result_posts``, or the JSON files below the folder that a job is given as ``files``.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tramita.plans.results.posts import (
     read_posts,
     with_verdict,
 )
+from tramita.sources.json_files import read_post_files
 from tramita.sources.schemas import POSTED_RESULT
 from tramita.sources.scratch import cached
 from tramita.sources.store import Load, Store, Table
@@ -96,48 +98,52 @@ def record_posts(store: Store, posts: DataFrame, routes: Sequence[str] = tuple(R
     return load
 
 
-def _record_flow(spark: SparkSession, data_dir: str, flow: str, ledger: str | None) -> DataFrame:
-    load = record_posts(Store(spark, ledger), read_posts(spark, data_dir), [flow])
+def _posted(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    return read_post_files(spark, files) if files else read_posts(spark, data_dir)
+
+
+def _record_flow(posts: DataFrame, flow: str, ledger: str | None) -> DataFrame:
+    load = record_posts(Store(posts.sparkSession, ledger), posts, [flow])
     return load.read(APPENDED).drop("post_id", "pos", "flow")
 
 
 def record_hire_results(
-    spark: SparkSession, data_dir: str, *, ledger: str | None = None
+    spark: SparkSession, data_dir: str, *, files: str | None = None, ledger: str | None = None
 ) -> DataFrame:
     """Append the valid posts of hire results to the hire ledger, and return the new rows."""
-    return _record_flow(spark, data_dir, "alta", ledger)
+    return _record_flow(_posted(spark, data_dir, files), "alta", ledger)
 
 
 def record_annex_results(
-    spark: SparkSession, data_dir: str, *, ledger: str | None = None
+    spark: SparkSession, data_dir: str, *, files: str | None = None, ledger: str | None = None
 ) -> DataFrame:
     """Append the valid posts of annex results to the annex ledger, and return the new rows."""
-    return _record_flow(spark, data_dir, "anexo", ledger)
+    return _record_flow(_posted(spark, data_dir, files), "anexo", ledger)
 
 
 def record_termination_results(
-    spark: SparkSession, data_dir: str, *, ledger: str | None = None
+    spark: SparkSession, data_dir: str, *, files: str | None = None, ledger: str | None = None
 ) -> DataFrame:
     """Append the valid posts of termination results to their ledger, and return the new rows."""
-    return _record_flow(spark, data_dir, "baja", ledger)
+    return _record_flow(_posted(spark, data_dir, files), "baja", ledger)
 
 
 def record_portal_results(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, files: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Append the valid posts of upload results to the portal result table; return the new rows."""
-    load = record_posts(Store(spark, output), read_posts(spark, data_dir), [PORTAL_ROUTE])
+    load = record_posts(Store(spark, output), _posted(spark, data_dir, files), [PORTAL_ROUTE])
     return load.read(PORTAL_RESULTS)
 
 
 def result_post_verdicts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, files: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Tell for each post whether it passes, how many rows it brings and which dates are invalid.
 
     Refused posts are quarantined in ``output``. Nothing is recorded, so no receipts are stored.
     """
-    judged = with_verdict(read_posts(spark, data_dir))
+    judged = with_verdict(_posted(spark, data_dir, files))
     # Only a refused post's content is kept, so the others' needn't go through the shuffle.
     judged = judged.withColumn("datos", F.when(~is_accepted(), F.col("datos")))
     with Store(spark, output).new_load() as load, cached(distinct_posts(judged)) as posts:

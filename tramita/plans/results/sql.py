@@ -81,13 +81,15 @@ FROM ({ATTEMPTS_WITH_POSTED}) GROUP BY flow, ledger_key
 
 COMPACT_FILING_LEDGER = f"""
 WITH marked AS (
-    SELECT *, coalesce(fecha_carga > lag(fecha_carga) OVER alike + INTERVAL 60 SECOND, true) AS fresh
+    SELECT *, coalesce(fecha_carga > lag(fecha_carga) OVER alike + INTERVAL 60 SECOND, true)
+        AS fresh
     FROM ({ATTEMPTS})
     WINDOW alike AS (PARTITION BY flow, ledger_key, fecha_contrato, estado, detalle
         ORDER BY fecha_carga)),
 appends AS (
     SELECT *, max(fecha_carga) FILTER (fresh) OVER (
-        PARTITION BY flow, ledger_key, fecha_contrato, estado, detalle ORDER BY fecha_carga) AS began
+        PARTITION BY flow, ledger_key, fecha_contrato, estado, detalle ORDER BY fecha_carga)
+        AS began
     FROM marked)
 SELECT flow, ledger_key, fecha_contrato, estado, detalle, began AS fecha_carga, count(*) AS copies
 FROM appends GROUP BY ALL
@@ -97,7 +99,8 @@ DOUBLE_FILINGS = f"""
 SELECT flow, ledger_key, first_success, count(DISTINCT fecha_carga) AS later_loads,
     count(DISTINCT fecha_carga) FILTER (success) AS later_successes, max(fecha_carga) AS last_load
 FROM (
-    SELECT *, min(fecha_carga) FILTER (success) OVER (PARTITION BY flow, ledger_key) AS first_success
+    SELECT *, min(fecha_carga) FILTER (success) OVER (PARTITION BY flow, ledger_key)
+        AS first_success
     FROM ({ATTEMPTS}))
 WHERE fecha_carga > first_success + INTERVAL 60 SECOND
 GROUP BY flow, ledger_key, first_success

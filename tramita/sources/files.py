@@ -7,6 +7,14 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Options for writes that leave no files but the data. Nothing is read before its write is complete,
+# so the success marker isn't needed, and on a local disk Hadoop would add a checksum file to each.
+DATA_FILES_ONLY = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches only this path, since Spark reads every path as a pattern."""

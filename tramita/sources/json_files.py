@@ -1,4 +1,4 @@
-"""Reports that lie in JSON files just as the HR system sent them."""
+"""Reports and posted results that lie in JSON files just as they were sent."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tramita.operators.shaping import normalize_columns
+from tramita.sources.schemas import SCHEMAS, text_schema
 
 
 def read_json_report(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -27,12 +28,29 @@ def read_pull_files(spark: SparkSession, path: str) -> DataFrame:
     Unlike ``read_json_report``, landing these copes with headers that differ from file to file and
     sets bad files aside. A filter on tenant or report skips the other folders.
     """
-    schema = "value string, tenant string, report string"
+    files = _whole_files(spark, path, "tenant", "report")
+    return files.toDF(*SCHEMAS["report_pulls"].names)
+
+
+def read_post_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files laid out as ``route=<route>/*.json``, each ``{"datos": [...]}``, in the shape of posts.
+
+    Fields that a result leaves out are null. A file that can't be parsed gives a post without
+    results, which is refused like any empty one.
+    """
+    posts = SCHEMAS["result_posts"]
+    results = F.from_json("body", StructType([posts["datos"]]))["datos"]
+    return _whole_files(spark, path, "route").withColumn("body", results).toDF(*posts.names)
+
+
+def _whole_files(spark: SparkSession, path: str, *folders: str) -> DataFrame:
+    """Per file: an id, its folder values, its time and its text. A rewritten file gets a new id."""
+    schema = text_schema(["value", *folders])
     files = spark.read.schema(schema).text(path, wholetext=True, pathGlobFilter="*.json")
+    written = F.col("_metadata.file_modification_time")
     return files.select(
-        F.xxhash64("_metadata.file_path").alias("pull_id"),
-        "tenant",
-        "report",
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("pulled_at"),
+        F.xxhash64("_metadata.file_path", written),
+        *folders,
+        written.cast("timestamp_ntz"),
         F.col("value").alias("body"),
     )

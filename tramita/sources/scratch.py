@@ -10,10 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tramita.session import is_local, session_defaults
-from tramita.sources.files import escape_glob
-
-# Nothing is read before its write has returned or been published, so nobody needs the marker file.
-NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+from tramita.sources.files import DATA_FILES_ONLY, escape_glob
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -37,7 +34,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
+    rows.write.options(**DATA_FILES_ONLY).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -25,8 +25,8 @@ from pyspark.sql.types import StringType, StructType
 
 from tramita.operators.shaping import empty_frame, in_order, nan_to_null
 from tramita.session import run_together, session_defaults
-from tramita.sources.files import Folder, escape_glob
-from tramita.sources.scratch import NO_SUCCESS_MARKER, scratch_path
+from tramita.sources.files import DATA_FILES_ONLY, Folder, escape_glob
+from tramita.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +36,18 @@ EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its partition columns must not hold nulls."""
+    """A stored table. Its partition columns must not hold nulls.
+
+    A partition is split between writing tasks by its compressed size, which a flood of equal rows
+    hardly adds to. With ``lanes``, up to that many tasks share it in any case, at the price of more
+    files; that suits tables with few partitions.
+    """
 
     name: str
     schema: StructType | str
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    lanes: int = 1
 
     @cached_property
     def struct(self) -> StructType:
@@ -76,8 +82,12 @@ class Load:
 
     def write_routed(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Fill several Parquet tables in one pass; column ``table`` names each row's own."""
+        layout = ["table", *partition_by]
+        if not partition_by:
+            _save(rows.hint("rebalance"), self.folder, "parquet", layout)
+            return
         with _tuned_for_many_folders(rows.sparkSession):
-            _save(rows, self.folder, "parquet", ["table", *partition_by])
+            _save(_by_folder(rows, layout), self.folder, "parquet", layout)
 
     def read(self, table: Table) -> DataFrame:
         """The rows that this load wrote to a table."""
@@ -86,6 +96,8 @@ class Load:
 
     def _write_table(self, table: Table, rows: DataFrame) -> None:
         rows = in_order(rows, table.struct.names)
+        if table.partition_by:
+            rows = _by_folder(rows, table.partition_by, table.lanes)
         _save(rows, self.folder_of(table), table.format, table.partition_by)
 
 
@@ -183,13 +195,18 @@ def _tuned_for_many_folders(spark: SparkSession) -> AbstractContextManager:
     return session_defaults(spark, settings)
 
 
+def _by_folder(rows: DataFrame, partition_by: Sequence[str], lanes: int = 1) -> DataFrame:
+    """Shuffle for files of even size: small partitions are gathered and large ones split."""
+    if lanes == 1:
+        return rows.hint("rebalance", *partition_by)
+    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    return dealt.hint("rebalance", *partition_by, "_lane").drop("_lane")
+
+
 def _save(rows: DataFrame, folder: Folder, file_format: str, partition_by: Sequence[str]) -> None:
-    options = dict(NO_SUCCESS_MARKER)
+    options = dict(DATA_FILES_ONLY)
     if file_format == "json":
         rows, options["ignoreNullFields"] = nan_to_null(rows), "false"
-    if partition_by:
-        # Gives files of even size: small partitions are gathered and large ones split.
-        rows = rows.hint("rebalance", *partition_by)
     rows.write.save(folder.path, file_format, "append", list(partition_by), **options)
 
 

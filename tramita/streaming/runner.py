@@ -6,16 +6,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tramita.session import is_local, session_defaults
 from tramita.sources.store import Load, Store
 
 _STATE = "spark.sql.streaming.stateStore"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 STATE_SETTINGS = {
-    f"{_STATE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    f"{_STATE}.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -46,11 +45,7 @@ def catch_up(
             write(batch, load)
             (load.folder / mark).create()
 
-    settings = dict(STATE_SETTINGS)
-    if is_local(spark.sparkContext.master):
-        # Every shuffle partition is a state store, and one machine has no use for 200 of them.
-        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-    with session_defaults(spark, settings):
+    with session_defaults(spark, STATE_SETTINGS | _single_machine_settings(spark)):
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", checkpoint.path)
@@ -64,6 +59,20 @@ def catch_up(
         query.stop()
 
 
+def _single_machine_settings(spark: SparkSession) -> dict[str, object]:
+    context = spark.sparkContext
+    if not is_local(context.master):
+        return {}
+    return {
+        # Every shuffle partition is a state store, and one machine has no use for 200 of them.
+        "spark.sql.shuffle.partitions": context.defaultParallelism,
+        # On a local disk, the default manager starts several processes for each checkpoint file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, however late the key is delivered again.
 
