@@ -111,7 +111,12 @@ def _same_row(actual: tuple, expected: tuple) -> bool:
     )
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands, without running it."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows)

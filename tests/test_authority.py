@@ -8,12 +8,12 @@ from tests.support import add_rows, tuples
 from tramita.config import EXAMPLE_EMPLOYER
 from tramita.plans.authority.filing_run import (
     hires_to_file,
-    pending_contracts,
     refile_after_results,
     run_authority_filing,
     terminations_to_file,
 )
 from tramita.plans.authority.forms import FIVE_DAY_WEEK, SEVEN_DAY_WEEK
+from tramita.plans.authority.preparation import prepare_contracts
 from tramita.sources.tables import read_table
 
 
@@ -112,7 +112,8 @@ def test_a_report_with_few_columns_gives_a_shorter_form(spark, empty):
     filed = spark.createDataFrame([("anexo", "1-9_2025-09-01")], ["flow", "filing_id"])
     others = read_table(spark, empty, "employee_report"), read_table(spark, empty, "code_labels")
 
-    (form,) = pending_contracts(contracts, *others, filed, "alta").collect()
+    forms = prepare_contracts(contracts, *others, filed).forms
+    (form,) = forms["alta"].collect()
     assert "MONTO_NO_IMPONIBLE" not in form and "CARGO_TRABAJADORES" not in form
     assert (form.NOTIFICACION_INVALIDEZ, form.DISTRIBUCION_JORNADA) == ("", FIVE_DAY_WEEK)
-    assert pending_contracts(contracts, *others, filed, "anexo").isEmpty()
+    assert forms["anexo"].isEmpty()

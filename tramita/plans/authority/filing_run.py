@@ -14,23 +14,19 @@ from dataclasses import dataclass
 from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tramita.config import EXAMPLE_EMPLOYER, Employer
-from tramita.operators.joins import lookup_join
-from tramita.operators.shaping import keep_values, listed, require_known, stack
+from tramita.operators.shaping import keep_values, require_known
 from tramita.plans.authority.filings import (
     ANNEX,
     CONTRACT_FLOWS,
     FLOWS,
     HIRE,
     TERMINATION,
-    contract_filings,
     exclude_filed,
     read_filings,
-    termination_filings,
 )
-from tramita.plans.authority.forms import annex_form, hire_form, termination_form
+from tramita.plans.authority.preparation import account, prepare_contracts, prepare_terminations
 from tramita.plans.results.ledger import Ledger, filed_ids
 from tramita.plans.results.posts import read_posts
 from tramita.plans.results.recording import record_posts
@@ -41,7 +37,6 @@ from tramita.sources.tables import read_checked, read_table
 
 log = logging.getLogger(__name__)
 
-CONTRACT_FORMS = {HIRE: hire_form, ANNEX: annex_form}
 REQUIRED_OF_CONTRACTS = ("flow", "rut_trabajador")
 REQUIRED_OF_TERMINATIONS = [name for name in SCHEMAS["termination_report"].names if name != "afc"]
 
@@ -88,22 +83,6 @@ class AuthorityRun:
         return self.load.read(SUMMARY)
 
 
-def pending_contracts(
-    contracts: DataFrame,
-    employees: DataFrame,
-    code_labels: DataFrame,
-    filed: DataFrame,
-    flow: str,
-    employer: Employer = EXAMPLE_EMPLOYER,
-) -> DataFrame:
-    """The forms of the hires or annexes whose id isn't among the ``filed`` ones.
-
-    Most rows are filed already, so they are left out before any form is filled in.
-    """
-    pending = exclude_filed(contract_filings(contracts, [flow]), filed)
-    return CONTRACT_FORMS[flow](pending, employees, code_labels, employer)
-
-
 def run_authority_filing(
     spark: SparkSession,
     data_dir: str,
@@ -119,27 +98,21 @@ def run_authority_filing(
     ledger_rows = Ledger.open(spark, data_dir, ledger, require_ledger).rows()
     filed = materialize(filed_ids(keep_values(ledger_rows, "flow", flows)))
 
-    forms, candidates = {}, []
-    if contract_flows := [flow for flow in CONTRACT_FLOWS if flow in flows]:
-        contracts = read_checked(spark, data_dir, "contract_report", REQUIRED_OF_CONTRACTS)
+    prepared = []
+    if chosen := [flow for flow in CONTRACT_FLOWS if flow in flows]:
+        report = read_checked(spark, data_dir, "contract_report", REQUIRED_OF_CONTRACTS)
         employees = read_checked(spark, data_dir, "employee_report")
         code_labels = read_table(spark, data_dir, "code_labels")
-        forms = {
-            flow: pending_contracts(contracts, employees, code_labels, filed, flow, employer)
-            for flow in contract_flows
-        }
-        filings = contract_filings(contracts, contract_flows)
-        candidates.append(_forms_per_contract(filings, employees))
+        prepared.append(prepare_contracts(report, employees, code_labels, filed, chosen, employer))
     if TERMINATION in flows:
         report = read_checked(spark, data_dir, "termination_report", REQUIRED_OF_TERMINATIONS)
-        terminations = termination_filings(report)
-        forms[TERMINATION] = termination_form(exclude_filed(terminations, filed), employer)
-        candidates.append(terminations.withColumn("forms", F.lit(1)))
+        prepared.append(prepare_terminations(report, filed, employer))
 
+    forms = {flow: rows for part in prepared for flow, rows in part.forms.items()}
     tables = {flow: Table(flow, rows.schema, format="json") for flow, rows in forms.items()}
     with Store(spark, output).new_load() as load:
-        summary = _summary(list(forms), candidates, filed)
-        load.write({SUMMARY: summary, **{tables[flow]: rows for flow, rows in forms.items()}})
+        records = {tables[flow]: rows for flow, rows in forms.items()}
+        load.write({SUMMARY: account(prepared, filed), **records})
         load.write({_sample_table(table): load.read(table).limit(1) for table in tables.values()})
     run = AuthorityRun(load, tables)
     for row in run.summary().collect():
@@ -151,39 +124,6 @@ def _sample_table(records: Table) -> Table:
     return Table(f"{records.name}_sample", records.schema, format="json")
 
 
-def _forms_per_contract(filings: DataFrame, employees: DataFrame) -> DataFrame:
-    """How many forms each row would give, without building them: one per employee record."""
-    records = employees.groupBy(F.col("rut_dv").alias("rut_trabajador")).count()
-    rows = filings.select("flow", "rut_trabajador", "event_date", "filing_id")
-    matched = lookup_join(rows, records, ["rut_trabajador"], "left", null_safe=True)
-    return matched.withColumn("forms", F.coalesce("count", F.lit(1)))
-
-
-def _summary(flows: list[str], candidates: list[DataFrame], filed: DataFrame) -> DataFrame:
-    rows = [part.select("flow", "filing_id", "event_date", "forms") for part in candidates]
-    every_flow = listed(filed.sparkSession, F.explode(F.lit(flows)).alias("flow"))
-    forms = F.coalesce("forms", F.lit(0))
-    per_id = (
-        stack([*rows, filed.withColumn("filed", F.lit(True)), every_flow])
-        .groupBy("flow", "filing_id")
-        .agg(
-            F.count("filed").alias("filed"),
-            F.sum(forms).alias("forms"),
-            F.sum(F.when(F.col("event_date").isNull(), forms).otherwise(0)).alias("undated"),
-        )
-    )
-    return (
-        per_id.groupBy("flow")
-        .agg(
-            F.sum("filed").alias("successful_ids"),
-            F.sum("forms").alias("rows_before"),
-            F.sum("undated").alias("undated"),
-            F.sum(F.col("forms") * F.col("filed")).alias("rows_removed"),
-        )
-        .withColumn("rows_to_file", F.col("rows_before") - F.col("rows_removed"))
-    )
-
-
 def authority_filing_run(
     spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]
 ) -> DataFrame:

@@ -6,6 +6,8 @@ is missing is left off the form.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,10 @@ RENAMED = {
     "nro_dias_dist_jor": "dias_dist_jor",
 }
 
+# The fields that come from the staff register, and the allowances that add up to the untaxed pay.
+PERSONAL_DATA = ("fecha_nacimiento", "nombres", "apellidos", "sexo", "nacionalidad", "faena_region")
+ALLOWANCES = ("monto_2", "monto_3")
+
 # The contract report's coded columns, and its columns that hold 0 or 1.
 CONTRACT_RULES = (
     LookupRule("comuna"),
@@ -71,6 +77,12 @@ FIVE_DAY_WEEK = "Lunes,Martes,Miercoles,Jueves,Viernes"
 SEVEN_DAY_WEEK = "Lunes,Martes,Miercoles,Jueves,Viernes,Sabado,Domingo"
 
 
+def form_sources(columns: Iterable[str]) -> list[str]:
+    """Those of a contract report's columns that a form is filled in from."""
+    shown = {field.lower() for field in FORM_FIELDS} - set(PERSONAL_DATA)
+    return [name for name in columns if RENAMED.get(name, name) in shown or name in ALLOWANCES]
+
+
 def hire_form(
     hires: DataFrame, employees: DataFrame, code_labels: DataFrame, employer: Employer
 ) -> DataFrame:
@@ -81,8 +93,8 @@ def hire_form(
         "distribucion_jornada": F.when(works_sundays, SEVEN_DAY_WEEK).otherwise(FIVE_DAY_WEEK),
         **{name: F.lit(value) for name, value in STANDARD_TERMS.items()},
     }
-    if {"monto_2", "monto_3"} <= set(hires.columns):
-        terms["monto_no_imponible"] = sum_of_amounts(F.col("monto_2"), F.col("monto_3"))
+    if set(ALLOWANCES) <= set(hires.columns):
+        terms["monto_no_imponible"] = sum_of_amounts(*map(F.col, ALLOWANCES))
     return _contract_form(hires, employees, code_labels, employer, terms)
 
 
@@ -112,17 +124,13 @@ def with_employee_data(contracts: DataFrame, employees: DataFrame) -> DataFrame:
     Ruts must be spelt alike, and null matches null. A contract is repeated once per matching
     record, and keeps one row of nulls without any; ``employee_match_audit`` lists both cases.
     """
-    register = employees.select(
-        F.col("rut_dv").alias("rut_trabajador"),
-        "fecha_nacimiento",
-        "nombres",
-        F.concat("ap_paterno", F.lit(" "), "ap_materno").alias("apellidos"),
-        "sexo",
-        "nacionalidad",
-        F.col("region1").alias("faena_region"),
+    key = "rut_trabajador"
+    register = (
+        employees.withColumn("apellidos", F.concat("ap_paterno", F.lit(" "), "ap_materno"))
+        .withColumnsRenamed({"rut_dv": key, "region1": "faena_region"})
+        .select(key, *PERSONAL_DATA)
     )
-    key, *supplied = register.columns
-    return balanced_join(contracts.drop(*supplied), register, [key], "left", null_safe=True)
+    return balanced_join(contracts.drop(*PERSONAL_DATA), register, [key], "left", null_safe=True)
 
 
 def _contract_form(

@@ -14,6 +14,7 @@ The functions named after one endpoint run it alone and return its records.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -40,6 +41,8 @@ from tramita.plans.portal.documents import (
 from tramita.sources.store import Load, Store, Table
 from tramita.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The report that feeds each endpoint.
 SOURCE_OF = {
     **dict.fromkeys(SIGNATURES.endpoints, SIGNATURES.table),
@@ -158,6 +161,8 @@ def run_portal_filing(
         ]
         summary = _summary(reports, planned, endpoints, period)
         load.write({SUMMARY: summary, **{feed.table: feed.records() for feed in planned}})
+    if (refused := load.folder_of(REFUSED)).exists():
+        log.warning("tenants were refused for the malformed log times in %s", refused.path)
     return PortalRun(load, {name: feed.table for feed in planned for name in feed.endpoints})
 
 
