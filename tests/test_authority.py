@@ -99,6 +99,7 @@ class TestMissingLedger:
             terminations_to_file(spark, data, require_ledger=True)
 
     def test_a_damaged_ledger_is_never_taken_for_empty(self, spark, data):
+        # The damage is made up for the test.
         (Path(data) / "filing_ledger.parquet").write_text("deliberately not Parquet")
         with pytest.raises(Exception, match="(?i)footer"):
             terminations_to_file(spark, data)

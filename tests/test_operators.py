@@ -12,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, tuples
-from tramita.operators import joins, shaping
+from tramita.operators import joins, shaping, similarity
 from tramita.operators.components import connected_components
 from tramita.operators.lookup import LookupRule, apply_rules
 from tramita.operators.quantiles import exact_median
@@ -209,9 +209,10 @@ class TestSimilarity:
                 row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
         return row[-1]
 
-    @pytest.fixture
-    def texts(self):
+    @pytest.fixture(params=[similarity.CROWD, 1], ids=["few crowds", "many crowds"])
+    def texts(self, request, monkeypatch):
         """Families of texts of many lengths, up to three random edits from their ancestor."""
+        monkeypatch.setattr(similarity, "CROWD", request.param)
         draw, letters, texts = random.Random(4), "abñ😀 ", set()
         for length in [*range(9), 11, 14, 23]:
             ancestor = "".join(draw.choices(letters, k=length))
@@ -236,6 +237,14 @@ class TestSimilarity:
         expected = [(x, a, b, edits) for x, a, b in pairs if (edits := self.edits(a, b)) <= 2]
         assert tuples(near_matches(*frames, ["block"])) == expected
 
+    def test_a_crowd_that_differs_only_in_the_last_name_is_not_paired_up(self, spark):
+        draw = random.Random(6)
+        surnames = {"".join(draw.choices("abcdefghijklmnopqrstu", k=8)) for _ in range(3000)}
+        rows = [(1, f"maria jose soto {surname}") for surname in surnames]
+        names = spark.createDataFrame(rows, "block int, text string")
+        pairs = similarity.candidates(names, names, ["block"], range(3)).where("text != other")
+        assert pairs.count() < 20 * len(rows)
+
 
 class TestComponents:
     def test_long_chains_and_hubs_that_are_spread_over_many_tasks(self, spark, configure):

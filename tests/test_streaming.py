@@ -124,6 +124,7 @@ def test_a_batch_of_documents_leaves_other_months_unread(spark, tables, output):
     data = tables(folder_report=[folder_document(flog="2025-01-05 10:00:00"), folder_document()])
     documents.stream_documents_to_file(spark, data, output=output)
     (january,) = Path(output).glob("load=*/table=records/month=2025-01-01/*/*.parquet")
+    # The damage is made up for the test: reading this file would fail.
     january.write_text("deliberately not Parquet")
 
     add_rows(data, "folder_report", [folder_document(), folder_document(rut="2-7")])

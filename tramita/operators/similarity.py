@@ -5,19 +5,42 @@ unchanged in any near text, at positions that can shift only slightly. Texts are
 of those three segments, and only the pairs that meet are compared in full; none is missed. The
 idea is that of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2012), with more segments so that a
 common first name alone doesn't make two names meet.
+
+Where a crowd of texts does share three segments, it is split up by the other two: near texts become
+equal there once at most two characters are deleted from each (Bocek, Hunt and Stiller, "Fast
+similarity search in large dictionaries", 2007).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramita.operators.joins import lookup_join
+from tramita.sources.scratch import materialize
+
 MAX_EDITS = 2
 SEGMENTS = 5
 
+# More known texts than this with the same three segments are a crowd.
+CROWD = 100
+
+
+class _Layout(NamedTuple):
+    """One way in which two edits can fall into the segments ``first`` and ``second``.
+
+    The edited text is longer by ``growth``, and the part between the two has moved by ``shift``.
+    """
+
+    first: int
+    second: int
+    growth: int = 0
+    shift: int = 0
+
 
 def near_matches(texts: DataFrame, known: DataFrame, block: Sequence[str]) -> DataFrame:
     """For each ``text``, the ``known`` texts of its block within two edits.
@@ -25,64 +48,86 @@ def near_matches(texts: DataFrame, known: DataFrame, block: Sequence[str]) -> Da
     Both frames hold distinct rows of the block columns and ``text``. The result adds ``other`` and
     ``distance``, the fewest code points to insert, delete or replace.
     """
-    return _meet(texts, known, block, range(-MAX_EDITS, MAX_EDITS + 1), F.lit(True))
+    return _verified(candidates(texts, known, block, range(-MAX_EDITS, MAX_EDITS + 1)))
 
 
 def near_pairs(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """Each pair of different texts of one block within two edits, once, in the same columns."""
     once = (F.length("text") > F.length("other")) | (F.col("text") < F.col("other"))
-    return _meet(texts, texts, block, range(MAX_EDITS + 1), once)
+    return _verified(candidates(texts, texts, block, range(MAX_EDITS + 1)).where(once))
 
 
-def _meet(
-    texts: DataFrame, known: DataFrame, block: Sequence[str], growths: range, wanted: Column
+def candidates(
+    texts: DataFrame, known: DataFrame, block: Sequence[str], growths: range
 ) -> DataFrame:
+    """The pairs worth comparing whose ``text`` is longer than ``other`` by one of the growths."""
     probes = _with_signatures(texts, block, _edit_layouts(growths))
-    unedited = [(first, second, 0, 0) for first, second in combinations(range(SEGMENTS), 2)]
-    index = _with_signatures(known, block, unedited).select(
-        "signature", F.col("text").alias("other")
-    )
+    index = _with_signatures(known, block, [_Layout(*two) for two in _segment_pairs()])
+    crowds = materialize(index.groupBy("signature").count().where(F.col("count") > CROWD))
+    if not crowds.isEmpty():
+        probes, index = _split_crowds(probes, crowds), _split_crowds(index, crowds)
+    others = index.select("signature", F.col("text").alias("other"))
     # Size estimates don't account for the many signatures per text, so a broadcast is ruled out.
-    return (
-        probes.join(index.hint("merge"), "signature")
-        .where(wanted)
-        .select(*block, "text", "other")
-        .withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+    return probes.join(others.hint("merge"), "signature").select(*block, "text", "other")
 
 
-def _edit_layouts(growths: range) -> list[tuple[int, int, int, int]]:
-    """The ways two edits can fall, as (first segment, second segment, growth, shift).
+def _verified(pairs: DataFrame) -> DataFrame:
+    measured = pairs.withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
+    return measured.where(F.col("distance") >= 0).distinct()
 
-    Growth is how much longer the edited text is; shift is how far the part between the two
-    segments has moved.
-    """
+
+def _segment_pairs() -> Iterable[tuple[int, int]]:
+    return combinations(range(SEGMENTS), 2)
+
+
+def _edit_layouts(growths: range) -> list[_Layout]:
     layouts = []
-    for first, second in combinations(range(SEGMENTS), 2):
+    for first, second in _segment_pairs():
         for growth in growths:
             shifts = [0] if second == first + 1 else [s for s in (-1, 0, 1) if abs(growth - s) <= 1]
-            layouts += [(first, second, growth, shift) for shift in shifts]
+            layouts += [_Layout(first, second, growth, shift) for shift in shifts]
     return layouts
 
 
 def _with_signatures(
-    texts: DataFrame, block: Sequence[str], layouts: Iterable[tuple[int, int, int, int]]
+    texts: DataFrame, block: Sequence[str], layouts: Iterable[_Layout]
 ) -> DataFrame:
-    """One row per text and layout, with a hash of what the edits would have left alone."""
-    listed = F.expr(f"array({', '.join(f'struct{layout}' for layout in layouts)})")
+    """Per text and layout: a hash of what the edits would have left alone, and the ``rest``."""
+    listed = F.expr(f"array({', '.join(f'struct{tuple(layout)}' for layout in layouts)})")
     rows = texts.select(*block, "text", F.length("text").alias("length")).select(
-        "*", F.inline(listed).alias("first", "second", "growth", "shift")
+        "*", F.inline(listed).alias(*_Layout._fields)
     )
-    text, first, second = F.col("text"), F.col("first"), F.col("second")
-    unedited_length = F.col("length") - F.col("growth")
+    text, (first, second, growth, shift) = F.col("text"), map(F.col, _Layout._fields)
+    unedited_length = F.col("length") - growth
 
     def start(segment: Column) -> Column:
         return F.floor(segment * unedited_length / SEGMENTS).cast("int")
 
-    before = text.substr(F.lit(1), start(first))
-    between = text.substr(start(first + 1) + F.col("shift") + 1, start(second) - start(first + 1))
-    after = text.substr(start(second + 1) + F.col("growth") + 1, F.col("length"))
+    def part(begin: Column, end: Column) -> Column:
+        return text.substr(begin + 1, end - begin)
+
+    edited_from, edited_to = start(first), start(second + 1) + growth
+    spared_from, spared_to = start(first + 1) + shift, start(second) + shift
+    before, after = part(F.lit(0), edited_from), part(edited_to, F.col("length"))
+    between = part(spared_from, spared_to)
     signature = F.xxhash64(*block, unedited_length, first, second, before, between, after)
-    return rows.select(*block, "text", signature.alias("signature"))
+    rest = F.concat(part(edited_from, F.least(spared_from, edited_to)), part(spared_to, edited_to))
+    return rows.select(*block, "text", signature.alias("signature"), rest.alias("rest"))
+
+
+def _split_crowds(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give a row in a crowd one signature per way to delete up to two characters of its rest."""
+
+    def without(text: Column, place: Column) -> Column:
+        return F.overlay(text, F.lit(""), place, F.lit(1))
+
+    # Deleting at a place behind the end leaves the text as it is.
+    rest, places = F.col("rest"), F.sequence(F.lit(1), F.length("rest") + 1)
+    once = F.transform(places, lambda place: without(rest, place))
+    twice = F.transform(once, lambda text: F.transform(places, lambda place: without(text, place)))
+    variants = F.when(F.col("count").isNotNull(), F.array_distinct(F.flatten(twice)))
+    return (
+        lookup_join(rows, crowds, ["signature"], "left")
+        .withColumn("variant", F.explode_outer(variants))
+        .withColumn("signature", F.xxhash64("signature", "variant"))
+    )

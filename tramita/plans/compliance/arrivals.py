@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tramita.functions.dates import clock_seconds, month_of
 from tramita.operators.workers import by_worker
 from tramita.plans.portal.documents import read_documents
+from tramita.session import session_defaults
 from tramita.sources.store import Store, Table
 
 # A quantile's rank is off by at most the number of rows divided by this.
@@ -16,6 +17,9 @@ QUANTILE_ACCURACY = 2000
 # Distinct-count sketches have 2 to the power of this many registers: about 1.2% standard error.
 SKETCH_BITS = 13
 
+# A sketch takes a few kilobytes. By default a task would start sorting its rows at 128 of them.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 10_000}
+
 WORKER_SKETCHES = Table(
     "worker_sketches",
     "tenant string, endpoint string, month date, documents bigint, sketch binary",
@@ -74,12 +78,12 @@ def approx_workers_documented(
     without the reports being read again.
     """
     sketches = worker_sketches(read_documents(spark, data_dir))
+    with session_defaults(spark, SKETCHES_IN_MEMORY):
+        stored = Store(spark, output).publish(WORKER_SKETCHES, sketches)
     to_date = Window.partitionBy("tenant", "endpoint").orderBy("month")
     combined = F.hll_union_agg("sketch").over(to_date)
     return (
-        Store(spark, output)
-        .publish(WORKER_SKETCHES, sketches)
-        .withColumn("workers", F.hll_sketch_estimate("sketch"))
+        stored.withColumn("workers", F.hll_sketch_estimate("sketch"))
         .withColumn("workers_to_date", F.hll_sketch_estimate(combined))
         .drop("sketch")
     )

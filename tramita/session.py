@@ -38,16 +38,25 @@ def is_local(master: str) -> bool:
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply tuning settings within a block, except those that the session has set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, str(settings[name]))
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings within a block, and then put back what the session had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def session_defaults(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager:
+    """Apply tuning settings within a block, except those that the session has set itself."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

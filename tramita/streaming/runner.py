@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tramita.session import is_local, session_defaults
+from tramita.session import is_local, session_defaults, session_settings
 from tramita.sources.store import Load, Store
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -45,7 +45,7 @@ def catch_up(
             write(batch, load)
             (load.folder / mark).create()
 
-    with session_defaults(spark, STATE_SETTINGS | _single_machine_settings(spark)):
+    with session_defaults(spark, STATE_SETTINGS), session_settings(spark, _local_settings(spark)):
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", checkpoint.path)
@@ -59,13 +59,14 @@ def catch_up(
         query.stop()
 
 
-def _single_machine_settings(spark: SparkSession) -> dict[str, object]:
+def _local_settings(spark: SparkSession) -> dict[str, object]:
     context = spark.sparkContext
     if not is_local(context.master):
         return {}
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return {
         # Every shuffle partition is a state store, and one machine has no use for 200 of them.
-        "spark.sql.shuffle.partitions": context.defaultParallelism,
+        "spark.sql.shuffle.partitions": min(partitions, context.defaultParallelism),
         # On a local disk, the default manager starts several processes for each checkpoint file.
         "spark.sql.streaming.checkpointFileManagerClass": (
             f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
