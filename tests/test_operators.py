@@ -88,6 +88,7 @@ class TestJoins:
     @pytest.fixture
     def many_keys_are_hot(self, everything_is_large, monkeypatch):
         monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
+        monkeypatch.setattr(joins, "MULTIPLIED_ROWS_PER_SLICE", 5)
         monkeypatch.setattr(joins, "PROBE_SHARE", 1.0)
 
     @pytest.mark.parametrize("null_safe", [False, True])
@@ -119,6 +120,13 @@ class TestJoins:
         hot = [count for _, count in tasks.agg(F.count_if(F.col("key") == 0)).collect()]
         assert sum(hot) == 500_000 and max(hot) < 250_000
 
+    def test_a_key_that_multiplies_gets_several_tasks(self, spark, configure, everything_is_large):
+        configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        rows = spark.range(4000, numPartitions=8).select((F.col("id") * 0).alias("key"))
+        joined = joins.balanced_join(rows, rows, ["key"]).withColumn("task", F.spark_partition_id())
+        pairs = [count for _, count in joined.groupBy("task").count().collect()]
+        assert sum(pairs) == 4000 * 4000 and max(pairs) < sum(pairs) / 2
+
     def test_shared_columns_are_refused(self, spark):
         rows = spark.createDataFrame([(1, 2)], ["key", "name"])
         with pytest.raises(ValueError, match="both sides of the join have: name"):

@@ -32,6 +32,8 @@ def rules_file(path: str) -> list[LookupRule]:
     return [LookupRule(**rule) for rule in json.loads(Path(path).read_text(encoding="utf-8"))]
 
 
+FORMATS = ("parquet", "json")
+
 # How a parameter of each type is given on the command line.
 ARGUMENT_KINDS = {
     str: {"metavar": "PATH"},
@@ -45,6 +47,35 @@ ARGUMENT_KINDS = {
     Sequence[LookupRule]: {"type": rules_file, "metavar": "JSON_FILE"},
 }
 
+# A parameter means the same in every job that has it.
+OPTION_HELP = {
+    "employer": "the company that files, and its representative",
+    "endpoints": "only these portal endpoints",
+    "files": "read JSON files below this folder instead of the input table",
+    "files_per_batch": "the most input files per micro-batch",
+    "filing_day": "day of the next month on which a month is filed",
+    "flows": "only these of alta, anexo and baja",
+    "horizon_days": "how many days to look ahead",
+    "landed": "folder of landed pulls, whose rows count as part of the reports",
+    "ledger": "folder in which the authority's results are recorded",
+    "loads": "merge in up to this many steps",
+    "max_days_apart": "how far apart the two dates may be",
+    "max_gap_days": "most days from one spell's end to the next one's start",
+    "min_share": "share of a tenant's rows from which a rut is reported",
+    "model": "score with the model in this earlier output instead of training one",
+    "months_per_load": "how many months to publish at a time",
+    "output": "folder in which to publish (default: a new scratch folder)",
+    "per_flow": "how many rows to show of each flow",
+    "redo": "rebuild the months of these days although they are finished",
+    "require_ledger": "fail if there is no ledger, instead of taking it for empty",
+    "rules": "the dictionary rules to apply, in order",
+    "run_date": "the day as of which to run (default: today)",
+    "since": "first day to report on",
+    "strict": "fail if any code has no label",
+    "tenants": "only these tenants",
+    "train_before": "train on rows before this day, and score the rest",
+}
+
 
 def job_options(job: Callable) -> dict[str, object]:
     """The names and types of a job's keyword parameters, without their ``| None``."""
@@ -70,11 +101,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit gives one")
         command.add_argument("--save", metavar="PATH", help="store the result, don't show it")
-        command.add_argument("--format", choices=("parquet", "json"), default="parquet")
+        command.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="for --save")
         for option, kind in job_options(job).items():
             default = date.today() if option == "run_date" else argparse.SUPPRESS
             flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, default=default, **ARGUMENT_KINDS[kind])
+            details = {"default": default, "help": OPTION_HELP[option], **ARGUMENT_KINDS[kind]}
+            command.add_argument(flag, **details)
     return parser
 
 

@@ -20,12 +20,14 @@ SMALL_TABLE_BYTES = 8 << 20
 # Tables up to this many stored bytes are no burden for a task, however their keys are spread.
 ONE_TASK_BYTES = 16 << 20
 
-# A join key with more rows than this is spread over several tasks, up to MAX_SLICES of them.
+# A join key with more rows than this is spread over several tasks, up to MAX_SLICES of them. Where
+# the other side repeats the key as well, every row gives many, and slices are smaller.
 ROWS_PER_SLICE = 50_000
+MULTIPLIED_ROWS_PER_SLICE = 1000
 MAX_SLICES = 4096
 
-# Hot keys are looked for in this share of the rows, and this many per side are spread. Any other
-# key holds less than a thousandth of its side and is joined as it is.
+# Hot keys are looked for in this share of the rows, and the hottest this many are spread. Any other
+# key makes less than a thousandth of the work and is joined as it is.
 PROBE_SHARE = 0.01
 MAX_HOT_KEYS = 1000
 
@@ -101,25 +103,22 @@ def balanced_join(
 
 
 def _hot_keys(on: Sequence[str], **sides: DataFrame) -> DataFrame | None:
-    """At most ``MAX_HOT_KEYS`` keys per side with the slices that they need; None if none does."""
-    needed = F.ceil(F.count("*") / (PROBE_SHARE * ROWS_PER_SLICE))
-    candidates = stack(
-        rows.select(*on)
-        .sample(PROBE_SHARE, seed=0)
-        .groupBy(*on)
-        .agg(needed.alias("_slices"), F.lit(f"_{side}_slices").alias("_side"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(MAX_HOT_KEYS)
+    """At most ``MAX_HOT_KEYS`` keys with the slices that each side needs; None if no key is hot."""
+    sample = stack(
+        rows.select(*on, F.lit(side).alias("_side")).sample(PROBE_SHARE, seed=0)
         for side, rows in sides.items()
     )
 
-    def slices(side: str) -> Column:
-        most = F.max(F.when(F.col("_side") == side, F.col("_slices")).otherwise(1))
-        return F.least(most, F.lit(MAX_SLICES)).cast("int").alias(side)
+    def slices(own: str, other: str) -> Column:
+        seen, partners = (F.count_if(F.col("_side") == side) for side in (own, other))
+        size = F.when(partners > 1, MULTIPLIED_ROWS_PER_SLICE).otherwise(ROWS_PER_SLICE)
+        needed = F.greatest(F.ceil(seen / PROBE_SHARE / size), F.lit(1))
+        return F.least(needed, F.lit(MAX_SLICES)).cast("int").alias(f"_{own}_slices")
 
+    tasks = F.col("_left_slices") * F.col("_right_slices")
+    keys = sample.groupBy(*on).agg(slices("left", "right"), slices("right", "left"))
+    hot = keys.where(tasks > 1).orderBy(tasks.desc()).limit(MAX_HOT_KEYS)
     # Fetched once, so that both sides are sliced by the very same list.
-    hot = candidates.groupBy(*on).agg(*map(slices, _SLICE_COUNTS))
     found = hot.toArrow()
     return hot.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
