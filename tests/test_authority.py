@@ -1,4 +1,5 @@
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from tests.rows import attempt, hire, post, result
 from tests.support import add_rows, tuples
 from tramita.config import EXAMPLE_EMPLOYER
+from tramita.plans.authority.checks import conflicting_contracts
 from tramita.plans.authority.filing_run import (
     hires_to_file,
     refile_after_results,
@@ -14,6 +16,7 @@ from tramita.plans.authority.filing_run import (
 )
 from tramita.plans.authority.forms import FIVE_DAY_WEEK, SEVEN_DAY_WEEK
 from tramita.plans.authority.preparation import prepare_contracts
+from tramita.plans.authority.progress import filings_awaiting_hire
 from tramita.sources.tables import read_table
 
 
@@ -84,6 +87,39 @@ def test_what_was_filed_and_recorded_is_not_filed_again(spark, tables, output):
     assert tuples(hires_to_file(spark, data, ledger=output), "RUT_TRABAJADOR") == still_due
 
 
+def test_a_run_since_a_day_leaves_out_earlier_events_but_not_undated_ones(spark, tables):
+    days = ["2025-08-31", "2025-09-01", "2025-09-02", "?"]
+    data = tables(
+        contract_report=[hire(fecha_suscrpcion=day) for day in days],
+        filing_ledger=[attempt(), attempt(fecha_contrato=date(2024, 1, 1))],
+    )
+    run = run_authority_filing(spark, data, flows=["alta"], since=date(2025, 9, 1))
+    assert tuples(run.records("alta"), "FECHA_SUSCRPCION") == [("2025-09-02",), ("?",)]
+    assert tuples(run.summary()) == [("alta", 1, 3, 1, 1, 2)]
+
+
+def test_only_rows_that_disagree_are_conflicts(spark, tables):
+    rows = [
+        *[hire(cargo="Aseo", dpto="4")] * 2,
+        hire(rut_trabajador="1.-9", cargo="Guardia"),
+        *[hire(rut_trabajador="2-7", cargo="Aseo")] * 2,
+    ]
+    assert tuples(conflicting_contracts(spark, tables(contract_report=rows)).drop("flow")) == [
+        ("1-9_2025-09-01", "cargo", 3, 0, "Aseo", "Guardia"),
+        ("1-9_2025-09-01", "dpto", 3, 1, "4", "4"),
+    ]
+
+
+def test_an_annex_waits_only_for_the_hire_that_it_follows(spark, tables):
+    annexes = [hire(flow="anexo", fecha_suscrpcion=f"2025-09-{day}") for day in (10, 20)]
+    data = tables(
+        contract_report=[hire(), hire(fecha_suscrpcion="2025-09-20"), *annexes],
+        filing_ledger=[attempt()],
+    )
+    waiting = tuples(filings_awaiting_hire(spark, data), "filing_id", "hire_id", "hire_tried")
+    assert waiting == [("1-9_2025-09-20", "1-9_2025-09-20", False)]
+
+
 class TestMissingLedger:
     @pytest.fixture
     def data(self, tmp_path):
@@ -105,7 +141,7 @@ class TestMissingLedger:
             terminations_to_file(spark, data)
 
 
-def test_a_report_with_few_columns_gives_a_shorter_form(spark, empty):
+def test_a_report_with_few_columns_gives_a_shorter_form(spark, empty, caplog):
     columns = ["flow", "rut_trabajador", "fecha_ini_relaboral", "monto_2"]
     contracts = spark.createDataFrame(
         [("alta", "1-9", "2025-09-01", "5"), ("anexo", "1-9", "2025-09-01", "5")], columns
@@ -118,3 +154,4 @@ def test_a_report_with_few_columns_gives_a_shorter_form(spark, empty):
     assert "MONTO_NO_IMPONIBLE" not in form and "CARGO_TRABAJADORES" not in form
     assert (form.NOTIFICACION_INVALIDEZ, form.DISTRIBUCION_JORNADA) == ("", FIVE_DAY_WEEK)
     assert forms["anexo"].isEmpty()
+    assert "dictionary turnos skipped" in caplog.text and "lacks them: dni_" in caplog.text

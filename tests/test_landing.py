@@ -89,7 +89,7 @@ def test_the_latest_pulled_row_wins_whatever_the_order_of_merges(spark, tables,
     roster.roster_upsert(spark, data, output=output)
 
     store = Store(spark, output)
-    for again in ([older, pull(3, "<html>")], [newer]):
+    for again in ([older, pull(3, "<html>")], [newer, pull(3, "<html>")]):
         roster.merge_roster_pulls(store, spark.createDataFrame(again, SCHEMAS["report_pulls"]))
     assert tuples(roster.read_roster(store).drop("tenant", "instalacion", "cliente")) == [
         ("1-9", "12", None, NOON),

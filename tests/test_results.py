@@ -36,6 +36,7 @@ def test_a_post_is_refused_whole_for_the_first_reason_that_applies(spark, tables
     ]
     quarantined = Store(spark, output).read_all(recording.REFUSED_POSTS)
     assert tuples(quarantined, "post_id") == [(2,), (3,), (4,), (7,)]
+    assert tuples(quarantined.where("post_id = 3"), "missing_fields") == [(["rut"],)]
 
 
 def test_recording_appends_new_posts_and_leaves_earlier_files_alone(spark, tables, output, caplog):

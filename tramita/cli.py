@@ -70,7 +70,7 @@ OPTION_HELP = {
     "require_ledger": "fail if there is no ledger, instead of taking it for empty",
     "rules": "the dictionary rules to apply, in order",
     "run_date": "the day as of which to run (default: today)",
-    "since": "first day to report on",
+    "since": "leave out the days before this one",
     "strict": "fail if any code has no label",
     "tenants": "only these tenants",
     "train_before": "train on rows before this day, and score the rest",

@@ -60,6 +60,10 @@ class Period:
         """The closing month, as ``September 2025``."""
         return f"{ENGLISH_MONTHS[self.last_day.month - 1]} {self.last_day.year}"
 
+    def holds(self, moment: Column) -> Column:
+        """Whether a time, or text that starts with an ISO day, falls on one of the days."""
+        return moment.try_cast("date").between(self.first_day, self.last_day)
+
     def holds_text(self, flog: Column) -> Column:
         """Whether a log time lies in the period, judged on its text.
 

@@ -22,8 +22,15 @@ from tramita.operators.components import connected_components
 from tramita.operators.joins import lookup_join
 from tramita.operators.shaping import stack
 from tramita.plans.portal.uploads import UPLOAD_KEY, is_outage
-from tramita.plans.results.ledger import read_attempts
-from tramita.plans.results.posts import read_portal_results
+from tramita.plans.results.ledger import attempts, read_attempts
+from tramita.plans.results.posts import (
+    AUTHORITY_ROUTES,
+    distinct_posts,
+    ledger_rows,
+    read_portal_results,
+    read_posts,
+    with_verdict,
+)
 from tramita.sources.scratch import materialize
 
 # What each kind of evidence must reach: the share of words in common, how many times more often
@@ -72,7 +79,9 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(~F.col("success"), value)
 
     pattern = if_failed(message_pattern("detalle")).alias("pattern")
-    filings = read_attempts(spark, data_dir).where(~F.col("success"))
+    posts = distinct_posts(read_posts(spark, data_dir, AUTHORITY_ROUTES))
+    posted = attempts(ledger_rows(with_verdict(posts, AUTHORITY_ROUTES)))
+    filings = stack([read_attempts(spark, data_dir), posted]).where(~F.col("success"))
     uploads = read_portal_results(spark, data_dir)
     hour = F.xxhash64("dominio", "cliente", F.to_date("fecha_carga"), F.hour("fecha_carga"))
     return stack(

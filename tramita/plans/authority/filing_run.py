@@ -11,9 +11,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tramita.config import EXAMPLE_EMPLOYER, Employer
 from tramita.operators.shaping import keep_values, require_known
@@ -54,6 +56,7 @@ class FlowOptions(TypedDict, total=False):
     employer: Employer
     ledger: str
     require_ledger: bool
+    since: date
     output: str
 
 
@@ -91,22 +94,28 @@ def run_authority_filing(
     employer: Employer = EXAMPLE_EMPLOYER,
     ledger: str | None = None,
     require_ledger: bool = False,
+    since: date | None = None,
     output: str | None = None,
 ) -> AuthorityRun:
-    """Write the forms still to be filed. ``ledger`` is where results have been recorded."""
+    """Write the forms still to be filed. ``ledger`` is where results have been recorded.
+
+    A daily run can pass ``since`` to leave out earlier events, and with them most of the ledger.
+    """
     require_known(flows, FLOWS, "flows")
     ledger_rows = Ledger.open(spark, data_dir, ledger, require_ledger).rows()
+    if since:
+        ledger_rows = ledger_rows.where(F.col("fecha_contrato") >= since)
     filed = materialize(filed_ids(keep_values(ledger_rows, "flow", flows)))
 
     prepared = []
     if chosen := [flow for flow in CONTRACT_FLOWS if flow in flows]:
         report = read_checked(spark, data_dir, "contract_report", REQUIRED_OF_CONTRACTS)
         employees = read_checked(spark, data_dir, "employee_report")
-        code_labels = read_table(spark, data_dir, "code_labels")
-        prepared.append(prepare_contracts(report, employees, code_labels, filed, chosen, employer))
+        codes = read_table(spark, data_dir, "code_labels")
+        prepared.append(prepare_contracts(report, employees, codes, filed, chosen, employer, since))
     if TERMINATION in flows:
         report = read_checked(spark, data_dir, "termination_report", REQUIRED_OF_TERMINATIONS)
-        prepared.append(prepare_terminations(report, filed, employer))
+        prepared.append(prepare_terminations(report, filed, employer, since))
 
     forms = {flow: rows for part in prepared for flow, rows in part.forms.items()}
     tables = {flow: Table(flow, rows.schema, format="json") for flow, rows in forms.items()}

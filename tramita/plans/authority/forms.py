@@ -6,6 +6,7 @@ is missing is left off the form.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from tramita.functions.values import sum_of_amounts, yes_no
 from tramita.operators.joins import balanced_join
 from tramita.operators.lookup import LookupRule, apply_rules
 from tramita.operators.shaping import optional_text, select_present, upper_columns, with_constants
+from tramita.sources.schemas import SCHEMAS
+
+log = logging.getLogger(__name__)
 
 # The fields of the hire form, in the authority's order. The annex form is a part of it.
 FORM_FIELDS = """
@@ -140,6 +144,9 @@ def _contract_form(
     employer: Employer,
     terms: dict[str, Column],
 ) -> DataFrame:
+    sources = form_sources(SCHEMAS["contract_report"].names)
+    if missing := [name for name in sources if name not in contracts.columns]:
+        log.warning("columns skipped, as the report lacks them: %s", ", ".join(missing))
     rules = [rule for rule in CONTRACT_RULES if rule.column.upper() in FORM_FIELDS]
     rows = apply_rules(with_employee_data(contracts, employees), code_labels, rules)
 

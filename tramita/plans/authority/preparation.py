@@ -1,13 +1,15 @@
 """Setting the reports against the ledger, and filling in the forms for what is left.
 
 Each report is read and joined with the ledger once. Most of its rows are filed already, and of
-those only a few fields are kept for the account, before any form is filled in.
+those only a few fields are kept for the account, before any form is filled in. With ``since``, rows
+dated before that day are left out altogether.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +51,11 @@ def prepare_contracts(
     filed: DataFrame,
     flows: Sequence[str] = CONTRACT_FLOWS,
     employer: Employer = EXAMPLE_EMPLOYER,
+    since: date | None = None,
 ) -> Prepared:
     """The hires and annexes whose id isn't among the distinct ``filed`` ones."""
     filings = contract_filings(contracts, flows)
-    sifted = _sift(filings, filed, "rut_trabajador", form_sources(contracts.columns))
+    sifted = _sift(filings, filed, "rut_trabajador", form_sources(contracts.columns), since)
     forms = {
         flow: CONTRACT_FORMS[flow](_pending(sifted, flow), employees, code_labels, employer)
         for flow in flows
@@ -66,10 +69,13 @@ def prepare_contracts(
 
 
 def prepare_terminations(
-    terminations: DataFrame, filed: DataFrame, employer: Employer = EXAMPLE_EMPLOYER
+    terminations: DataFrame,
+    filed: DataFrame,
+    employer: Employer = EXAMPLE_EMPLOYER,
+    since: date | None = None,
 ) -> Prepared:
     """The terminations whose id isn't among the distinct ``filed`` ones."""
-    sifted = _sift(termination_filings(terminations), filed, "rut", terminations.columns)
+    sifted = _sift(termination_filings(terminations), filed, "rut", terminations.columns, since)
     forms = termination_form(_pending(sifted, TERMINATION), employer)
     return Prepared({TERMINATION: forms}, sifted.drop("pending").withColumn("forms", F.lit(1)))
 
@@ -95,18 +101,20 @@ def account(prepared: Sequence[Prepared], filed: DataFrame) -> DataFrame:
     )
 
 
-def _sift(filings: DataFrame, filed: DataFrame, rut: str, kept: Sequence[str]) -> DataFrame:
+def _sift(
+    filings: DataFrame, filed: DataFrame, rut: str, kept: Sequence[str], since: date | None
+) -> DataFrame:
     """Store for each row whether it is filed and, only if it isn't, its ``kept`` columns."""
-    marked = lookup_join(filings, filed.withColumn("is_filed", F.lit(True)), FILING, "left")
-    removed = F.col("is_filed").isNotNull()
+    undated, removed = F.col("event_date").isNull(), F.col("removed").isNotNull()
+    if since:
+        filings = filings.where(undated | (F.col("event_date") >= since))
+    rows = filings.select(
+        *FILING, F.col(rut).alias("rut"), undated.alias("undated"), F.struct(*kept).alias("pending")
+    )
     return materialize(
-        marked.select(
-            "flow",
-            F.col(rut).alias("rut"),
-            F.col("event_date").isNull().alias("undated"),
-            removed.alias("removed"),
-            F.when(~removed, F.struct(*kept)).alias("pending"),
-        )
+        lookup_join(rows, filed.withColumn("removed", F.lit(True)), FILING, "left")
+        .withColumns({"removed": removed, "pending": F.when(~removed, F.col("pending"))})
+        .drop("filing_id")
     )
 
 

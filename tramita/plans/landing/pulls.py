@@ -137,13 +137,17 @@ def land_pulls(load: Load, pulls: DataFrame) -> None:
     load.write_routed(unpack_pulls(pulls).withColumn("table", table), ["tenant"])
 
 
+def new_pulls(store: Store, pulls: DataFrame) -> DataFrame:
+    """The pulls that the store has neither landed nor quarantined yet."""
+    tables = [table for table in (*LANDED.values(), UNUSABLE_PULLS) if store.loads(table)]
+    known = [store.read_all(table).select("pull_id") for table in tables]
+    return anti_join(pulls, stack(known), ["pull_id"]) if known else pulls
+
+
 def land_new_pulls(store: Store, pulls: DataFrame) -> None:
-    """Publish a load of the pulls that the store has neither landed nor quarantined yet."""
+    """Publish a load of the pulls that are new to the store."""
     with store.new_load() as load:
-        if load.number > 1:
-            stored = [store.read_all(table) for table in (*LANDED.values(), UNUSABLE_PULLS)]
-            pulls = anti_join(pulls, stack(rows.select("pull_id") for rows in stored), ["pull_id"])
-        land_pulls(load, pulls)
+        land_pulls(load, new_pulls(store, pulls))
 
 
 def read_landed(store: Store, report: str, tenants: Sequence[str] | None = None) -> DataFrame:

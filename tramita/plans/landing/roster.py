@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tramita.operators.upsert import KeyedTable
 from tramita.operators.workers import by_worker
-from tramita.plans.landing.pulls import LANDED, REPORT_OF_TABLE, land_pulls
+from tramita.plans.landing.pulls import LANDED, REPORT_OF_TABLE, land_pulls, new_pulls
 from tramita.sources.store import Store, Table
 from tramita.sources.tables import read_table
 
@@ -31,11 +31,11 @@ ROSTER = KeyedTable(
 def merge_roster_pulls(store: Store, pulls: DataFrame) -> None:
     """Land attendance pulls and merge their rows into the roster. Nobody is ever removed.
 
-    The latest row per worker and site wins, so merging the same pulls again changes nothing.
-    Unusable pulls go to the load's quarantine.
+    The latest row per worker and site wins, in whatever order pulls are merged. Pulls that the
+    store already has are skipped, and unusable ones go to the load's quarantine.
     """
     with store.new_load() as load:
-        land_pulls(load, pulls.where(F.col("report") == ATTENDANCE_REPORT))
+        land_pulls(load, new_pulls(store, pulls.where(F.col("report") == ATTENDANCE_REPORT)))
         changes = _entries(load.read(LANDED[ATTENDANCE_REPORT]))
         load.write({ROSTER.table: ROSTER.merged(store, changes)})
 

@@ -93,7 +93,7 @@ def portal_uploads_pending(
     """
     period = Period.month_before(run_date)
     due = document_uploads(read_documents(spark, data_dir, period=period))
-    attempts = document_attempts(_results_about(spark, data_dir, period))
+    attempts = document_attempts(read_portal_results(spark, data_dir, period))
     return Store(spark, output).publish(PENDING_UPLOADS, unconfirmed(due, attempts, DOCUMENT_KEY))
 
 
@@ -121,7 +121,8 @@ def site_uploads_pending(
         "transferencias": logged.withColumnRenamed("codcecoscr", "cecos"),
     }
     due = stack(with_constants(rows, {"endpoint": name}) for name, rows in by_endpoint.items())
-    attempts = keep_values(_results_about(spark, data_dir, period), "endpoint", by_endpoint).select(
+    results = read_portal_results(spark, data_dir, period)
+    attempts = keep_values(results, "endpoint", by_endpoint).select(
         F.col("cliente").alias("tenant"),
         "endpoint",
         "instalacion",
@@ -158,9 +159,3 @@ def unexpected_portal_successes(spark: SparkSession, data_dir: str) -> DataFrame
         .withColumn("problem", problem)
         .dropna(subset=["problem"])
     )
-
-
-def _results_about(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    day = F.col("fecha_referencia").cast("date")
-    results = read_portal_results(spark, data_dir)
-    return results.where(day.between(period.first_day, period.last_day))

@@ -7,13 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramita.functions.dates import date_or_time, strict_date
+from tramita.functions.dates import Period, date_or_time, strict_date
 from tramita.functions.identifiers import ledger_id, upload_id
 from tramita.functions.values import choose, is_success
 from tramita.operators.shaping import keep_values
@@ -30,10 +28,11 @@ class Route:
     parse_date: Callable[[Column], Column]
     other_fields: tuple[str, ...]
 
-    def lacks_field(self, results: Column) -> Column:
-        """Whether a result is null or has null in a required field."""
+    def missing_fields(self, results: Column) -> Column:
+        """The names of the required fields that are null in some result."""
         fields = (self.date_field, *self.other_fields)
-        return F.exists(results, lambda result: reduce(or_, [result[f].isNull() for f in fields]))
+        names = [F.when(F.exists(results[field], F.isnull), field) for field in fields]
+        return F.array_compact(F.array(names))
 
     def bad_dates(self, results: Column) -> Column:
         """The dates that are given but invalid, in order."""
@@ -66,23 +65,24 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
 
 
 def with_verdict(posts: DataFrame, routes: Sequence[str] = tuple(ROUTES)) -> DataFrame:
-    """Add ``bad_dates``, the number of ``results``, the ``verdict`` and ``rows_inserted``.
+    """Add ``missing_fields``, ``bad_dates``, ``verdict``, ``results`` and ``rows_inserted``.
 
     The verdict is the first reason to refuse the post, or that it is accepted. A route other than
     the given ones is unknown.
     """
     route, datos, results = F.col("route"), F.col("datos"), F.col("results")
-    lacks_field = choose(route, {name: ROUTES[name].lacks_field(datos) for name in routes})
+    missing = choose(route, {name: ROUTES[name].missing_fields(datos) for name in routes})
     bad_dates = choose(route, {name: ROUTES[name].bad_dates(datos) for name in routes})
     verdict = (
         F.when(~route.isin(*routes), "unknown_route")
         .when(results == 0, "empty")
-        .when(lacks_field, "missing_field")
+        .when(F.array_size("missing_fields") > 0, "missing_field")
         .when(F.array_size("bad_dates") > 0, "bad_date")
         .otherwise(ACCEPTED)
     )
     return (
-        posts.withColumn("bad_dates", F.coalesce(bad_dates, F.array()))
+        posts.withColumn("missing_fields", missing)
+        .withColumn("bad_dates", F.coalesce(bad_dates, F.array()))
         .withColumn("results", F.coalesce(F.array_size(datos), F.lit(0)))
         .withColumn("verdict", verdict)
         .withColumn("rows_inserted", F.when(is_accepted(), results).otherwise(0))
@@ -131,10 +131,20 @@ def portal_results(judged: DataFrame) -> DataFrame:
     )
 
 
-def read_portal_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of the accepted portal posts in the input tables, each post taken once."""
-    posts = distinct_posts(read_posts(spark, data_dir, [PORTAL_ROUTE]))
-    return portal_results(with_verdict(posts, [PORTAL_ROUTE]))
+def read_portal_results(
+    spark: SparkSession, data_dir: str, period: Period | None = None
+) -> DataFrame:
+    """The results of the accepted portal posts, each post taken once.
+
+    With ``period``, only the results that refer to one of its days.
+    """
+    posts = read_posts(spark, data_dir, [PORTAL_ROUTE])
+    if period is None:
+        return portal_results(with_verdict(distinct_posts(posts), [PORTAL_ROUTE]))
+    # Most posts are about other months altogether, and are dropped before the shuffle.
+    posts = distinct_posts(posts.where(F.exists("datos.fecha_referencia", period.holds)))
+    results = portal_results(with_verdict(posts, [PORTAL_ROUTE]))
+    return results.where(period.holds(F.col("fecha_referencia")))
 
 
 def _accepted_results(judged: DataFrame, routes: Sequence[str]) -> DataFrame:

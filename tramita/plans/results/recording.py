@@ -1,8 +1,9 @@
 """Appending posted results to the ledgers and to the portal result table, exactly once.
 
-Each run publishes one load with the new rows, a receipt per post, and the refused posts in full.
-The receipts are also how a later run knows which posts to skip. The posts are those of the input
-table ``result_posts``, or the JSON files below the folder that a job is given as ``files``.
+Each run publishes one load with the new rows, their number and target per route, a receipt per
+post, and the refused posts in full. The receipts are also how a later run knows which posts to
+skip. The posts are those of the input table ``result_posts``, or the JSON files below the folder
+that a job is given as ``files``.
 """
 
 from __future__ import annotations
@@ -50,7 +51,13 @@ VERDICTS = Table("verdicts", RECEIPTS.schema)
 REFUSED_POSTS = Table(
     "quarantine",
     "post_id bigint, route string, received_at timestamp_ntz, verdict string, "
-    f"bad_dates array<string>, datos array<{POSTED_RESULT.simpleString()}>",
+    "missing_fields array<string>, bad_dates array<string>, "
+    f"datos array<{POSTED_RESULT.simpleString()}>",
+)
+INSERTIONS = Table(
+    "insertions",
+    "route string, target string, rows_inserted bigint, posts_refused bigint",
+    format="json",
 )
 
 
@@ -76,7 +83,7 @@ def receipt_tables(judged: DataFrame) -> dict[Table, DataFrame]:
 def write_results(store: Store, load: Load, posts: DataFrame, routes: Sequence[str]) -> None:
     """Write the results, receipts and refusals of the posts that are new to the store."""
     with judge_new_posts(store, posts, routes) as judged:
-        tables = receipt_tables(judged)
+        tables = receipt_tables(judged) | {INSERTIONS: _insertions(judged)}
         if set(routes) & set(AUTHORITY_ROUTES):
             tables[APPENDED] = ledger_rows(judged)
         if PORTAL_ROUTE in routes:
@@ -89,15 +96,20 @@ def record_posts(store: Store, posts: DataFrame, routes: Sequence[str] = tuple(R
     require_known(routes, ROUTES, "routes")
     with store.new_load() as load:
         write_results(store, load, posts, routes)
-
-    receipts = load.read(RECEIPTS)
-    totals = receipts.groupBy("route").agg(F.sum("rows_inserted"), F.count_if(~is_accepted()))
-    for route, inserted, refused in totals.collect():
-        target = load.folder_of(PORTAL_RESULTS if route == PORTAL_ROUTE else APPENDED).path
+    for route, table, inserted, refused in load.read(INSERTIONS).collect():
+        target = (load.folder / table).path
         log.info("%s: inserted %d rows into %s, refused %d posts", route, inserted, target, refused)
     return load
 
 
+def _insertions(judged: DataFrame) -> DataFrame:
+    to_portal = F.when(F.col("route") == PORTAL_ROUTE, PORTAL_RESULTS.folder_name)
+    return judged.groupBy("route", to_portal.otherwise(APPENDED.folder_name).alias("target")).agg(
+        F.sum("rows_inserted").alias("rows_inserted"),
+        F.count_if(~is_accepted()).alias("posts_refused"),
+    )
+
+
 def _posted(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
     return read_post_files(spark, files) if files else read_posts(spark, data_dir)
 
