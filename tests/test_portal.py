@@ -8,7 +8,8 @@ from tests.rows import CATALOGUE, NOON, folder_document, post, result, signature
 from tests.support import add_rows, tuples, write_tables
 from tramita.plans.portal import backfill, uploads
 from tramita.plans.portal.documents import CUSTOM_ANNEX, SAFETY_KIT
-from tramita.plans.portal.monthly_run import attendance_books, run_portal_filing, signed_safety_kits
+from tramita.plans.portal.endpoints import attendance_books, signed_safety_kits
+from tramita.plans.portal.monthly_run import run_portal_filing
 from tramita.sources.schemas import SCHEMAS
 from tramita.sources.store import Store
 

@@ -15,6 +15,7 @@ from tramita.plans.authority.filing_run import hires_to_file
 from tramita.plans.results.ledger import compact_filing_ledger
 from tramita.plans.results.recording import REFUSED_POSTS, record_hire_results
 from tramita.sources.files import Folder
+from tramita.sources.schemas import SCHEMAS
 from tramita.sources.store import Store
 from tramita.streaming import documents, results, sql
 
@@ -88,6 +89,31 @@ def test_an_old_success_that_arrives_late_clears_a_stuck_filing(spark, tables, o
     assert results.stream_stuck_filings(spark, data, output=output).isEmpty()
 
 
+def test_the_stuck_list_follows_recorded_results(spark, tables, tmp_path, output):
+    def at(days, state):
+        return post(days, "alta", result(estado=state), received_at=NOON + timedelta(days))
+
+    def record_and_follow(*posts):
+        add_rows(data, "result_posts", posts)
+        record_hire_results(spark, data, ledger=ledger)
+        return results.stream_stuck_filings(spark, data, ledger=ledger, output=output)
+
+    data, ledger = tables(filing_ledger=[attempt(estado="Error")]), str(tmp_path / "ledger")
+    assert record_and_follow().isEmpty()
+    stuck = record_and_follow(at(1, "Error"), at(2, "Error"))
+    assert tuples(stuck, "flow", "ledger_key", "attempts") == [("alta", "1-9_2025-09-01", 3)]
+    assert record_and_follow(at(3, "OK")).isEmpty()
+
+
+def test_an_input_table_may_be_stored_by_tenant(spark, tmp_path):
+    for table in ("signature_report", "requirement_catalogue"):
+        add_rows(tmp_path, table, [])
+    rows = spark.createDataFrame([folder_document(tenant="007")], SCHEMAS["folder_report"])
+    rows.write.partitionBy("tenant").parquet(str(tmp_path / "folder_report.parquet"))
+    for job in (documents.stream_documents_to_file, JOBS["folder_settlements"]):
+        assert tuples(job(spark, str(tmp_path)), "tenant", "flog") == [("007", NOON)]
+
+
 def test_the_streamed_ledger_serves_the_filing_run(spark, tables, output):
     posts = [post(1, "alta", result()), post(2, "alta")]
     data = tables(contract_report=[hire(), hire(rut_trabajador="2-7")], result_posts=posts)

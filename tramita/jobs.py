@@ -4,7 +4,7 @@ from tramita.models import base_pay, document_types, early_exits, error_causes,
 from tramita.plans.authority import checks, filing_run, progress
 from tramita.plans.compliance import arrivals, paperwork, requirements, sites
 from tramita.plans.landing import pulls, roster
-from tramita.plans.portal import backfill, monthly_run, pending, uploads
+from tramita.plans.portal import backfill, endpoints, monthly_run, pending, uploads
 from tramita.plans.quality import codes, dates, identities, names, ruts
 from tramita.plans.results import audits, ledger, recording, status
 from tramita.plans.workforce import spells, terms
@@ -12,19 +12,19 @@ from tramita.streaming import documents as document_streams
 from tramita.streaming import results as result_streams
 
 _JOBS = (
-    monthly_run.signed_safety_kits,
-    monthly_run.signed_contracts,
-    monthly_run.folder_settlements,
-    monthly_run.folder_ppe_deliveries,
-    monthly_run.folder_course_certificates,
-    monthly_run.folder_background_checks,
-    monthly_run.folder_identity_cards,
-    monthly_run.folder_exit_letters,
-    monthly_run.folder_ppe_trainings,
-    monthly_run.folder_relocation_annexes,
-    monthly_run.attendance_books,
-    monthly_run.payslip_sites,
-    monthly_run.bank_transfer_proofs,
+    endpoints.signed_safety_kits,
+    endpoints.signed_contracts,
+    endpoints.folder_settlements,
+    endpoints.folder_ppe_deliveries,
+    endpoints.folder_course_certificates,
+    endpoints.folder_background_checks,
+    endpoints.folder_identity_cards,
+    endpoints.folder_exit_letters,
+    endpoints.folder_ppe_trainings,
+    endpoints.folder_relocation_annexes,
+    endpoints.attendance_books,
+    endpoints.payslip_sites,
+    endpoints.bank_transfer_proofs,
     monthly_run.monthly_portal_run,
     monthly_run.portal_run_with_pulls,
     backfill.backfill_portal_months,

@@ -114,7 +114,8 @@ def compact_filing_ledger(
     """Rewrite the ledger with one row per real attempt, dropping the copies of retried appends.
 
     ``copies`` says how many rows each stands for. The previous ledger is left in place and stays
-    the one that is read until the new one is complete.
+    the one that is read until the new one is complete. From then on, jobs that are given this
+    ``ledger`` no longer look at the input table.
     """
     book = Ledger.open(spark, data_dir, ledger)
     attempt = ["flow", "ledger_key", "fecha_contrato", "estado", "detalle"]

@@ -43,6 +43,10 @@ class Folder:
         """Whether a file or folder has this path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def create(self) -> None:
         """Make the folder and its parents, unless it exists."""
         if not self.exists():

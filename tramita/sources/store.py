@@ -26,6 +26,7 @@ from pyspark.sql.types import StringType, StructType
 from tramita.operators.shaping import empty_frame, in_order, nan_to_null
 from tramita.session import run_together, session_defaults
 from tramita.sources.files import DATA_FILES_ONLY, Folder, escape_glob
+from tramita.sources.schemas import text_schema
 from tramita.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -159,6 +160,16 @@ class Store:
         folders = [folder for value, folder in newest.items() if values is None or value in values]
         return _read(self.folder, table, folders)
 
+    def stream_all(self, table: Table, files_per_batch: int) -> DataFrame:
+        """A table that every load appends to, as a stream of the loads that are published."""
+        # The columns that come from folder names have to be last, in the order of the folders.
+        stored = [field for field in table.struct if field.name not in table.partition_by]
+        named = [*text_schema("load table"), *[table.struct[name] for name in table.partition_by]]
+        pattern = f"{escape_glob(self.folder.path)}/load=*/{table.folder_name}"
+        options = {"basePath": self.folder.path, "maxFilesPerTrigger": files_per_batch}
+        reader = self.spark.readStream.schema(StructType(stored + named)).options(**options)
+        return in_order(reader.load(pattern, table.format), table.struct.names)
+
     def partitions(self, table: Table) -> list[tuple[str, Folder]]:
         """The value, as text, and the folder of each top-level partition, oldest load first."""
         found = self.folder.find("load=*", table.folder_name, f"{table.partition_by[0]}=*")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tramita.operators.shaping import in_order, require_columns
-from tramita.sources.files import escape_glob
+from tramita.sources.files import Folder, escape_glob
 from tramita.sources.schemas import SCHEMAS
 
 
@@ -39,9 +39,12 @@ def read_checked(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
+    pattern = escape_glob(table_path(data_dir, name))
+    if Folder(spark, table_path(data_dir, name)).is_file():
+        # The file source takes a plain path for a folder, so a lone file has to be a pattern.
+        pattern = table_path(escape_glob(data_dir), f"{{{name}}}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder. A pattern matches a single file as well.
-    return reader.parquet(table_path(escape_glob(data_dir), f"{{{name}}}"))
+    return in_order(reader.parquet(pattern), SCHEMAS[name].names)
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -141,13 +141,20 @@ def stream_stuck_filings(
     spark: SparkSession,
     data_dir: str,
     *,
+    ledger: str | None = None,
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """A live list of the filings that keep failing. Any success takes a filing off it for good."""
+    """A live list of the filings that keep failing. Any success takes a filing off it for good.
+
+    It follows the input table ``filing_ledger`` and the results recorded under ``ledger``.
+    """
     store = Store(spark, output)
+    parts = [stream_table(spark, data_dir, "filing_ledger", files_per_batch)]
+    if ledger:
+        parts.append(Store(spark, ledger).stream_all(APPENDED, files_per_batch))
     filing, failed = ["flow", "ledger_key"], ~F.col("success")
-    rows = attempts(stream_table(spark, data_dir, "filing_ledger", files_per_batch)).select(
+    rows = attempts(stack(parts)).select(
         *filing, "fecha_carga", "success", F.when(failed, F.col("detalle")).alias("detalle")
     )
     # Streams have no distinct count, so a failure's load time passes once more when first seen.
