@@ -21,7 +21,7 @@ def every_table_is_large_and_every_repeated_key_is_hot():
         patch.setattr(joins, "SMALL_TABLE_BYTES", 0)
         patch.setattr(joins, "ONE_TASK_BYTES", 0)
         patch.setattr(joins, "ROWS_PER_SLICE", 1)
-        patch.setattr(joins, "MULTIPLIED_ROWS_PER_SLICE", 1)
+        patch.setattr(joins, "ONE_TASK_MULTIPLIED_BYTES", 0)
         patch.setattr(joins, "MAX_SLICES", 3)
         patch.setattr(joins, "PROBE_SHARE", 1.0)
         yield

@@ -18,6 +18,7 @@ from tramita.operators.lookup import LookupRule, apply_rules
 from tramita.operators.quantiles import exact_median
 from tramita.operators.similarity import near_matches, near_pairs
 from tramita.operators.timelines import merge_sessions, nearest_facts
+from tramita.sources.scratch import materialize
 
 
 class TestShaping:
@@ -84,11 +85,11 @@ class TestJoins:
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
         monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
         monkeypatch.setattr(joins, "ONE_TASK_BYTES", 0)
+        monkeypatch.setattr(joins, "ONE_TASK_MULTIPLIED_BYTES", 0)
 
     @pytest.fixture
     def many_keys_are_hot(self, everything_is_large, monkeypatch):
         monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
-        monkeypatch.setattr(joins, "MULTIPLIED_ROWS_PER_SLICE", 5)
         monkeypatch.setattr(joins, "PROBE_SHARE", 1.0)
 
     @pytest.mark.parametrize("null_safe", [False, True])
@@ -120,12 +121,17 @@ class TestJoins:
         hot = [count for _, count in tasks.agg(F.count_if(F.col("key") == 0)).collect()]
         assert sum(hot) == 500_000 and max(hot) < 250_000
 
-    def test_a_key_that_multiplies_gets_several_tasks(self, spark, configure, everything_is_large):
+    @pytest.mark.parametrize("sizes", [(4000, 4000), (20_000, 50), (50, 20_000)])
+    def test_a_key_that_multiplies_is_spread(self, spark, configure, everything_is_large, sizes):
         configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        rows = spark.range(4000, numPartitions=8).select((F.col("id") * 0).alias("key"))
-        joined = joins.balanced_join(rows, rows, ["key"]).withColumn("task", F.spark_partition_id())
-        pairs = [count for _, count in joined.groupBy("task").count().collect()]
-        assert sum(pairs) == 4000 * 4000 and max(pairs) < sum(pairs) / 2
+        left, right = (
+            spark.range(size, numPartitions=1).select(F.col("id") * 0, "id").toDF("key", name)
+            for size, name in zip(sizes, "lr")
+        )
+        joined = joins.balanced_join(materialize(left), materialize(right), ["key"], "left")
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+        pairs = [count for _, count in tasks.collect()]
+        assert sum(pairs) == sizes[0] * sizes[1] and max(pairs) < sum(pairs) / 2
 
     def test_shared_columns_are_refused(self, spark):
         rows = spark.createDataFrame([(1, 2)], ["key", "name"])

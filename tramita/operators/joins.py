@@ -1,12 +1,13 @@
 """Joins that broadcast only what is known to be small and that stay even under hot keys.
 
 Where both sides grow with the data, the rows of each hot key are dealt into slices, and the other
-side's rows with that key are repeated once per slice. Hot keys are found in a sample, but no result
-depends on it: which keys count as hot only decides in which task rows meet.
+side's rows with that key are repeated once per slice. No result depends on which keys count as hot:
+that only decides in which task rows meet.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,20 +18,21 @@ from tramita.operators.shaping import stack
 # Catalogues and dictionaries up to this many stored bytes are sent to every executor.
 SMALL_TABLE_BYTES = 8 << 20
 
-# Tables up to this many stored bytes are no burden for a task, however their keys are spread.
+# Tables up to this many stored bytes are no burden for a task, however their keys are spread. The
+# second bound is for joins that can multiply rows.
 ONE_TASK_BYTES = 16 << 20
+ONE_TASK_MULTIPLIED_BYTES = 1 << 20
 
-# A join key with more rows than this is spread over several tasks, up to MAX_SLICES of them. Where
-# the other side repeats the key as well, every row gives many, and slices are smaller.
+# A key that gives more joined rows than this is spread over up to MAX_SLICES slices per side.
 ROWS_PER_SLICE = 50_000
-MULTIPLIED_ROWS_PER_SLICE = 1000
 MAX_SLICES = 4096
 
-# Hot keys are looked for in this share of the rows, and the hottest this many are spread. Any other
-# key makes less than a thousandth of the work and is joined as it is.
-PROBE_SHARE = 0.01
+# The hottest this many keys are spread. Any other makes less than a thousandth of the work.
 MAX_HOT_KEYS = 1000
 
+# Where rows aren't multiplied, this share of them is enough to tell which keys are hot.
+PROBE_SHARE = 0.01
+
 _SLICE_COUNTS = ("_left_slices", "_right_slices")
 _SLICES = ("_slice_of_left", "_slice_of_right")
 
@@ -78,7 +80,8 @@ def lookup_join(
         return equi_join(rows, lookup, on, how, null_safe=null_safe)
     if input_bytes(lookup) <= SMALL_TABLE_BYTES:
         return equi_join(rows, F.broadcast(lookup), on, how, null_safe=null_safe)
-    return _sliced_join(rows, lookup, on, how, null_safe, _hot_keys(on, left=rows))
+    hot = _hot_keys(on, PROBE_SHARE, left=rows)
+    return _sliced_join(rows, lookup, on, how, null_safe, hot, salt=F.spark_partition_id())
 
 
 def anti_join(
@@ -96,23 +99,30 @@ def balanced_join(
     *,
     null_safe: bool = False,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join of tables that may both repeat a key any number of times."""
-    if max(input_bytes(left), input_bytes(right)) <= ONE_TASK_BYTES:
+    """An ``inner`` or ``left`` join of tables that may both repeat a key any number of times.
+
+    A few hundred rows on each side already make a key hot here. So all rows are counted, and even
+    those of one input partition are dealt into different slices.
+    """
+    if max(input_bytes(left), input_bytes(right)) <= ONE_TASK_MULTIPLIED_BYTES:
         return equi_join(left, right, on, how, null_safe=null_safe)
-    return _sliced_join(left, right, on, how, null_safe, _hot_keys(on, left=left, right=right))
+    hot = _hot_keys(on, 1.0, left=left, right=right)
+    salt = F.hash("*").cast("long") + F.spark_partition_id()
+    return _sliced_join(left, right, on, how, null_safe, hot, salt)
 
 
-def _hot_keys(on: Sequence[str], **sides: DataFrame) -> DataFrame | None:
+def _hot_keys(on: Sequence[str], share: float, **sides: DataFrame) -> DataFrame | None:
     """At most ``MAX_HOT_KEYS`` keys with the slices that each side needs; None if no key is hot."""
     sample = stack(
-        rows.select(*on, F.lit(side).alias("_side")).sample(PROBE_SHARE, seed=0)
+        rows.select(*on, F.lit(side).alias("_side")).sample(share, seed=0)
         for side, rows in sides.items()
     )
 
     def slices(own: str, other: str) -> Column:
-        seen, partners = (F.count_if(F.col("_side") == side) for side in (own, other))
-        size = F.when(partners > 1, MULTIPLIED_ROWS_PER_SLICE).otherwise(ROWS_PER_SLICE)
-        needed = F.greatest(F.ceil(seen / PROBE_SHARE / size), F.lit(1))
+        rows, partners = (F.count_if(F.col("_side") == side) / share for side in (own, other))
+        # Where both sides are large, square tiles repeat the fewest rows.
+        met = F.least(F.greatest(partners, F.lit(1)), F.lit(math.sqrt(ROWS_PER_SLICE)))
+        needed = F.greatest(F.ceil(rows * met / ROWS_PER_SLICE), F.lit(1))
         return F.least(needed, F.lit(MAX_SLICES)).cast("int").alias(f"_{own}_slices")
 
     tasks = F.col("_left_slices") * F.col("_right_slices")
@@ -130,14 +140,16 @@ def _sliced_join(
     how: str,
     null_safe: bool,
     hot: DataFrame | None,
+    salt: Column,
 ) -> DataFrame:
+    """The salt must owe nothing to chance or row order, or a repeated task could lose rows."""
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"hot keys can't be spread in a join of type {how}")
     if hot is None:
         return equi_join(left, right, on, how, null_safe=null_safe)
-    partners = _sliced(right, hot, on, own="right", other="left").drop(*_SLICE_COUNTS)
+    partners = _sliced(right, hot, on, salt, own="right", other="left").drop(*_SLICE_COUNTS)
     joined = equi_join(
-        _sliced(left, hot, on, own="left", other="right"),
+        _sliced(left, hot, on, salt, own="left", other="right"),
         partners.withColumn("_matched", F.lit(True)),
         [*on, *_SLICES],
         how,
@@ -148,16 +160,15 @@ def _sliced_join(
     return joined.drop("_matched", *_SLICES, *_SLICE_COUNTS)
 
 
-def _sliced(rows: DataFrame, hot: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
-    """Put each row into one slice of its own side and into every slice of the other side.
-
-    The slice follows from the input partition and not from chance or row order, so a task that is
-    run again sends its rows to the same places.
-    """
+def _sliced(
+    rows: DataFrame, hot: DataFrame, on: Sequence[str], salt: Column, own: str, other: str
+) -> DataFrame:
+    """Put each row into one slice of its own side and into every slice of the other side."""
     own_slices, other_slices = (F.coalesce(f"_{side}_slices", F.lit(1)) for side in (own, other))
+    own_slice = F.when(own_slices > 1, F.pmod(salt, own_slices)).otherwise(0)
     return (
         equi_join(rows, F.broadcast(hot), on, "left", null_safe=True)
-        .withColumn(f"_slice_of_{own}", F.pmod(F.spark_partition_id(), own_slices))
+        .withColumn(f"_slice_of_{own}", own_slice.cast("int"))
         .withColumn(f"_slice_of_{other}", F.explode(F.sequence(F.lit(0), other_slices - 1)))
     )
 

@@ -44,6 +44,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with session_defaults(rows.sparkSession, may_coalesce):
         try:
-            yield rows.persist()
+            # Filled up front, or actions that run side by side would each compute the rows.
+            rows.persist().count()
+            yield rows
         finally:
             rows.unpersist()
