@@ -5,7 +5,7 @@ import random
 import statistics
 from collections import Counter
 from datetime import date, datetime, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -223,10 +223,11 @@ class TestSimilarity:
                 row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
         return row[-1]
 
-    @pytest.fixture(params=[similarity.CROWD, 1], ids=["few crowds", "many crowds"])
+    @pytest.fixture(params=list(product([similarity.LARGE_BLOCK, 100, 0], [similarity.CROWD, 1])))
     def texts(self, request, monkeypatch):
         """Families of texts of many lengths, up to three random edits from their ancestor."""
-        monkeypatch.setattr(similarity, "CROWD", request.param)
+        monkeypatch.setattr(similarity, "LARGE_BLOCK", request.param[0])
+        monkeypatch.setattr(similarity, "CROWD", request.param[1])
         draw, letters, texts = random.Random(4), "abñ😀 ", set()
         for length in [*range(9), 11, 14, 23]:
             ancestor = "".join(draw.choices(letters, k=length))

@@ -1,19 +1,19 @@
 """Finding texts that are at most two edits apart, without comparing all pairs.
 
-Cut a text into five segments. Two edits spoil at most two of them, so the other three appear
-unchanged in any near text, at positions that can shift only slightly. Texts are joined on a hash
-of those three segments, and only the pairs that meet are compared in full; none is missed. The
-idea is that of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2012), with more segments so that a
-common first name alone doesn't make two names meet.
-
-Where a crowd of texts does share three segments, it is split up by the other two: near texts become
-equal there once at most two characters are deleted from each (Bocek, Hunt and Stiller, "Fast
+Cut a text into segments. Two edits spoil at most two of them, so the others appear unchanged in any
+near text, at positions that can shift only slightly. Texts are joined on a hash of those others,
+and only the pairs that meet are compared in full; none is missed (Li, Deng, Wang and Feng,
+"Pass-Join", VLDB 2012). In large blocks texts are cut finer, which takes more hashes per text but
+keeps a common first name alone from making two names meet.
+
+Where a crowd of texts does share a hash, it is split up by the two segments left out: near texts
+become equal there once at most two characters are deleted from each (Bocek, Hunt and Stiller, "Fast
 similarity search in large dictionaries", 2007).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -24,22 +24,26 @@ from tramita.operators.joins import lookup_join
 from tramita.sources.scratch import materialize
 
 MAX_EDITS = 2
-SEGMENTS = 5
 
-# More known texts than this with the same three segments are a crowd.
+# The number of segments, and that for blocks with more known texts than LARGE_BLOCK.
+SEGMENTS, FINE_SEGMENTS = 3, 5
+LARGE_BLOCK = 5000
+
+# More known texts than this with the same hash are a crowd.
 CROWD = 100
 
 
 class _Layout(NamedTuple):
-    """One way in which two edits can fall into the segments ``first`` and ``second``.
+    """One way in which two edits can fall into ``first`` and ``second`` of the ``segments``.
 
     The edited text is longer by ``growth``, and the part between the two has moved by ``shift``.
     """
 
+    segments: int
     first: int
     second: int
-    growth: int = 0
-    shift: int = 0
+    growth: int
+    shift: int
 
 
 def near_matches(texts: DataFrame, known: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -61,8 +65,10 @@ def candidates(
     texts: DataFrame, known: DataFrame, block: Sequence[str], growths: range
 ) -> DataFrame:
     """The pairs worth comparing whose ``text`` is longer than ``other`` by one of the growths."""
-    probes = _with_signatures(texts, block, _edit_layouts(growths))
-    index = _with_signatures(known, block, [_Layout(*two) for two in _segment_pairs()])
+    sizes = known.groupBy(*block).agg((F.count("*") > LARGE_BLOCK).alias("is_large"))
+    large = materialize(sizes.where("is_large"))
+    probes = _with_signatures(lookup_join(texts, large, block, "left"), block, growths, (-1, 0, 1))
+    index = _with_signatures(lookup_join(known, large, block, "left"), block, [0], [0])
     crowds = materialize(index.groupBy("signature").count().where(F.col("count") > CROWD))
     if not crowds.isEmpty():
         probes, index = _split_crowds(probes, crowds), _split_crowds(index, crowds)
@@ -76,32 +82,28 @@ def _verified(pairs: DataFrame) -> DataFrame:
     return measured.where(F.col("distance") >= 0).distinct()
 
 
-def _segment_pairs() -> Iterable[tuple[int, int]]:
-    return combinations(range(SEGMENTS), 2)
-
-
-def _edit_layouts(growths: range) -> list[_Layout]:
+def _layouts(segments: int, growths: Sequence[int], shifts: Sequence[int]) -> Column:
+    """All layouts with these growths and shifts, as an array. Neighbours have nothing to shift."""
     layouts = []
-    for first, second in _segment_pairs():
+    for first, second in combinations(range(segments), 2):
         for growth in growths:
-            shifts = [0] if second == first + 1 else [s for s in (-1, 0, 1) if abs(growth - s) <= 1]
-            layouts += [_Layout(first, second, growth, shift) for shift in shifts]
-    return layouts
+            possible = [0] if second == first + 1 else [s for s in shifts if abs(growth - s) <= 1]
+            layouts += [_Layout(segments, first, second, growth, shift) for shift in possible]
+    return F.expr(f"array({', '.join(f'struct{tuple(layout)}' for layout in layouts)})")
 
 
 def _with_signatures(
-    texts: DataFrame, block: Sequence[str], layouts: Iterable[_Layout]
+    texts: DataFrame, block: Sequence[str], growths: Sequence[int], shifts: Sequence[int]
 ) -> DataFrame:
     """Per text and layout: a hash of what the edits would have left alone, and the ``rest``."""
-    listed = F.expr(f"array({', '.join(f'struct{tuple(layout)}' for layout in layouts)})")
-    rows = texts.select(*block, "text", F.length("text").alias("length")).select(
-        "*", F.inline(listed).alias(*_Layout._fields)
-    )
-    text, (first, second, growth, shift) = F.col("text"), map(F.col, _Layout._fields)
+    coarse, fine = (_layouts(count, growths, shifts) for count in (SEGMENTS, FINE_SEGMENTS))
+    layout = F.inline(F.when(F.col("is_large"), fine).otherwise(coarse)).alias(*_Layout._fields)
+    rows = texts.withColumn("length", F.length("text")).select(*block, "text", "length", layout)
+    text, (segments, first, second, growth, shift) = F.col("text"), map(F.col, _Layout._fields)
     unedited_length = F.col("length") - growth
 
     def start(segment: Column) -> Column:
-        return F.floor(segment * unedited_length / SEGMENTS).cast("int")
+        return F.floor(segment * unedited_length / segments).cast("int")
 
     def part(begin: Column, end: Column) -> Column:
         return text.substr(begin + 1, end - begin)

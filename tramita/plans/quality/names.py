@@ -51,6 +51,7 @@ def site_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     site = ["tenant", "instalacion"]
     aliases = site_aliases(read_table(spark, data_dir, "code_labels"))
+    known = materialize(aliases.withColumn("other", site_key("instalacion")))
     reported = stack(
         read_table(spark, data_dir, name).select(site).dropna()
         for name in ("roster_report", "transfer_report")
@@ -58,16 +59,10 @@ def site_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     unnamed = materialize(
         reported.groupBy(site)
         .agg(F.count("*").alias("n_rows"))
-        .join(broadcast_if_small(aliases.select("tenant")), "tenant", "left_semi")
-        .join(broadcast_if_small(aliases), site, "left_anti")
+        .join(broadcast_if_small(known), "tenant", "left_semi")
+        .join(broadcast_if_small(known), site, "left_anti")
         .withColumn("text", site_key("instalacion"))
     )
-    known = aliases.select(
-        "tenant",
-        site_key("instalacion").alias("other"),
-        F.col("instalacion").alias("suggested_code"),
-        F.col("alias").alias("suggested_alias"),
-    )
     matches = near_matches(
         unnamed.select("tenant", "text").distinct(),
         known.select("tenant", F.col("other").alias("text")).distinct(),
@@ -76,8 +71,12 @@ def site_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     closest = (
         matches.join(broadcast_if_small(known), ["tenant", "other"])
         .groupBy("tenant", "text")
-        .agg(F.min(F.struct("distance", "suggested_code", "suggested_alias")).alias("best"))
+        .agg(F.min(F.struct("distance", "instalacion", "alias")).alias("best"))
     )
     return unnamed.join(closest, ["tenant", "text"], "left").select(
-        *site, "n_rows", "best.suggested_code", "best.suggested_alias", "best.distance"
+        *site,
+        "n_rows",
+        F.col("best.instalacion").alias("suggested_code"),
+        F.col("best.alias").alias("suggested_alias"),
+        "best.distance",
     )
