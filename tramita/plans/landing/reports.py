@@ -10,6 +10,7 @@ from tramita.operators.joins import anti_join
 from tramita.operators.shaping import stack
 from tramita.operators.workers import by_worker
 from tramita.plans.landing.pulls import REPORT_OF_TABLE, read_landed
+from tramita.sources.scratch import materialize
 from tramita.sources.store import Store
 from tramita.sources.tables import read_checked
 
@@ -29,8 +30,9 @@ def read_report(
     if not store.loads():
         raise FileNotFoundError(f"nothing has been landed in {landed}")
     pulled = read_landed(store, REPORT_OF_TABLE[table]).withColumn("landed_at", F.col("pulled_at"))
-    combined = _relisted(stored, pulled) if table == "roster_report" else stack([stored, pulled])
-    return combined.select(stored.columns)
+    if table == "roster_report":
+        return materialize(_relisted(stored, pulled).select(stored.columns))
+    return stack([stored, pulled]).select(stored.columns)
 
 
 def _relisted(roster: DataFrame, pulled: DataFrame) -> DataFrame:
