@@ -30,6 +30,7 @@ def start_spark(scratch: Path) -> SparkSession:
             "spark.driver.memory": "6g",
             # The tables are tiny, so compiling quickly pays more than compiling well.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
         },
     )
