@@ -7,9 +7,9 @@ from tramita.jobs import JOBS
 from tramita.operators import joins
 
 JOBS_THAT_SPREAD_KEYS = """
-    annexes_to_file authority_filing_run conflicting_contracts double_filings filing_error_patterns
-    near_duplicate_employees pending_form_defects portal_run_with_pulls refiling_risks
-    shared_staff_site_groups signed_safety_kits site_compliance_scorecard
+    annexes_to_file attendance_books authority_filing_run conflicting_contracts double_filings
+    filing_error_patterns near_duplicate_employees pending_form_defects portal_run_with_pulls
+    refiling_risks shared_staff_site_groups signed_safety_kits site_compliance_scorecard
     stream_document_confirmations terminated_still_on_roster terminations_to_file
     unsigned_documents worker_identity_clusters
 """.split()

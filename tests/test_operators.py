@@ -74,6 +74,15 @@ class TestLookup:
             "dictionary place applied to place",
         ]
 
+    def test_a_hot_code_is_split_if_the_dictionary_is_large(self, spark, configure, monkeypatch):
+        monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+        configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+        configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+        rows = spark.range(100_000, numPartitions=8).selectExpr("id", "least(id, 9000) AS place")
+        labels = spark.createDataFrame([("place", "9000", "Sur")], ["dictionary", "code", "label"])
+        assert "skew=true" in final_plan(apply_rules(rows, labels, [LookupRule("place")]))
+
     def test_unknown_miss_policy(self):
         with pytest.raises(ValueError, match="on_miss"):
             LookupRule("place", on_miss="drop")

@@ -46,9 +46,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a lookup table may be sent to every executor."""
+    return input_bytes(rows) <= SMALL_TABLE_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if it is small; else Spark plans a shuffle join."""
-    return F.broadcast(rows) if input_bytes(rows) <= SMALL_TABLE_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def equi_join(
@@ -78,7 +83,7 @@ def lookup_join(
     """An ``inner``, ``left`` or ``left_anti`` join with a table that has one row per key."""
     if input_bytes(rows) <= ONE_TASK_BYTES:
         return equi_join(rows, lookup, on, how, null_safe=null_safe)
-    if input_bytes(lookup) <= SMALL_TABLE_BYTES:
+    if is_small(lookup):
         return equi_join(rows, F.broadcast(lookup), on, how, null_safe=null_safe)
     hot = _hot_keys(on, PROBE_SHARE, left=rows)
     return _sliced_join(rows, lookup, on, how, null_safe, hot, salt=F.spark_partition_id())

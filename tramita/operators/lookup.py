@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramita.functions.text import fold
-from tramita.operators.joins import broadcast_if_small
+from tramita.operators.joins import is_small
+from tramita.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -73,12 +74,14 @@ def entry_key(dictionary: Column, code: Column, folded: bool = True) -> Column:
 def entries(code_labels: DataFrame, dictionaries: Iterable[str], folded: bool = True) -> DataFrame:
     """The named dictionaries with one ``label`` per ``entry`` key, ready to be joined."""
     key = entry_key(F.col("dictionary"), F.col("code"), folded)
-    return broadcast_if_small(
+    table = (
         code_labels.where(F.col("dictionary").isin(sorted(set(dictionaries))))
         .select(key.alias("entry"), "label")
         .groupBy("entry")
         .agg(F.min("label").alias("label"))
     )
+    # Adaptive execution can split a hot code's join with a stored table, but not with an aggregate.
+    return F.broadcast(table) if is_small(table) else materialize(table)
 
 
 def _apply_independent(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramita.functions.dates import Period, spanish_month_label
-from tramita.operators.joins import broadcast_if_small
+from tramita.operators.joins import broadcast_if_small, lookup_join
 from tramita.operators.shaping import with_computed, with_constants
 from tramita.plans.portal.documents import DocumentReport
 
@@ -56,11 +56,9 @@ def with_portal_site(rows: DataFrame, code_labels: DataFrame) -> DataFrame:
     aliases = site_aliases(code_labels)
     renaming = aliases.select("tenant", F.lit(True).alias("renames_sites")).distinct()
     name = F.when(F.col("renames_sites"), F.col("alias")).otherwise(F.col("instalacion"))
-    return (
-        rows.join(broadcast_if_small(renaming), "tenant", "left")
-        .join(broadcast_if_small(aliases), ["tenant", "instalacion"], "left")
-        .select(*rows.columns, name.alias("instalacion_portal"))
-    )
+    marked = lookup_join(rows, renaming, ["tenant"], "left")
+    named = lookup_join(marked, aliases, ["tenant", "instalacion"], "left")
+    return named.select(*rows.columns, name.alias("instalacion_portal"))
 
 
 def document_feed(report: DocumentReport, documents: DataFrame, catalogue: DataFrame) -> DataFrame:
