@@ -271,7 +271,9 @@ class TestSimilarity:
 
 
 class TestComponents:
-    def test_long_chains_and_hubs_that_are_spread_over_many_tasks(self, spark, configure):
+    @pytest.mark.parametrize("edges_per_task", [300, 10_000])
+    def test_long_chains_and_hubs(self, spark, configure, monkeypatch, edges_per_task):
+        monkeypatch.setattr("tramita.operators.components.EDGES_PER_CHUNK", edges_per_task)
         configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
         chain = [(f"chain {n:04}", f"chain {n + 1:04}") for n in range(1500)]
         star = [(f"star {n}", "star hub") for n in range(700)]

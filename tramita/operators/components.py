@@ -9,6 +9,7 @@ analysis", ICDE 2020). Edges may lie in any task, so a hub's edges are never gat
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tramita.operators.joins import lookup_join
 from tramita.sources.scratch import materialize
 
-# The most edges that a task holds in memory at a time.
+# The most edges that a task holds in memory at a time. Once no more are left, one pass finishes.
 EDGES_PER_CHUNK = 1_000_000
 
 # The task-side functions travel with the job, so executors don't need this package installed.
@@ -36,8 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
     contractions = []
-    while not edges.isEmpty():
-        contractions.append(materialize(_representatives(edges, seed=len(contractions))))
+    while tasks := math.ceil(edges.count() / EDGES_PER_CHUNK):
+        contractions.append(materialize(_representatives(edges.coalesce(tasks), len(contractions))))
+        if tasks == 1:
+            break
         edges = materialize(_contract(edges, contractions[-1]))
 
     labels = contractions.pop() if contractions else edges.toDF("node", "component")
@@ -89,12 +92,16 @@ def _label_chunk(edges: pa.RecordBatch) -> pa.RecordBatch:
     ranks = np.empty(len(ends.dictionary), dtype=np.int64)
     ranks[codes] = np.concatenate([edges["a_rank"].to_numpy(), edges["b_rank"].to_numpy()])
     by_rank = np.argsort(ranks)
-    a, b = np.split(np.argsort(by_rank)[codes], 2)
+    root = lowest_connected(len(by_rank), *np.split(np.argsort(by_rank)[codes], 2))
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch({"node": nodes, "component": nodes.take(root)})
+
 
-    root = np.arange(len(by_rank))
+def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest one that each reaches over the edges of one task."""
+    root = np.arange(nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    return root
