@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Options for writes that leave no files but the data. Nothing is read before its write is complete,
 # so the success marker isn't needed, and on a local disk Hadoop would add a checksum file to each.
@@ -58,6 +59,11 @@ class Folder:
         entries = self._files.globStatus(glob._path) or []
         return [entry.getPath().toString().split("/")[-len(patterns) :] for entry in entries]
 
+    def relative(self, path: Column) -> Column:
+        """The part of a file's full path that lies below this folder."""
+        depth = self._files.makeQualified(self._path).depth()
+        return F.regexp_replace(path, f"^[^/]*(//[^/]*)?(/+[^/]+){{{depth}}}/?", "")
+
     def rename(self, target: Folder) -> None:
         """Give the folder a name that isn't taken yet."""
         # Hadoop moves a folder into a target that appeared in the meantime, and calls it success.
