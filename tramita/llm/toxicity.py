@@ -2,8 +2,8 @@
 
 A text's features are the hashes of its words, word bigrams and skip-grams, each present or not.
 Hashes keep all 64 bits, because in a small table a long and clean text would hit the slots of toxic
-words by chance. Only features that go with the label are admitted, and the L1 penalty zeroes most of
-those, which leaves a short list of weights that every task can hold.
+words by chance. Only features that go with the label are admitted, and the L1 penalty zeroes most
+of those, which leaves a short list of weights that every task can hold.
 """
 
 from __future__ import annotations
@@ -28,12 +28,14 @@ FEATURE_SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
 MIN_TEXTS = 3
 MIN_CHI_SQUARED = 16.0
 
+INTERCEPT_ALPHA = 0.5
+
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of toxicity are the intercept plus the ``weights`` of the ``features`` present."""
+    """A text's log odds are the intercept plus the ``weights`` of the ``features`` that it has."""
 
     intercept: float
     features: np.ndarray
@@ -43,19 +45,20 @@ class ToxicityModel:
 class Ftrl:
     """An online learner. Each coordinate's rate is ``alpha / (beta + its gradients' norm)``.
 
-    The last coordinate is the intercept, which every example has and no penalty applies to.
+    The last coordinate is the intercept, which no penalty applies to. Every example moves it, so it
+    takes smaller steps than the rare features need.
     """
 
     def __init__(self, features: int, alpha: float, beta: float, l1: float, l2: float):
-        self.alpha, self.beta = alpha, beta
+        self.alpha, self.beta = np.append(np.full(features, alpha), INTERCEPT_ALPHA), beta
         self.l1, self.l2 = (np.append(np.full(features, penalty), 0.0) for penalty in (l1, l2))
         self.pull = np.zeros(features + 1)
         self.squared_gradients = np.zeros(features + 1)
 
     def weights(self, at: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The weights, which are exactly 0 until a coordinate's pull exceeds the L1 penalty."""
-        pull = self.pull[at]
-        stiffness = (self.beta + np.sqrt(self.squared_gradients[at])) / self.alpha + self.l2[at]
+        pull, norm = self.pull[at], np.sqrt(self.squared_gradients[at])
+        stiffness = (self.beta + norm) / self.alpha[at] + self.l2[at]
         return -np.sign(pull) * np.maximum(abs(pull) - self.l1[at], 0) / stiffness
 
     def learn(self, present: np.ndarray, label: int) -> None:
@@ -64,7 +67,7 @@ class Ftrl:
         weights, before = self.weights(at), self.squared_gradients[at]
         gradient = (1 + np.tanh(weights.sum() / 2)) / 2 - label
         after = before + gradient**2
-        self.pull[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
+        self.pull[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha[at] * weights
         self.squared_gradients[at] = after
 
 
