@@ -1,8 +1,9 @@
 """Exact duplicates by progressive refinement, in built-in expressions only.
 
 Rows are grouped by length. Those that share a length are grouped by a hash of their start, and only
-those that share that too are fetched again for a SHA-256 of their whole content. Every grouping is a
-count that tasks combine before the shuffle, so a huge group of copies costs no more than any other.
+those that share that too are fetched again for a SHA-256 of their whole content. Every grouping is
+a count that tasks combine before the shuffle, so a huge group of copies costs no more than any
+other.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ def content() -> Column:
 def mark_duplicates(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     """Every row, with the ``keep_id`` and ``group_size`` of its equals, and whether it is ``kept``.
 
-    Texts are equal if their ``content`` is. Of equal texts the one with the most characters is kept,
-    then the one with the smallest id; a null id comes last. ``prefix_chars`` only affects speed.
+    Texts are equal if their ``content`` is. Of equal texts the one with the most characters is
+    kept, then the one with the smallest id; a null id comes last. ``prefix_chars`` only affects
+    speed.
 
     Null, empty and blank texts form one group. Texts of any length are compared whole. Repeated
     rows count one by one, and only one of them is kept. An empty table gives no rows. Input columns
@@ -85,7 +87,7 @@ def _copies(texts: DataFrame, survivors: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("repeats"))
     )
     preference = F.struct(-F.col("chars"), F.isnull("doc_id"), *ROW_KEY)
-    groups = (
+    groups = materialize(
         hashed.groupBy("digest")
         .agg(F.sum("repeats").alias("group_size"), F.min(preference).alias("best"))
         .where(F.col("group_size") > 1)
