@@ -1,7 +1,8 @@
 """An exact self-join on the Jaccard similarity of word shingles, by parity sketches.
 
-1. Every text is sketched. Sets that link agree in a block of their sketches, even if each leaves out
-   its most common spare blocks. A set that shares none of the rest has no partner and drops out.
+1. Every text is sketched. Sets that link agree in a block of their sketches, even if each leaves
+   out its most common spare blocks. A set that shares none of the rest has no partner and drops
+   out.
 2. The others are dealt into cells of bounded size, similar ones together, and only their shingles
    are fetched. Equal sets are there once, however many documents have them.
 3. Cells are joined on their blocks. Each pair of cells that meets is one task's tile, in which
@@ -48,7 +49,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     Null, empty and blank texts have no shingles and link with nothing. Texts of any length are
     compared whole. Repeated rows link with each other; a shared id alone links nothing. A null id
-    names a component only if it has no other. An empty table gives no rows. Other columns are ignored.
+    names a component only if it has no other. An empty table gives no rows. Other columns are
+    ignored.
     """
     members, classes = _join(docs, similarity)
     return lookup_join(members, classes, ["set_id"], "left").select(
@@ -60,7 +62,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each of the ``similarity_classes``, that with the smallest id, with all its columns.
+    """The row with the smallest id of each of the ``similarity_classes``, with all its columns.
 
     Rows without words link with nothing, so they all stay.
     """
@@ -124,8 +126,9 @@ def _blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _rarest_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The blocks that each set shares with another, without its most common spare ones.
 
-    All sets order the blocks alike, so two that link both keep the rarest one they share. That holds
-    for any order, and so hot blocks may go by an estimate instead of being gathered and counted.
+    All sets order the blocks alike, so two that link both keep the rarest one they share. That
+    holds for any order, and so hot blocks may go by an estimate instead of being gathered and
+    counted.
     """
     hot = materialize(
         _blocks(texts.where(draw(*ROW_KEY) < PROBE_SHARE), similarity)
@@ -237,9 +240,8 @@ def _links_in_cliques(cells: DataFrame) -> DataFrame:
 
 def _tiles(cells: DataFrame) -> DataFrame:
     """The pairs of cells that share a block, unless both lie in one clique."""
-    postings = materialize(
-        cells.select("band", "cell", "clique", F.explode("signatures").alias("signature")).distinct()
-    )
+    signature = F.explode("signatures").alias("signature")
+    postings = materialize(cells.select("band", "cell", "clique", signature).distinct())
     others = postings.withColumnsRenamed({"cell": "other", "clique": "other_clique"})
     is_settled = F.coalesce(F.col("clique") == F.col("other_clique"), F.lit(False))
     across = balanced_join(postings, others, ["band", "signature"]).where(
@@ -256,7 +258,7 @@ def _links_in_tiles(cells: DataFrame, similarity: Similarity) -> DataFrame:
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         band, one, other = (value.as_py() for value in key)
         sets, cell = ShingleSets.of_lists(tile["shingles"]), tile["cell"].to_numpy()
-        clique = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        clique = tile["clique"].to_pandas().factorize()[0]
         is_at_home = band_of(sets.sizes) == band
         asked = (cell == one)[:, None] & (cell == other) & (is_at_home[:, None] | is_at_home)
         asked &= (clique[:, None] != clique) | (clique < 0)
@@ -277,11 +279,12 @@ def _links_in_tiles(cells: DataFrame, similarity: Similarity) -> DataFrame:
 def _classes(links: DataFrame) -> DataFrame:
     edges = links.select(F.col("set_id").alias("a"), F.col("partner").alias("b"))
     components = connected_components(edges).withColumnRenamed("node", "set_id")
-    sets = (
+    sets = materialize(
         links.groupBy("set_id")
         .agg(F.sum("links").alias("links"), F.min("first").alias("first"))
         .join(components, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
-    firsts = sets.groupBy("component").agg(F.min("first").alias("first"))
+    # Adaptive execution can split a giant class's join with a stored table, not with an aggregate.
+    firsts = materialize(sets.groupBy("component").agg(F.min("first").alias("first")))
     return lookup_join(sets.drop("first"), firsts, ["component"]).drop("component")
