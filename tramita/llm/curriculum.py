@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ class Mix:
         self._docs, self._placed, self.words = docs, placed, words
 
     def by_document(self) -> DataFrame:
-        """Every input row with its ``size``, its source's ``source_size`` and ``target``, all in words.
+        """Every input row with its ``size`` and its source's ``source_size`` and ``target``.
 
         Its ``positions`` give, for each time that it is taken, the words of the mix that are due
         before its middle. Input columns with these names are replaced.
@@ -54,7 +55,8 @@ class Mix:
         shards = shards or _shuffle_partitions(self._docs)
         uses = self._placed.withColumn("position", F.explode("positions"))
         shard = F.floor(F.col("position") / (self.words + 1) * shards).cast("int")
-        ordered = uses.repartitionById(shards, shard).sortWithinPartitions("position", "number", "draw")
+        ranges = uses.repartitionById(shards, shard)
+        ordered = ranges.sortWithinPartitions("position", "number", "draw")
         return ordered.select(restored(self._docs))
 
 
@@ -107,6 +109,21 @@ def plan_mix(
     return Mix(docs, placed, float(_integrate(overall_rates)[-1]))
 
 
+def with_training_order(mixed: DataFrame) -> DataFrame:
+    """Add the ``shard`` and the ``place`` in it to rows ``in_training_order``.
+
+    Spark reads a stored mix's files in any order, so there these come from the files themselves.
+    """
+    try:
+        file = mixed.metadataColumn("_metadata")
+    except AnalysisException:
+        shard, place = F.spark_partition_id(), F.monotonically_increasing_id() % (1 << 33)
+    else:
+        shard = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("int")
+        place = file["row_index"]
+    return mixed.withColumns({"shard": F.coalesce(shard, F.lit(0)), "place": place})
+
+
 def capped_targets(weights: np.ndarray, caps: np.ndarray, total: float) -> np.ndarray:
     """Share a total by weight, and share again what goes beyond a cap, until nothing does."""
     capped = np.zeros(len(weights), dtype=bool)
@@ -122,7 +139,7 @@ def capped_targets(weights: np.ndarray, caps: np.ndarray, total: float) -> np.nd
 def _plan_sources(
     totals: DataFrame, schedules: Schedules, budget: float, max_passes: int
 ) -> tuple[DataFrame, np.ndarray]:
-    """Each source's target with its ``rates`` and cumulative ``demand``, and the sum of all rates."""
+    """Each source's target, ``rates`` and cumulative ``demand``, and the sum of all rates."""
     by_source = totals.groupBy("source").agg(F.sum("words").alias("source_size"))
     found = by_source.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).toArrow()
     if found.num_rows > MAX_SOURCES:

@@ -42,7 +42,7 @@ def carried(docs: DataFrame) -> list[Column]:
 
 
 def restored(docs: DataFrame, **added: Column) -> list[Column]:
-    """The ``carried`` columns under their own names, then the added ones, which replace namesakes."""
+    """The ``carried`` columns under their own names, then added ones, which replace namesakes."""
     own = [
         F.col(f"_carried_{place}").alias(name)
         for place, name in enumerate(docs.columns)
@@ -54,8 +54,8 @@ def restored(docs: DataFrame, **added: Column) -> list[Column]:
 def with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The ``carried`` rows with their verdicts, and with ``kept`` true where there is none.
 
-    ``verdicts`` has one row per ``ROW_KEY`` at most, which says whether it is ``kept`` and how often
-    it ``repeats``. Of the repeats of a kept key, only one stays kept.
+    ``verdicts`` has one row per ``ROW_KEY`` at most, which says whether it is ``kept`` and how
+    often it ``repeats``. Of the repeats of a kept key, only one stays kept.
     """
     verdicts = materialize(verdicts)
     rows = docs.select(*carried(docs), *row_key())
@@ -83,10 +83,11 @@ class LabelledSample:
 
     @classmethod
     def of(cls, docs: DataFrame, labels: DataFrame, per_label: int) -> LabelledSample:
-        """Whole texts of at most ``per_label`` ids of each label, drawn by hash so that reruns agree.
+        """Whole texts of at most ``per_label`` ids of each label, drawn by hash.
 
-        ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Null ids and labels, ids with both labels
-        and ids without a document are left out. Of several texts with one id, the greatest counts.
+        ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Null ids and labels, ids with both
+        labels and ids without a document are left out. Of several texts with one id, the greatest
+        counts.
         """
         label = F.col("label").cast("int")
         known = materialize(

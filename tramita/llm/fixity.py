@@ -1,8 +1,8 @@
 """A fixity audit of replicated WARC files, by Merkle trees.
 
-The leaves of a file's tree are its records. The nodes above stand for fixed ranges of offsets, and so
-the trees of two replicas line up whatever records one of them lost. The audit compares the roots,
-and follows only the branches on which the replicas disagree down to the records.
+The leaves of a file's tree are its records. The nodes above stand for fixed ranges of offsets, and
+so the trees of two replicas line up whatever records one of them lost. The audit compares the
+roots, and follows only the branches on which the replicas disagree down to the records.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ class MerkleForest:
 def build_forest(files: DataFrame, range_bytes: int = 1 << 16, fan_out: int = 32) -> MerkleForest:
     """The trees of the files with a ``replica``, an ``archive`` and a ``content``, in one scan.
 
-    A lowest node hashes the records that start in one range of ``range_bytes``, and every other node
-    up to ``fan_out`` children, in order. An only child is passed up as it is, so a root doesn't depend
-    on the other files, and can be kept to check the file against later.
+    A lowest node hashes the records that start in one range of ``range_bytes``, and every other
+    node up to ``fan_out`` children, in order. An only child is passed up as it is, so a root
+    doesn't depend on the other files, and can be kept to check the file against later.
     """
     if range_bytes < 1 or fan_out < 2:
         raise ValueError("range_bytes must be positive, and fan_out at least 2")
@@ -57,11 +57,12 @@ def build_forest(files: DataFrame, range_bytes: int = 1 << 16, fan_out: int = 32
 def audit_replicas(forest: MerkleForest, replicas: Sequence[str]) -> DataFrame:
     """For each archive and each of the ``replicas``: its ``root``, and a row per finding.
 
-    A file is ``absent`` or ``intact``, or it has findings at some ``offset``, where its holders vote.
-    Against their majority a record is ``altered``, ``missing`` or ``unexpected``; then ``length``,
-    ``record_id`` and ``target_uri`` are the majority's if it has a record there, and ``repair_from``
-    names its first replica. Without a majority, as in a tie, the offset is ``disputed`` for all.
-    Records after lost or inserted bytes are missing at their old offsets and unexpected at the new.
+    A file is ``absent`` or ``intact``, or it has findings at some ``offset``, where its holders
+    vote. Against their majority a record is ``altered``, ``missing`` or ``unexpected``; then
+    ``length``, ``record_id`` and ``target_uri`` are the majority's if it has a record there, and
+    ``repair_from`` names its first replica. Without a majority, as in a tie, the offset is
+    ``disputed`` for all. Records after lost or inserted bytes are missing at their old offsets and
+    unexpected at the new.
 
     A null name or content counts as empty, and an empty file is one record of no bytes. A repeated
     file counts once. Of different files with one name, the greater record at each offset votes.
@@ -103,7 +104,7 @@ def _mismatching(nodes: DataFrame) -> DataFrame:
 
 
 def _votes(records: DataFrame) -> DataFrame:
-    """The holders that depart from the majority at an offset. Having no record there is a vote too."""
+    """The holders that depart from the majority at an offset. Having no record is a vote too."""
     ballot = F.struct("digest", "length", "record_id", "target_uri")
     cast = F.collect_set(F.struct("replica", ballot.alias("ballot")))
 

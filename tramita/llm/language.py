@@ -1,8 +1,9 @@
 """Language identification by rank-order profiles (Cavnar and Trenkle, 1994).
 
-A profile lists the most frequent n-grams of one to three characters, commonest first. They are taken
-from lower-cased words with a space at each end. A document's distance from a language is the sum of
-how far each n-gram of its profile is out of place in the language's, and the nearest language wins.
+A profile lists the most frequent n-grams of one to three characters, commonest first. They are
+taken from lower-cased words with a space at each end. A document's distance from a language is the
+sum of how far each n-gram of its profile is out of place in the language's, and the nearest
+language wins.
 """
 
 from __future__ import annotations
@@ -47,9 +48,9 @@ def fit_profiles(
 ) -> LanguageProfiles:
     """Learn a profile for each value of ``lang`` from whole texts.
 
-    Of a language with more than ``texts_per_language`` rows, about that many are drawn by hash. Rows
-    with a null language or without letters teach nothing, and repeated rows count each time. Equally
-    frequent n-grams rank by code point. An empty table gives no profiles.
+    Of a language with more than ``texts_per_language`` rows, about that many are drawn by hash.
+    Rows with a null language or without letters teach nothing, and repeated rows count each time.
+    Equally frequent n-grams rank by code point. An empty table gives no profiles.
     """
     labelled = docs.where(F.isnotnull("lang")).select("doc_id", "lang", "text")
     counts = materialize(labelled.groupBy("lang").count())
@@ -90,8 +91,8 @@ def identify_language(
 ) -> DataFrame:
     """Per row: ``doc_id``, the nearest language as ``lang_pred``, and a ``score`` from 0 to 1.
 
-    The score is 1 less the distance as a share of the greatest possible one. Texts of any length are
-    counted whole, and their ``document_grams`` commonest n-grams are compared.
+    The score is 1 less the distance as a share of the greatest possible one. Texts of any length
+    are counted whole, and their ``document_grams`` commonest n-grams are compared.
 
     Null texts and those without a letter are ``und`` with score 0, as are all texts if there is no
     profile. Of equally near languages the first by code point wins. Null ids and repeated rows are
@@ -131,7 +132,7 @@ def identify_language(
 
 
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
-    """By code point: a letter or mark in lower case, or else a space; and whether it is a letter."""
+    """By code point: a letter or mark in lower case, else a space; and whether it is a letter."""
     kinds = arrays.unicode_categories().astype("U1")
     in_words = np.flatnonzero((kinds == "L") | (kinds == "M"))
     lowered = np.full(len(kinds), _SPACE, dtype=np.uint32)

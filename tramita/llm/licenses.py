@@ -1,9 +1,10 @@
 """Finding licences by the Dice coefficient of word bigrams, in built-in expressions only.
 
-A licence may be a whole document, one line of it, or a block of lines, so all three kinds of passage
-are compared. The coefficient of sets with a and b bigrams is at most 2 min(a, b) / (a + b). That
-bound prunes the templates by their size, and a passage as a whole if too few of its bigrams occur in
-any template. The templates are constants of the plan, so the scan has no join and no shuffle.
+A licence may be a whole document, one line of it, or a block of lines, so all three kinds of
+passage are compared. The coefficient of sets with a and b bigrams is at most 2 min(a, b) / (a + b).
+That bound prunes the templates by their size, and a passage as a whole if too few of its bigrams
+occur in any template. The templates are constants of the plan, so the scan has no join and no
+shuffle.
 """
 
 from __future__ import annotations
@@ -28,11 +29,11 @@ def scan_licenses(
     """Per row: ``doc_id``, the ``license`` and ``dice`` of its best finding, and all ``findings``.
 
     ``templates`` pairs licences with their wordings, and defaults to ``standard_templates``. Case,
-    punctuation, comment marks, the spelling of "licence" and copyright holders are ignored. A finding
-    is a passage, from ``first_line`` to ``last_line``, with the template that it is most like, if
-    their coefficient reaches ``min_percent``. A block is a longest run of lines made mostly of the
-    templates' bigrams. The best finding is that with the most ``shared`` bigrams, then with the
-    highest coefficient; remaining ties go to the last licence by name.
+    punctuation, comment marks, the spelling of "licence" and copyright holders are ignored. A
+    finding is a passage, from ``first_line`` to ``last_line``, with the template that it is most
+    like, if their coefficient reaches ``min_percent``. A block is a longest run of lines made
+    mostly of the templates' bigrams. The best finding is that with the most ``shared`` bigrams,
+    then with the highest coefficient; remaining ties go to the last licence by name.
 
     Null and empty texts, and those without a finding, have a null licence and a coefficient of 0.
     Texts of any length are scanned whole. Null ids and repeated rows are passed on, an empty table
@@ -88,17 +89,18 @@ def scan_licenses(
     spans = _spans(whole_may_match=may_reach(at_most, at_most, at_least))
     found = F.filter(F.transform(spans, finding), lambda one: one["dice"] >= min_percent / 100)
     rows = with_computed(rows, findings=found)
-    best = F.array_max(F.transform("findings", lambda one: F.struct(one["shared"], one.alias("it"))))
+    ranked = F.transform("findings", lambda one: F.struct(one["shared"], one.alias("finding")))
+    best = F.array_max(ranked)["finding"]
     return rows.select(
         "doc_id",
-        best["it"]["license"].alias("license"),
-        F.coalesce(best["it"]["dice"], F.lit(0.0)).alias("dice"),
+        best["license"].alias("license"),
+        F.coalesce(best["dice"], F.lit(0.0)).alias("dice"),
         "findings",
     )
 
 
 def _spans(whole_may_match: Column) -> Column:
-    """The first and last line of each passage that could match: lines, blocks and the whole text."""
+    """The first and last line of the lines, the blocks and the whole text, if they could match."""
     count = F.size("lines")
 
     def is_legal(line: Column) -> Column:

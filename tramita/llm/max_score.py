@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, with MaxScore pruning (Turtle and Flood, 1995).
 
-Each dimension is a term. Its posting list holds one impact per candidate, stored densely and in order
-of ids. A task walks its shard window by window. In each, a query's weakest terms are non-essential
-as long as their score bounds together can't beat its k-th best score. Only the essential lists are
-traversed; the others are probed one by one, for the candidates that are still competitive. The
-shards' winners are then merged per query.
+Each dimension is a term. Its posting list holds one impact per candidate, stored densely and in
+order of ids. A task walks its shard window by window. In each, a query's weakest terms are
+non-essential as long as their score bounds together can't beat its k-th best score. Only the
+essential lists are traversed; the others are probed one by one, for the candidates that are still
+competitive. The shards' winners are then merged per query.
 """
 
 from __future__ import annotations
@@ -128,7 +128,8 @@ def _beating(
     highest, lowest = postings.max(axis=1, initial=0), postings.min(axis=1, initial=0)
     bounds = np.maximum(weights * highest, weights * lowest)
     weakest_first = np.argsort(bounds, axis=1)
-    # reach[q, n] is the most that the n weakest terms can add; a score must beat needs[q, n] before.
+    # reach[q, n] is the most that the n weakest terms can add; a score must beat needs[q, n]
+    # before.
     reach = np.cumsum(np.take_along_axis(bounds, weakest_first, axis=1), axis=1)
     reach = np.insert(reach, 0, 0, axis=1)
     needs = np.maximum(thresholds, -(1 << 62))[:, None] - reach

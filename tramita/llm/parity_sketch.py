@@ -1,9 +1,9 @@
 """Shingle sets, their parity sketches and the exact comparison, as one task does them.
 
 A set's sketch is a row of blocks. Each shingle's hash picks one block and is XORed into it. Shared
-shingles cancel out between two sketches, so their Hamming distance, in blocks or in bits, is at most
-the size of the symmetric difference. Sets are sketched per size band, because the number of blocks
-has to exceed the difference that two linked sets can have.
+shingles cancel out between two sketches, so their Hamming distance, in blocks or in bits, is at
+most the size of the symmetric difference. Sets are sketched per size band, because the number of
+blocks has to exceed the difference that two linked sets can have.
 """
 
 from __future__ import annotations
@@ -88,15 +88,15 @@ class Similarity:
         return (one + other) * (100 - self.min_percent) // (100 + self.min_percent)
 
     def blocks_in(self, band: np.ndarray) -> np.ndarray:
-        """The blocks of a sketch in a band, which serves the sets of up to ``2 ** band`` shingles."""
+        """The blocks of a sketch in a band, which serves sets of up to ``2 ** band`` shingles."""
         needed = self.max_difference(1 << band, 1 << band) + 1
         return np.ceil(needed * BLOCKS_PER_NEEDED_BLOCK).astype(np.int64)
 
     def signatures(self, sets: ShingleSets) -> pa.ListArray:
         """For each set, one entry per band in which it can be the smaller or larger of a link.
 
-        An entry's ``signatures`` stand for its blocks, place included. All but any ``spare`` of them
-        outnumber the blocks in which a partner can differ, so one of those is shared.
+        An entry's ``signatures`` stand for its blocks, place included. All but any ``spare`` of
+        them outnumber the blocks in which a partner can differ, so one of those is shared.
         """
         largest_partner = sets.sizes * 100 // self.min_percent
         first, last = band_of(sets.sizes), band_of(largest_partner)

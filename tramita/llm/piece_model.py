@@ -47,12 +47,17 @@ class PieceModel:
     squeeze_spaces: bool
     unknown_surface: str
 
+    def ids_of(self, kind: Kind) -> dict[str, int]:
+        """The pieces of one kind, by their text."""
+        return {piece.text: n for n, piece in enumerate(self.pieces) if piece.kind == kind}
+
     @classmethod
     def read(cls, path: str) -> PieceModel:
-        """Read a BPE or unigram model with byte fallback. Raises for one that needs anything more."""
+        """Read a BPE or unigram model with byte fallback. Raises for one that needs more."""
         fields = list(_fields(Path(path).read_bytes()))
         entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
-        trainer, normaliser = (dict(_fields(dict(fields).get(n, b""))) for n in (_TRAINER, _NORMALISER))
+        trainer = dict(_fields(dict(fields).get(_TRAINER, b"")))
+        normaliser = dict(_fields(dict(fields).get(_NORMALISER, b"")))
         unsupported = {
             "word or character segmentation": trainer.get(_MODEL_TYPE, _UNIGRAM) > _BPE,
             "no byte fallback": not trainer.get(_BYTE_FALLBACK),

@@ -1,4 +1,4 @@
-"""A quality classifier whose decisions can be read: a sparse ensemble of rules over text statistics.
+"""A quality classifier whose decisions can be read: a few weighted rules over text statistics.
 
 The rules compile to one column expression, and scoring is a single scan without a shuffle.
 """
@@ -108,7 +108,7 @@ def _measure(texts: pa.StringArray, kinds: np.ndarray) -> pa.StructArray:
         return counts, arrays.distinct_in_runs(hashes, counts)[1]
 
     points, lengths = arrays.code_points(texts)
-    cells = np.repeat(np.arange(len(texts)) * len(_KINDS), lengths) + kinds.take(points, mode="clip")
+    cells = arrays.owners_of(lengths) * len(_KINDS) + kinds.take(points, mode="clip")
     by_kind = np.bincount(cells, minlength=len(texts) * len(_KINDS)).reshape(len(texts), -1).T
     chars = lengths - by_kind[_SPACE]
     words, distinct_words = all_and_distinct(SPACE_BYTES)

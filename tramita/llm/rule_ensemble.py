@@ -1,7 +1,7 @@
 """A classifier made of a few weighted rules (Friedman and Popescu, 2008).
 
-A forest of shallow trees is grown over a bounded sample. The path to each of its nodes is a candidate
-rule, and a logistic regression with an L1 penalty keeps the few that matter.
+A forest of shallow trees is grown over a bounded sample. The path to each of its nodes is a
+candidate rule, and a logistic regression with an L1 penalty keeps the few that matter.
 """
 
 from __future__ import annotations
@@ -123,7 +123,8 @@ def _lasso(
     for number in range(LASSO_STEPS):
         margins = design @ ahead
         gradient = (repeats * ((1 + np.tanh(margins / 2)) / 2 - labels)) @ design
-        # The loss flattens as examples get fitted, so steps grow for as long as they don't overshoot.
+        # The loss flattens as examples get fitted, so steps grow for as long as they don't
+        # overshoot.
         step *= 1.1
         while True:
             moved = ahead - step * gradient

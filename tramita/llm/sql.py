@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of the queries whose result SQL can state, for the tests to compare with."""
+"""The results of some of this package's queries in DuckDB SQL, for the tests to compare with."""
 
 EXACT_DUPLICATES = r"""
 WITH hashed AS (

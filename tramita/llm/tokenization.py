@@ -6,7 +6,7 @@ The model file is read and compiled where the job starts, and its tables travel
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,15 +28,18 @@ def default_model() -> PieceModel:
     return PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Per row, in the rows' order: ``doc_id``, ``token_ids``, ``n_tokens`` and ``round_trip``.
+def encode_documents(
+    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Per row: the columns to ``keep``, then ``token_ids``, ``n_tokens`` and ``round_trip``.
 
     ``round_trip`` says whether decoding gives the text back. It doesn't where the normaliser loses
     something: a literal space mark, or spaces that the model squeezes.
 
     Null and empty texts have no tokens. Texts and words of any length are encoded whole. Of equally
     good merges the leftmost wins, and of equally short paths that with the longer last piece. Null
-    ids and repeated rows are passed on, an empty table gives no rows, and other columns are ignored.
+    ids and repeated rows are passed on, an empty table gives no rows, and other columns are
+    ignored.
     """
     encoder, decoder = Encoder(model), Decoder(model)
 
@@ -45,7 +48,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         return [ids, pc.list_value_length(ids), pc.equal(decoder.decode(ids), texts)]
 
     added = "token_ids array<int>, n_tokens long, round_trip boolean"
-    return map_texts(docs.select("doc_id", "text"), encode, added, CHUNK_BYTES, CHUNK_BYTES)
+    return map_texts(docs.select(*keep, "text"), encode, added, CHUNK_BYTES, CHUNK_BYTES)
 
 
 def decode_documents(tokens: DataFrame, model: PieceModel) -> DataFrame:

@@ -4,10 +4,11 @@ The normaliser rewrites spaces. The lexicon is a trie that reads a piece's chara
 and returns to its start, with a fallback arc that writes the bytes of any other character. Composed
 with a text it gives a lattice, whose shortest path is the encoding.
 
-A unigram model weighs each piece by its negated log probability. The scores of a BPE model only order
-its merges, and the path that is best by them is not what merging gives. So its cascade ends in a third
-machine, which charges infinity for two neighbours that merging would not leave side by side. Exactly
-one path stays finite (Berglund, Martens and van der Merwe, "Constructing a BPE tokenization DFA").
+A unigram model weighs each piece by its negated log probability. The scores of a BPE model only
+order its merges, and the path that is best by them is not what merging gives. So its cascade ends
+in a third machine, which charges infinity for two neighbours that merging would not leave side by
+side. Exactly one path stays finite (Berglund, Martens and van der Merwe, "Constructing a BPE
+tokenization DFA").
 """
 
 from __future__ import annotations
@@ -114,7 +115,7 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self.normaliser = Normaliser(model.dummy_prefix, model.squeeze_spaces)
-        ids = {piece.text: n for n, piece in enumerate(model.pieces) if piece.kind == Kind.NORMAL}
+        ids = model.ids_of(Kind.NORMAL)
         self.keeps_words_apart = not any(re.search("[^ ] ", text) for text in ids)
         self.merge_order = MergeOrder(model, ids) if model.is_bpe else None
 
@@ -129,27 +130,28 @@ class Encoder:
         self.outputs = np.array([outputs.get(state, _NO_PIECE) for state in range(len(arcs) + 1)])
 
         self.fallback = len(model.pieces)
-        byte_ids = {piece.text: n for n, piece in enumerate(model.pieces) if piece.kind == Kind.BYTE}
+        byte_ids = model.ids_of(Kind.BYTE)
         self.byte_ids = np.array([byte_ids[f"<0x{byte:02X}>"] for byte in range(256)])
         self.lengths = np.array([*(len(piece.text) for piece in model.pieces), 1])
         costs = np.array([1.0 if model.is_bpe else -piece.score for piece in model.pieces])
         self.costs = np.append(costs, costs[list(ids.values())].max() + FALLBACK_PENALTY)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        """The ids of each text. Where no piece spans two words, each distinct word is solved once."""
+        """Each text's ids. Where no piece spans two words, each distinct word is solved once."""
         data, offsets = arrays.utf8_bytes(self.normaliser.apply(texts))
         is_bound = np.zeros(len(data) + 1, dtype=bool)
         if self.keeps_words_apart:
             is_bound[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        words = words.dictionary_encode()
+        buffers = pa.py_buffer(bounds), pa.py_buffer(data)
+        words = pa.StringArray.from_buffers(len(bounds) - 1, *buffers).dictionary_encode()
 
         sizes = pc.binary_length(words.dictionary).to_numpy()
         parts = arrays.chunks(sizes, LATTICE_CHARS, LATTICE_CHARS)
         solved = [self._encode_words(words.dictionary[part]) for part in parts]
-        by_word = pa.chunked_array(solved, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+        solved = pa.chunked_array(solved, pa.list_(pa.int32())).combine_chunks()
+        by_word = solved.take(words.indices)
         text_offsets = by_word.offsets.take(np.searchsorted(bounds, offsets))
         return pa.ListArray.from_arrays(text_offsets, by_word.values)
 
@@ -160,7 +162,7 @@ class Encoder:
         starts_char = data & 0xC0 != 0x80
         label = piece_ending[np.cumsum(starts_char) - 1]
         written = np.flatnonzero((label == self.fallback) | (starts_char & (label != _NO_PIECE)))
-        ids = np.where(label[written] == self.fallback, self.byte_ids[data[written]], label[written])
+        ids = np.where(label == self.fallback, self.byte_ids[data], label)[written]
         return arrays.as_lists(ids.astype(np.int32), np.diff(np.searchsorted(written, offsets)))
 
     def _compose(self, chars: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:

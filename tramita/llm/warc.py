@@ -77,7 +77,7 @@ def hash_records(files: DataFrame) -> DataFrame:
 
 
 def split_records(content: memoryview) -> Iterator[tuple[int, int, dict[str, str]]]:
-    """The start, end and header fields of each record, plain or gzipped, and of what lies between."""
+    """The start, end and header fields of each plain or gzipped record, and of each gap."""
     done = at = 0
     while found := _RECORD_START.search(content, at):
         read = _gzipped_record if found[0] == _GZIP_START else _plain_record
@@ -115,4 +115,5 @@ def _gzipped_record(content: memoryview, start: int) -> tuple[int, dict[str, str
 
 def _fields(header: re.Match | None) -> dict[str, str]:
     lines = header[1].decode(errors="replace").split("\r\n") if header else []
-    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    parts = (line.partition(":") for line in lines)
+    return {name.lower(): value.strip() for name, _, value in parts}
