@@ -1,8 +1,8 @@
 """From raw documents to token ids in training order.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they got. The operators that they call say what becomes of nulls,
-empty and long texts, ties and repeated rows; an empty table stays empty through every stage.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they got. The operators that they call say what becomes of
+nulls, empty and long texts, ties and repeated rows; an empty table stays empty through every stage.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tramita.llm import queries
+from tramita.llm.curriculum import with_training_order
 from tramita.llm.exact_dedup import drop_duplicates
 from tramita.llm.jaccard_join import drop_near_duplicates
 from tramita.llm.parity_sketch import Similarity
@@ -40,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece ids, and whether they decode to its text."""
-    return encode_documents(docs, default_model())
+    """Each row's SentencePiece ids, with the ``shard`` and ``place`` that order the rows."""
+    ordered = with_training_order(docs)
+    return encode_documents(ordered, default_model(), keep=["doc_id", "shard", "place"])
 
 
 STAGES = [
