@@ -21,9 +21,9 @@ INSULTS = ("grubnix", "zorp", "flarghead")
 
 # Names that the operators use for their own columns, and some that are awkward to refer to.
 CLASHING = """
-    size Score count kept keep_id group_size text_hash set_id band cell number draw stretch start target
+    size Score count kept keep_id group_size text_hash set_id band cell number draw stretch start
     positions position label lines listed findings words digest length repeats first rank _carried_0
-    _measured a.b `quoted`
+    target _measured a.b `quoted`
 """.split()
 
 

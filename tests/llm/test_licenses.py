@@ -28,9 +28,10 @@ def test_licences_as_files_comment_blocks_and_single_lines(spark):
     # The copyright holder is made up for the test.
     holder = "Copyright (c) 2021 Example Makers."
     block = "\n".join(f"# {line}" for line in WORDING["Apache-2.0"].strip().split("\n"))
+    reworded = WORDING["BSD-3-Clause"].replace("the copyright holder", "Example Makers")
     texts = [
         f"{holder}\n{WORDING['MIT'].upper()}",
-        f"{holder} All rights reserved.\n{WORDING['BSD-3-Clause'].replace('the copyright holder', 'X')}",
+        f"{holder} All rights reserved.\n{reworded}",
         f"{filler}\n{block}\n{filler}",
         f"{filler}\r\nreleased under the  MIT Licence!\r\n{filler}\nLicensed under CC BY-NC 4.0",
         f"{filler}\nThe license of a driver is under the seat.",
