@@ -40,6 +40,20 @@ def hire(**changes):
     return {"flow": "alta", "rut_trabajador": "1-9", "fecha_suscrpcion": "2025-09-01"} | changes
 
 
+def termination(**changes):
+    return {"rut": "1-9", "fechafiniquito": "2025-09-10"} | changes
+
+
+def listing(**changes):
+    known = {"tenant": "norte", "rut": "1-9", "instalacion": "Sur", "cecos": "7"}
+    return known | {"faceid_enrolado": "SI"} | changes
+
+
+def transfer(**changes):
+    known = {"tenant": "norte", "instalacion": "Sur", "codcecoscr": "7", "flog": str(NOON)}
+    return known | {"nombre_archivo": "pago.pdf"} | changes
+
+
 def attempt(**changes):
     return {
         "flow": "alta",

@@ -42,15 +42,17 @@ def start_spark(scratch: Path) -> SparkSession:
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def add_rows(data_dir: Path | str, table: str, rows: list[dict]) -> None:
-    """Add one file to an input table. Columns that a row doesn't name are null."""
+def add_rows(data_dir: Path | str, table: str, rows: list[dict], without=()) -> None:
+    """Add one file to an input table, ``without`` some columns. Those that a row omits are null."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(rows, schema=to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(content, folder / f"part-{uuid4().hex}.parquet")
+    pq.write_table(content.drop_columns(list(without)), folder / f"part-{uuid4().hex}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: list[dict]) -> str:
@@ -96,7 +98,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     """Assert equal columns and equal rows, repeats included; sums may differ in the last digits."""
     columns, rows = _execute(data_dir, statement)
     assert result.columns == columns
-    actual, expected = tuples(result), _in_order(tuple(row.values()) for row in rows)
+    actual, expected = tuples(result), _in_order(map(_without_names, rows))
     if len(actual) != len(expected) or not all(map(_same_row, actual, expected)):
         got, wanted = Counter(map(repr, actual)), Counter(map(repr, expected))
         raise AssertionError(
@@ -105,6 +107,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
         )
 
 
+def _without_names(value):
+    """DuckDB gives structs as dictionaries, and Spark as tuples."""
+    if isinstance(value, dict):
+        return tuple(map(_without_names, value.values()))
+    return list(map(_without_names, value)) if isinstance(value, list) else value
+
+
 def _same_row(actual: tuple, expected: tuple) -> bool:
     return actual == expected or all(
         math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and b is not None else a == b

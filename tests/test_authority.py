@@ -1,7 +1,10 @@
+import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import attempt, hire, post, result
@@ -17,6 +20,7 @@ from tramita.plans.authority.filing_run import (
 from tramita.plans.authority.forms import FIVE_DAY_WEEK, SEVEN_DAY_WEEK
 from tramita.plans.authority.preparation import prepare_contracts
 from tramita.plans.authority.progress import filings_awaiting_hire
+from tramita.plans.results.ledger import compact_filing_ledger
 from tramita.sources.tables import read_table
 
 
@@ -87,15 +91,67 @@ def test_what_was_filed_and_recorded_is_not_filed_again(spark, tables, output):
     assert tuples(hires_to_file(spark, data, ledger=output), "RUT_TRABAJADOR") == still_due
 
 
-def test_a_run_since_a_day_leaves_out_earlier_events_but_not_undated_ones(spark, tables):
-    days = ["2025-08-31", "2025-09-01", "2025-09-02", "?"]
+def test_a_success_counts_by_its_id_whatever_date_it_is_stored_under(spark, tables):
+    success = attempt(id="1-9_2025-09-01", fecha_contrato=date(2020, 1, 1))
+    assert hires_to_file(spark, tables(contract_report=[hire()], filing_ledger=[success])).isEmpty()
+
+
+def test_a_success_added_after_a_compaction_excludes_its_hire(spark, tables, output):
+    hires = [hire(rut_trabajador=rut) for rut in ("1-9", "2-7", "3-5")]
+    data = tables(contract_report=hires, filing_ledger=[attempt(), attempt()])
+    compact_filing_ledger(spark, data, ledger=output)
+    add_rows(data, "filing_ledger", [attempt(rut="2-7")])
+    assert tuples(hires_to_file(spark, data, ledger=output), "RUT_TRABAJADOR") == [("3-5",)]
+    assert tuples(compact_filing_ledger(spark, data, ledger=output), "ledger_key", "copies") == [
+        ("1-9_2025-09-01", 2),
+        ("2-7_2025-09-01", 1),
+    ]
+
+
+@pytest.mark.parametrize("name", ["a-first", "z-last"])
+def test_one_narrow_file_shortens_no_other_form_and_refiles_nothing(spark, tables, name):
+    hires = [hire(), hire(rut_trabajador="2-7", cargo="Guardia")]
+    data = tables(contract_report=hires, filing_ledger=[attempt()])
+    narrow = pa.table({"flow": ["alta"], "rut_trabajador": ["3-5"]})
+    pq.write_table(narrow, f"{data}/contract_report.parquet/{name}.parquet")
+    forms = hires_to_file(spark, data)
+    assert len(forms.columns) == 57
+    assert tuples(forms, "RUT_TRABAJADOR", "ARTICULO_38") == [("2-7", "Si"), ("3-5", "No")]
+
+
+def test_reports_may_come_as_json_and_the_log_says_what_they_lacked(spark, tables, tmp_path):
+    contract = {"Flow": "anexo", "RUT Trabajador": "1-9", "Fecha Suscrpción": "2025-09-01"}
+    bodies = {
+        "contract_report": [
+            contract | {"Comuna": 7},
+            contract | {"RUT Trabajador": "2-7", "Comuna": 8},
+        ],
+        "employee_report": {"RUT-DV": "2-7", "Nombres": "Ana", "Ap. Paterno": "Soto"},
+        "termination_report": [],
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "today.json").write_text(json.dumps(body))
     data = tables(
-        contract_report=[hire(fecha_suscrpcion=day) for day in days],
-        filing_ledger=[attempt(), attempt(fecha_contrato=date(2024, 1, 1))],
+        filing_ledger=[attempt(flow="anexo", rut=f"{n}-9") for n in range(1, 8)],
+        code_labels=[{"dictionary": "comuna", "code": "7", "label": "VILLA"}],
+    )
+    run = run_authority_filing(spark, data, files=str(tmp_path), count_decoded=True)
+    assert tuples(run.records("anexo"), "RUT_TRABAJADOR", "NOMBRES", "COMUNA") == [
+        ("2-7", "Ana", "8")
+    ]
+    log = {row[:3]: row[3:] for row in tuples(run.log())}
+    assert log["anexo", "rule_applied", "comuna"] == (1, None)
+    assert log["alta", "rule_applied", "comuna"] == (0, None)
+    assert log["anexo", "rule_skipped", "rem_afp"] == (None, None)
+    assert {("anexo", "field_omitted", name) for name in ("APELLIDOS", "SEXO", "TURNOS")} < set(log)
+    assert ("anexo", "field_omitted", "MONTO_NO_IMPONIBLE") not in log
+    assert log["anexo", "count", "rows_removed"] == (1, None)
+    assert log["anexo", "count", "successful_ids"] == (
+        7,
+        [f"{n}-9_2025-09-01" for n in range(1, 6)],
     )
-    run = run_authority_filing(spark, data, flows=["alta"], since=date(2025, 9, 1))
-    assert tuples(run.records("alta"), "FECHA_SUSCRPCION") == [("2025-09-02",), ("?",)]
-    assert tuples(run.summary()) == [("alta", 1, 3, 1, 1, 2)]
+    assert log["baja", "count", "successful_ids"] == (0, [])
 
 
 def test_only_rows_that_disagree_are_conflicts(spark, tables):
@@ -103,10 +159,13 @@ def test_only_rows_that_disagree_are_conflicts(spark, tables):
         *[hire(cargo="Aseo", dpto="4")] * 2,
         hire(rut_trabajador="1.-9", cargo="Guardia"),
         *[hire(rut_trabajador="2-7", cargo="Aseo")] * 2,
+        *[hire(rut_trabajador="3-5", fecha_suscrpcion=None, cargo=job) for job in "AB"],
+        *[hire(rut_trabajador=None, cargo=job) for job in "AB"],
     ]
     assert tuples(conflicting_contracts(spark, tables(contract_report=rows)).drop("flow")) == [
         ("1-9_2025-09-01", "cargo", 3, 0, "Aseo", "Guardia"),
         ("1-9_2025-09-01", "dpto", 3, 1, "4", "4"),
+        ("3-5_", "cargo", 2, 0, "A", "B"),
     ]
 
 

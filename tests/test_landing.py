@@ -3,7 +3,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.rows import NOON, pull
+from tests.rows import NOON, listing, pull
 from tests.support import add_rows, tuples
 from tramita.plans.landing import pulls, roster
 from tramita.plans.landing.reports import read_report
@@ -80,6 +80,22 @@ def test_a_landed_listing_takes_the_place_of_the_stored_one(spark, tables, outpu
     assert tuples(current, "rut", "cecos") == [(None, "old"), ("1-9", "12"), ("2-7", "old")]
 
 
+def test_pulled_listings_without_a_rut_or_a_site_are_kept(spark, tables, output):
+    body = json.dumps([LISTING | {"R.U.T.": None}, LISTING | {"INSTALACIÓN": None}])
+    data = tables(report_pulls=[pull(1, body)])
+    pulls.land_report_pulls(spark, data, output=output)
+    current = read_report(spark, data, "roster_report", landed=output)
+    assert tuples(current, "rut", "instalacion") == [(None, "Sur"), ("1-9", None)]
+
+
+def test_the_stored_roster_takes_in_report_files_that_come_later(spark, tables, output):
+    data = tables(roster_report=[listing()])
+    roster.roster_upsert(spark, data, output=output)
+    add_rows(data, "roster_report", [listing(rut="2-7")])
+    merged = roster.roster_upsert(spark, data, output=output)
+    assert tuples(merged, "worker_key") == [("1-9",), ("2-7",)]
+
+
 def test_the_latest_pulled_row_wins_whatever_the_order_of_merges(spark, tables, output):
     known = {"tenant": "norte", "instalacion": "Sur", "cecos": "old", "faceid_enrolado": "SI"}
     newer = pull(1, GOOD)

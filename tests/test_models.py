@@ -129,6 +129,7 @@ def test_causes_are_found_from_wording_retries_and_outages(spark, tables):
             *failures(200, "Falta el correo de contacto"),
             *failures(300, "FALTA EL CORREO"),
             *failures(400, "Comuna desconocida"),
+            *failures(500, "Anexo ausente", "Mes cerrado", "Tope excedido"),
         ],
         result_posts=[
             uploads(0, 1, "Sin respuesta", "Tiempo agotado"),
@@ -139,6 +140,7 @@ def test_causes_are_found_from_wording_retries_and_outages(spark, tables):
     for cause, pattern in tuples(error_cause_clusters(spark, data), "cause", "pattern"):
         causes.setdefault(cause, []).append(pattern)
     assert sorted(causes.values()) == [
+        ["anexo ausente #", "mes cerrado #", "tope excedido #"],
         ["comuna desconocida #"],
         ["digito incorrecto #", "identificador rechazado #"],
         ["falta el correo #", "falta el correo de contacto #"],
@@ -147,5 +149,20 @@ def test_causes_are_found_from_wording_retries_and_outages(spark, tables):
     ]
 
 
+def test_rare_messages_meet_even_if_each_word_is_commoner_elsewhere(spark, tables):
+    # All messages are made up for the test.
+    messages = ["firma ilegible", "ilegible firma"] + [
+        "firma no es suya",
+        "archivo del todo ilegible",
+    ] * 3
+    failures = [
+        attempt(rut=str(n), estado="Error", detalle=text) for n, text in enumerate(messages)
+    ]
+    causes = dict(
+        tuples(error_cause_clusters(spark, tables(filing_ledger=failures)), "pattern", "cause")
+    )
+    assert causes["firma ilegible"] == causes["ilegible firma"] and len(set(causes.values())) == 3
+
+
 def test_no_failures_give_no_causes(spark, empty):
     assert error_cause_clusters(spark, empty).isEmpty()

@@ -269,6 +269,14 @@ class TestSimilarity:
         pairs = similarity.candidates(names, names, ["block"], range(3)).where("text != other")
         assert pairs.count() < 20 * len(rows)
 
+    def test_a_crowd_of_very_long_names_gives_the_exact_pairs(self, spark):
+        draw = random.Random(7)
+        start = "".join(draw.choices("abcdefgh ", k=2994))
+        ends = sorted({"".join(draw.choices("abcd", k=6)) for _ in range(200)})
+        names = spark.createDataFrame([(1, start + end) for end in ends], "block int, text string")
+        found = [sorted([a[-6:], b[-6:]]) for _, a, b, _ in near_pairs(names, ["block"]).collect()]
+        assert sorted(found) == [[a, b] for a, b in combinations(ends, 2) if self.edits(a, b) <= 2]
+
 
 class TestComponents:
     @pytest.mark.parametrize("edges_per_task", [300, 10_000])

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.rows import folder_document
 from tests.support import physical_plan
 from tramita.jobs import JOBS
+from tramita.operators import joins
 
 # Operators that pair up all rows or call Python once per row.
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -45,6 +47,22 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def plans_at_scale(spark, written_plans, monkeypatch, configure):
+    """All that is written or probed for hot keys, with every table counting as large."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for bound in ("SMALL_TABLE_BYTES", "ONE_TASK_BYTES", "ONE_TASK_MULTIPLIED_BYTES"):
+        monkeypatch.setattr(joins, bound, 0)
+    find_hot_keys = joins._hot_keys
+
+    def note_probe(on, counts):
+        written_plans.append(physical_plan(counts))
+        return find_hot_keys(on, counts)
+
+    monkeypatch.setattr(joins, "_hot_keys", note_probe)
+    return written_plans
+
+
 @pytest.fixture(autouse=True)
 def untruncated_plans(configure):
     configure("spark.sql.maxMetadataStringLength", "10000")
@@ -81,6 +99,33 @@ def test_the_authority_run_reads_each_report_and_the_ledger_once(spark, sample,
     assert not [name for name in FORBIDDEN if name in "".join(written_plans)]
 
 
+@pytest.mark.parametrize(
+    ("name", "options", "table", "scans"),
+    [
+        ("backfill_portal_months", {"months_per_load": 1}, "folder_report", 1),
+        ("authority_filing_run", {}, "employee_report", 2),
+        ("unsigned_documents", {}, "signature_report", 2),
+        ("double_filings", {}, "filing_ledger", 2),
+        ("filing_error_patterns", {}, "filing_ledger", 2),
+        ("conflicting_contracts", {}, "contract_report", 2),
+        ("refiling_risks", {}, "filing_ledger", 2),
+    ],
+)
+def test_large_tables_are_not_read_again_per_load_or_for_hot_keys(
+    spark, tables, plans_at_scale, name, options, table, scans
+):
+    documents = [folder_document(flog=f"2025-0{month}-05 10:00:00") for month in (7, 8)]
+    result = JOBS[name](spark, tables(folder_report=documents), **options)
+    assert len(scans_of(table, [*plans_at_scale, physical_plan(result)])) == scans
+
+
+def test_refused_tenants_are_taken_out_without_a_join(spark, tables, plans_at_scale):
+    data = tables(folder_report=[folder_document(), folder_document(tenant="sur", flog="ayer")])
+    assert JOBS["folder_settlements"](spark, data).count() == 1
+    assert not re.search(r"Join \[tenant", "".join(plans_at_scale))
+    assert len(scans_of("requirement_catalogue", plans_at_scale)) == 1
+
+
 def test_period_type_and_route_reach_the_scans(spark, sample, written_plans):
     JOBS["portal_uploads_pending"](spark, sample)
     pushed = " ".join(re.findall(r"PushedFilters: (.*), ReadSchema", "".join(written_plans)))

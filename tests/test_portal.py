@@ -1,15 +1,18 @@
 import json
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.rows import CATALOGUE, NOON, folder_document, post, result, signature
+from tests.rows import CATALOGUE, NOON, folder_document, post, pull, result, signature
 from tests.support import add_rows, tuples, write_tables
-from tramita.plans.portal import backfill, uploads
+from tramita.plans.landing.pulls import land_report_pulls
+from tramita.plans.portal import backfill, pending, uploads
 from tramita.plans.portal.documents import CUSTOM_ANNEX, SAFETY_KIT
 from tramita.plans.portal.endpoints import attendance_books, signed_safety_kits
 from tramita.plans.portal.monthly_run import run_portal_filing
+from tramita.plans.results.recording import record_posts
 from tramita.sources.schemas import SCHEMAS
 from tramita.sources.store import Store
 
@@ -135,3 +138,27 @@ def test_upload_status_ignores_the_order_and_repetition_of_loads(spark, output):
         uploads.merge_upload_status(store, spark.createDataFrame(load, SCHEMAS["result_posts"]))
     status = uploads.read_upload_status(store)
     assert tuples(status, "id", "estado", "posts") == [("norte_finiquito_1-9_2025-09-10", "OK", 2)]
+
+
+def test_posts_lower_what_is_pending_at_every_site_endpoint(spark, sample, tmp_path):
+    for table in ("roster_report.parquet", "transfer_report.parquet"):
+        (tmp_path / table).symlink_to(Path(sample) / table)
+    add_rows(tmp_path, "result_posts", [])
+    with_posts, without = (
+        Counter(tuples(pending.site_uploads_pending(spark, data), "endpoint"))
+        for data in (sample, str(tmp_path))
+    )
+    assert len(without) == 3 and all(with_posts[name] < without[name] for name in without)
+
+
+def test_landed_documents_are_pending_until_a_recorded_result_confirms_them(spark, tables, output):
+    body = json.dumps([folder_document(rut=rut, landed_at=None) for rut in "AB"])
+    failure = post(1, "portal", result(rut="B", estado="Error"))
+    data = tables(report_pulls=[pull(1, body, report="carpeta")], result_posts=[failure])
+    folders = {"landed": f"{output}/landed", "recorded": f"{output}/recorded"}
+    land_report_pulls(spark, data, output=folders["landed"])
+    posts = [failure, post(2, "portal", result(rut="A"))]
+    store = Store(spark, folders["recorded"])
+    record_posts(store, spark.createDataFrame(posts, SCHEMAS["result_posts"]))
+    listed = pending.portal_uploads_pending(spark, data, **folders)
+    assert tuples(listed, "worker_key", "failures") == [("B", 1)]

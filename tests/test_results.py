@@ -6,6 +6,7 @@ from pathlib import Path
 from tests.rows import NOON, attempt, post, result
 from tests.support import add_rows, tuples
 from tramita.plans.results import audits, ledger, recording, status
+from tramita.sources.schemas import SCHEMAS
 from tramita.sources.store import Store
 
 
@@ -122,3 +123,15 @@ def test_status_merge_is_repeatable_and_rewrites_only_the_months_it_touches(spar
             ("2-7_2025-09-01", "Exitoso", seconds_later(9), "inserted"),
         ]
     assert len(list(Path(output).glob("*/*/month=2024-03"))) == 1
+
+
+def test_status_follows_later_ledger_rows_and_recorded_results(spark, tmp_path, output):
+    data, book = str(tmp_path / "data"), str(tmp_path / "ledger")
+    add_rows(data, "result_posts", [])
+    assert status.filing_status_upsert(spark, data, ledger=book, output=output).isEmpty()
+
+    add_rows(data, "filing_ledger", [attempt()])
+    posts = spark.createDataFrame([post(1, "alta", result(rut="2-7"))], SCHEMAS["result_posts"])
+    recording.record_posts(Store(spark, book), posts)
+    merged = status.filing_status_upsert(spark, data, ledger=book, output=output)
+    assert tuples(merged, "ledger_key") == [("1-9_2025-09-01",), ("2-7_2025-09-01",)]

@@ -1,12 +1,14 @@
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import tuples
+from tests.rows import attempt, folder_document, pull
+from tests.support import add_rows, tuples
 from tramita.plans.landing.pulls import UNUSABLE_PULLS, land_report_pulls
-from tramita.sources.json_files import read_json_report
+from tramita.sources.json_files import read_json_report, read_post_files
 from tramita.sources.schemas import text_schema
 from tramita.sources.scratch import materialize, scratch_path
 from tramita.sources.store import Store, Table
@@ -92,6 +94,59 @@ def test_a_checked_read_tells_missing_columns_from_null_ones(spark, tmp_path):
         read_checked(spark, str(tmp_path), "roster_report")
 
 
+@pytest.mark.parametrize(
+    ("table", "row", "column"),
+    [
+        ("folder_report", folder_document(), "flog"),
+        ("filing_ledger", attempt(), "fecha_contrato"),
+        ("filing_ledger", attempt(), "fecha_carga"),
+    ],
+)
+def test_any_file_that_lacks_a_required_column_is_named(spark, tmp_path, table, row, column):
+    add_rows(tmp_path, table, [row, row | {column: None}])
+    assert read_checked(spark, str(tmp_path), table).count() == 2
+    (whole,) = tmp_path.glob("*/*.parquet")
+    add_rows(tmp_path, table, [row], without=[column])
+    (narrow,) = set(tmp_path.glob("*/*.parquet")) - {whole}
+    with pytest.raises(ValueError, match=f"^[^;]*{narrow.name} lacks required columns: {column}$"):
+        read_checked(spark, str(tmp_path), table)
+
+
+def test_a_post_file_keeps_its_id_when_touched_or_restored_elsewhere(spark, tmp_path):
+    def id_of(folder, name, body, written):
+        file = tmp_path / folder / "route=alta" / name
+        file.parent.mkdir(parents=True)
+        file.write_text(body)
+        os.utime(file, (written, written))
+        return read_post_files(spark, str(tmp_path / folder)).first().post_id
+
+    original = id_of("posts", "a.json", "{}", 1000)
+    assert id_of("restored/from tape", "a.json", "{}", 2000) == original
+    assert original not in (
+        id_of("edited", "a.json", "[]", 1000),
+        id_of("other", "b.json", "{}", 1000),
+    )
+
+
+def test_numbers_are_landed_as_they_were_written(spark, tables):
+    numbers = [
+        "1.10",
+        "1e3",
+        "-0",
+        "12345678901234567890.5",
+        "-7",
+        "[1.0,2]",
+        '"a: 1.50, \\" 2.0,"',
+    ]
+    template = '{{"rut":{0},"cliente":0,"instalacion":null,"cecos": {0} ,"faceid_enrolado":1}}'
+    bodies = [template.format(text) for text in (*numbers, "01.5", "1.", "1, 2.5: 3")]
+    landed = land_report_pulls(
+        spark, tables(report_pulls=[pull(*pair) for pair in enumerate(bodies)])
+    )
+    texts = [*numbers[:-1], 'a: 1.50, " 2.0,']
+    assert tuples(landed, "pull_id", "rut", "cecos") == [(n, t, t) for n, t in enumerate(texts)]
+
+
 class TestJsonReports:
     @pytest.fixture
     def read(self, spark, tmp_path):

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import MALFORMED_TIMES, AwkwardTables
 from tests.rows import NOON, attempt, folder_document, hire, post, result
 from tests.support import add_rows, assert_matches_sql, tuples, write_tables
 from tramita.jobs import JOBS
+from tramita.operators.upsert import SeenRows
 from tramita.plans.authority.filing_run import hires_to_file
 from tramita.plans.results.ledger import compact_filing_ledger
 from tramita.plans.results.recording import REFUSED_POSTS, record_hire_results
@@ -156,3 +158,14 @@ def test_a_batch_of_documents_leaves_other_months_unread(spark, tables, output):
     add_rows(data, "folder_report", [folder_document(), folder_document(rut="2-7")])
     records = documents.stream_documents_to_file(spark, data, output=output)
     assert tuples(records.where("month = '2025-09-01'"), "worker_key") == [("1-9",), ("2-7",)]
+
+
+def test_a_batch_reads_only_what_was_seen_on_its_own_days_and_tenants(spark, output):
+    def add(batch, *rows):
+        return seen.add(spark.createDataFrame(list(rows), "tenant string, on date"), batch)
+
+    seen, today = SeenRows(Store(spark, output), day=F.col("on")), NOON.date()
+    add(0, ("sur", today), *[("norte", today - timedelta(days=n)) for n in range(60)])
+    new, earlier = add(1, ("norte", today), ("este", today))
+    assert (tuples(new), tuples(earlier)) == ([("este", today)], [("norte", today)])
+    assert len(earlier.inputFiles()) == 1

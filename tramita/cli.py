@@ -49,6 +49,7 @@ ARGUMENT_KINDS = {
 
 # A parameter means the same in every job that has it.
 OPTION_HELP = {
+    "count_decoded": "log how many rows each dictionary decodes, at the cost of another scan",
     "employer": "the company that files, and its representative",
     "endpoints": "only these portal endpoints",
     "files": "read JSON files below this folder instead of the input table",
@@ -66,6 +67,7 @@ OPTION_HELP = {
     "months_per_load": "how many months to publish at a time",
     "output": "folder in which to publish (default: a new scratch folder)",
     "per_flow": "how many rows to show of each flow",
+    "recorded": "folder of recorded portal results, which count as posted",
     "redo": "rebuild the months of these days although they are finished",
     "require_ledger": "fail if there is no ledger, instead of taking it for empty",
     "rules": "the dictionary rules to apply, in order",

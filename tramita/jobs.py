@@ -2,7 +2,14 @@
 
 from tramita.models import base_pay, document_types, early_exits, error_causes, rejections
 from tramita.plans.authority import checks, filing_run, progress
-from tramita.plans.compliance import arrivals, paperwork, requirements, sites
+from tramita.plans.compliance import (
+    arrivals,
+    dossiers,
+    paperwork,
+    registration,
+    requirements,
+    sites,
+)
 from tramita.plans.landing import pulls, roster
 from tramita.plans.portal import backfill, endpoints, monthly_run, pending, uploads
 from tramita.plans.quality import codes, dates, identities, names, ruts
@@ -81,6 +88,8 @@ _JOBS = (
     paperwork.exit_paperwork_check,
     sites.sites_without_transfer,
     sites.shared_staff_site_groups,
+    registration.unregistered_rostered_workers,
+    dossiers.worker_dossiers,
     spells.terminated_still_on_roster,
     spells.employment_spells,
     spells.monthly_turnover,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tramita.functions.text import message_pattern
 from tramita.operators.components import connected_components
-from tramita.operators.joins import lookup_join
+from tramita.operators.joins import balanced_join, lookup_join
 from tramita.operators.shaping import stack
 from tramita.plans.portal.uploads import UPLOAD_KEY, is_outage
 from tramita.plans.results.ledger import attempts, read_attempts
@@ -99,18 +99,24 @@ def _best(value: str, strength: str) -> Column:
 
 
 def _wording_links(patterns: DataFrame) -> DataFrame:
-    """A pattern is compared only with the most frequent pattern for each of its words."""
+    """Patterns meet on their rarest words, enough of them that no similar pair is missed."""
 
     def words(pattern: str) -> Column:
         return F.array_distinct(F.regexp_extract_all(pattern, F.lit(r"\p{L}+"), 0))
 
-    word = F.explode(words("pattern")).alias("word")
-    uses = patterns.select(F.col("pattern").alias("a"), "failures", word)
-    leaders = uses.groupBy("word").agg(_best("a", "failures").alias("b"))
+    uses = patterns.select(F.col("pattern").alias("a"), F.explode(words("pattern")).alias("word"))
+    size = F.size("rarest_first")
+    enough = (size - F.ceil(size * MIN_WORD_OVERLAP) + 1).cast("int")
+    rarest = materialize(
+        lookup_join(uses, uses.groupBy("word").count(), ["word"])
+        .groupBy("a")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("rarest_first"))
+        .select("a", F.explode(F.slice("rarest_first", 1, enough)).alias("word"))
+    )
     common = F.array_intersect(words("a"), words("b"))
     together = F.array_union(words("a"), words("b"))
     return (
-        lookup_join(uses, leaders, ["word"])
+        balanced_join(rarest, rarest.toDF("b", "word"), ["word"])
         .where(F.col("a") != F.col("b"))
         .withColumn("overlap", F.try_divide(F.array_size(common), F.array_size(together)))
         .where(F.col("overlap") >= MIN_WORD_OVERLAP)
@@ -120,19 +126,25 @@ def _wording_links(patterns: DataFrame) -> DataFrame:
 
 
 def _retry_links(failures: DataFrame) -> DataFrame:
-    """Each failed item gives evidence for one pair of its patterns, however many it has."""
-    ends = failures.groupBy("item").agg(F.min("pattern").alias("a"), F.max("pattern").alias("b"))
-    pairs = materialize(ends.groupBy("a", "b").agg(F.count("*").cast("double").alias("items")))
-    mixed = pairs.where(F.col("a") != F.col("b"))
-    reverse = mixed.toDF("b", "a", "items")
-    totals = stack([pairs, reverse]).groupBy("a").agg(F.sum("items"))
-
-    candidates = stack([mixed, reverse]).where(F.col("items") >= MIN_OBSERVATIONS)
-    for end in ("a", "b"):
-        candidates = lookup_join(candidates, totals.toDF(end, f"{end}_items"), [end])
-    by_chance = F.col("a_items") * F.col("b_items") / pairs.select(F.sum("items")).scalar()
+    """Every pattern of a failed item is paired with its rarest one, which says most about it."""
+    seen = materialize(failures.select("item", F.col("pattern").alias("a")).distinct())
+    totals = materialize(seen.groupBy("a").agg(F.count("*").cast("double").alias("a_items")))
+    weighed = lookup_join(seen, totals, ["a"])
+    anchors = weighed.groupBy("item").agg(F.min(F.struct("a_items", "a")).alias("anchor"))
+    pairs = (
+        lookup_join(weighed, anchors, ["item"])
+        .where(F.col("a") != F.col("anchor.a"))
+        .groupBy("a", F.col("anchor.a").alias("b"))
+        .agg(
+            F.count("*").alias("items"),
+            F.max(F.col("a_items") * F.col("anchor.a_items")).alias("product"),
+        )
+    )
+    by_chance = F.col("product") / anchors.select(F.count("*")).scalar()
+    ends = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba")]
     return (
-        candidates.where(F.col("items") >= MIN_LIFT * by_chance)
+        pairs.where(F.col("items") >= F.greatest(F.lit(MIN_OBSERVATIONS), MIN_LIFT * by_chance))
+        .select(F.inline(F.array(ends)), "items")
         .groupBy("a")
         .agg(_best("b", "items").alias("b"))
     )

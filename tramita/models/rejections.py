@@ -33,6 +33,7 @@ def filing_rejection_model(
     is_past = F.col("event_date") < train_before
     outcomes = _first_outcomes(read_attempts(spark, data_dir, ledger))
     defects = read_defects(spark, data_dir, known_before=train_before)
+    defects = defects.dropna(subset=["filing_id", "event_date"])
     examples = materialize(defects.join(outcomes, FILING, "left"))
     training = examples.where(is_past).dropna(subset=["rejected"])
 

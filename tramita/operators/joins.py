@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramita.operators.shaping import stack
+from tramita.sources.scratch import materialize
 
 # Catalogues and dictionaries up to this many stored bytes are sent to every executor.
 SMALL_TABLE_BYTES = 8 << 20
@@ -85,10 +86,34 @@ def lookup_join(
         return equi_join(rows, lookup, on, how, null_safe=null_safe)
     if is_small(lookup):
         return equi_join(rows, F.broadcast(lookup), on, how, null_safe=null_safe)
-    hot = _hot_keys(on, PROBE_SHARE, left=rows)
+    hot = _hot_keys(on, _key_counts(on, PROBE_SHARE, left=rows))
     return _sliced_join(rows, lookup, on, how, null_safe, hot, salt=F.spark_partition_id())
 
 
+def is_hot(rows_with_key: Column) -> Column:
+    """Whether a key has more rows than one task should join."""
+    return rows_with_key > ROWS_PER_SLICE
+
+
+def join_back(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], keep: Column, *, null_safe: bool = False
+) -> DataFrame:
+    """The rows of the keys to ``keep``, each with its key's row of a ``summary`` of them.
+
+    The summary counts the rows in ``n_rows``, so they needn't be read once more to find hot keys.
+    """
+    hot = None
+    if is_large := input_bytes(rows) > ONE_TASK_BYTES:
+        summary = materialize(summary.where(keep | is_hot(F.col("n_rows"))))
+    kept = summary.where(keep).drop("n_rows")
+    if is_large and is_small(summary):
+        kept = F.broadcast(kept)
+    elif is_large:
+        counts = summary.withColumns({"left_rows": F.col("n_rows"), "right_rows": F.lit(0)})
+        hot = _hot_keys(on, counts)
+    return _sliced_join(rows, kept, on, "inner", null_safe, hot, salt=F.spark_partition_id())
+
+
 def anti_join(
     rows: DataFrame, others: DataFrame, on: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
@@ -103,35 +128,43 @@ def balanced_join(
     how: str = "inner",
     *,
     null_safe: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join of tables that may both repeat a key any number of times.
 
     A few hundred rows on each side already make a key hot here. So all rows are counted, and even
-    those of one input partition are dealt into different slices.
+    those of one input partition are dealt into different slices. A caller that has the ``counts``
+    of ``left_rows`` and ``right_rows`` per key can spare that pass.
     """
     if max(input_bytes(left), input_bytes(right)) <= ONE_TASK_MULTIPLIED_BYTES:
         return equi_join(left, right, on, how, null_safe=null_safe)
-    hot = _hot_keys(on, 1.0, left=left, right=right)
+    hot = _hot_keys(on, _key_counts(on, 1.0, left=left, right=right) if counts is None else counts)
     salt = F.hash("*").cast("long") + F.spark_partition_id()
     return _sliced_join(left, right, on, how, null_safe, hot, salt)
 
 
-def _hot_keys(on: Sequence[str], share: float, **sides: DataFrame) -> DataFrame | None:
-    """At most ``MAX_HOT_KEYS`` keys with the slices that each side needs; None if no key is hot."""
+def _key_counts(on: Sequence[str], share: float, **sides: DataFrame) -> DataFrame:
+    """The ``left_rows`` and ``right_rows`` per key, going by a share of them."""
     sample = stack(
         rows.select(*on, F.lit(side).alias("_side")).sample(share, seed=0)
         for side, rows in sides.items()
     )
+    counts = {side: F.count_if(F.col("_side") == side) / share for side in ("left", "right")}
+    return sample.groupBy(*on).agg(*(count.alias(f"{side}_rows") for side, count in counts.items()))
+
+
+def _hot_keys(on: Sequence[str], counts: DataFrame) -> DataFrame | None:
+    """At most ``MAX_HOT_KEYS`` keys with the slices that each side needs; None if no key is hot."""
 
     def slices(own: str, other: str) -> Column:
-        rows, partners = (F.count_if(F.col("_side") == side) / share for side in (own, other))
+        rows, partners = F.col(f"{own}_rows"), F.col(f"{other}_rows")
         # Where both sides are large, square tiles repeat the fewest rows.
         met = F.least(F.greatest(partners, F.lit(1)), F.lit(math.sqrt(ROWS_PER_SLICE)))
         needed = F.greatest(F.ceil(rows * met / ROWS_PER_SLICE), F.lit(1))
         return F.least(needed, F.lit(MAX_SLICES)).cast("int").alias(f"_{own}_slices")
 
     tasks = F.col("_left_slices") * F.col("_right_slices")
-    keys = sample.groupBy(*on).agg(slices("left", "right"), slices("right", "left"))
+    keys = counts.select(*on, slices("left", "right"), slices("right", "left"))
     hot = keys.where(tasks > 1).orderBy(tasks.desc()).limit(MAX_HOT_KEYS)
     # Fetched once, so that both sides are sliced by the very same list.
     found = hot.toArrow()

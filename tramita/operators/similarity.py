@@ -8,7 +8,8 @@ keeps a common first name alone from making two names meet.
 
 Where a crowd of texts does share a hash, it is split up by the two segments left out: near texts
 become equal there once at most two characters are deleted from each (Bocek, Hunt and Stiller, "Fast
-similarity search in large dictionaries", 2007).
+similarity search in large dictionaries", 2007). Very long texts have more such deletions than their
+crowd has members. Those are compared as they are, spread over tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramita.operators.joins import lookup_join
+from tramita.operators.joins import balanced_join, equi_join, lookup_join
 from tramita.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -32,6 +33,9 @@ LARGE_BLOCK = 5000
 # More known texts than this with the same hash are a crowd.
 CROWD = 100
 
+# So many deletions per text are always worth it, and more only if they don't outnumber the crowd.
+FEW_DELETIONS = 1000
+
 
 class _Layout(NamedTuple):
     """One way in which two edits can fall into ``first`` and ``second`` of the ``segments``.
@@ -69,12 +73,20 @@ def candidates(
     large = materialize(sizes.where("is_large"))
     probes = _with_signatures(lookup_join(texts, large, block, "left"), block, growths, (-1, 0, 1))
     index = _with_signatures(lookup_join(known, large, block, "left"), block, [0], [0])
-    crowds = materialize(index.groupBy("signature").count().where(F.col("count") > CROWD))
-    if not crowds.isEmpty():
-        probes, index = _split_crowds(probes, crowds), _split_crowds(index, crowds)
-    others = index.select("signature", F.col("text").alias("other"))
+    crowds = materialize(
+        index.groupBy("signature")
+        .agg(F.count("*").alias("count"), (F.max(F.length("rest")) ** 2 / 2).alias("deletions"))
+        .where(F.col("count") > CROWD)
+    )
+    is_worth_it = F.col("deletions") <= F.greatest("count", F.lit(FEW_DELETIONS))
+    to_split, to_spread = crowds.agg(F.count_if(is_worth_it), F.count_if(~is_worth_it)).first()
+    if to_split:
+        probes, index = (_split_crowds(rows, crowds.where(is_worth_it)) for rows in (probes, index))
     # Size estimates don't account for the many signatures per text, so a broadcast is ruled out.
-    return probes.join(others.hint("merge"), "signature").select(*block, "text", "other")
+    others = index.select("signature", F.col("text").alias("other")).hint("merge")
+    join = balanced_join if to_spread else equi_join
+    pairs = join(probes.select(*block, "text", "signature"), others, ["signature"], "inner")
+    return pairs.drop("signature")
 
 
 def _verified(pairs: DataFrame) -> DataFrame:
@@ -123,13 +135,18 @@ def _split_crowds(rows: DataFrame, crowds: DataFrame) -> DataFrame:
     def without(text: Column, place: Column) -> Column:
         return F.overlay(text, F.lit(""), place, F.lit(1))
 
-    # Deleting at a place behind the end leaves the text as it is.
-    rest, places = F.col("rest"), F.sequence(F.lit(1), F.length("rest") + 1)
-    once = F.transform(places, lambda place: without(rest, place))
-    twice = F.transform(once, lambda text: F.transform(places, lambda place: without(text, place)))
-    variants = F.when(F.col("count").isNotNull(), F.array_distinct(F.flatten(twice)))
+    def places_from(first: Column) -> Column:
+        # Deleting at a place behind the end leaves the text as it is.
+        places = F.sequence(first, F.greatest(first, F.length("rest") + 1))
+        return F.explode_outer(F.when(F.col("count").isNotNull(), places))
+
+    shortened = F.coalesce(without(F.col("rest"), F.col("place")), F.lit(""))
     return (
         lookup_join(rows, crowds, ["signature"], "left")
-        .withColumn("variant", F.explode_outer(variants))
-        .withColumn("signature", F.xxhash64("signature", "variant"))
+        .withColumn("place", places_from(F.lit(1)))
+        .withColumn("rest", shortened)
+        .withColumn("place", places_from(F.col("place")))
+        .withColumn("signature", F.xxhash64("signature", shortened))
+        .select(rows.drop("rest").columns)
+        .distinct()
     )

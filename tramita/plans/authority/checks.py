@@ -11,9 +11,9 @@ from tramita.config import MAX_WORKERS_PER_CONTACT
 from tramita.functions.identifiers import expected_check_digit, rut_problem
 from tramita.functions.text import trim
 from tramita.functions.values import amount
-from tramita.operators.joins import lookup_join
+from tramita.operators.joins import join_back, lookup_join
 from tramita.operators.lookup import LookupRule, apply_rules
-from tramita.plans.authority.filings import FILING, contract_filings, dated
+from tramita.plans.authority.filings import FILING, contract_filings
 from tramita.plans.results.ledger import Ledger, filed_ids
 from tramita.sources.scratch import materialize
 from tramita.sources.tables import read_table
@@ -27,10 +27,12 @@ DEFECTS = (
     "no_employee",
     *[f"unknown_{column}" for column in DISTRICT_COLUMNS],
 )
+# These leave a form without a complete filing id.
+IDENTITY_DEFECTS = ("no_rut", "unreadable_date")
 
 
 def read_defects(spark: SparkSession, data_dir: str, known_before: date | None = None) -> DataFrame:
-    """One row per dated hire or annex, flagging each defect that any of its contract rows has.
+    """One row per hire or annex, flagging each defect that any of its contract rows has.
 
     With ``known_before``, only earlier filings decide which e-mail addresses are placeholders.
     """
@@ -52,13 +54,13 @@ def read_defects(spark: SparkSession, data_dir: str, known_before: date | None =
         .withColumn("placeholder_email", F.col("email_users").isNotNull())
         .withColumn("no_employee", F.col("registered").isNull())
         .groupBy(*FILING, "event_date")
-        .agg(*[F.bool_or(defect).alias(defect) for defect in DEFECTS])
+        .agg(*[F.bool_or(defect).alias(defect) for defect in DEFECTS + IDENTITY_DEFECTS])
     )
 
 
 def _own_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects that a contract row shows by itself, and the columns needed to find the rest."""
-    contracts = dated(contract_filings(read_table(spark, data_dir, "contract_report")))
+    contracts = contract_filings(read_table(spark, data_dir, "contract_report"))
     identity = [*FILING, "event_date", "worker_key", "rut_trabajador"]
     key, email = F.col("worker_key"), F.nullif(F.lower(trim("email")), F.lit(""))
     rows = contracts.select(
@@ -73,7 +75,9 @@ def _own_defects(spark: SparkSession, data_dir: str) -> DataFrame:
         *identity,
         "email",
         "unreadable_pay",
-        rut_problem(key, F.col("expected")).isNotNull().alias("invalid_rut"),
+        key.isNull().alias("no_rut"),
+        F.col("event_date").isNull().alias("unreadable_date"),
+        (key.isNotNull() & rut_problem(key, F.col("expected")).isNotNull()).alias("invalid_rut"),
         F.col("email").isNull().alias("no_email"),
         *[F.col(column).isNull().alias(f"unknown_{column}") for column in DISTRICT_COLUMNS],
     )
@@ -84,13 +88,15 @@ def pending_form_defects(
 ) -> DataFrame:
     """What is visibly wrong with the hires and annexes still to be filed: one row per defect.
 
-    A defect is an invalid rut, a missing or placeholder e-mail address, an unreadable base pay, an
-    unknown home or work district, or a rut that the staff register doesn't have in that spelling.
+    A defect is a missing or invalid rut, an unreadable date or base pay, a missing or placeholder
+    e-mail address, an unknown home or work district, or a rut that the staff register doesn't have
+    in that spelling. Forms without a rut have no id, so those of one flow and day are listed
+    together.
     """
     filed = filed_ids(Ledger.open(spark, data_dir, ledger).rows())
     defects = (
         read_defects(spark, data_dir)
-        .unpivot([*FILING, "event_date"], list(DEFECTS), "defect", "found")
+        .unpivot([*FILING, "event_date"], [*DEFECTS, *IDENTITY_DEFECTS], "defect", "found")
         .where("found")
         .drop("found")
     )
@@ -102,21 +108,20 @@ def conflicting_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All such rows are sent, and whichever the authority accepts first settles the id for good. Each
     conflict shows its least and greatest value and how many of the ``n_rows`` leave it blank.
+    A worker's undated rows share an id too. Rows without a rut have none, and can't conflict.
     """
     report = read_table(spark, data_dir, "contract_report")
     terms = [name for name in report.columns if name not in ("flow", "rut_trabajador")]
-    contracts, digest = dated(contract_filings(report)), F.col("digest")
+    contracts, digest = contract_filings(report).dropna(subset=["filing_id"]), F.col("digest")
     # Few filings have a conflict, so these are found by a digest before rows are taken apart.
-    disputed = (
+    summary = (
         contracts.select(*FILING, F.xxhash64(F.to_json(F.array(terms))).alias("digest"))
         .groupBy(FILING)
-        .agg((F.min(digest) < F.max(digest)).alias("disputed"))
-        .where("disputed")
-        .select(FILING)
+        .agg(F.count("*").alias("n_rows"), (F.min(digest) < F.max(digest)).alias("disputed"))
     )
     partly_blank = F.col("blank_rows").between(1, F.col("n_rows") - 1)
     return (
-        lookup_join(contracts, materialize(disputed), FILING)
+        join_back(contracts, summary, FILING, keep=F.col("disputed"))
         .unpivot(FILING, terms, "column_name", "value")
         .groupBy(*FILING, "column_name", "value")
         .count()

@@ -1,24 +1,25 @@
 """Preparing what has yet to be registered with the labour authority.
 
 A run publishes one load of JSON tables: per flow its records (``alta``, ``anexo``, ``baja``) and
-one of them as a sample (``alta_sample`` and so on), and a ``summary`` of what the ledger removed.
+one of them as a sample (``alta_sample`` and so on), a ``summary`` of what the ledger removed, and a
+``log`` that says how the forms came about.
 
 The functions named after one flow run it alone and return its records.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import TypedDict, Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramita.config import EXAMPLE_EMPLOYER, Employer
-from tramita.operators.shaping import keep_values, require_known
+from tramita.operators.shaping import keep_values, listed, require_known, stack
 from tramita.plans.authority.filings import (
     ANNEX,
     CONTRACT_FLOWS,
@@ -28,10 +29,17 @@ from tramita.plans.authority.filings import (
     exclude_filed,
     read_filings,
 )
-from tramita.plans.authority.preparation import account, prepare_contracts, prepare_terminations
+from tramita.plans.authority.preparation import (
+    Prepared,
+    account,
+    decoded_rows,
+    prepare_contracts,
+    prepare_terminations,
+)
 from tramita.plans.results.ledger import Ledger, filed_ids
 from tramita.plans.results.posts import read_posts
 from tramita.plans.results.recording import record_posts
+from tramita.sources.json_files import read_report_files
 from tramita.sources.schemas import SCHEMAS
 from tramita.sources.scratch import materialize
 from tramita.sources.store import Load, Store, Table
@@ -48,6 +56,15 @@ SUMMARY = Table(
     "rows_to_file bigint",
     format="json",
 )
+LOG = Table(
+    "log",
+    "flow string, entry string, subject string, n bigint, examples array<string>",
+    format="json",
+)
+
+# The log shows this many of each flow's successful ids, to compare their spelling with the
+# reports'.
+EXAMPLE_IDS = 5
 
 
 class FlowOptions(TypedDict, total=False):
@@ -56,7 +73,8 @@ class FlowOptions(TypedDict, total=False):
     employer: Employer
     ledger: str
     require_ledger: bool
-    since: date
+    files: str
+    count_decoded: bool
     output: str
 
 
@@ -85,6 +103,10 @@ class AuthorityRun:
         """Per flow: rows before and after leaving out what is filed, and rows without a date."""
         return self.load.read(SUMMARY)
 
+    def log(self) -> DataFrame:
+        """Per flow: each ``rule_applied``, ``rule_skipped``, ``field_omitted`` and ``count``."""
+        return self.load.read(LOG)
+
 
 def run_authority_filing(
     spark: SparkSession,
@@ -94,41 +116,85 @@ def run_authority_filing(
     employer: Employer = EXAMPLE_EMPLOYER,
     ledger: str | None = None,
     require_ledger: bool = False,
-    since: date | None = None,
+    files: str | None = None,
+    count_decoded: bool = False,
     output: str | None = None,
 ) -> AuthorityRun:
     """Write the forms still to be filed. ``ledger`` is where results have been recorded.
 
-    A daily run can pass ``since`` to leave out earlier events, and with them most of the ledger.
+    With ``files``, the three reports are the JSON files in its folders ``contract_report``,
+    ``employee_report`` and ``termination_report``. The whole ledger is always read.
     """
+
+    def report(name: str, required: Sequence[str]) -> DataFrame:
+        if files:
+            return read_report_files(spark, files, name, required)
+        return read_checked(spark, data_dir, name, required)
+
     require_known(flows, FLOWS, "flows")
     ledger_rows = Ledger.open(spark, data_dir, ledger, require_ledger).rows()
-    if since:
-        ledger_rows = ledger_rows.where(F.col("fecha_contrato") >= since)
     filed = materialize(filed_ids(keep_values(ledger_rows, "flow", flows)))
 
-    prepared = []
+    prepared, decoded = [], None
     if chosen := [flow for flow in CONTRACT_FLOWS if flow in flows]:
-        report = read_checked(spark, data_dir, "contract_report", REQUIRED_OF_CONTRACTS)
-        employees = read_checked(spark, data_dir, "employee_report")
+        contracts = report("contract_report", REQUIRED_OF_CONTRACTS)
+        employees = report("employee_report", ["rut_dv"])
         codes = read_table(spark, data_dir, "code_labels")
-        prepared.append(prepare_contracts(report, employees, codes, filed, chosen, employer, since))
+        prepared.append(prepare_contracts(contracts, employees, codes, filed, chosen, employer))
+        decoded = decoded_rows(contracts, codes, chosen) if count_decoded else None
     if TERMINATION in flows:
-        report = read_checked(spark, data_dir, "termination_report", REQUIRED_OF_TERMINATIONS)
-        prepared.append(prepare_terminations(report, filed, employer, since))
+        terminations = report("termination_report", REQUIRED_OF_TERMINATIONS)
+        prepared.append(prepare_terminations(terminations, filed, employer))
+    return publish_run(Store(spark, output), prepared, filed, decoded)
+
 
+def publish_run(
+    store: Store, prepared: Sequence[Prepared], filed: DataFrame, decoded: DataFrame | None = None
+) -> AuthorityRun:
+    """Publish forms in one load with their summary and log, which may show ``decoded_rows``."""
     forms = {flow: rows for part in prepared for flow, rows in part.forms.items()}
     tables = {flow: Table(flow, rows.schema, format="json") for flow, rows in forms.items()}
-    with Store(spark, output).new_load() as load:
+    with store.new_load() as load:
         records = {tables[flow]: rows for flow, rows in forms.items()}
         load.write({SUMMARY: account(prepared, filed), **records})
-        load.write({_sample_table(table): load.read(table).limit(1) for table in tables.values()})
+        samples = {_sample_table(table): load.read(table).limit(1) for table in tables.values()}
+        load.write({LOG: _log(prepared, load.read(SUMMARY), filed, decoded), **samples})
     run = AuthorityRun(load, tables)
     for row in run.summary().collect():
         log.info("prepared filings: %s", row.asDict())
     return run
 
 
+def _log(
+    prepared: Sequence[Prepared], summary: DataFrame, filed: DataFrame, decoded: DataFrame | None
+) -> DataFrame:
+    key = ["flow", "entry", "subject"]
+    notes = [note for part in prepared for note in part.notes]
+    for note in notes:
+        log.info("%s: %s %s", *note)
+    note = F.explode(F.from_json(F.lit(json.dumps(notes)), "array<array<string>>")).alias("note")
+    noted = listed(summary.sparkSession, note).select(
+        *(F.col("note")[place].alias(name) for place, name in enumerate(key))
+    )
+    if decoded is not None:
+        at_least = F.when(F.col("entry") == "rule_applied", 0)
+        noted = stack([noted.withColumn("n", at_least), decoded])
+    in_order = Window.partitionBy("flow").orderBy("filing_id")
+    # Spark applies this rank limit in each task before the shuffle.
+    examples = (
+        filed.withColumn("rank", F.row_number().over(in_order))
+        .where(F.col("rank") <= EXAMPLE_IDS)
+        .withColumn("subject", F.lit("successful_ids"))
+    )
+    counts = stack([summary.unpivot("flow", None, "subject", "n"), examples])
+    shown = F.when(F.col("subject") == "successful_ids", F.sort_array(F.collect_list("filing_id")))
+    return (
+        stack([noted, counts.withColumn("entry", F.lit("count"))])
+        .groupBy(key)
+        .agg(F.sum("n").alias("n"), shown.alias("examples"))
+    )
+
+
 def _sample_table(records: Table) -> Table:
     return Table(f"{records.name}_sample", records.schema, format="json")
 

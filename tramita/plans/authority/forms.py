@@ -1,12 +1,11 @@
 """The authority's forms, filled in from the HR reports.
 
-Only ``flow`` and ``rut_trabajador`` are needed of a contract report. A field whose source column
-is missing is left off the form.
+Only ``flow`` and ``rut_trabajador`` are needed of a contract report, and ``rut_dv`` of the staff
+register. A field whose source column is missing is left off the form.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +17,6 @@ from tramita.functions.values import sum_of_amounts, yes_no
 from tramita.operators.joins import balanced_join
 from tramita.operators.lookup import LookupRule, apply_rules
 from tramita.operators.shaping import optional_text, select_present, upper_columns, with_constants
-from tramita.sources.schemas import SCHEMAS
-
-log = logging.getLogger(__name__)
 
 # The fields of the hire form, in the authority's order. The annex form is a part of it.
 FORM_FIELDS = """
@@ -35,6 +31,11 @@ FORM_FIELDS = """
     TURNOS DISTRIBUCION_JORNADA DIAS_DIST_JOR OTRAS_ESTIPULACIONES TIPO_CONTRATO
     FECHA_INI_RELABORAL FECHA_FIN_RELABORAL
 """.split()
+HIRE_ONLY_FIELDS = """
+    MONTO_NO_IMPONIBLE REM_Y_ASIGNACIONES ARTICULO_38 DURACION_JORNADA DISTRIBUCION_JORNADA
+    OTRAS_ESTIPULACIONES
+""".split()
+ANNEX_FIELDS = [field for field in FORM_FIELDS if field not in HIRE_ONLY_FIELDS]
 
 # Report columns that the form names differently; all others keep their name in capitals.
 RENAMED = {
@@ -87,9 +88,7 @@ def form_sources(columns: Iterable[str]) -> list[str]:
     return [name for name in columns if RENAMED.get(name, name) in shown or name in ALLOWANCES]
 
 
-def hire_form(
-    hires: DataFrame, employees: DataFrame, code_labels: DataFrame, employer: Employer
-) -> DataFrame:
+def hire_form(hires: DataFrame, code_labels: DataFrame, employer: Employer) -> DataFrame:
     """The form for new hires: an annex's fields, plus allowances and working hours."""
     works_sundays = contains_any(optional_text(hires, "cargo"), SUNDAY_JOBS)
     terms = {
@@ -99,14 +98,12 @@ def hire_form(
     }
     if set(ALLOWANCES) <= set(hires.columns):
         terms["monto_no_imponible"] = sum_of_amounts(*map(F.col, ALLOWANCES))
-    return _contract_form(hires, employees, code_labels, employer, terms)
+    return _contract_form(hires, code_labels, employer, terms)
 
 
-def annex_form(
-    annexes: DataFrame, employees: DataFrame, code_labels: DataFrame, employer: Employer
-) -> DataFrame:
-    """The form for changes to a contract."""
-    return _contract_form(annexes, employees, code_labels, employer, {})
+def annex_form(annexes: DataFrame, code_labels: DataFrame, employer: Employer) -> DataFrame:
+    """The form for changes to a contract, from contract rows ``with_employee_data``."""
+    return _contract_form(annexes, code_labels, employer, {})
 
 
 def termination_form(terminations: DataFrame, employer: Employer) -> DataFrame:
@@ -122,33 +119,30 @@ def termination_form(terminations: DataFrame, employer: Employer) -> DataFrame:
     )
 
 
-def with_employee_data(contracts: DataFrame, employees: DataFrame) -> DataFrame:
+def with_employee_data(
+    contracts: DataFrame, employees: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Replace the contract's stale copy of personal data by the staff register's.
 
     Ruts must be spelt alike, and null matches null. A contract is repeated once per matching
     record, and keeps one row of nulls without any; ``employee_match_audit`` lists both cases.
+    ``counts`` are passed on to ``balanced_join``.
     """
     key = "rut_trabajador"
-    register = (
-        employees.withColumn("apellidos", F.concat("ap_paterno", F.lit(" "), "ap_materno"))
-        .withColumnsRenamed({"rut_dv": key, "region1": "faena_region"})
-        .select(key, *PERSONAL_DATA)
-    )
-    return balanced_join(contracts.drop(*PERSONAL_DATA), register, [key], "left", null_safe=True)
+    if {"ap_paterno", "ap_materno"} <= set(employees.columns):
+        surnames = F.concat("ap_paterno", F.lit(" "), "ap_materno")
+        employees = employees.withColumn("apellidos", surnames)
+    renamed = employees.withColumnsRenamed({"rut_dv": key, "region1": "faena_region"})
+    register = select_present(renamed, [key, *PERSONAL_DATA])
+    current = contracts.drop(*PERSONAL_DATA)
+    return balanced_join(current, register, [key], "left", null_safe=True, counts=counts)
 
 
 def _contract_form(
-    contracts: DataFrame,
-    employees: DataFrame,
-    code_labels: DataFrame,
-    employer: Employer,
-    terms: dict[str, Column],
+    contracts: DataFrame, code_labels: DataFrame, employer: Employer, terms: dict[str, Column]
 ) -> DataFrame:
-    sources = form_sources(SCHEMAS["contract_report"].names)
-    if missing := [name for name in sources if name not in contracts.columns]:
-        log.warning("columns skipped, as the report lacks them: %s", ", ".join(missing))
     rules = [rule for rule in CONTRACT_RULES if rule.column.upper() in FORM_FIELDS]
-    rows = apply_rules(with_employee_data(contracts, employees), code_labels, rules)
+    rows = apply_rules(contracts, code_labels, rules)
 
     def notified_on(declaration: str) -> Column:
         signed_on = optional_text(contracts, "fecha_suscrpcion", absent="")

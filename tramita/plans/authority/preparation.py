@@ -1,21 +1,22 @@
 """Setting the reports against the ledger, and filling in the forms for what is left.
 
 Each report is read and joined with the ledger once. Most of its rows are filed already, and of
-those only a few fields are kept for the account, before any form is filled in. With ``since``, rows
-dated before that day are left out altogether.
+those only a few fields are kept for the account, before any form is filled in.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramita.config import EXAMPLE_EMPLOYER, Employer
+from tramita.functions.values import choose
 from tramita.operators.joins import equi_join, lookup_join
+from tramita.operators.lookup import entries, entry_key
 from tramita.operators.shaping import listed, stack
 from tramita.plans.authority.filings import (
     ANNEX,
@@ -26,10 +27,23 @@ from tramita.plans.authority.filings import (
     contract_filings,
     termination_filings,
 )
-from tramita.plans.authority.forms import annex_form, form_sources, hire_form, termination_form
+from tramita.plans.authority.forms import (
+    ANNEX_FIELDS,
+    CONTRACT_RULES,
+    FORM_FIELDS,
+    annex_form,
+    form_sources,
+    hire_form,
+    termination_form,
+    with_employee_data,
+)
+from tramita.sources.schemas import SCHEMAS
 from tramita.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 CONTRACT_FORMS = {HIRE: hire_form, ANNEX: annex_form}
+USUAL_FIELDS = {HIRE: FORM_FIELDS, ANNEX: ANNEX_FIELDS}
 
 
 @dataclass(frozen=True)
@@ -37,11 +51,12 @@ class Prepared:
     """The ``forms`` still to be filed per flow, and a ``tally`` of all that a report calls for.
 
     The tally has the number of ``forms`` by ``flow`` and by whether they are ``undated`` and were
-    ``removed`` as filed.
+    ``removed`` as filed. The ``notes`` are a flow, an entry and a subject each, for the run's log.
     """
 
     forms: Mapping[str, DataFrame]
     tally: DataFrame
+    notes: Sequence[tuple[str, str, str]] = ()
 
 
 def prepare_contracts(
@@ -51,32 +66,66 @@ def prepare_contracts(
     filed: DataFrame,
     flows: Sequence[str] = CONTRACT_FLOWS,
     employer: Employer = EXAMPLE_EMPLOYER,
-    since: date | None = None,
 ) -> Prepared:
     """The hires and annexes whose id isn't among the distinct ``filed`` ones."""
-    filings = contract_filings(contracts, flows)
-    sifted = _sift(filings, filed, "rut_trabajador", form_sources(contracts.columns), since)
-    forms = {
-        flow: CONTRACT_FORMS[flow](_pending(sifted, flow), employees, code_labels, employer)
-        for flow in flows
-    }
+    rut, sources = "rut_trabajador", form_sources(contracts.columns)
+    if missing := [n for n in form_sources(SCHEMAS["contract_report"].names) if n not in sources]:
+        log.warning("columns skipped, as the report lacks them: %s", ", ".join(missing))
+    sifted = _sift(contract_filings(contracts, flows), filed, rut, sources)
+
     # A contract row gives one form per employee record. Counts are joined, so no rut can be hot.
     rows = sifted.groupBy("rut", "flow", "undated", "removed").agg(F.count("*").alias("n_rows"))
     records = employees.groupBy(F.col("rut_dv").alias("rut")).agg(F.count("*").alias("records"))
-    matched = equi_join(rows, records, ["rut"], "left", null_safe=True)
-    n_forms = F.col("n_rows") * F.coalesce("records", F.lit(1))
-    return Prepared(forms, matched.withColumn("forms", n_forms))
+    matched = materialize(equi_join(rows, records, ["rut"], "left", null_safe=True).fillna(0))
+    counts = matched.groupBy(F.col("rut").alias(rut)).agg(
+        F.sum(F.when(F.col("removed"), 0).otherwise(F.col("n_rows"))).alias("left_rows"),
+        F.max("records").alias("right_rows"),
+    )
+    pending = with_employee_data(_pending(sifted), employees, counts)
+    if len(flows) > 1:
+        pending = materialize(pending)
+    forms = {
+        flow: CONTRACT_FORMS[flow](pending.where(F.col("flow") == flow), code_labels, employer)
+        for flow in flows
+    }
+    tally = matched.withColumn("forms", F.col("n_rows") * F.greatest("records", F.lit(1)))
+    return Prepared(forms, tally, _notes(contracts.columns, forms))
+
+
+def decoded_rows(contracts: DataFrame, code_labels: DataFrame, flows: Sequence[str]) -> DataFrame:
+    """Log entries with the number ``n`` of a flow's rows, filed or not, that each rule decodes."""
+    present = set(contracts.columns)
+    dictionary_of = {r.column: r.dictionary_name for r in CONTRACT_RULES if r.column in present}
+    values = F.create_map(*(part for name in dictionary_of for part in (F.lit(name), F.col(name))))
+    dictionary = choose(F.col("subject"), dictionary_of).cast("string")
+    return (
+        contracts.where(F.col("flow").isin(*flows))
+        .select("flow", F.explode(values.cast("map<string, string>")).alias("subject", "code"))
+        .groupBy("flow", "subject", "code")
+        .count()
+        .withColumn("entry", entry_key(dictionary, F.col("code")))
+        .join(entries(code_labels, dictionary_of.values()), "entry", "left_semi")
+        .select("flow", F.lit("rule_applied").alias("entry"), "subject", F.col("count").alias("n"))
+    )
+
+
+def _notes(columns: Sequence[str], forms: Mapping[str, DataFrame]) -> list[tuple[str, str, str]]:
+    notes = []
+    for flow, form in forms.items():
+        for rule in CONTRACT_RULES:
+            entry = "rule_applied" if rule.column in columns else "rule_skipped"
+            notes.append((flow, entry, rule.column))
+        shown = set(form.columns)
+        notes += [(flow, "field_omitted", name) for name in USUAL_FIELDS[flow] if name not in shown]
+    return notes
 
 
 def prepare_terminations(
-    terminations: DataFrame,
-    filed: DataFrame,
-    employer: Employer = EXAMPLE_EMPLOYER,
-    since: date | None = None,
+    terminations: DataFrame, filed: DataFrame, employer: Employer = EXAMPLE_EMPLOYER
 ) -> Prepared:
     """The terminations whose id isn't among the distinct ``filed`` ones."""
-    sifted = _sift(termination_filings(terminations), filed, "rut", terminations.columns, since)
-    forms = termination_form(_pending(sifted, TERMINATION), employer)
+    sifted = _sift(termination_filings(terminations), filed, "rut", terminations.columns)
+    forms = termination_form(_pending(sifted), employer)
     return Prepared({TERMINATION: forms}, sifted.drop("pending").withColumn("forms", F.lit(1)))
 
 
@@ -101,13 +150,9 @@ def account(prepared: Sequence[Prepared], filed: DataFrame) -> DataFrame:
     )
 
 
-def _sift(
-    filings: DataFrame, filed: DataFrame, rut: str, kept: Sequence[str], since: date | None
-) -> DataFrame:
+def _sift(filings: DataFrame, filed: DataFrame, rut: str, kept: Sequence[str]) -> DataFrame:
     """Store for each row whether it is filed and, only if it isn't, its ``kept`` columns."""
     undated, removed = F.col("event_date").isNull(), F.col("removed").isNotNull()
-    if since:
-        filings = filings.where(undated | (F.col("event_date") >= since))
     rows = filings.select(
         *FILING, F.col(rut).alias("rut"), undated.alias("undated"), F.struct(*kept).alias("pending")
     )
@@ -118,5 +163,5 @@ def _sift(
     )
 
 
-def _pending(sifted: DataFrame, flow: str) -> DataFrame:
-    return sifted.where((F.col("flow") == flow) & ~F.col("removed")).select("pending.*")
+def _pending(sifted: DataFrame) -> DataFrame:
+    return sifted.where(~F.col("removed")).select("flow", "pending.*")

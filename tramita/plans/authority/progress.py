@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tramita.config import DEFAULT_RUN_DATE, HISTORY_START
 from tramita.functions.dates import month_of
 from tramita.functions.identifiers import bare_rut, worker_of
-from tramita.operators.joins import lookup_join
+from tramita.operators.joins import is_hot, join_back, lookup_join
 from tramita.operators.quantiles import value_at_share, with_ranks
 from tramita.operators.shaping import stack
 from tramita.operators.timelines import nearest_facts
@@ -43,6 +43,7 @@ def filing_outcomes(filings: DataFrame, attempts: DataFrame) -> DataFrame:
             F.min("event_date").alias("event_date"),
             F.min("fecha_contrato").alias("ledger_date"),
             F.min("filed_on").alias("filed_on"),
+            F.count("filed_on").alias("successes"),
         )
     )
 
@@ -171,15 +172,17 @@ def refiling_risks(
     The suspects are successes in the ledger that no report row accounts for. Each pending filing
     is shown with the nearest of them in days.
     """
-    reported, filed = F.col("reported"), F.col("filed_on").isNotNull()
-    outcomes = _read_outcomes(spark, data_dir, ledger).where(reported != filed)
-    one_sided = materialize(outcomes.select(*FILING, reported, "event_date"))
+    reported, filed = F.col("reported"), F.col("n_rows") > 0
+    outcomes = _read_outcomes(spark, data_dir, ledger).select(
+        *FILING, reported, "event_date", F.col("successes").alias("n_rows")
+    )
+    notable = materialize(outcomes.where((reported != filed) | is_hot(F.col("n_rows"))))
     person = bare_rut(worker_of(F.col("filing_id"))).alias("rut")
-    pending = one_sided.select(*FILING, person, F.col("event_date").alias("day")).dropna()
-
+    day = F.col("event_date").alias("day")
+    pending = notable.where(~filed).select(*FILING, person, day).dropna()
     successes = read_attempts(spark, data_dir, ledger).where("success")
     successes = successes.withColumnRenamed("ledger_key", "filing_id")
-    suspects = lookup_join(successes, one_sided.where(~reported), FILING).select(
+    suspects = join_back(successes, notable, FILING, keep=~reported).select(
         "flow",
         bare_rut("rut").alias("rut"),
         F.col("fecha_contrato").alias("day"),

@@ -185,10 +185,11 @@ QUALIFY h.filed_on IS NULL
 
 PENDING_FORM_DEFECTS = f"""
 WITH contracts AS MATERIALIZED (
-    SELECT *, nullif(lower({trim("email")}), '') AS address FROM ({CONTRACT_FILINGS})
-    WHERE worker_key IS NOT NULL AND event_date IS NOT NULL)
+    SELECT *, nullif(lower({trim("email")}), '') AS address FROM ({CONTRACT_FILINGS}))
 SELECT DISTINCT * FROM (
     SELECT flow, filing_id, event_date, unnest([
+        if(worker_key IS NULL, 'no_rut', NULL),
+        if(event_date IS NULL, 'unreadable_date', NULL),
         if(worker_key IN (SELECT worker_key FROM ({RUT_VALIDITY_AUDIT})), 'invalid_rut', NULL),
         if(address IS NULL, 'no_email', NULL),
         if((SELECT count(DISTINCT worker_key) FROM contracts o WHERE o.address = c.address) > 10,
@@ -206,7 +207,7 @@ SELECT flow, filing_id, column_name, count(*) AS n_rows, count(*) - count(cell)
     min(cell) AS least_value, max(cell) AS greatest_value
 FROM (
     SELECT * EXCLUDE (rut_trabajador, worker_key, event_date) FROM ({CONTRACT_FILINGS})
-    WHERE worker_key IS NOT NULL AND event_date IS NOT NULL)
+    WHERE filing_id IS NOT NULL)
 UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (flow, filing_id))))
 GROUP BY ALL HAVING count(DISTINCT cell) + sign(blank_rows) > 1
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tramita.config import DEFAULT_RUN_DATE
 from tramita.functions.dates import stamp
-from tramita.operators.joins import lookup_join
+from tramita.operators.joins import join_back
 from tramita.operators.timelines import nearest_facts
 from tramita.operators.workers import by_worker
 from tramita.plans.authority.filings import HIRE, contract_filings, dated, termination_filings
@@ -54,14 +54,15 @@ def unsigned_documents(
     def after_last_signature(moment: Column) -> Column:
         return F.col("last_signed").isNull() | (moment > F.col("last_signed"))
 
-    waiting = (
-        rows.groupBy(document)
-        .agg(F.max(F.when(signed, logged)).alias("last_signed"), F.max(logged).alias("last_logged"))
-        .where(after_last_signature(F.col("last_logged")))
+    summary = rows.groupBy(document).agg(
+        F.count("*").alias("n_rows"),
+        F.max(F.when(signed, logged)).alias("last_signed"),
+        F.max(logged).alias("last_logged"),
     )
+    is_waiting = after_last_signature(F.col("last_logged"))
     unsigned = rows.where(~signed).select(*document, "logged", state.alias("state"))
     return (
-        lookup_join(unsigned, waiting, document, null_safe=True)
+        join_back(unsigned, summary, document, is_waiting, null_safe=True)
         .where(after_last_signature(logged))
         .groupBy(document)
         .agg(

@@ -3,6 +3,7 @@
 from tramita.functions.sql import fold, month_of, stamp, worker_key
 from tramita.plans.authority.sql import FILING_ROWS
 from tramita.plans.portal.sql import PORTAL_DOCUMENTS
+from tramita.plans.results.sql import ATTEMPTS_WITH_POSTED, POSTED_UPLOADS
 
 ROSTER_ROWS = f"""
 SELECT *, {worker_key("rut")} AS worker_key, upper({fold("instalacion")}) AS site FROM roster_report
@@ -139,3 +140,52 @@ SELECT r.tenant, r.site, min(other) AS group_site, count(DISTINCT other) AS grou
 FROM reached r JOIN listings l ON l.tenant = r.tenant AND l.site = r.other
 GROUP BY r.tenant, r.site
 """
+
+UNREGISTERED_ROSTERED_WORKERS = f"""
+SELECT tenant, worker_key, hire_id, hire_date,
+    CASE WHEN hire_id IS NULL THEN 'no_hire' WHEN count(a.flow) = 0 THEN 'never_tried'
+        ELSE 'failed' END AS problem,
+    max(a.fecha_carga) AS last_tried,
+    first(a.detalle ORDER BY a.fecha_carga DESC, a.detalle DESC) AS last_detalle
+FROM (SELECT DISTINCT tenant, worker_key FROM ({ROSTER_ROWS}) WHERE worker_key IS NOT NULL) w
+LEFT JOIN (
+    SELECT worker_key, filing_id AS hire_id, event_date AS hire_date FROM ({FILING_ROWS})
+    WHERE flow = 'alta' AND (event_date IS NULL OR event_date <= DATE '2025-10-15')
+    QUALIFY row_number() OVER (PARTITION BY worker_key ORDER BY filing_id DESC) = 1
+    ) h USING (worker_key)
+LEFT JOIN ({ATTEMPTS_WITH_POSTED}) a ON a.flow = 'alta' AND a.ledger_key = hire_id
+GROUP BY tenant, worker_key, hire_id, hire_date HAVING count(*) FILTER (a.success) = 0
+"""
+
+WORKER_DOSSIERS = f"""
+WITH sites AS (
+    SELECT worker_key,
+        list(struct_pack(tenant, instalacion) ORDER BY tenant, instalacion NULLS FIRST) AS entries
+    FROM (SELECT DISTINCT worker_key, tenant, instalacion FROM ({ROSTER_ROWS}))
+    GROUP BY worker_key),
+filings AS (
+    SELECT worker_key, list(struct_pack(flow, event_date, registered_at)
+        ORDER BY flow, event_date NULLS FIRST) AS entries
+    FROM (
+        SELECT worker_key, f.flow, event_date, min(a.fecha_carga) AS registered_at
+        FROM ({FILING_ROWS}) f LEFT JOIN ({ATTEMPTS_WITH_POSTED}) a
+            ON a.flow = f.flow AND a.ledger_key = f.filing_id AND a.success
+        GROUP BY ALL)
+    GROUP BY worker_key),
+portals AS (
+    SELECT worker_key, list(struct_pack(tenant, endpoint, documents, confirmed, last_stamp)
+        ORDER BY tenant, endpoint) AS entries
+    FROM (
+        SELECT worker_key, tenant, d.endpoint, count(DISTINCT (doc_name, stamp::DATE)) AS documents,
+            count(DISTINCT (doc_name, stamp::DATE)) FILTER (r.success) AS confirmed,
+            max(stamp) AS last_stamp
+        FROM ({PORTAL_DOCUMENTS}) d LEFT JOIN ({POSTED_UPLOADS}) r
+            ON r.cliente = tenant AND r.endpoint = d.endpoint AND r.nombre_documento = doc_name
+            AND {worker_key("r.rut")} = worker_key AND r.fecha_referencia::DATE = stamp::DATE
+        GROUP BY ALL)
+    GROUP BY worker_key)
+SELECT worker_key, coalesce(sites.entries, []) AS sites, coalesce(filings.entries, []) AS filings,
+    coalesce(portals.entries, []) AS portals
+FROM sites FULL JOIN filings USING (worker_key) FULL JOIN portals USING (worker_key)
+WHERE worker_key IS NOT NULL
+"""

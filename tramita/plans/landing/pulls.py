@@ -40,6 +40,14 @@ ALL_COLUMNS = [
 
 UNREADABLE = "unreadable"
 
+# Spark's parser respells numbers other than plain integers, such as 1.10 or 1e3. Those are passed
+# through it as marked strings. The pattern skips all else, so that it never starts within a string.
+_NUMBER_MARK = "\ufdd0number"
+_RESPELT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:0|-?[1-9]\d*+)(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=[ \t\r\n]*+[,}\]])"
+)
+
 _TYPES = {"pull_id": LongType(), "pos": IntegerType(), "pulled_at": TimestampNTZType()}
 _ORIGIN = ["pull_id", "tenant", "report", "pulled_at"]
 LANDED = {
@@ -64,7 +72,8 @@ def with_objects(pulls: DataFrame) -> DataFrame:
     as_list = F.when(is_lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
     sealed = F.concat(F.lit("["), as_list, F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    lists = F.from_json(sealed, "array<array<map<string, string>>>", strict)
+    marked = F.regexp_replace(sealed, _RESPELT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    lists = F.from_json(marked, "array<array<map<string, string>>>", strict)
     rows = with_computed(pulls, _parsed=lists)
 
     objects = F.get(parsed, 0)
@@ -117,10 +126,16 @@ def unpack_pulls(pulls: DataFrame) -> DataFrame:
         .select(*_ORIGIN, "reason", "body", *ALL_COLUMNS, F.posexplode(items).alias("pos", "item"))
         .withColumns({"keys": keys, "values": values})
         .withColumns({name: value(name) for name in ALL_COLUMNS})
+        .withColumns({name: _unmarked(F.col(name)) for name in ALL_COLUMNS})
         .drop("item", "keys", "values")
     )
 
 
+def _unmarked(value: Column) -> Column:
+    as_sent = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), as_sent).otherwise(value)
+
+
 def expected_headers(report: Column) -> Column:
     """The columns that a report must deliver, as an array; null for an unknown report."""
     return choose(report, {name: F.lit(columns) for name, columns in REPORT_COLUMNS.items()})

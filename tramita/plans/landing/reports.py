@@ -36,10 +36,11 @@ def read_report(
 
 
 def _relisted(roster: DataFrame, pulled: DataFrame) -> DataFrame:
-    """Pulled rows without a worker key or a site can't be placed, and are left out."""
+    """Pulled rows without a worker key or a site can't replace any listing, and are added."""
     listing = ["tenant", "worker_key", "instalacion"]
     entry = F.struct("pulled_at", "pull_id", "pos", "rut", "cliente", "cecos", "faceid_enrolado")
     placed = by_worker(pulled.dropna(subset=["instalacion"]))
     latest = placed.groupBy(listing).agg(F.max(entry).alias("entry")).select(*listing, "entry.*")
     untouched = anti_join(roster.withColumn("worker_key", worker_key("rut")), placed, listing)
-    return stack([untouched, latest])
+    unplaced = pulled.where(F.isnull("instalacion") | F.isnull(worker_key("rut")))
+    return stack([untouched, latest, unplaced])

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramita.operators.shaping import empty_frame, stack
 from tramita.operators.upsert import KeyedTable
 from tramita.operators.workers import by_worker
 from tramita.plans.landing.pulls import LANDED, REPORT_OF_TABLE, land_pulls, new_pulls
+from tramita.sources.files import source_file
 from tramita.sources.store import Store, Table
 from tramita.sources.tables import read_table
 
@@ -54,11 +56,11 @@ def read_roster(store: Store) -> DataFrame:
 
 
 def roster_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge the attendance pulls into the stored roster, which starts as the roster report."""
+    """Merge the attendance pulls into the stored roster, after the report's files that are new."""
     store = Store(spark, output)
-    if not store.loads(ROSTER.table):
-        known = read_table(spark, data_dir, "roster_report")
-        ROSTER.merge(store, _entries(known.to(LANDED[ATTENDANCE_REPORT].struct)))
+    known = read_table(spark, data_dir, "roster_report").select("*", source_file())
+    without_pull = stack([known, empty_frame(spark, LANDED[ATTENDANCE_REPORT].struct)])
+    ROSTER.merge_new_files(store, _entries(without_pull))
     merge_roster_pulls(store, read_table(spark, data_dir, "report_pulls"))
     return read_roster(store)
 

@@ -14,10 +14,9 @@ from tramita.functions.dates import Period, month_of
 from tramita.functions.identifiers import worker_key
 from tramita.operators.joins import broadcast_if_small
 from tramita.operators.shaping import stack
-from tramita.plans.portal.documents import DOCUMENT_REPORTS, MALFORMED_SCHEMA, read_documents
+from tramita.plans.portal.documents import DOCUMENT_REPORTS, MALFORMED_SCHEMA
 from tramita.plans.portal.feeds import attach_requirements
-from tramita.sources.scratch import materialize
-from tramita.sources.store import Store, Table, partition_values
+from tramita.sources.store import Store, Table
 from tramita.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -37,6 +36,13 @@ FINISHED = Table(
 )
 QUARANTINE = Table("quarantine", MALFORMED_SCHEMA)
 
+# What the one pass over the reports leaves in scratch, with malformed rows under a month of their
+# own.
+_STAGED = Table(
+    "staged", f"{MALFORMED_SCHEMA}, endpoint string, flog timestamp_ntz, month string", ("month",)
+)
+_NO_MONTH = "unknown"
+
 
 def backfill_portal_months(
     spark: SparkSession,
@@ -49,32 +55,33 @@ def backfill_portal_months(
 ) -> DataFrame:
     """Write the filing records of every closed month, and count them per tenant and endpoint.
 
-    The months not yet finished in ``output`` are published ``months_per_load`` at a time. Smaller
-    loads lose less work to a stop, but each scans the reports unless these are stored in order of
-    time. The months in ``redo`` are replaced, and no others. Rows with a malformed log time are
-    quarantined singly: history is rebuilt as far as it can be.
+    The reports are read once. The months not yet finished in ``output`` are then published
+    ``months_per_load`` at a time; smaller loads lose less work to a stop. The months in ``redo``
+    are replaced, and no others. Rows with a malformed log time are quarantined singly: history is
+    rebuilt as far as it can be.
     """
-    store, month = Store(spark, output), F.col("month").cast("string")
+    store, staging = Store(spark, output), Store(spark)
     redone = {str(day.replace(day=1)) for day in redo}
     finished = {value for value, _ in store.partitions(FINISHED)} - redone
     closed = Period(date.min, Period.month_before(run_date).last_day)
-    documents = read_documents(spark, data_dir, period=closed)
-    documents = documents.withColumn("month", month_of(F.col("flog")))
-    catalogue = read_table(spark, data_dir, "requirement_catalogue")
-    counts = materialize(_counts(documents.where(~month.isin(finished)), catalogue))
-    pending = sorted(partition_values(counts, FINISHED) | redone)
-
-    malformed = stack(
-        report.malformed_rows(read_table(spark, data_dir, report.table))
+    month = month_of(F.col("flog"))
+    screened = stack(
+        report.screened(read_table(spark, data_dir, report.table), period=closed)
         for report in DOCUMENT_REPORTS
-    )
+    ).withColumn("month", F.coalesce(month.cast("string"), F.lit(_NO_MONTH)))
+    with staging.new_load() as staged:
+        staged.write({_STAGED: screened.where(~F.col("month").isin(finished))})
+    pending = sorted({value for value, _ in staging.partitions(_STAGED)} - {_NO_MONTH} | redone)
+
+    catalogue = read_table(spark, data_dir, "requirement_catalogue")
     for first in range(0, max(1, len(pending)), months_per_load):
-        tables = {QUARANTINE: malformed} if first == 0 else {}
+        tables = {QUARANTINE: staged.read(_STAGED, [_NO_MONTH])} if first == 0 else {}
         if months := pending[first : first + months_per_load]:
-            span = Period.of_months(date.fromisoformat(months[0]), date.fromisoformat(months[-1]))
-            due = documents.where(span.holds_text(F.col("raw_flog")) & month.isin(months))
-            tables[RECORDS] = attach_requirements(due, catalogue)
-            tables[FINISHED] = counts.where(month.isin(months))
+            due = staged.read(_STAGED, months).withColumn("month", month)
+            tables |= {
+                RECORDS: attach_requirements(due, catalogue),
+                FINISHED: _counts(due, catalogue),
+            }
         _publish(store, tables, months)
     return store.read_current(FINISHED)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tramita.functions.dates import Period, is_malformed, stamp
 from tramita.functions.values import choose
 from tramita.operators.shaping import stack, with_computed
+from tramita.plans.landing.reports import read_report
 from tramita.sources.tables import read_table
 
 # The HR system's wording for a signed document, the risk-prevention kit and a free-form annex.
@@ -52,14 +54,10 @@ class DocumentReport:
         wanted = self._in_common_columns(rows.where(self._is_wanted(endpoints, period)), endpoints)
         return wanted.where(F.col("flog").isNotNull())
 
-    def malformed_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows whose log time can't be read, in the same columns; their ``flog`` is null."""
-        return self._in_common_columns(rows.where(is_malformed(F.col("flog"))), endpoints=[])
-
     def screened(
         self, rows: DataFrame, endpoints: Iterable[str] | None = None, period: Period | None = None
     ) -> DataFrame:
-        """Both the documents and the malformed rows, found in one pass over the report."""
+        """The documents and, with a null ``flog``, the malformed rows, found in one pass."""
         kept = self._is_wanted(endpoints, period) | is_malformed(F.col("flog"))
         return self._in_common_columns(rows.where(kept), endpoints)
 
@@ -124,10 +122,12 @@ def read_documents(
     data_dir: str,
     endpoints: Iterable[str] | None = None,
     period: Period | None = None,
+    landed: str | None = None,
 ) -> DataFrame:
     """The portal documents of both reports. A malformed log time costs only its own row."""
+    read = partial(read_report, landed=landed) if landed else read_table
     return stack(
-        report.documents(read_table(spark, data_dir, report.table), endpoints, period)
+        report.documents(read(spark, data_dir, report.table), endpoints, period)
         for report in DOCUMENT_REPORTS
         if report.served(endpoints)
     )

@@ -52,6 +52,9 @@ SOURCE_OF = {
 ENDPOINTS = tuple(SOURCE_OF)
 _SITE_REPORTS = {"roster_report", "transfer_report"}
 
+# Up to this many refused tenants are taken out by a filter, and more by a join.
+MAX_LISTED_TENANTS = 10_000
+
 DUE = Table(
     "due",
     "report string, tenant string, endpoint string, rut string, doc_type string, doc_name string, "
@@ -104,7 +107,7 @@ class PortalRun:
 
 @dataclass(frozen=True)
 class _Feed:
-    """The records of the endpoints that share a table, before refused tenants are taken out."""
+    """The records of the endpoints that share a table, and the tenants that get none."""
 
     name: str
     endpoints: Sequence[str]
@@ -115,12 +118,9 @@ class _Feed:
     def table(self) -> Table:
         return Table(self.name, self.rows.schema, ("endpoint", "tenant"), "json", lanes=8)
 
-    def records(self) -> DataFrame:
-        return self.rows if self.refused is None else anti_join(self.rows, self.refused, ["tenant"])
-
-    def tallies(self) -> DataFrame:
-        """Per tenant and endpoint, a row for each ``record`` and each reason for ``refusal``."""
-        records = self.rows.select("tenant", "endpoint", F.lit(1).alias("record"))
+    def tallies(self, load: Load) -> DataFrame:
+        """Per tenant and endpoint, a row for each written ``record`` and for a ``refusal``."""
+        records = load.read(self.table).select("tenant", "endpoint", F.lit(1).alias("record"))
         if self.refused is None:
             return records
         endpoint = F.explode(F.lit(list(self.endpoints))).alias("endpoint")
@@ -157,8 +157,9 @@ def run_portal_filing(
             *_document_feeds(load, catalogue, endpoints),
             *_site_feeds(reports, catalogue, code_labels, endpoints, period),
         ]
-        summary = _summary(reports, planned, endpoints, period)
-        load.write({SUMMARY: summary, **{feed.table: feed.records() for feed in planned}})
+        load.write({feed.table: feed.rows for feed in planned})
+        tallies = [feed.tallies(load) for feed in planned]
+        load.write({SUMMARY: _summary(reports, tallies, endpoints, period)})
     if (refused := load.folder_of(REFUSED)).exists():
         log.warning("tenants were refused for the malformed log times in %s", refused.path)
     return PortalRun(load, {name: feed.table for feed in planned for name in feed.endpoints})
@@ -182,8 +183,16 @@ def _document_feeds(load: Load, catalogue: DataFrame, endpoints: Sequence[str])
     for name, report in (("signed", SIGNATURES), ("folder", FOLDERS)):
         if served := report.served(endpoints):
             own = F.col("report") == report.table
-            rows = feeds.document_feed(report, load.read(DUE).where(own), catalogue)
-            yield _Feed(name, served, rows, load.read(REFUSED).where(own))
+            refused = load.read(REFUSED).where(own).select("tenant").distinct()
+            due = _without_tenants(load.read(DUE).where(own), refused)
+            yield _Feed(name, served, feeds.document_feed(report, due, catalogue), refused)
+
+
+def _without_tenants(rows: DataFrame, tenants: DataFrame) -> DataFrame:
+    names = [row.tenant for row in tenants.take(MAX_LISTED_TENANTS + 1)]
+    if len(names) > MAX_LISTED_TENANTS:
+        return anti_join(rows, tenants, ["tenant"])
+    return rows.where(~F.col("tenant").isin(names))
 
 
 def _site_feeds(
@@ -208,14 +217,14 @@ def _site_feeds(
 
 
 def _summary(
-    reports: Mapping[str, DataFrame], planned: list[_Feed], endpoints: list[str], period: Period
+    reports: Mapping[str, DataFrame], tallies: list[DataFrame], endpoints: list[str], period: Period
 ) -> DataFrame:
     tenants = stack(rows.select("tenant") for rows in reports.values()).distinct()
     calls = tenants.withColumns(
         {"endpoint": F.explode(F.lit(endpoints)), "refusal": F.lit(None).cast("int")}
     )
     counts = (
-        stack([calls, *[feed.tallies() for feed in planned]])
+        stack([calls, *tallies])
         .groupBy("tenant", "endpoint")
         .agg((F.count("refusal") == 0).alias("ok"), F.count("record").alias("records"))
     )

@@ -2,6 +2,9 @@
 
 Both sides are stacked and aggregated on what identifies an upload. That is a full outer join in
 which copies and retries are combined before the shuffle.
+
+Each job counts the rows in ``landed`` as part of the reports, and the results in ``recorded`` as
+posted.
 """
 
 from __future__ import annotations
@@ -15,15 +18,16 @@ from pyspark.sql import functions as F
 from tramita.config import DEFAULT_RUN_DATE
 from tramita.functions.dates import Period, stamp
 from tramita.functions.identifiers import worker_key
-from tramita.operators.shaping import keep_values, stack, with_constants
+from tramita.operators.joins import lookup_join
+from tramita.operators.shaping import keep_values, stack, with_computed, with_constants
+from tramita.plans.landing.reports import read_report
 from tramita.plans.portal.documents import DOCUMENT_ENDPOINTS, read_documents
 from tramita.plans.portal.feeds import is_enrolled
 from tramita.plans.results.posts import read_portal_results
 from tramita.sources.store import Store, Table
-from tramita.sources.tables import read_table
 
 DOCUMENT_KEY = ("tenant", "endpoint", "worker_key", "doc_name", "doc_date")
-SITE_UPLOAD_KEY = ("tenant", "endpoint", "instalacion", "cecos", "worker_key", "nombre_archivo")
+SITE_UPLOAD_KEY = ("tenant", "endpoint", "instalacion", "cecos", "worker_key")
 
 PENDING_UPLOADS = Table(
     "pending",
@@ -34,7 +38,7 @@ PENDING_UPLOADS = Table(
 PENDING_SITE_UPLOADS = Table(
     "pending_for_sites",
     "tenant string, endpoint string, instalacion string, cecos string, worker_key string, "
-    "nombre_archivo string, failures bigint, last_tried timestamp_ntz",
+    "nombre_archivo string, undated boolean, failures bigint, last_tried timestamp_ntz",
     ("tenant", "endpoint"),
 )
 
@@ -84,6 +88,8 @@ def portal_uploads_pending(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
+    landed: str | None = None,
+    recorded: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Write the list of last month's documents that no portal has confirmed, to upload again.
@@ -92,8 +98,8 @@ def portal_uploads_pending(
     or a name can't be matched to any result and always stays on the list.
     """
     period = Period.month_before(run_date)
-    due = document_uploads(read_documents(spark, data_dir, period=period))
-    attempts = document_attempts(read_portal_results(spark, data_dir, period))
+    due = document_uploads(read_documents(spark, data_dir, period=period, landed=landed))
+    attempts = document_attempts(read_portal_results(spark, data_dir, period, recorded))
     return Store(spark, output).publish(PENDING_UPLOADS, unconfirmed(due, attempts, DOCUMENT_KEY))
 
 
@@ -102,48 +108,61 @@ def site_uploads_pending(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
+    landed: str | None = None,
+    recorded: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Write last month's attendance books, payslips and transfer proofs that are unconfirmed.
 
     Payslips are due per rostered site and cost centre, a book per enrolled worker there, and a
     proof per transfer file logged in the month. A result matches if it refers to a day of the month
-    and names the same, with null equal to null.
+    and names the same site and cost centre, with null equal to null, and for a book the same
+    worker. File names play no part, because the robots seldom post the report's.
+
+    No result can match a worker without a rut, or a proof that is ``undated`` for want of a
+    readable log time. These stay on the list until the report is mended.
     """
-    period = Period.month_before(run_date)
-    roster = read_table(spark, data_dir, "roster_report")
-    transfers = read_table(spark, data_dir, "transfer_report")
-    flog, endpoint = F.col("flog"), F.col("endpoint")
-    logged = transfers.where(period.holds_text(flog) & stamp(flog).isNotNull())
+    period, endpoint = Period.month_before(run_date), F.col("endpoint")
+    roster = read_report(spark, data_dir, "roster_report", landed)
+    transfers = read_report(spark, data_dir, "transfer_report", landed)
+    proofs = with_computed(transfers, undated=stamp(F.col("flog")).isNull()).where(
+        F.col("undated") | period.holds_text(F.col("flog"))
+    )
     by_endpoint = {
         "asistencia": roster.where(is_enrolled()).withColumn("worker_key", worker_key("rut")),
         "liquidaciones": roster,
-        "transferencias": logged.withColumnRenamed("codcecoscr", "cecos"),
+        "transferencias": proofs.withColumnRenamed("codcecoscr", "cecos"),
     }
     due = stack(with_constants(rows, {"endpoint": name}) for name, rows in by_endpoint.items())
-    results = read_portal_results(spark, data_dir, period)
-    attempts = keep_values(results, "endpoint", by_endpoint).select(
-        F.col("cliente").alias("tenant"),
-        "endpoint",
-        "instalacion",
-        "cecos",
-        F.when(endpoint == "asistencia", worker_key("rut")).alias("worker_key"),
-        F.when(endpoint == "transferencias", F.col("nombre_archivo")).alias("nombre_archivo"),
-        "fecha_carga",
-        "success",
+    due = due.select(*SITE_UPLOAD_KEY, "nombre_archivo", "undated").fillna(False).distinct()
+    tried = (
+        keep_values(read_portal_results(spark, data_dir, period, recorded), "endpoint", by_endpoint)
+        .withColumnRenamed("cliente", "tenant")
+        .withColumn("worker_key", F.when(endpoint == "asistencia", worker_key("rut")))
+        .where((endpoint != "asistencia") | F.isnotnull("worker_key"))
+        .groupBy(*SITE_UPLOAD_KEY, F.lit(False).alias("undated"))
+        .agg(
+            F.bool_or("success").alias("confirmed"),
+            F.count("*").alias("failures"),
+            F.max("fecha_carga").alias("last_tried"),
+        )
     )
-    pending = unconfirmed(due, attempts, SITE_UPLOAD_KEY)
+    outcomes = lookup_join(due, tried, [*SITE_UPLOAD_KEY, "undated"], "left", null_safe=True)
+    pending = outcomes.fillna({"confirmed": False, "failures": 0}).where(~F.col("confirmed"))
     return Store(spark, output).publish(PENDING_SITE_UPLOADS, pending)
 
 
-def unexpected_portal_successes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unexpected_portal_successes(
+    spark: SparkSession, data_dir: str, *, landed: str | None = None, recorded: str | None = None
+) -> DataFrame:
     """Confirmed uploads that the reports don't account for, which a tenant's audit would find.
 
     ``problem`` is ``no_document`` if no report has such a document, or ``uploaded_again`` if it was
     confirmed on several days, so that the portal holds it more than once.
     """
-    documents = document_uploads(read_documents(spark, data_dir))
-    successes = document_attempts(read_portal_results(spark, data_dir)).where("success")
+    documents = document_uploads(read_documents(spark, data_dir, landed=landed))
+    results = read_portal_results(spark, data_dir, recorded=recorded)
+    successes = document_attempts(results).where("success")
     problem = F.when(F.col("documents") == 0, "no_document").when(
         F.datediff("last_confirmed", "first_confirmed") > 0, "uploaded_again"
     )

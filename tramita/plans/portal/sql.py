@@ -152,7 +152,9 @@ roster_report AS (
     FROM main.roster_report o WHERE NOT EXISTS (
         SELECT 1 FROM relisted n WHERE n.tenant = o.tenant AND n.instalacion = o.instalacion
             AND n.worker = {worker_key("o.rut")})
-    UNION ALL SELECT tenant, rut, cliente, instalacion, cecos, faceid_enrolado FROM relisted)
+    UNION ALL SELECT tenant, rut, cliente, instalacion, cecos, faceid_enrolado FROM relisted
+    UNION ALL SELECT tenant, rut, cliente, instalacion, cecos, faceid_enrolado FROM landed
+    WHERE report = 'asistencia' AND ({worker_key("rut")} IS NULL OR instalacion IS NULL))
 FROM ({MONTHLY_PORTAL_RUN})
 """
 
@@ -180,17 +182,17 @@ SITE_UPLOADS_PENDING = f"""
 SELECT d.*, count(r.post_id) AS failures, max(r.fecha_carga) AS last_tried
 FROM (
     SELECT tenant, 'asistencia' AS endpoint, instalacion, cecos, {worker_key("rut")} AS worker_key,
-        NULL::VARCHAR AS nombre_archivo
+        NULL::VARCHAR AS nombre_archivo, false AS undated
     FROM roster_report WHERE faceid_enrolado = 'SI'
-    UNION SELECT tenant, 'liquidaciones', instalacion, cecos, NULL, NULL FROM roster_report
-    UNION SELECT tenant, 'transferencias', instalacion, codcecoscr, NULL, nombre_archivo
-    FROM transfer_report WHERE {month_of(stamp("flog"))} = DATE '2025-09-01') d
+    UNION SELECT tenant, 'liquidaciones', instalacion, cecos, NULL, NULL, false FROM roster_report
+    UNION SELECT tenant, 'transferencias', instalacion, codcecoscr, NULL, nombre_archivo,
+        {stamp("flog")} IS NULL AS undated
+    FROM transfer_report WHERE undated OR {month_of(stamp("flog"))} = DATE '2025-09-01') d
 LEFT JOIN ({POSTED_UPLOADS}) r
-    ON r.cliente = d.tenant AND r.endpoint = d.endpoint
+    ON r.cliente = d.tenant AND r.endpoint = d.endpoint AND NOT d.undated
     AND {month_of("r.fecha_referencia")} = DATE '2025-09-01'
     AND r.instalacion IS NOT DISTINCT FROM d.instalacion AND r.cecos IS NOT DISTINCT FROM d.cecos
-    AND (d.endpoint <> 'asistencia' OR {worker_key("r.rut")} IS NOT DISTINCT FROM d.worker_key)
-    AND (d.endpoint <> 'transferencias' OR r.nombre_archivo IS NOT DISTINCT FROM d.nombre_archivo)
+    AND (d.endpoint <> 'asistencia' OR {worker_key("r.rut")} = d.worker_key)
 GROUP BY ALL HAVING count(*) FILTER (r.success) = 0
 """
 

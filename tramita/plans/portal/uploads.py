@@ -41,13 +41,15 @@ def is_outage(results: Column, failures: Column) -> Column:
     return (results >= OUTAGE_MIN_RESULTS) & (2 * failures > results)
 
 
-def portal_outcome_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def portal_outcome_rollup(
+    spark: SparkSession, data_dir: str, *, recorded: str | None = None
+) -> DataFrame:
     """Upload success per portal, tenant and endpoint, with subtotals and a grand total.
 
     ``depth`` is the number of those three columns that a row is broken down by.
     """
     levels = ["dominio", "cliente", "endpoint"]
-    results = read_portal_results(spark, data_dir)
+    results = read_portal_results(spark, data_dir, recorded=recorded)
     # One row per worker first, since the rollup repeats its input once per level.
     per_worker = results.groupBy(*levels, worker_key("rut").alias("worker_key")).agg(
         F.count("*").alias("results"), F.count_if("success").alias("successes")
@@ -90,7 +92,12 @@ def read_upload_status(store: Store) -> DataFrame:
 
 
 def portal_status_upsert(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, loads: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files: str | None = None,
+    output: str | None = None,
+    loads: int = 2,
 ) -> DataFrame:
     """Bring the stored outcome of each portal upload up to date from the posted results.
 
@@ -98,7 +105,7 @@ def portal_status_upsert(
     catching up on a long backlog doesn't hang on a single commit.
     """
     store = Store(spark, output)
-    posts = read_posts(spark, data_dir, [PORTAL_ROUTE])
+    posts = read_posts(spark, data_dir, [PORTAL_ROUTE], files)
     day = F.col("received_at").cast("date")
     days = sorted(row[0] for row in posts.select(day).distinct().collect())
     per_load = max(1, math.ceil(len(days) / loads))

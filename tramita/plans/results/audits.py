@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramita.functions.text import message_pattern
-from tramita.operators.joins import lookup_join
+from tramita.operators.joins import join_back
 from tramita.plans.results.ledger import RETRY_SECONDS, read_attempts
 
 FILING = ["flow", "ledger_key"]
@@ -19,17 +19,14 @@ def double_filings(spark: SparkSession, data_dir: str, *, ledger: str | None = N
     """
     attempts = read_attempts(spark, data_dir, ledger).select(*FILING, "fecha_carga", "success")
     settled = F.col("first_success") + F.expr(f"INTERVAL {RETRY_SECONDS} SECONDS")
-    refiled = (
-        attempts.groupBy(FILING)
-        .agg(
-            F.min(F.when(F.col("success"), F.col("fecha_carga"))).alias("first_success"),
-            F.max("fecha_carga").alias("last_load"),
-        )
-        .where(F.col("last_load") > settled)
+    summary = attempts.groupBy(FILING).agg(
+        F.count("*").alias("n_rows"),
+        F.min(F.when(F.col("success"), F.col("fecha_carga"))).alias("first_success"),
+        F.max("fecha_carga").alias("last_load"),
     )
     filing = [*FILING, "first_success", "last_load"]
     return (
-        lookup_join(attempts, refiled, FILING)
+        join_back(attempts, summary, FILING, keep=F.col("last_load") > settled)
         .where(F.col("fecha_carga") > settled)
         .groupBy(*filing, "fecha_carga")
         .agg(F.bool_or("success").alias("success"))
@@ -45,9 +42,11 @@ def filing_error_patterns(
     """The authority's failure messages by pattern, and how many filings each leaves unresolved."""
     attempts = read_attempts(spark, data_dir, ledger)
     failures = attempts.where(~F.col("success")).select(*FILING, "detalle", "last_copy", "copies")
-    resolved = attempts.where("success").select(*FILING, F.lit(True).alias("resolved")).distinct()
+    summary = attempts.groupBy(FILING).agg(
+        F.count_if(~F.col("success")).alias("n_rows"), F.bool_or("success").alias("resolved")
+    )
     return (
-        lookup_join(failures, resolved, FILING, "left")
+        join_back(failures, summary, FILING, keep=F.col("n_rows") > 0)
         .withColumn("pattern", message_pattern("detalle"))
         .groupBy(*FILING, "pattern", "resolved")
         .agg(F.sum("copies").alias("failures"), F.max("last_copy").alias("last_seen"))
@@ -55,7 +54,7 @@ def filing_error_patterns(
         .agg(
             F.sum("failures").alias("failures"),
             F.count("*").alias("filings"),
-            F.count_if(F.col("resolved").isNull()).alias("unresolved"),
+            F.count_if(~F.col("resolved")).alias("unresolved"),
             F.max("last_seen").alias("last_seen"),
         )
     )

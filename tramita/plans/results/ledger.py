@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from tramita.functions.identifiers import ledger_id, ledger_key
 from tramita.functions.text import trim
 from tramita.functions.values import is_success
-from tramita.operators.shaping import empty_frame, stack, with_computed
+from tramita.operators.shaping import empty_frame, keep_values, stack, with_computed
 from tramita.operators.timelines import merge_sessions
-from tramita.sources.files import Folder
+from tramita.plans.results.posts import AUTHORITY_ROUTES, ledger_rows, read_posts, with_verdict
+from tramita.sources.files import Folder, source_file
 from tramita.sources.schemas import SCHEMAS
-from tramita.sources.store import Store, Table
+from tramita.sources.store import FILES_TAKEN, Store, Table
 from tramita.sources.tables import read_checked, table_path
 
 log = logging.getLogger(__name__)
@@ -64,23 +66,31 @@ class Ledger:
                     raise FileNotFoundError(f"there is no ledger at {part.path}")
                 log.warning("there is no ledger at %s yet; treating it as empty", part.path)
         if history.exists():
-            return cls(read_checked(spark, data_dir, "filing_ledger"), store)
-        return cls(empty_frame(spark, SCHEMAS["filing_ledger"]), store)
+            rows, file = read_checked(spark, data_dir, "filing_ledger"), source_file()
+        else:
+            rows, file = empty_frame(spark, SCHEMAS["filing_ledger"]), F.lit("")
+        return cls(rows.withColumn("file", file), store)
 
     def rows(self) -> DataFrame:
-        """The whole ledger. A compaction stands in for everything that came before it."""
-        compactions = self.store.loads(COMPACTED)
-        since = compactions[-1].number if compactions else 0
-        parts = [compactions[-1].read(COMPACTED) if compactions else _as_singles(self.history)]
-        if self.store.loads(APPENDED):
-            parts.append(_as_singles(self.store.read_all(APPENDED, after=since)))
+        """The whole ledger, with the ``file`` of each row.
+
+        A compaction stands in for the loads before it and the input files that it took in. Input
+        files that were added or rewritten since are still read.
+        """
+        compactions = self.store.loads(COMPACTED)[-1:]
+        since = compactions[0].number if compactions else 0
+        parts = [_as_singles(self.store.not_taken(self.history))]
+        parts += [load.read(COMPACTED).select("*", source_file()) for load in compactions]
+        if any(load.number > since for load in self.store.loads(APPENDED)):
+            appended = self.store.read_all(APPENDED, after=since)
+            parts.append(_as_singles(appended.select("*", source_file())))
         return stack(parts)
 
 
 def _as_singles(rows: DataFrame) -> DataFrame:
     """Ledger rows in the columns of a compacted ledger, each standing for itself alone."""
     copies = F.lit(1).cast("long").alias("copies")
-    return rows.select(*LEDGER_COLUMNS, F.col("fecha_carga").alias("last_copy"), copies)
+    return rows.select(*LEDGER_COLUMNS, F.col("fecha_carga").alias("last_copy"), copies, "file")
 
 
 def attempts(ledger: DataFrame) -> DataFrame:
@@ -95,6 +105,18 @@ def read_attempts(spark: SparkSession, data_dir: str, ledger: str | None = None)
     return attempts(Ledger.open(spark, data_dir, ledger).rows())
 
 
+def read_attempts_with_posted(
+    spark: SparkSession,
+    data_dir: str,
+    ledger: str | None = None,
+    flows: Sequence[str] = AUTHORITY_ROUTES,
+) -> DataFrame:
+    """The attempts of some flows, with the accepted posts' results even if recorded too."""
+    posted = ledger_rows(with_verdict(read_posts(spark, data_dir, flows), flows))
+    known = keep_values(Ledger.open(spark, data_dir, ledger).rows(), "flow", flows)
+    return attempts(stack([known, posted]))
+
+
 def filed_ids(ledger: DataFrame) -> DataFrame:
     """The distinct ``flow`` and ``filing_id`` with a success. A later failure doesn't undo one."""
     successes = attempts(ledger).where("success")
@@ -115,7 +137,8 @@ def compact_filing_ledger(
 
     ``copies`` says how many rows each stands for. The previous ledger is left in place and stays
     the one that is read until the new one is complete. From then on, jobs that are given this
-    ``ledger`` no longer look at the input table.
+    ``ledger`` skip the input files that it took in. If such a file is rewritten it is read again,
+    which can inflate ``copies`` but never hides a success.
     """
     book = Ledger.open(spark, data_dir, ledger)
     attempt = ["flow", "ledger_key", "fecha_contrato", "estado", "detalle"]
@@ -129,9 +152,9 @@ def compact_filing_ledger(
         )
         kept = {"copies": F.sum, "id": F.min, "rut": F.min}
         compacted = merge_sessions(rows, attempt, RETRY_SECONDS, kept)
-        load.write(
-            {COMPACTED: compacted.withColumnsRenamed({"start": "fecha_carga", "end": "last_copy"})}
-        )
+        renamed = compacted.withColumnsRenamed({"start": "fecha_carga", "end": "last_copy"})
+        files = book.store.not_taken(book.history).select("file").distinct()
+        load.write({COMPACTED: renamed, FILES_TAKEN: files})
         report = load.read(COMPACTED).agg(
             F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_before"),
             F.count("*").alias("rows_after"),

@@ -14,11 +14,22 @@ from pyspark.sql import functions as F
 from tramita.functions.dates import Period, date_or_time, strict_date
 from tramita.functions.identifiers import ledger_id, upload_id
 from tramita.functions.values import choose, is_success
-from tramita.operators.shaping import keep_values
+from tramita.operators.joins import anti_join
+from tramita.operators.shaping import keep_values, stack
+from tramita.sources.json_files import read_post_files
+from tramita.sources.store import Store, Table
 from tramita.sources.tables import read_table
 
 ACCEPTED = "accepted"
 
+PORTAL_RESULTS = Table(
+    "portal_results",
+    "id string, cliente string, dominio string, endpoint string, rut string, instalacion string, "
+    "cecos string, tipo_documento string, nombre_documento string, "
+    "fecha_referencia timestamp_ntz, nombre_archivo string, estado string, detalle string, "
+    "fecha_carga timestamp_ntz, post_id bigint, pos int",
+)
+
 
 @dataclass(frozen=True)
 class Route:
@@ -53,10 +64,17 @@ ROUTES = {
 
 
 def read_posts(
-    spark: SparkSession, data_dir: str, routes: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    routes: Sequence[str] | None = None,
+    files: str | None = None,
 ) -> DataFrame:
-    """The posts to some routes, or all posts. A post that was delivered twice is there twice."""
-    return keep_values(read_table(spark, data_dir, "result_posts"), "route", routes)
+    """The posts to some routes, or all, from the input table or from the JSON files below a folder.
+
+    A post that was delivered twice is there twice.
+    """
+    posts = read_post_files(spark, files) if files else read_table(spark, data_dir, "result_posts")
+    return keep_values(posts, "route", routes)
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -132,19 +150,29 @@ def portal_results(judged: DataFrame) -> DataFrame:
 
 
 def read_portal_results(
-    spark: SparkSession, data_dir: str, period: Period | None = None
+    spark: SparkSession, data_dir: str, period: Period | None = None, recorded: str | None = None
 ) -> DataFrame:
-    """The results of the accepted portal posts, each post taken once.
+    """The results of the accepted portal posts and those ``recorded`` in a folder, each post once.
 
     With ``period``, only the results that refer to one of its days.
     """
     posts = read_posts(spark, data_dir, [PORTAL_ROUTE])
-    if period is None:
-        return portal_results(with_verdict(distinct_posts(posts), [PORTAL_ROUTE]))
-    # Most posts are about other months altogether, and are dropped before the shuffle.
-    posts = distinct_posts(posts.where(F.exists("datos.fecha_referencia", period.holds)))
-    results = portal_results(with_verdict(posts, [PORTAL_ROUTE]))
-    return results.where(period.holds(F.col("fecha_referencia")))
+    if period:
+        # Most posts are about other months altogether, and are dropped before the shuffle.
+        posts = posts.where(F.exists("datos.fecha_referencia", period.holds))
+    results = portal_results(with_verdict(distinct_posts(posts), [PORTAL_ROUTE]))
+    if recorded:
+        results = stack([results, anti_join(read_recorded(spark, recorded), posts, ["post_id"])])
+    return results.where(period.holds(F.col("fecha_referencia"))) if period else results
+
+
+def read_recorded(spark: SparkSession, folder: str) -> DataFrame:
+    """The results that ``record_portal_results`` has stored, and whether each is a success."""
+    store = Store(spark, folder)
+    if not store.loads():
+        raise FileNotFoundError(f"nothing has been recorded in {folder}")
+    success = is_success(F.col("estado"), F.col("detalle"))
+    return store.read_all(PORTAL_RESULTS).withColumn("success", success)
 
 
 def _accepted_results(judged: DataFrame, routes: Sequence[str]) -> DataFrame:

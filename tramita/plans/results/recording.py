@@ -19,6 +19,7 @@ from tramita.operators.shaping import keep_values, require_known
 from tramita.plans.results.ledger import APPENDED
 from tramita.plans.results.posts import (
     AUTHORITY_ROUTES,
+    PORTAL_RESULTS,
     PORTAL_ROUTE,
     ROUTES,
     distinct_posts,
@@ -28,20 +29,12 @@ from tramita.plans.results.posts import (
     read_posts,
     with_verdict,
 )
-from tramita.sources.json_files import read_post_files
 from tramita.sources.schemas import POSTED_RESULT
 from tramita.sources.scratch import cached
 from tramita.sources.store import Load, Store, Table
 
 log = logging.getLogger(__name__)
 
-PORTAL_RESULTS = Table(
-    "portal_results",
-    "id string, cliente string, dominio string, endpoint string, rut string, instalacion string, "
-    "cecos string, tipo_documento string, nombre_documento string, "
-    "fecha_referencia timestamp_ntz, nombre_archivo string, estado string, detalle string, "
-    "fecha_carga timestamp_ntz",
-)
 RECEIPTS = Table(
     "receipts",
     "post_id bigint, route string, verdict string, results int, rows_inserted int, "
@@ -110,10 +103,6 @@ def _insertions(judged: DataFrame) -> DataFrame:
     )
 
 
-def _posted(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
-    return read_post_files(spark, files) if files else read_posts(spark, data_dir)
-
-
 def _record_flow(posts: DataFrame, flow: str, ledger: str | None) -> DataFrame:
     load = record_posts(Store(posts.sparkSession, ledger), posts, [flow])
     return load.read(APPENDED).drop("post_id", "pos", "flow")
@@ -123,29 +112,30 @@ def record_hire_results(
     spark: SparkSession, data_dir: str, *, files: str | None = None, ledger: str | None = None
 ) -> DataFrame:
     """Append the valid posts of hire results to the hire ledger, and return the new rows."""
-    return _record_flow(_posted(spark, data_dir, files), "alta", ledger)
+    return _record_flow(read_posts(spark, data_dir, files=files), "alta", ledger)
 
 
 def record_annex_results(
     spark: SparkSession, data_dir: str, *, files: str | None = None, ledger: str | None = None
 ) -> DataFrame:
     """Append the valid posts of annex results to the annex ledger, and return the new rows."""
-    return _record_flow(_posted(spark, data_dir, files), "anexo", ledger)
+    return _record_flow(read_posts(spark, data_dir, files=files), "anexo", ledger)
 
 
 def record_termination_results(
     spark: SparkSession, data_dir: str, *, files: str | None = None, ledger: str | None = None
 ) -> DataFrame:
     """Append the valid posts of termination results to their ledger, and return the new rows."""
-    return _record_flow(_posted(spark, data_dir, files), "baja", ledger)
+    return _record_flow(read_posts(spark, data_dir, files=files), "baja", ledger)
 
 
 def record_portal_results(
     spark: SparkSession, data_dir: str, *, files: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Append the valid posts of upload results to the portal result table; return the new rows."""
-    load = record_posts(Store(spark, output), _posted(spark, data_dir, files), [PORTAL_ROUTE])
-    return load.read(PORTAL_RESULTS)
+    posts = read_posts(spark, data_dir, files=files)
+    load = record_posts(Store(spark, output), posts, [PORTAL_ROUTE])
+    return load.read(PORTAL_RESULTS).drop("post_id", "pos")
 
 
 def result_post_verdicts(
@@ -155,7 +145,7 @@ def result_post_verdicts(
 
     Refused posts are quarantined in ``output``. Nothing is recorded, so no receipts are stored.
     """
-    judged = with_verdict(_posted(spark, data_dir, files))
+    judged = with_verdict(read_posts(spark, data_dir, files=files))
     # Only a refused post's content is kept, so the others' needn't go through the shuffle.
     judged = judged.withColumn("datos", F.when(~is_accepted(), F.col("datos")))
     with Store(spark, output).new_load() as load, cached(distinct_posts(judged)) as posts:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramita.operators.upsert import KeyedTable
-from tramita.plans.results.ledger import attempts
+from tramita.plans.results.ledger import Ledger, attempts
 from tramita.plans.results.posts import AUTHORITY_ROUTES, ledger_rows, read_posts, with_verdict
 from tramita.sources.store import Store, Table
-from tramita.sources.tables import read_table
 
 FILING_STATUS = KeyedTable(
     Table(
@@ -29,11 +28,15 @@ FILING_STATUS = KeyedTable(
 )
 
 
-def merge_filing_status(store: Store, rows: DataFrame, posted: bool = True) -> None:
-    """Merge ledger rows into the status table. Merging the same rows again changes nothing."""
+def merge_filing_status(store: Store, rows: DataFrame) -> None:
+    """Merge posted ledger rows into the status table. Merging the same again changes nothing."""
+    FILING_STATUS.merge(store, _changes(rows, posted=True))
+
+
+def _changes(rows: DataFrame, posted: bool) -> DataFrame:
     # Keys end in their date, and new results mostly concern recent months.
     month = F.regexp_extract("ledger_key", r"_(\d{4}-\d\d)-\d\d\z", 1)
-    changes = attempts(rows).withColumns(
+    return attempts(rows).withColumns(
         {
             "month": month,
             "first_load": F.col("fecha_carga"),
@@ -43,7 +46,6 @@ def merge_filing_status(store: Store, rows: DataFrame, posted: bool = True) -> N
             "posted": F.lit(posted),
         }
     )
-    FILING_STATUS.merge(store, changes)
 
 
 def read_filing_status(store: Store) -> DataFrame:
@@ -61,12 +63,12 @@ def read_filing_status(store: Store) -> DataFrame:
 
 
 def filing_status_upsert(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, ledger: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Merge accepted results into the status table, which a first run builds from the ledger."""
+    """Merge accepted results into the status table, after the ledger's files that are new to it."""
     store = Store(spark, output)
-    if not store.loads(FILING_STATUS.table):
-        merge_filing_status(store, read_table(spark, data_dir, "filing_ledger"), posted=False)
+    known = Ledger.open(spark, data_dir, ledger).rows()
+    FILING_STATUS.merge_new_files(store, _changes(known, posted=False))
     posts = read_posts(spark, data_dir, AUTHORITY_ROUTES)
     merge_filing_status(store, ledger_rows(with_verdict(posts, AUTHORITY_ROUTES)))
     return read_filing_status(store)

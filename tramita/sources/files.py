@@ -22,6 +22,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", str(path))
 
 
+def source_file() -> Column:
+    """The ``file`` that a row is read from. One that is rewritten counts as another."""
+    written = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", written).alias("file")
+
+
 class Folder:
     """A path on the Hadoop file system that its scheme names."""
 
@@ -56,8 +62,13 @@ class Folder:
     def find(self, *patterns: str) -> list[list[str]]:
         """The entries below this folder that match one pattern per level, as lists of names."""
         glob = Folder(self.spark, "/".join([escape_glob(self.path), *patterns]))
-        entries = self._files.globStatus(glob._path) or []
-        return [entry.getPath().toString().split("/")[-len(patterns) :] for entry in entries]
+        entries = self._files.globStatus(glob._path)
+        if not entries:
+            return []
+        # Joined in the JVM, since fetching the paths one by one costs several calls for each.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.split("/")[-len(patterns) :] for path in joined.split("\0")]
 
     def relative(self, path: Column) -> Column:
         """The part of a file's full path that lies below this folder."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tramita.operators.shaping import normalize_columns
+from tramita.operators.shaping import empty_frame, normalize_columns, require_columns
+from tramita.sources.files import Folder, escape_glob
 from tramita.sources.schemas import SCHEMAS, text_schema
 
 
@@ -22,6 +25,21 @@ def read_json_report(spark: SparkSession, path: str, schema: StructType | None =
     return rows if schema is None else rows.to(schema)
 
 
+def read_report_files(
+    spark: SparkSession, folder: str, name: str, required: Iterable[str]
+) -> DataFrame:
+    """An input table from the JSON files in ``<folder>/<name>``, with the declared columns sent.
+
+    Raises unless the ``required`` ones are among them. An empty report has all its columns.
+    """
+    rows = read_json_report(spark, escape_glob(f"{folder}/{name}"))
+    if not rows.columns:
+        return empty_frame(spark, SCHEMAS[name])
+    require_columns(rows, required, name)
+    sent = set(rows.columns)
+    return rows.to(StructType([field for field in SCHEMAS[name] if field.name in sent]))
+
+
 def read_pull_files(spark: SparkSession, path: str) -> DataFrame:
     """Files laid out as ``tenant=<tenant>/report=<report>/*.json``, in the shape of pulls.
 
@@ -44,12 +62,16 @@ def read_post_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, path: str, *folders: str) -> DataFrame:
-    """Per file: an id, its folder values, its time and its text. A rewritten file gets a new id."""
+    """Per file: an id, its folder values, its time and its text.
+
+    The id follows from the file's content and its place below ``path``, so it survives when the
+    file is touched or the folder is restored elsewhere.
+    """
     schema = text_schema(["value", *folders])
     files = spark.read.schema(schema).text(path, wholetext=True, pathGlobFilter="*.json")
     written = F.col("_metadata.file_modification_time")
     return files.select(
-        F.xxhash64("_metadata.file_path", written),
+        F.xxhash64(Folder(spark, path).relative(F.col("_metadata.file_path")), "value"),
         *folders,
         written.cast("timestamp_ntz"),
         F.col("value").alias("body"),

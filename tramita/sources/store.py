@@ -61,12 +61,17 @@ class Table:
         return f"table={self.name}"
 
 
+# The input files whose rows a load has taken in, as ``source_file`` names them.
+FILES_TAKEN = Table("files_taken", "file string")
+
+
 @dataclass
 class Load:
-    """The tables of one run."""
+    """The tables of one run, or of a stream's micro-batch with the number ``batch``."""
 
     folder: Folder
     number: int
+    batch: int | None = None
 
     def folder_of(self, table: Table) -> Folder:
         """Where this load keeps a table."""
@@ -90,10 +95,13 @@ class Load:
         with _tuned_for_many_folders(rows.sparkSession):
             _save(_by_folder(rows, layout), self.folder, "parquet", layout)
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows that this load wrote to a table."""
+    def read(self, table: Table, values: Collection[str] | None = None) -> DataFrame:
+        """The rows that this load wrote to a table, or to some of its top-level partitions."""
         folder = self.folder_of(table)
-        return _read(folder, table, [folder] if folder.exists() else [])
+        if values is None:
+            return _read(folder, table, [folder] if folder.exists() else [])
+        names = [name for (name,) in folder.find("*=*") if _partition_value(name) in values]
+        return _read(folder, table, [folder / name for name in names])
 
     def _write_table(self, table: Table, rows: DataFrame) -> None:
         rows = in_order(rows, table.struct.names)
@@ -170,6 +178,13 @@ class Store:
         reader = self.spark.readStream.schema(StructType(stored + named)).options(**options)
         return in_order(reader.load(pattern, table.format), table.struct.names)
 
+    def not_taken(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``file`` no load lists as taken. The other files aren't even opened."""
+        if not self.loads(FILES_TAKEN):
+            return rows
+        taken = self.read_all(FILES_TAKEN).toArrow()["file"].to_pylist()
+        return rows.where(~F.col("file").isin(taken))
+
     def partitions(self, table: Table) -> list[tuple[str, Folder]]:
         """The value, as text, and the folder of each top-level partition, oldest load first."""
         found = self.folder.find("load=*", table.folder_name, f"{table.partition_by[0]}=*")

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from tramita.operators.shaping import in_order, require_columns
+from tramita.operators.shaping import in_order, require_columns, stack
 from tramita.sources.files import Folder, escape_glob
 from tramita.sources.schemas import SCHEMAS
 
+# By type, a value that no report holds. It stands in for a column that a file doesn't have.
+_ABSENT = {
+    "string": "'\U0010ffff absent'",
+    "date": "DATE '+99999-01-01'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '+99999-01-01 00:00:00'",
+}
+
+# An error names at most this many of the files that lack a column.
+FILES_NAMED = 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -25,18 +38,48 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_checked(
     spark: SparkSession, data_dir: str, name: str, required: Iterable[str] | None = None
 ) -> DataFrame:
-    """An input table with those declared columns that its files really have.
+    """An input table with those declared columns that any of its files has.
 
     A declared schema alone would fill a missing column with nulls, and a filing would go out
-    blank. This raises unless the ``required`` columns (by default all) are stored.
+    blank. This raises unless every file has the ``required`` columns, by default all.
     """
     path, declared = table_path(data_dir, name), SCHEMAS[name]
-    stored = spark.read.parquet(escape_glob(path))
-    require_columns(stored, declared.names if required is None else required, name)
+    required = declared.names if required is None else list(required)
+    stored = spark.read.parquet(escape_glob(path), mergeSchema=True)
+    require_columns(stored, required, name)
+    if not Folder(spark, path).is_file():
+        _require_in_every_file(spark, path, [declared[column] for column in required])
     present = set(stored.columns)
     return _read(spark, path, StructType([field for field in declared if field.name in present]))
 
 
+def _require_in_every_file(spark: SparkSession, path: str, fields: Sequence[StructField]) -> None:
+    """Search the files for the values that Spark is told to put in place of a missing column.
+
+    Parquet statistics rule these out wherever the column exists, so only footers are read. Spark
+    keeps no such filter for timestamps, which therefore get a narrow scan of their own.
+    """
+    from_folder_names = spark.read.schema(StructType()).parquet(escape_glob(path)).columns
+    fields = [field for field in fields if field.name not in from_folder_names]
+    absent = {field.name: _ABSENT[field.dataType.simpleString()] for field in fields}
+
+    def lacking(group: list[StructField]) -> DataFrame:
+        schema = StructType()
+        for field in group:
+            schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent[field.name]})
+        lacks = {name: F.col(name) == F.expr(absent[name]) for name in schema.names}
+        names = F.concat_ws(", ", *(F.when(lacks[name], name) for name in lacks)).alias("names")
+        rows = spark.read.schema(schema).parquet(escape_glob(path))
+        return rows.where(reduce(or_, lacks.values())).select("_metadata.file_path", names)
+
+    times = [field for field in fields if field.dataType == TimestampNTZType()]
+    others = [field for field in fields if field not in times]
+    groups = [group for group in (others, times) if group]
+    if groups and (found := stack(map(lacking, groups)).distinct().take(FILES_NAMED)):
+        faults = (f"{file} lacks required columns: {names}" for file, names in found)
+        raise ValueError("; ".join(faults))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
     pattern = escape_glob(table_path(data_dir, name))

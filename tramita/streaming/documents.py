@@ -9,12 +9,13 @@ from tramita.functions.dates import clock_seconds, month_of
 from tramita.functions.identifiers import worker_key
 from tramita.operators.joins import balanced_join
 from tramita.operators.shaping import keep_values, stack
-from tramita.operators.upsert import unseen_rows
+from tramita.operators.upsert import SeenRows
 from tramita.plans.landing.pulls import LANDED, UNREADABLE, UNUSABLE_PULLS, land_pulls
 from tramita.plans.portal.documents import DOCUMENT_REPORTS, FOLDERS, MALFORMED_SCHEMA
 from tramita.plans.portal.feeds import attach_requirements
 from tramita.plans.portal.pending import DOCUMENT_KEY, document_attempts, document_uploads
 from tramita.plans.results.posts import PORTAL_ROUTE, portal_results, with_verdict
+from tramita.sources.scratch import materialize
 from tramita.sources.store import Load, Store, Table
 from tramita.sources.tables import read_table, stream_table
 from tramita.streaming.runner import FILES_PER_BATCH, catch_up
@@ -36,13 +37,6 @@ FILING_RECORDS = Table(
     ("month", "tenant"),
 )
 MALFORMED_ROWS = Table("quarantine", MALFORMED_SCHEMA, ("tenant",))
-# Both sides of the confirmation match: a document has a log time, a success has a post.
-SIGHTINGS = Table(
-    "sightings",
-    "tenant string, endpoint string, worker_key string, doc_name string, doc_date date, "
-    "flog timestamp_ntz, post_id bigint, confirmed_at timestamp_ntz, month date",
-    ("month",),
-)
 CONFIRMATIONS = Table(
     "confirmations",
     "tenant string, endpoint string, worker_key string, nombre_documento string, "
@@ -106,14 +100,21 @@ def stream_documents_to_file(
         report.screened(stream_table(spark, data_dir, report.table, files_per_batch))
         for report in DOCUMENT_REPORTS
     )
+    flog = F.col("flog")
+    seen = SeenRows(store, day=flog.cast("date"))
 
     def append(batch: DataFrame, load: Load) -> None:
-        flog = F.col("flog")
-        documents = batch.where(flog.isNotNull()).withColumns(
-            {"worker_key": worker_key("rut"), "month": month_of(flog)}
+        rows = materialize(batch, spark)
+        # An endpoint takes at most two types, so these sets stay tiny.
+        documents = (
+            rows.where(flog.isNotNull())
+            .groupBy("tenant", "endpoint", worker_key("rut").alias("worker_key"), "doc_name", flog)
+            .agg(F.collect_set("doc_type").alias("types"))
+            .withColumn("doc_type", F.explode("types"))
         )
-        new, _ = unseen_rows(store, FILING_RECORDS, attach_requirements(documents, catalogue))
-        load.write({FILING_RECORDS: new, MALFORMED_ROWS: batch.where(flog.isNull())})
+        records = attach_requirements(documents, catalogue).withColumn("month", month_of(flog))
+        new, _ = seen.add(records.select(FILING_RECORDS.struct.names), load.batch)
+        load.write({FILING_RECORDS: new, MALFORMED_ROWS: rows.where(flog.isNull())})
 
     catch_up(screened.drop("landed_at"), store, append)
     return store.read_all(FILING_RECORDS)
@@ -133,17 +134,17 @@ def stream_document_confirmations(
     posts = stream_table(spark, data_dir, "result_posts", files_per_batch)
     results = portal_results(with_verdict(posts, [PORTAL_ROUTE])).where("success")
     successes = document_attempts(keep_values(results, "endpoint", FOLDERS.endpoints))
+    # Both sides of the match: a document has a log time, and a success has a post.
     sightings = stack([documents, successes.withColumnRenamed("fecha_carga", "confirmed_at")])
+    seen = SeenRows(store, day=F.col("doc_date"))
 
     def append(batch: DataFrame, load: Load) -> None:
-        unseen, earlier = unseen_rows(store, SIGHTINGS, batch)
-        load.write({SIGHTINGS: unseen})
+        new, earlier = seen.add(batch, load.batch)
         # A pair is made once, by the batch that brings the later of its two halves.
-        new = load.read(SIGHTINGS)
         pairs = [_confirmations(new, stack([new, earlier])), _confirmations(earlier, new)]
         load.write({CONFIRMATIONS: stack(pairs)})
 
-    catch_up(sightings.withColumn("month", month_of(F.col("doc_date"))), store, append)
+    catch_up(sightings.select(*DOCUMENT_KEY, "flog", "post_id", "confirmed_at"), store, append)
     return store.read_all(CONFIRMATIONS)
 
 

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramita.functions.dates import month_of
-from tramita.operators.shaping import keep_values, stack
+from tramita.functions.values import is_success
+from tramita.operators.shaping import keep_values, stack, with_computed
 from tramita.operators.timelines import merge_sessions
 from tramita.operators.upsert import KeyedTable
 from tramita.plans.portal.uploads import is_outage
 from tramita.plans.results.ledger import APPENDED, attempts
-from tramita.plans.results.posts import (
-    AUTHORITY_ROUTES,
-    PORTAL_ROUTE,
-    portal_results,
-    with_verdict,
-)
+from tramita.plans.results.posts import AUTHORITY_ROUTES, PORTAL_ROUTE, is_accepted, with_verdict
 from tramita.plans.results.recording import write_results
 from tramita.sources.scratch import materialize
 from tramita.sources.store import Load, Store, Table
@@ -51,11 +47,31 @@ STUCK_FILINGS = Table(
 )
 
 
-def stream_portal_results(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    """The results of accepted portal posts as they arrive, each post taken once."""
+def stream_post_counts(
+    spark: SparkSession, data_dir: str, files_per_batch: int, *by: str
+) -> DataFrame:
+    """Each accepted portal post once, as its ``results`` and ``successes`` by some of their fields.
+
+    A post is reduced to these counts first, so its results reach no shuffle, state or window.
+    """
+
+    def outcome(result: Column) -> Column:
+        success = is_success(result["estado"], result["detalle"])
+        place = F.struct(*(result[name] for name in by))
+        return F.struct(place.alias("place"), success.alias("success"))
+
+    def counts(place: Column) -> Column:
+        there = F.filter("outcomes", lambda one: one["place"] == place)["success"]
+        results = F.size(there).alias("results")
+        successes = F.size(F.array_remove(there, False)).alias("successes")
+        return F.struct(*(place[name] for name in by), results, successes)
+
     posts = stream_table(spark, data_dir, "result_posts", files_per_batch)
-    posts = first_deliveries(keep_values(posts, "route", [PORTAL_ROUTE]), ["post_id"])
-    return portal_results(with_verdict(posts, [PORTAL_ROUTE]))
+    judged = with_verdict(keep_values(posts, "route", [PORTAL_ROUTE]), [PORTAL_ROUTE])
+    accepted = with_computed(judged.where(is_accepted()), outcomes=F.transform("datos", outcome))
+    by_place = F.transform(F.array_distinct("outcomes.place"), counts).alias("counts")
+    counted = accepted.select("post_id", "received_at", by_place)
+    return first_deliveries(counted, ["post_id"]).select("received_at", F.inline("counts"))
 
 
 def stream_results_to_ledger(
@@ -91,9 +107,10 @@ def stream_portal_error_rates(
     store = Store(spark, output)
     start = F.col("window.start")
     counts = (
-        stream_portal_results(spark, data_dir, files_per_batch)
-        .groupBy("dominio", "cliente", F.window("fecha_carga", "1 hour", "15 minutes"))
-        .agg(F.count("*").alias("results"), F.count_if(~F.col("success")).alias("failures"))
+        stream_post_counts(spark, data_dir, files_per_batch, "dominio", "cliente")
+        .withColumn("failures", F.col("results") - F.col("successes"))
+        .groupBy("dominio", "cliente", F.window("received_at", "1 hour", "15 minutes"))
+        .agg(F.sum("results").alias("results"), F.sum("failures").alias("failures"))
         .withColumns({"window_start": start, "month": month_of(start)})
     )
 
@@ -118,21 +135,15 @@ def stream_upload_sessions(
     Spark's own session windows would gather all of a tenant's posts in one task.
     """
     store = Store(spark, output)
-    results = stream_portal_results(spark, data_dir, files_per_batch)
 
     def extend(batch: DataFrame, load: Load) -> None:
-        posts = batch.groupBy("cliente", "post_id").agg(
-            F.min("fecha_carga").alias("start"),
-            F.max("fecha_carga").alias("end"),
-            F.lit(1).alias("posts"),
-            F.count("*").alias("results"),
-            F.count_if("success").alias("successes"),
-        )
+        received = F.col("received_at")
+        posts = batch.withColumns({"start": received, "end": received, "posts": F.lit(1)})
         totals = dict.fromkeys(["posts", "results", "successes"], F.sum)
         known = stack([store.read_latest(SESSIONS), posts])
         load.write({SESSIONS: merge_sessions(known, ["cliente"], SESSION_GAP_SECONDS, totals)})
 
-    catch_up(results.select("cliente", "post_id", "fecha_carga", "success"), store, extend)
+    catch_up(stream_post_counts(spark, data_dir, files_per_batch, "cliente"), store, extend)
     renamed = {"start": "session_start", "end": "session_end"}
     return store.read_latest(SESSIONS).withColumnsRenamed(renamed)
 

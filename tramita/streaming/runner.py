@@ -38,10 +38,11 @@ def catch_up(
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         mark = f"_batch-{batch_id}"
-        if store.folder.find("load=*", mark):
+        if _latest_mark(store) == mark:
             batch.write.format("noop").mode("append").save()
             return
         with store.new_load() as load:
+            load.batch = batch_id
             write(batch, load)
             (load.folder / mark).create()
 
@@ -59,6 +60,12 @@ def catch_up(
         query.stop()
 
 
+def _latest_mark(store: Store) -> str | None:
+    """Only the latest batch is ever replayed, so the search stops at the first mark."""
+    marks = (name for load in reversed(store.loads()) for (name,) in load.folder.find("_batch-*"))
+    return next(marks, None)
+
+
 def _local_settings(spark: SparkSession) -> dict[str, object]:
     context = spark.sparkContext
     if not is_local(context.master):
