@@ -12,7 +12,6 @@ from tests.awkward import MALFORMED_TIMES, AwkwardTables
 from tests.rows import NOON, attempt, folder_document, hire, post, result
 from tests.support import add_rows, assert_matches_sql, tuples, write_tables
 from tramita.jobs import JOBS
-from tramita.operators.upsert import SeenRows
 from tramita.plans.authority.filing_run import hires_to_file
 from tramita.plans.results.ledger import compact_filing_ledger
 from tramita.plans.results.recording import REFUSED_POSTS, record_hire_results
@@ -20,6 +19,7 @@ from tramita.sources.files import Folder
 from tramita.sources.schemas import SCHEMAS
 from tramita.sources.store import Store
 from tramita.streaming import documents, results, sql
+from tramita.streaming.seen import SeenRows
 
 STREAMED = ("signature_report", "folder_report", "report_pulls", "filing_ledger", "result_posts")
 

@@ -10,12 +10,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tramita.operators.joins import equi_join
 from tramita.operators.shaping import in_order
 from tramita.sources.scratch import materialize
-from tramita.sources.store import FILES_TAKEN, Load, Store, Table, partition_values
+from tramita.sources.store import Store, Table, partition_values
 
 
 @dataclass(frozen=True)
@@ -50,45 +48,11 @@ class KeyedTable:
 
     def merge_new_files(self, store: Store, rows: DataFrame) -> None:
         """Merge the rows of each ``file`` that no earlier merge has taken in."""
-        new = store.not_taken(rows)
+        new = store.not_taken(self.table, rows)
         with store.new_load() as load:
             files = new.select("file").distinct()
-            load.write({self.table: self.merged(store, new), FILES_TAKEN: files})
+            load.write({self.table: self.merged(store, new), self.table.sources: files})
 
     def read(self, store: Store) -> DataFrame:
         """The table after all merges so far."""
         return store.read_current(self.table)
-
-
-class SeenRows:
-    """The distinct rows that a stream's batches have brought, kept by week beside its loads.
-
-    A batch looks only at the weeks, days and tenants that it has rows for, so its cost doesn't grow
-    with the number of batches before it. Rows carry their batch's number: what an unfinished
-    attempt left behind is ignored when that batch is replayed, and is then merely there twice.
-    """
-
-    def __init__(self, store: Store, day: Column):
-        self.store, self.day = store, day
-        self.index = Load(store.folder / "_seen", number=0)
-
-    def add(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """The distinct new rows, with null equal to null, and the earlier ones of their days."""
-        new, earlier = materialize(rows.distinct(), self.store.spark), None
-        table = Table("rows", self._labelled(new, batch).schema, ("week",))
-        if self.index.folder_of(table).exists():
-            earlier = self._earlier(table, self._labelled(new, batch), batch).select(rows.columns)
-            new = materialize(equi_join(new, earlier, rows.columns, "left_anti", null_safe=True))
-        self.index.write({table: self._labelled(new, batch)})
-        return new, new.limit(0) if earlier is None else earlier.distinct()
-
-    def _labelled(self, rows: DataFrame, batch: int) -> DataFrame:
-        week = F.trunc(self.day, "week")
-        return rows.withColumns({"batch": F.lit(batch).cast("long"), "day": self.day, "week": week})
-
-    def _earlier(self, table: Table, labelled: DataFrame, batch: int) -> DataFrame:
-        names = (F.collect_set(F.col(name).cast("string")) for name in ("week", "day", "tenant"))
-        weeks, days, tenants = labelled.agg(*names).first()
-        stored = self.index.read(table, weeks).where(F.col("batch") < batch)
-        on_days = F.col("day").isin([F.lit(day).cast("date") for day in days])
-        return stored.where(on_days & F.col("tenant").isin(tenants))

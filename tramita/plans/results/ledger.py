@@ -17,7 +17,7 @@ from tramita.operators.timelines import merge_sessions
 from tramita.plans.results.posts import AUTHORITY_ROUTES, ledger_rows, read_posts, with_verdict
 from tramita.sources.files import Folder, source_file
 from tramita.sources.schemas import SCHEMAS
-from tramita.sources.store import FILES_TAKEN, Store, Table
+from tramita.sources.store import Store, Table
 from tramita.sources.tables import read_checked, table_path
 
 log = logging.getLogger(__name__)
@@ -79,7 +79,7 @@ class Ledger:
         """
         compactions = self.store.loads(COMPACTED)[-1:]
         since = compactions[0].number if compactions else 0
-        parts = [_as_singles(self.store.not_taken(self.history))]
+        parts = [_as_singles(self.store.not_taken(COMPACTED, self.history))]
         parts += [load.read(COMPACTED).select("*", source_file()) for load in compactions]
         if any(load.number > since for load in self.store.loads(APPENDED)):
             appended = self.store.read_all(APPENDED, after=since)
@@ -153,8 +153,8 @@ def compact_filing_ledger(
         kept = {"copies": F.sum, "id": F.min, "rut": F.min}
         compacted = merge_sessions(rows, attempt, RETRY_SECONDS, kept)
         renamed = compacted.withColumnsRenamed({"start": "fecha_carga", "end": "last_copy"})
-        files = book.store.not_taken(book.history).select("file").distinct()
-        load.write({COMPACTED: renamed, FILES_TAKEN: files})
+        files = book.store.not_taken(COMPACTED, book.history).select("file").distinct()
+        load.write({COMPACTED: renamed, COMPACTED.sources: files})
         report = load.read(COMPACTED).agg(
             F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_before"),
             F.count("*").alias("rows_after"),

@@ -60,9 +60,10 @@ class Table:
         """The name of the table's folder in a load."""
         return f"table={self.name}"
 
-
-# The input files whose rows a load has taken in, as ``source_file`` names them.
-FILES_TAKEN = Table("files_taken", "file string")
+    @property
+    def sources(self) -> Table:
+        """Where loads list the input files that this table has taken in, by ``source_file``."""
+        return Table(f"{self.name}_sources", "file string")
 
 
 @dataclass
@@ -178,11 +179,11 @@ class Store:
         reader = self.spark.readStream.schema(StructType(stored + named)).options(**options)
         return in_order(reader.load(pattern, table.format), table.struct.names)
 
-    def not_taken(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``file`` no load lists as taken. The other files aren't even opened."""
-        if not self.loads(FILES_TAKEN):
+    def not_taken(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows whose ``file`` isn't among a table's sources. The others aren't even opened."""
+        if not self.loads(table.sources):
             return rows
-        taken = self.read_all(FILES_TAKEN).toArrow()["file"].to_pylist()
+        taken = self.read_all(table.sources).toArrow()["file"].to_pylist()
         return rows.where(~F.col("file").isin(taken))
 
     def partitions(self, table: Table) -> list[tuple[str, Folder]]:

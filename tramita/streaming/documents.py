@@ -9,7 +9,6 @@ from tramita.functions.dates import clock_seconds, month_of
 from tramita.functions.identifiers import worker_key
 from tramita.operators.joins import balanced_join
 from tramita.operators.shaping import keep_values, stack
-from tramita.operators.upsert import SeenRows
 from tramita.plans.landing.pulls import LANDED, UNREADABLE, UNUSABLE_PULLS, land_pulls
 from tramita.plans.portal.documents import DOCUMENT_REPORTS, FOLDERS, MALFORMED_SCHEMA
 from tramita.plans.portal.feeds import attach_requirements
@@ -19,6 +18,7 @@ from tramita.sources.scratch import materialize
 from tramita.sources.store import Load, Store, Table
 from tramita.sources.tables import read_table, stream_table
 from tramita.streaming.runner import FILES_PER_BATCH, catch_up
+from tramita.streaming.seen import SeenRows
 
 # A portal's success confirms a document if it comes within this many days of the log time.
 CONFIRMATION_DAYS = 60

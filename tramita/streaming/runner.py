@@ -19,6 +19,8 @@ STATE_SETTINGS = {
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+CHECKPOINT = "_checkpoint"
+
 # The most files that one micro-batch takes, which bounds the work that a stop can undo.
 FILES_PER_BATCH = 1000
 
@@ -32,7 +34,7 @@ def catch_up(
     noting its batch as done, the batch is replayed: it is then computed, which the stream's state
     needs, but not written again. Batch jobs may use the same store, but no other stream.
     """
-    spark, checkpoint = stream.sparkSession, store.folder / "_checkpoint"
+    spark, checkpoint = stream.sparkSession, store.folder / CHECKPOINT
     if not checkpoint.exists() and store.folder.find("load=*", "_batch-*"):
         raise ValueError(f"{store.folder.path} holds a stream's loads but not its checkpoint")
 
