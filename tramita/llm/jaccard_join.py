@@ -197,7 +197,7 @@ def _fill_cells(entries: DataFrame, texts: DataFrame, similarity: Similarity) ->
     )
     cells = _deal(entries).join(shingles, "set_id").withColumn("clique", F.lit(None).cast("string"))
     cells = materialize(cells)
-    crowds = cells.where("is_crowded")
+    crowds = cells.where(F.col("places") > 1)
     if crowds.isEmpty():
         return cells
 
@@ -207,20 +207,20 @@ def _fill_cells(entries: DataFrame, texts: DataFrame, similarity: Similarity) ->
         return cell.drop_columns("clique").append_column("clique", pa.array(names, mask=~is_close))
 
     marked = materialize(crowds.groupBy("band", "cell").applyInArrow(mark_clique, cells.schema))
-    regrouped = _deal(marked.withColumn("family", F.xxhash64("family", "clique")))
-    return cells.where(~F.col("is_crowded")).unionByName(regrouped)
+    family = F.when(F.isnull("clique"), F.col("family")).otherwise(F.xxhash64("clique"))
+    regrouped = _deal(marked.drop("places").withColumn("family", family))
+    return cells.where(F.col("places") == 1).unionByName(regrouped)
 
 
 def _deal(entries: DataFrame) -> DataFrame:
-    """Cut each family into as many cells as its size needs."""
+    """Give each family as many ``places`` as its size needs. A ``cell`` is one ``place`` of it."""
     share = F.greatest(F.col("size") / CELL_SHINGLES, F.lit(1 / CELL_SETS))
-    needs = entries.groupBy("family").agg(F.ceil(F.sum(share)).alias("cells"))
-    crowded = materialize(needs.where(F.col("cells") > 1))
-    place = F.pmod(F.xxhash64("set_id"), F.coalesce("cells", F.lit(1)))
+    needs = entries.groupBy("family").agg(F.ceil(F.sum(share)).alias("places"))
     return (
-        lookup_join(entries, crowded, ["family"], "left")
-        .withColumns({"cell": F.xxhash64("family", place), "is_crowded": F.isnotnull("cells")})
-        .drop("cells")
+        lookup_join(entries, materialize(needs.where(F.col("places") > 1)), ["family"], "left")
+        .fillna({"places": 1})
+        .withColumn("place", F.pmod(F.xxhash64("set_id"), "places"))
+        .withColumn("cell", F.xxhash64("family", "place"))
     )
 
 
@@ -239,17 +239,28 @@ def _links_in_cliques(cells: DataFrame) -> DataFrame:
 
 
 def _tiles(cells: DataFrame) -> DataFrame:
-    """The pairs of cells that share a block, unless both lie in one clique."""
+    """The pairs of cells that share a block, unless both lie in one clique.
+
+    A clique enters the join as a single party, so the pairs of its cells aren't even listed.
+    """
+    places = F.when(F.isnull("clique"), F.array("place", "place"))
+    places = places.otherwise(F.array(F.lit(0), F.col("places") - 1))
+    parties = cells.withColumn("one", F.struct("family", places.alias("places")))
     signature = F.explode("signatures").alias("signature")
-    postings = materialize(cells.select("band", "cell", "clique", signature).distinct())
-    others = postings.withColumnsRenamed({"cell": "other", "clique": "other_clique"})
-    is_settled = F.coalesce(F.col("clique") == F.col("other_clique"), F.lit(False))
-    across = balanced_join(postings, others, ["band", "signature"]).where(
-        (F.col("cell") < F.col("other")) & ~is_settled
+    postings = materialize(parties.select("band", "one", signature).distinct())
+    across = (
+        balanced_join(postings, postings.withColumnRenamed("one", "other"), ["band", "signature"])
+        .where(F.col("one") < F.col("other"))
+        .select("band", "one", "other")
+        .distinct()
     )
-    within = cells.where(F.isnull("clique")).withColumn("other", F.col("cell"))
-    tile = ["band", F.col("cell").alias("one"), "other"]
-    return across.select(tile).union(within.select(tile)).distinct()
+    for side in ("one", "other"):
+        own = F.col(side)
+        place = F.explode(F.sequence(own["places"][0], own["places"][1]))
+        across = across.withColumn("place", place)
+        across = across.withColumn(side, F.xxhash64(own["family"], "place")).drop("place")
+    within = cells.where(F.isnull("clique")).select("band", "cell").distinct()
+    return across.union(within.select("band", "cell", "cell"))
 
 
 def _links_in_tiles(cells: DataFrame, similarity: Similarity) -> DataFrame:
