@@ -22,9 +22,13 @@ from tramita.llm.quality import fit_rules, score_quality
 from tramita.llm.rule_ensemble import RuleEnsemble
 from tramita.llm.tokenization import default_model, encode_documents
 from tramita.llm.toxicity import fit_toxicity, score_toxicity
-from tramita.sources.files import escape_glob
+from tramita.operators.joins import input_bytes
+from tramita.sources.files import Folder, escape_glob
 from tramita.sources.tables import table_path
 
+# The usual size of a Parquet row group, which only one task can read.
+ROW_GROUP_BYTES = 128 << 20
+
 MIN_QUALITY = 0.7
 MIN_TOXICITY = 0.5
 
@@ -42,6 +46,15 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(escape_glob(table_path(data_dir, table)))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A lone small file would be one task's work, so it goes to all cores."""
+    docs = read(spark, data_dir, "documents")
+    is_lone = Folder(spark, table_path(data_dir, "documents")).is_file()
+    if is_lone and input_bytes(docs) <= ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def production_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus's words, with no source read more than twice."""
     return plan_mix(docs, lambda sources: list(islice(cycle(SCHEDULES), len(sources))), 1.5, 2)
@@ -54,7 +67,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and at which positions."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
     taken = (F.col("size") * F.size("positions")).alias("taken")
     planned = production_mix(docs).by_document()
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "positions")
@@ -63,7 +76,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under links of 85% similarity between four-word shingles."""
     similarity = Similarity(shingle_words=4, min_percent=85)
-    return similarity_classes(read(spark, data_dir, "documents"), similarity)
+    return similarity_classes(read_documents(spark, data_dir), similarity)
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +88,7 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, and whether it was held out from learning."""
-    docs = read(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     profiles = fit_profiles(docs.where(~_is_in(LANGUAGE_FOLD)))
     predicted = identify_language(docs, profiles)
     return predicted.select("doc_id", _held_out(LANGUAGE_FOLD), "lang_pred", "score")
@@ -83,12 +96,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard licences and notices in each document."""
-    return scan_licenses(read(spark, data_dir, "documents"))
+    return scan_licenses(read_documents(spark, data_dir))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether it was held out from learning."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     scored = score_quality(docs, quality_model(docs, read(spark, data_dir, "labels")))
     return _verdicts(scored, QUALITY_FOLD, MIN_QUALITY)
 
@@ -96,18 +109,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, with the digest of what they have in common."""
     digest = F.sha2(content(), 256).alias("text_sha256")
-    marked = mark_duplicates(read(spark, data_dir, "documents").select("doc_id", "text", digest))
+    marked = mark_duplicates(read_documents(spark, data_dir).select("doc_id", "text", digest))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return encode_documents(read(spark, data_dir, "documents"), default_model())
+    return encode_documents(read_documents(spark, data_dir), default_model())
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, and whether it was held out from learning."""
-    docs = read(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     labels = _training_labels(read(spark, data_dir, "labels"), "toxic", TOXICITY_FOLD)
     return _verdicts(score_toxicity(docs, fit_toxicity(docs, labels)), TOXICITY_FOLD, MIN_TOXICITY)
 
