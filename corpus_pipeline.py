@@ -20,9 +20,13 @@ from tramita.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the rules learned from the folder's labelled documents."""
+    """The documents that pass the rules learned from the folder's labelled documents.
+
+    If the labels yield no rule, there is nothing to reject a document by, and all stay.
+    """
     labelled = (queries.read(spark, sf_dir, table) for table in ("documents", "labels"))
-    return keep_good(docs, queries.quality_model(*labelled), queries.MIN_QUALITY)
+    model = queries.quality_model(*labelled)
+    return keep_good(docs, model, queries.MIN_QUALITY) if model.weights else docs
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, with a Parquet table between each two."""
-    docs = queries.read(spark, sf_dir, "documents")
+    docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
