@@ -44,3 +44,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, corpus):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert "token_ids" in tokens.columns and tokens.collect() == []
+
+
+def test_without_labels_odd_rows_reach_every_stage(spark, tmp_path):
+    texts = [None, "", " ", "a b", "a b", "c"]
+    docs = [{"doc_id": n, "text": text} for n, text in zip([0, 1, 2, 3, 3, None], texts)]
+    tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, docs, []))
+    assert {row.doc_id for row in tokens.collect()} == {3, None}
