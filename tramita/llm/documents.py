@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramita.operators.joins import lookup_join
+from tramita.operators.joins import broadcast_if_small, equi_join, lookup_join
 from tramita.operators.shaping import stack
 from tramita.sources.scratch import materialize
 
@@ -51,6 +51,15 @@ def restored(docs: DataFrame, **added: Column) -> list[Column]:
     return [*own, *(column.alias(name) for name, column in added.items())]
 
 
+def join_by_row(rows: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``ROW_KEY`` with a stored table, which is broadcast if it is small.
+
+    Only wholly repeated rows share this key. Adaptive execution splits those, which spares reading
+    all texts once more just to look for hot keys.
+    """
+    return equi_join(rows, broadcast_if_small(stored), ROW_KEY, how, null_safe=True)
+
+
 def with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The ``carried`` rows with their verdicts, and with ``kept`` true where there is none.
 
@@ -59,8 +68,7 @@ def with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     verdicts = materialize(verdicts)
     rows = docs.select(*carried(docs), *row_key())
-    marked = lookup_join(rows, verdicts, ROW_KEY, "left", null_safe=True)
-    marked = marked.fillna({"kept": True, "repeats": 1})
+    marked = join_by_row(rows, verdicts, "left").fillna({"kept": True, "repeats": 1})
     is_tied = F.col("kept") & (F.col("repeats") > 1)
     if verdicts.where(is_tied).isEmpty():
         return marked

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tramita.llm.documents import (
     ROW_KEY,
     SPACE_CLASS,
+    join_by_row,
     restored,
     row_key,
     text_or_empty,
@@ -77,7 +78,7 @@ def _survivors(texts: DataFrame, prefix_chars: int) -> DataFrame:
 def _copies(texts: DataFrame, survivors: DataFrame) -> DataFrame:
     """One verdict per row key whose content occurs more than once."""
     hashed = materialize(
-        lookup_join(texts, survivors, ROW_KEY, null_safe=True)
+        join_by_row(texts, survivors)
         .select(
             *ROW_KEY,
             F.length(text_or_empty()).alias("chars"),

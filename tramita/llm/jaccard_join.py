@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramita.llm.arrays import map_texts
-from tramita.llm.documents import ROW_KEY, draw, restored, row_key, with_verdicts
+from tramita.llm.documents import ROW_KEY, draw, join_by_row, restored, row_key, with_verdicts
 from tramita.llm.parity_sketch import ShingleSets, Similarity, band_of
 from tramita.operators.components import connected_components, lowest_connected
 from tramita.operators.joins import balanced_join, lookup_join
@@ -191,7 +191,7 @@ def _fill_cells(entries: DataFrame, texts: DataFrame, similarity: Similarity) ->
     """The entries with their ``shingles``, their ``cell`` and, in a crowd, perhaps a ``clique``."""
     wanted = materialize(entries.select("first.doc_id", "first.text_hash", "set_id").distinct())
     shingles = map_texts(
-        lookup_join(texts, wanted, ROW_KEY, null_safe=True).select("set_id", "text").distinct(),
+        join_by_row(texts, wanted).select("set_id", "text").distinct(),
         lambda chunk: [ShingleSets.of_texts(chunk, similarity.shingle_words).as_lists()],
         "shingles array<long>",
     )
