@@ -8,15 +8,27 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# A task works on this much text at a time, or on one whole text if that is longer.
+# A task is sent and works on this much text at a time, or one whole text if that is longer.
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 19
 CHUNK_ROWS = 1024
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound Arrow batches to ``BATCH_BYTES``, unless the session has a bound of its own.
+
+    A batch is held several times over outside the executor's heap. Plans run later than they are
+    built, so the setting has to stay.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.Array], Sequence],
@@ -38,7 +50,10 @@ def map_texts(
             for chunk in chunks(pc.binary_length(texts).to_numpy(), chunk_bytes, chunk_rows):
                 columns = [*(batch[field.name][chunk] for field in kept), *function(texts[chunk])]
                 yield pa.record_batch(columns, schema=arrow_schema)
+            # Workers are reused, and would each hold on to the most that they ever needed.
+            pa.default_memory_pool().release_unused()
 
+    keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 

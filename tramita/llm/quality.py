@@ -85,6 +85,7 @@ def with_statistics(rows: DataFrame) -> DataFrame:
         chunks = arrays.chunks(sizes, arrays.CHUNK_BYTES, arrays.CHUNK_ROWS)
         return pa.concat_arrays([_measure(texts[chunk], kinds) for chunk in chunks])
 
+    arrays.keep_batches_small(rows.sparkSession)
     measured = with_computed(rows, _measured=measure(text_or_empty()))
     return measured.select("*", "_measured.*").drop("_measured")
 

@@ -13,12 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramita.llm.arrays import map_texts
+from tramita.llm.arrays import BATCH_BYTES, map_texts
 from tramita.llm.piece_model import PieceModel
 from tramita.llm.transducer import Decoder, Encoder
 
-# Words are solved once per chunk of this much text, so a larger one saves work and costs memory.
-CHUNK_BYTES = 4 << 20
+# Words are solved once per chunk, so a chunk takes a whole batch with the text that overfills it.
+CHUNK_BYTES = BATCH_BYTES + (1 << 20)
 
 
 def default_model() -> PieceModel:

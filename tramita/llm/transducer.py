@@ -25,7 +25,7 @@ from tramita.llm import arrays
 from tramita.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
 # Lattices are built for this many characters at a time, or for one whole word if that is longer.
-LATTICE_CHARS = 1 << 18
+LATTICE_CHARS = 1 << 17
 
 # All stretches of a lattice advance together for so many characters; longer ones go on arc by arc.
 LOCKSTEP_CHARS = 48
