@@ -36,6 +36,9 @@ CROWD = 100
 # So many deletions per text are always worth it, and more only if they don't outnumber the crowd.
 FEW_DELETIONS = 1000
 
+# A text of more bytes than this is compared without the ends that it shares with the other.
+LONG_TEXT = 100
+
 
 class _Layout(NamedTuple):
     """One way in which two edits can fall into ``first`` and ``second`` of the ``segments``.
@@ -90,8 +93,27 @@ def candidates(
 
 
 def _verified(pairs: DataFrame) -> DataFrame:
-    measured = pairs.withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
-    return measured.where(F.col("distance") >= 0).distinct()
+    both = F.array("text", "other")
+    # Spark's distance takes quadratic time over all that two texts share, so long ones shed that.
+    differing = F.transform(F.transform(F.array(both), _after_common_start), _after_common_start)
+    long_distance = F.transform(differing, lambda two: F.levenshtein(two[0], two[1], MAX_EDITS))[0]
+    distance = F.when(F.octet_length("text") > LONG_TEXT, long_distance).otherwise(
+        F.levenshtein("text", "other", MAX_EDITS)
+    )
+    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+
+
+def _after_common_start(two: Column) -> Column:
+    """What follows the common start of two texts, reversed. That start is found by bisection."""
+
+    def shorten(rests: Column, power: Column) -> Column:
+        step = F.pow(2, power).cast("int")
+        is_common = F.left(rests[0], step) == F.left(rests[1], step)
+        shortened = F.transform(rests, lambda rest: F.substr(rest, step + 1))
+        return F.when(is_common, shortened).otherwise(rests)
+
+    powers = F.sequence(F.floor(F.log2(F.octet_length(two[0]) + 1)), F.lit(0))
+    return F.transform(F.aggregate(powers, two, shorten), lambda rest: F.reverse(rest))
 
 
 def _layouts(segments: int, growths: Sequence[int], shifts: Sequence[int]) -> Column:
