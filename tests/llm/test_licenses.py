@@ -34,7 +34,7 @@ def test_licences_as_files_comment_blocks_and_single_lines(spark):
         f"{holder} All rights reserved.\n{reworded}",
         f"{filler}\n{block}\n{filler}",
         f"{filler}\r\nreleased under the  MIT Licence!\r\n{filler}\nLicensed under CC BY-NC 4.0",
-        f"{filler}\nThe license of a driver is under the seat.",
+        f"{filler}\nThe license for fishing is under the seat.",
     ]
     found = sorted(scan_licenses(documents(spark, texts)).collect())
     assert [row.license for row in found] == [
