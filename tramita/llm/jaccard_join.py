@@ -23,7 +23,7 @@ from tramita.llm.arrays import map_texts
 from tramita.llm.documents import ROW_KEY, draw, join_by_row, restored, row_key, with_verdicts
 from tramita.llm.parity_sketch import ShingleSets, Similarity, band_of
 from tramita.operators.components import connected_components, lowest_connected
-from tramita.operators.joins import balanced_join, lookup_join
+from tramita.operators.joins import balanced_join, join_back, lookup_join
 from tramita.operators.shaping import stack
 from tramita.sources.scratch import materialize
 
@@ -172,13 +172,11 @@ def _families(entries: DataFrame) -> DataFrame:
     postings = materialize(entries).select(
         *_ENTRY, "label", F.explode("signatures").alias("signature")
     )
-    buckets = (
-        postings.groupBy("signature")
-        .agg(F.max("label").alias("label"), F.count("*").alias("entries"))
-        .where(F.col("entries") > 1)
+    buckets = postings.groupBy("signature").agg(
+        F.max("label").alias("label"), F.count("*").alias("n_rows")
     )
     return (
-        lookup_join(postings.drop("label"), buckets, ["signature"])
+        join_back(postings.drop("label"), buckets, ["signature"], keep=F.col("n_rows") > 1)
         .groupBy(*_ENTRY)
         .agg(
             F.max("label")["signature"].alias("family"),
