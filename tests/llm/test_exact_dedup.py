@@ -56,6 +56,15 @@ def test_a_huge_group_when_nothing_may_be_broadcast(spark, configure, monkeypatc
     assert tuples(kept, "doc_id") == [(n,) for n in range(900) if n % 3 or n == 0]
 
 
+def test_rows_that_a_full_bitmap_takes_for_survivors_stay_unique(spark, monkeypatch):
+    monkeypatch.setattr("tramita.llm.documents.BITMAP_WORDS", 1)
+    texts = [f"pair {n // 2}" for n in range(600)] + ["x" * n for n in range(20, 60)]
+    assert tuples(mark_duplicates(documents(spark, texts)), *RESULT) == [
+        *((n, n - n % 2, 2, n % 2 == 0) for n in range(600)),
+        *((n, n, 1, True) for n in range(600, 640)),
+    ]
+
+
 def test_extra_columns_are_passed_on_unless_a_result_replaces_them(spark):
     docs = with_clashing_columns(documents(spark, ["a", "a"]))
     assert tuples(drop_duplicates(docs)) == [(0, "a", *CLASHING)]

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramita.operators.joins import broadcast_if_small, equi_join, lookup_join
+from tramita.operators.joins import broadcast_if_small, equi_join, is_small, lookup_join
 from tramita.operators.shaping import stack
 from tramita.sources.scratch import materialize
 
@@ -19,6 +19,9 @@ SPACE_CLASS = r"\x20\x09-\x0D"
 # Results are joined back to their rows on these, so ids may be null or shared by different texts.
 ROW_KEY = ["doc_id", "text_hash"]
 
+# A bitmap of text hashes is sent to every executor. It has at most this many words of 64 bits.
+BITMAP_WORDS = 1 << 20
+
 
 def text_or_empty() -> Column:
     """The document's text, with null as the empty text."""
@@ -51,12 +54,26 @@ def restored(docs: DataFrame, **added: Column) -> list[Column]:
     return [*own, *(column.alias(name) for name, column in added.items())]
 
 
+def perhaps_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``text_hash`` is wanted and perhaps some others, picked where they lie.
+
+    The bitmap that picks them is bounded however many are wanted. As it fills, more others pass.
+    """
+    word = F.pmod(F.shiftright("text_hash", 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(text_hash & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def join_by_row(rows: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
     """Join on ``ROW_KEY`` with a stored table, which is broadcast if it is small.
 
     Only wholly repeated rows share this key. Adaptive execution splits those, which spares reading
     all texts once more just to look for hot keys.
     """
+    if how == "inner" and not is_small(stored):
+        rows = perhaps_among(rows, stored)
     return equi_join(rows, broadcast_if_small(stored), ROW_KEY, how, null_safe=True)
 
 

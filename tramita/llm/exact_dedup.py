@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tramita.llm.documents import (
     ROW_KEY,
     SPACE_CLASS,
-    join_by_row,
+    perhaps_among,
     restored,
     row_key,
     text_or_empty,
@@ -61,10 +61,10 @@ def _marked(docs: DataFrame, prefix_chars: int) -> DataFrame:
 
 
 def _survivors(texts: DataFrame, prefix_chars: int) -> DataFrame:
-    """The keys of the rows that neither their length nor their start sets apart."""
+    """The ``text_hash`` of the rows that neither their length nor their start sets apart."""
     rows = materialize(
-        texts.select(*ROW_KEY, content().alias("content")).select(
-            *ROW_KEY,
+        texts.select("text_hash", content().alias("content")).select(
+            "text_hash",
             F.octet_length("content").alias("length"),
             F.xxhash64(F.substring("content", 1, prefix_chars)).alias("prefix_hash"),
         )
@@ -72,13 +72,17 @@ def _survivors(texts: DataFrame, prefix_chars: int) -> DataFrame:
     for keys in (["length"], ["length", "prefix_hash"]):
         shared = rows.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
         rows = lookup_join(rows, materialize(shared), keys)
-    return materialize(rows.select(*ROW_KEY).distinct())
+    return rows.select("text_hash")
 
 
 def _copies(texts: DataFrame, survivors: DataFrame) -> DataFrame:
-    """One verdict per row key whose content occurs more than once."""
+    """One verdict per row key whose content occurs more than once.
+
+    Texts are hashed where they are read, so only digests are shuffled. A row that is picked along
+    with the survivors has no equal, and drops out with its digest.
+    """
     hashed = materialize(
-        join_by_row(texts, survivors)
+        perhaps_among(texts, survivors)
         .select(
             *ROW_KEY,
             F.length(text_or_empty()).alias("chars"),
