@@ -1,3 +1,4 @@
+import random
 import unicodedata
 from datetime import date, datetime
 
@@ -22,14 +23,23 @@ def test_trim_strips_unicode_white_space_only_at_the_ends(check):
     check(text.trim, {"\t\xa0a b　\n": "a b", " ": "", "​a": "​a", None: None})
 
 
+def folded(value):
+    decomposed = unicodedata.normalize("NFD", value.strip())
+    return "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
+
+
+def test_fold_is_exact_for_every_composed_character_and_any_order_of_marks(check):
+    composed = [c for c in map(chr, range(0x110000)) if not unicodedata.is_normalized("NFD", c)]
+    samples = ["".join(composed[at : at + 20]) for at in range(0, len(composed), 20)]
+    marks = "\u0301\u034f\u0f73\u1b44\u1baa\u302e\U0001d160\U0001d165\U0001d16d"
+    rng = random.Random(0)
+    samples += ["".join(rng.choices(f"aé한:,\n{marks}", k=8)) for _ in range(500)]
+    check(text.fold, {value: folded(value) for value in samples})
+
+
 def test_fold_agrees_with_unicode_decomposition(check):
     letters = [chr(code) for code in [*range(0xA1, 0x530), *range(0x1E00, 0x1FFF)]]
     samples = [" Ñuñoa\xa0", "é", "한글", "কো", "ﬁ º ß Ł", "😀é", "".join(letters)]
-
-    def folded(value):
-        decomposed = unicodedata.normalize("NFD", value.strip())
-        return "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
-
     check(text.fold, {value: folded(value) for value in samples} | {None: None})
 
 

@@ -133,6 +133,11 @@ def test_period_type_and_route_reach_the_scans(spark, sample, written_plans):
     assert "In(tipo_documento" in pushed and "EqualTo(route,portal)" in pushed
 
 
+def test_a_later_filter_is_pushed_past_folded_lookups(spark, sample):
+    hires = JOBS["lookup_rule_chain"](spark, sample).where("flow = 'alta'")
+    assert "EqualTo(flow,alta)" in physical_plan(hires)
+
+
 def test_a_placeholder_contact_is_thinned_out_before_the_shuffle(spark, awkward, written_plans):
     JOBS["worker_identity_clusters"](spark, awkward)
     assert re.search(r"WindowGroupLimit .* Partial", written_plans[0])

@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tramita.functions.accents import without_accents
+
 # The characters that have the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
@@ -26,18 +28,10 @@ def trim(text: Column | str) -> Column:
 
 
 def fold(text: Column | str) -> Column:
-    """Trim, decompose (NFD) and drop nonspacing marks, so that accents don't matter. Case stays.
-
-    Spark SQL has no normalisation function, so text that isn't plain ASCII is passed to the ICU
-    library that ships with Spark. Spark allows such calls only in projections and filters: add
-    the folded text as a column before joining or aggregating on it.
-    """
+    """Trim, decompose (NFD) and drop nonspacing marks, so that accents don't matter. Case stays."""
     trimmed = trim(text)
-    decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), trimmed, F.lit(False)
-    )
     beyond_ascii = F.octet_length(text) > F.length(text)
-    return F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{Mn}+", "")).otherwise(trimmed)
+    return F.when(beyond_ascii, without_accents(trimmed)).otherwise(trimmed)
 
 
 def site_key(site: Column | str) -> Column:
