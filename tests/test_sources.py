@@ -8,9 +8,10 @@ import pytest
 from tests.rows import attempt, folder_document, pull
 from tests.support import add_rows, tuples
 from tramita.plans.landing.pulls import UNUSABLE_PULLS, land_report_pulls
+from tramita.sources.files import Folder
 from tramita.sources.json_files import read_json_report, read_post_files
 from tramita.sources.schemas import text_schema
-from tramita.sources.scratch import materialize, scratch_path
+from tramita.sources.scratch import materialize, releasing_steps, scratch_path
 from tramita.sources.store import Store, Table
 from tramita.sources.tables import read_checked
 
@@ -80,6 +81,17 @@ class TestScratch:
         files = materialize(spark.range(3)).inputFiles()
         assert files and all(shared.removeprefix("file:") in file for file in files)
 
+    def test_a_block_releases_only_its_own_steps_even_if_it_fails(self, spark):
+        notes = spark.createDataFrame([("a", "x")], NOTES.schema)
+        before = materialize(notes)
+        with pytest.raises(InterruptedError), releasing_steps():
+            own = materialize(before)
+            published = Store(spark).publish(NOTES, own)
+            raise InterruptedError
+        results = before, own, published, materialize(notes)
+        still_there = [Folder(spark, rows.inputFiles()[0]).exists() for rows in results]
+        assert still_there == [True, False, True, True]
+
     def test_a_cluster_must_name_a_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -17,6 +17,7 @@ from tramita.plans.results.ledger import compact_filing_ledger
 from tramita.plans.results.recording import REFUSED_POSTS, record_hire_results
 from tramita.sources.files import Folder
 from tramita.sources.schemas import SCHEMAS
+from tramita.sources.scratch import scratch_path
 from tramita.sources.store import Store
 from tramita.streaming import documents, results, sql
 from tramita.streaming.seen import SeenRows
@@ -72,6 +73,13 @@ def test_shuffled_deliveries_and_stops_around_publishing(outcome, name):
     outcome()
 
 
+def test_a_batch_leaves_no_intermediate_results(spark, tables, output):
+    scratch = Folder(spark, scratch_path(spark, "step").rpartition("/")[0])
+    before = scratch.find("step-*")
+    results.stream_stuck_filings(spark, tables(filing_ledger=[attempt()]), output=output)
+    assert Store(spark, output).loads() and scratch.find("step-*") == before
+
+
 def test_a_late_post_joins_two_sessions(spark, tables, output):
     def at(minutes):
         return post(minutes, "portal", result(), received_at=NOON + timedelta(minutes=minutes))

@@ -19,6 +19,7 @@ from tramita.config import Employer
 from tramita.jobs import JOBS
 from tramita.operators.lookup import LookupRule
 from tramita.session import build_session
+from tramita.sources.scratch import releasing_steps
 from tramita.sources.store import Store, Table
 
 
@@ -120,9 +121,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job, spark = JOBS[arguments.job], build_session(arguments.master)
     options = {name: value for name, value in vars(arguments).items() if name in job_options(job)}
-    result = job(spark, arguments.data, **options)
-    if arguments.save:
-        table = Table(arguments.job, result.schema, format=arguments.format)
-        Store(spark, arguments.save).publish(table, result)
-    else:
-        result.show(truncate=40)
+    with releasing_steps():
+        result = job(spark, arguments.data, **options)
+        if arguments.save:
+            table = Table(arguments.job, result.schema, format=arguments.format)
+            Store(spark, arguments.save).publish(table, result)
+        else:
+            result.show(truncate=40)

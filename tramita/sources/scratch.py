@@ -4,13 +4,26 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tramita.session import is_local, session_defaults
-from tramita.sources.files import DATA_FILES_ONLY, escape_glob
+from tramita.sources.files import DATA_FILES_ONLY, Folder, escape_glob
+
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
+
+class _Step(Folder):
+    """A new scratch folder for one intermediate result."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_path(spark, "step"))
+
+    def release(self) -> None:
+        self._files.delete(self._path, True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -33,9 +46,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     with adaptive execution, which stateful streams lack.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.options(**DATA_FILES_ONLY).parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    step = _Step(spark)
+    rows.write.options(**DATA_FILES_ONLY).parquet(step.path)
+    if releases := _releases.get():
+        releases.callback(step.release)
+    return spark.read.schema(rows.schema).parquet(escape_glob(step.path))
+
+
+@contextmanager
+def releasing_steps() -> Iterator[None]:
+    """Remove what ``materialize`` writes in this block and thread, once the block ends.
+
+    Whatever is computed from those steps has to be stored or fetched within the block.
+    """
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
 
 
 @contextmanager

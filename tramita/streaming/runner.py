@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tramita.session import is_local, session_defaults, session_settings
+from tramita.sources.scratch import releasing_steps
 from tramita.sources.store import Load, Store
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -43,7 +44,7 @@ def catch_up(
         if _latest_mark(store) == mark:
             batch.write.format("noop").mode("append").save()
             return
-        with store.new_load() as load:
+        with releasing_steps(), store.new_load() as load:
             load.batch = batch_id
             write(batch, load)
             (load.folder / mark).create()
