@@ -19,7 +19,7 @@ from tramita.sources.files import Folder
 from tramita.sources.schemas import SCHEMAS
 from tramita.sources.scratch import scratch_path
 from tramita.sources.store import Store
-from tramita.streaming import documents, results, sql
+from tramita.streaming import documents, results, runner, sql
 from tramita.streaming.seen import SeenRows
 
 STREAMED = ("signature_report", "folder_report", "report_pulls", "filing_ledger", "result_posts")
@@ -177,3 +177,31 @@ def test_a_batch_reads_only_what_was_seen_on_its_own_days_and_tenants(spark, out
     new, earlier = add(1, ("norte", today), ("este", today))
     assert (tuples(new), tuples(earlier)) == ([("este", today)], [("norte", today)])
     assert len(earlier.inputFiles()) == 1
+
+
+@pytest.mark.parametrize("name", ["stream_documents_to_file", "stream_document_confirmations"])
+def test_a_large_batch_is_deduplicated_in_small_tasks(spark, tables, configure, monkeypatch, name):
+    def count_and_add(seen, rows, batch):
+        tasks = rows.distinct().groupBy(F.spark_partition_id()).count()
+        rows_per_task.extend(task["count"] for task in tasks.collect())
+        return add(seen, rows, batch)
+
+    add, rows_per_task = SeenRows.add, []
+    monkeypatch.setattr(SeenRows, "add", count_and_add)
+    monkeypatch.setattr(runner, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(runner, "TASK_BYTES", 4096)
+    configure("spark.sql.shuffle.partitions", "2")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    folders = [folder_document(rut=f"{n % 1500}-9") for n in range(2000)]
+    data = tables(folder_report=folders, result_posts=[post(1, "portal", result())])
+    assert_matches_sql(JOBS[name](spark, data), data, getattr(sql, name.upper()))
+    assert sum(rows_per_task) >= 1500
+    assert max(rows_per_task) <= 200
+
+
+def test_a_failed_batch_leaves_the_session_as_it_was(spark, configure):
+    configure("spark.sql.files.maxPartitionBytes", "256m")
+    before = spark.conf.getAll
+    with pytest.raises(InterruptedError), runner.staged(spark.range(3), spark):
+        raise InterruptedError("stopped by the test")
+    assert spark.conf.getAll == before

@@ -14,10 +14,9 @@ from tramita.plans.portal.documents import DOCUMENT_REPORTS, FOLDERS, MALFORMED_
 from tramita.plans.portal.feeds import attach_requirements
 from tramita.plans.portal.pending import DOCUMENT_KEY, document_attempts, document_uploads
 from tramita.plans.results.posts import PORTAL_ROUTE, portal_results, with_verdict
-from tramita.sources.scratch import materialize
 from tramita.sources.store import Load, Store, Table
 from tramita.sources.tables import read_table, stream_table
-from tramita.streaming.runner import FILES_PER_BATCH, catch_up
+from tramita.streaming.runner import FILES_PER_BATCH, catch_up, staged
 from tramita.streaming.seen import SeenRows
 
 # A portal's success confirms a document if it comes within this many days of the log time.
@@ -104,22 +103,27 @@ def stream_documents_to_file(
     seen = SeenRows(store, day=flog.cast("date"))
 
     def append(batch: DataFrame, load: Load) -> None:
-        rows = materialize(batch, spark)
-        # An endpoint takes at most two types, so these sets stay tiny.
-        documents = (
-            rows.where(flog.isNotNull())
-            .groupBy("tenant", "endpoint", worker_key("rut").alias("worker_key"), "doc_name", flog)
-            .agg(F.collect_set("doc_type").alias("types"))
-            .withColumn("doc_type", F.explode("types"))
-        )
-        records = attach_requirements(documents, catalogue).withColumn("month", month_of(flog))
-        new, _ = seen.add(records.select(FILING_RECORDS.struct.names), load.batch)
-        load.write({FILING_RECORDS: new, MALFORMED_ROWS: rows.where(flog.isNull())})
+        with staged(batch, spark) as rows:
+            new, _ = seen.add(_filing_records(rows.where(flog.isNotNull()), catalogue), load.batch)
+            load.write({FILING_RECORDS: new, MALFORMED_ROWS: rows.where(flog.isNull())})
 
     catch_up(screened.drop("landed_at"), store, append)
     return store.read_all(FILING_RECORDS)
 
 
+def _filing_records(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The documents without their copies, repeated for each requirement of each of their types."""
+    flog = F.col("flog")
+    # An endpoint takes at most two types, so these sets stay tiny.
+    documents = (
+        rows.groupBy("tenant", "endpoint", worker_key("rut").alias("worker_key"), "doc_name", flog)
+        .agg(F.collect_set("doc_type").alias("types"))
+        .withColumn("doc_type", F.explode("types"))
+    )
+    records = attach_requirements(documents, catalogue).withColumn("month", month_of(flog))
+    return records.select(FILING_RECORDS.struct.names)
+
+
 def stream_document_confirmations(
     spark: SparkSession,
     data_dir: str,
@@ -139,10 +143,11 @@ def stream_document_confirmations(
     seen = SeenRows(store, day=F.col("doc_date"))
 
     def append(batch: DataFrame, load: Load) -> None:
-        new, earlier = seen.add(batch, load.batch)
-        # A pair is made once, by the batch that brings the later of its two halves.
-        pairs = [_confirmations(new, stack([new, earlier])), _confirmations(earlier, new)]
-        load.write({CONFIRMATIONS: stack(pairs)})
+        with staged(batch, spark) as rows:
+            new, earlier = seen.add(rows, load.batch)
+            # A pair is made once, by the batch that brings the later of its two halves.
+            pairs = [_confirmations(new, stack([new, earlier])), _confirmations(earlier, new)]
+            load.write({CONFIRMATIONS: stack(pairs)})
 
     catch_up(sightings.select(*DOCUMENT_KEY, "flog", "post_id", "confirmed_at"), store, append)
     return store.read_all(CONFIRMATIONS)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tramita.session import is_local, session_defaults, session_settings
-from tramita.sources.scratch import releasing_steps
+from tramita.sources.scratch import materialize, releasing_steps
 from tramita.sources.store import Load, Store
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -25,6 +26,11 @@ CHECKPOINT = "_checkpoint"
 # The most files that one micro-batch takes, which bounds the work that a stop can undo.
 FILES_PER_BATCH = 1000
 
+# The most rows in one file of a staged batch, and the compressed bytes that one of its tasks takes.
+# Sorted and hashed, report rows need about twenty times their compressed size.
+ROWS_PER_FILE = 250_000
+TASK_BYTES = 8 << 20
+
 
 def catch_up(
     stream: DataFrame, store: Store, write: Callable[[DataFrame, Load], None], mode: str = "append"
@@ -84,6 +90,26 @@ def _local_settings(spark: SparkSession) -> dict[str, object]:
     }
 
 
+@contextmanager
+def staged(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """A micro-batch read back in ``spark``. Within the block, more rows make more tasks.
+
+    One batch may hold a table's whole history. Left alone, Spark would give a task millions of its
+    rows, and shuffle them into a fixed number of partitions.
+    """
+    small_files = {"spark.sql.files.maxRecordsPerFile": ROWS_PER_FILE}
+    with session_settings(batch.sparkSession, small_files):
+        rows = materialize(batch, spark)
+    partitions = max(len(rows.inputFiles()), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+    with session_settings(spark, small_files | small_tasks):
+        yield rows
+
+
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, however late the key is delivered again.
 
