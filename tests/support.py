@@ -130,3 +130,10 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run."""
     rows.collect()
     return physical_plan(rows)
+
+
+def rows_read(rows: DataFrame) -> int:
+    """Run a plan that has one scan and no shuffle, and count the rows taken from its files."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

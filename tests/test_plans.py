@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.rows import folder_document
+from tests.rows import folder_document, post, result
 from tests.support import physical_plan
 from tramita.jobs import JOBS
 from tramita.operators import joins
@@ -119,6 +119,14 @@ def test_large_tables_are_not_read_again_per_load_or_for_hot_keys(
     assert len(scans_of(table, [*plans_at_scale, physical_plan(result)])) == scans
 
 
+def test_confirming_counts_keys_once_and_scans_each_side_apart(spark, tables, plans_at_scale):
+    data = tables(folder_report=[folder_document()], result_posts=[post(1, "portal", result())])
+    assert JOBS["stream_document_confirmations"](spark, data).count() == 1
+    # One scan drops the copies, one counts the keys, and each side of the join has one.
+    pushed = re.findall(r"PushedFilters: (.*), ReadSchema", "".join(plans_at_scale))
+    assert ["is_document" in filters for filters in pushed] == [False, False, True, True]
+
+
 def test_refused_tenants_are_taken_out_without_a_join(spark, tables, plans_at_scale):
     data = tables(folder_report=[folder_document(), folder_document(tenant="sur", flog="ayer")])
     assert JOBS["folder_settlements"](spark, data).count() == 1

@@ -1,6 +1,7 @@
 """Arrival order, batching, stops and restarts don't change what a stream ends up with."""
 
 import random
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import MALFORMED_TIMES, AwkwardTables
 from tests.rows import NOON, attempt, folder_document, hire, post, result
-from tests.support import add_rows, assert_matches_sql, tuples, write_tables
+from tests.support import add_rows, assert_matches_sql, rows_read, tuples, write_tables
 from tramita.jobs import JOBS
 from tramita.plans.authority.filing_run import hires_to_file
 from tramita.plans.results.ledger import compact_filing_ledger
@@ -179,6 +180,52 @@ def test_a_batch_reads_only_what_was_seen_on_its_own_days_and_tenants(spark, out
     assert len(earlier.inputFiles()) == 1
 
 
+def test_one_kind_of_new_rows_is_read_without_the_other(spark, configure, output):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    seen = SeenRows(Store(spark, output), day=F.col("on"), kinds={"is_low": F.col("id") < 10})
+    days = F.date_add(F.lit(NOON.date()), (F.col("id") % 2).cast("int"))
+    new, _ = seen.add(spark.range(100).withColumns({"tenant": F.lit("sur"), "on": days}), 0)
+    assert (rows_read(new.where("is_low")), rows_read(new.where("NOT is_low"))) == (10, 90)
+
+
+def test_confirmations_with_nulls_and_copies_in_several_batches(spark, tables, output):
+    folders = [folder_document(), folder_document(rut=None), folder_document(nombre_documento=None)]
+    posts = [post(None, "portal", result(), result(rut=None), result(nombre_documento=None))]
+    data = tables(folder_report=folders * 2, result_posts=posts * 2)
+    for more_folders, more_posts in [([], []), (folders, [*posts, post(1, "portal", result())])]:
+        documents.stream_document_confirmations(spark, data, output=output)
+        add_rows(data, "folder_report", more_folders)
+        add_rows(data, "result_posts", more_posts)
+    confirmations = documents.stream_document_confirmations(spark, data, output=output)
+    assert tuples(confirmations, "worker_key", "post_id") == [("1-9", None), ("1-9", 1)]
+
+
+def test_new_rows_are_read_from_their_own_files_only(spark, output):
+    def add(batch, *rows):
+        return seen.add(spark.createDataFrame(list(rows), "tenant string, on date, n int"), batch)
+
+    seen, today = SeenRows(Store(spark, output), day=F.col("on")), NOON.date()
+    add(0, ("sur", today, None))
+    fresh = [(None, today, 1), ("sur", None, 1), ("sur", today, 1)]
+    new, _ = add(1, ("sur", today, None), *fresh, *fresh)
+    assert tuples(new) == fresh
+    assert [runner.CHECKPOINT in path for path in new.inputFiles()] == [True, True]
+
+
+def test_the_files_of_a_killed_attempt_are_not_taken_for_new_rows(spark, output):
+    seen = SeenRows(Store(spark, output), day=F.col("on"))
+    rows = spark.createDataFrame([("sur", NOON.date())], "tenant string, on date")
+    seen.add(rows, 0)
+    (file,) = Path(output).rglob("part-*.parquet")
+    # Made up for the test: the file of a task that had finished when its job was killed.
+    task = file.parent.parent / "_temporary/0/task_202509101200_0001_m_000000" / file.parent.name
+    task.mkdir(parents=True)
+    shutil.copy(file, task / "part-killed.parquet")
+    new, earlier = seen.add(rows, 0)
+    assert file.with_name("part-killed.parquet").exists()
+    assert (tuples(new), tuples(earlier)) == (tuples(rows), [])
+
+
 @pytest.mark.parametrize("name", ["stream_documents_to_file", "stream_document_confirmations"])
 def test_a_large_batch_is_deduplicated_in_small_tasks(spark, tables, configure, monkeypatch, name):
     def count_and_add(seen, rows, batch):

stream_document_confirmations: stop rereading a batch's new rows

Symptom: The stream read 18,853,681 rows for an input of 2,757,671.
Evidence: The 2,252,648 new rows went to scratch and were scanned six times: to fill the index of seen rows, twice to count keys, once to count keys against an empty history, and in full for each side of the join, since Parquet can't skip on a timestamp filter.
Fix: New rows go straight into the index and are read from the files just written, where documents and successes lie apart. One pass counts both sides' keys, and no join is set up against a history that doesn't exist. stream_documents_to_file shares the index and loses one scan too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1152 -> 1172 s, shuffle 4.41 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 1.95 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4829 -> 4322 s, shuffle 27.30 -> 25.47 GB, spill 0.00 -> 0.00 GB, read 25.87 -> 11.98 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 147 -> 147 MB; with hot keys, at 1 GB of input CPU 1380 -> 986 s, shuffle 4.35 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 1.87 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -14,12 +14,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -101,8 +101,43 @@ class Load:
         folder = self.folder_of(table)
         if values is None:
             return _read(folder, table, [folder] if folder.exists() else [])
-        names = [name for (name,) in folder.find("*=*") if _partition_value(name) in values]
-        return _read(folder, table, [folder / name for name in names])
+        return _read(folder, table, self._partitions(table, values))
+
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        labels: Mapping[str, Column],
+        values: Collection[str] | None = None,
+        apart: Sequence[str] = (),
+    ) -> DataFrame:
+        """Add rows to a table with one partition column, and return just these as stored.
+
+        ``labels`` are further columns, added last so that they aren't shuffled and sorted. Given
+        the rows' partition ``values``, no other partition is listed. Rows that differ in the
+        columns ``apart`` mostly get separate files, which a filter on those columns can skip.
+        """
+
+        def files() -> set[str]:
+            parts = self._partitions(table, values)
+            return {(part / name).path for part in parts for (name,) in part.find("part-*")}
+
+        folder, before = self.folder_of(table), files()
+        # A write also commits the files that a killed one left behind, so each signs its rows.
+        attempt = F.lit(uuid4().hex)
+        dealt = _by_folder(rows, [*table.partition_by, *apart])
+        rows = dealt.sortWithinPartitions(*table.partition_by)
+        rows = rows.withColumns({**labels, "attempt": attempt})
+        with _tuned_for_many_folders(rows.sparkSession):
+            _save(rows, folder, table.format, table.partition_by)
+        added = [Folder(folder.spark, path) for path in sorted(files() - before)]
+        stored = _read(folder, replace(table, schema=rows.schema), added)
+        return stored.where(F.col("attempt") == attempt).drop("attempt")
+
+    def _partitions(self, table: Table, values: Collection[str] | None) -> list[Folder]:
+        folder = self.folder_of(table)
+        found = [(_partition_value(name), folder / name) for (name,) in folder.find("*=*")]
+        return [part for value, part in found if values is None or value in values]
 
     def _write_table(self, table: Table, rows: DataFrame) -> None:
         rows = in_order(rows, table.struct.names)

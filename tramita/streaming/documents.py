@@ -140,27 +140,43 @@ def stream_document_confirmations(
     successes = document_attempts(keep_values(results, "endpoint", FOLDERS.endpoints))
     # Both sides of the match: a document has a log time, and a success has a post.
     sightings = stack([documents, successes.withColumnRenamed("fecha_carga", "confirmed_at")])
-    seen = SeenRows(store, day=F.col("doc_date"))
+    seen = SeenRows(store, day=F.col("doc_date"), kinds={"is_document": F.isnotnull("flog")})
 
     def append(batch: DataFrame, load: Load) -> None:
         with staged(batch, spark) as rows:
             new, earlier = seen.add(rows, load.batch)
-            # A pair is made once, by the batch that brings the later of its two halves.
-            pairs = [_confirmations(new, stack([new, earlier])), _confirmations(earlier, new)]
-            load.write({CONFIRMATIONS: stack(pairs)})
+            load.write({CONFIRMATIONS: _new_confirmations(new, earlier)})
 
     catch_up(sightings.select(*DOCUMENT_KEY, "flog", "post_id", "confirmed_at"), store, append)
     return store.read_all(CONFIRMATIONS)
 
 
-def _confirmations(with_documents: DataFrame, with_successes: DataFrame) -> DataFrame:
+def _new_confirmations(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """A pair is made once, by the batch that brings the later of its two halves."""
+    if earlier is None:
+        return _confirmations(new, new, _side_counts(new))
+    counts = _side_counts(stack([new, earlier.where(~F.col("is_document"))]))
+    return stack([_confirmations(new, stack([new, earlier]), counts), _confirmations(earlier, new)])
+
+
+def _side_counts(sightings: DataFrame) -> DataFrame:
+    """Each key's documents and successes, counted in one pass, for the join to find hot keys."""
+    is_document = F.col("is_document")
+    return sightings.groupBy(*DOCUMENT_KEY).agg(
+        F.count_if(is_document).alias("left_rows"), F.count_if(~is_document).alias("right_rows")
+    )
+
+
+def _confirmations(
+    with_documents: DataFrame, with_successes: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """The documents among some sightings, paired with their confirmations among others."""
-    flog, confirmed_at = F.col("flog"), F.col("confirmed_at")
-    documents = with_documents.where(flog.isNotNull()).select(*DOCUMENT_KEY, "flog")
-    successes = with_successes.where(flog.isNull()).select(*DOCUMENT_KEY, "post_id", confirmed_at)
+    flog, confirmed_at, is_document = F.col("flog"), F.col("confirmed_at"), F.col("is_document")
+    documents = with_documents.where(is_document).select(*DOCUMENT_KEY, "flog")
+    successes = with_successes.where(~is_document).select(*DOCUMENT_KEY, "post_id", confirmed_at)
     hours = F.floor((clock_seconds(confirmed_at) - clock_seconds(flog)) / 3600)
     return (
-        balanced_join(documents, successes, DOCUMENT_KEY)
+        balanced_join(documents, successes, DOCUMENT_KEY, counts=counts)
         .where(confirmed_at.between(flog, flog + F.expr(f"INTERVAL {CONFIRMATION_DAYS} DAYS")))
         .withColumn("hours", hours.cast("int"))
         .withColumnRenamed("doc_name", "nombre_documento")

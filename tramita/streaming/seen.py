@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,29 +19,40 @@ class SeenRows:
     A batch looks only at the weeks, days and tenants that it has rows for, so its cost doesn't grow
     with the number of batches before it. Rows carry their batch's number: what an unfinished
     attempt left behind is ignored when that batch is replayed, and is then merely there twice.
+
+    ``kinds`` are columns with few values, computed from the rows and returned with them. A filter
+    on them skips most new rows of other kinds unread.
     """
 
-    def __init__(self, store: Store, day: Column):
-        self.store, self.day = store, day
+    def __init__(self, store: Store, day: Column, kinds: Mapping[str, Column] | None = None):
+        self.store, self.day, self.kinds = store, day, dict(kinds or {})
+        self.week = F.trunc(day, "week")
         self.index = Load(store.folder / CHECKPOINT / "seen", number=0)
 
-    def add(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """The distinct new rows, with null equal to null, and the earlier ones of their days."""
-        new, earlier = materialize(rows.distinct(), self.store.spark), None
-        table = Table("rows", self._labelled(new, batch).schema, ("week",))
+    def add(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame | None]:
+        """The distinct new rows, with null equal to null, and the earlier ones of their days.
+
+        The new rows are stored once and read from there. The earlier ones are None if nothing has
+        been stored before.
+        """
+        labels = {"batch": F.lit(batch).cast("long"), "day": self.day}
+        table = Table("rows", rows.withColumns(labels | {"week": self.week}).schema, ("week",))
+        new, earlier, weeks = rows.distinct(), None, None
         if self.index.folder_of(table).exists():
-            earlier = self._earlier(table, self._labelled(new, batch), batch).select(rows.columns)
-            new = materialize(equi_join(new, earlier, rows.columns, "left_anti", null_safe=True))
-        self.index.write({table: self._labelled(new, batch)})
-        return new, new.limit(0) if earlier is None else earlier.distinct()
-
-    def _labelled(self, rows: DataFrame, batch: int) -> DataFrame:
-        week = F.trunc(self.day, "week")
-        return rows.withColumns({"batch": F.lit(batch).cast("long"), "day": self.day, "week": week})
-
-    def _earlier(self, table: Table, labelled: DataFrame, batch: int) -> DataFrame:
-        names = (F.collect_set(F.col(name).cast("string")) for name in ("week", "day", "tenant"))
-        weeks, days, tenants = labelled.agg(*names).first()
-        stored = self.index.read(table, weeks).where(F.col("batch") < batch)
+            new = materialize(new, self.store.spark)
+            weeks, is_near = self._extent(new)
+            stored = self.index.read(table, weeks).where(is_near & (F.col("batch") < batch))
+            known = stored.select(rows.columns)
+            new = equi_join(new, known, rows.columns, "left_anti", null_safe=True)
+            earlier = known.distinct().withColumns(self.kinds)
+        placed = new.withColumns(self.kinds | {"week": self.week})
+        added = self.index.append(table, placed, labels, weeks, apart=list(self.kinds))
+        return added.select(*rows.columns, *self.kinds), earlier
+
+    def _extent(self, rows: DataFrame) -> tuple[list[str], Column]:
+        """The rows' week partitions, and a filter for stored rows of their days and tenants."""
+        week = F.coalesce(self.week.cast("string"), F.lit(""))
+        sets = (F.collect_set(value.cast("string")) for value in (week, self.day, F.col("tenant")))
+        weeks, days, tenants = rows.agg(*sets).first()
         on_days = F.col("day").isin([F.lit(day).cast("date") for day in days])
-        return stored.where(on_days & F.col("tenant").isin(tenants))
+        return weeks, on_days & F.col("tenant").isin(tenants)
