@@ -127,6 +127,16 @@ def test_confirming_counts_keys_once_and_scans_each_side_apart(spark, tables, pl
     assert ["is_document" in filters for filters in pushed] == [False, False, True, True]
 
 
+def test_dossier_entries_are_combined_before_the_last_shuffle_and_listed_after_it(
+    spark, awkward, written_plans
+):
+    JOBS["worker_dossiers"](spark, awkward)
+    after, before = written_plans[-1].split("Exchange", maxsplit=1)
+    assert "collect_list" in after and "collect_list" not in before
+    assert after.count("Sort [") == 1 and "HashAggregate" not in after
+    assert "partial_count" in before and "partial_min" in before and "Join" not in before
+
+
 def test_refused_tenants_are_taken_out_without_a_join(spark, tables, plans_at_scale):
     data = tables(folder_report=[folder_document(), folder_document(tenant="sur", flog="ayer")])
     assert JOBS["folder_settlements"](spark, data).count() == 1

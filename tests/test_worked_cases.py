@@ -610,6 +610,20 @@ def test_job_gives_the_rows_worked_out_by_hand(outcome, name):
     assert outcome() == CASES[name][2]
 
 
+def test_a_generic_ruts_dossier_ignores_copies_and_rows_without_a_worker(spark, tables):
+    names = [None, "finiquito.pdf", *(f"{n}.pdf" for n in range(200))]
+    folders = [folder_document(rut=rut, nombre_documento=n) for rut in ("1-9", None) for n in names]
+    data = tables(
+        folder_report=folders * 2,
+        roster_report=[listing(instalacion=None), listing(rut=" ")] * 200,
+        contract_report=[hire(rut_trabajador=None)],
+        result_posts=[post(1, "portal", result(), result(rut="2-7"), result(rut=None))] * 2,
+    )
+    assert tuples(JOBS["worker_dossiers"](spark, data)) == [
+        ("1-9", [("norte", None)], [], [("norte", "finiquito", 202, 1, NOON)])
+    ]
+
+
 def test_a_strict_code_audit_names_the_commonest_miss(spark, tables):
     data = tables(contract_report=[hire(afecto_a="9"), hire(afecto_a="9")])
     with pytest.raises(ValueError, match="afecto_a = '9'"):

@@ -12,6 +12,7 @@ from tramita.plans.portal.documents import read_documents
 from tramita.plans.portal.pending import DOCUMENT_KEY, document_attempts, document_uploads
 from tramita.plans.results.ledger import read_attempts_with_posted
 from tramita.plans.results.posts import read_portal_results
+from tramita.session import session_defaults
 from tramita.sources.store import Store, Table
 from tramita.sources.tables import read_table
 
@@ -38,8 +39,13 @@ def worker_dossiers(
         _portals(spark, data_dir, recorded),
     ]
     lists = [F.sort_array(F.collect_list(n)).alias(n) for n in ("sites", "filings", "portals")]
-    dossiers = stack(entries).groupBy("worker_key").agg(*lists)
-    return Store(spark, output).publish(Table("dossiers", dossiers.schema), dossiers)
+    # A worker's few entries lie in different tasks. Gathered there first, each would be shuffled
+    # as a list of one and two empty lists.
+    together = stack(entries).repartition("worker_key").sortWithinPartitions("worker_key")
+    dossiers = together.groupBy("worker_key").agg(*lists)
+    # Otherwise both steps of the aggregation would each sort the task's rows again.
+    with session_defaults(spark, {"spark.sql.execution.replaceHashWithSortAgg": "true"}):
+        return Store(spark, output).publish(Table("dossiers", dossiers.schema), dossiers)
 
 
 def _filings(spark: SparkSession, data_dir: str, ledger: str | None) -> DataFrame:
