@@ -19,7 +19,7 @@ from tramita.plans.results.recording import REFUSED_POSTS, record_hire_results
 from tramita.sources.files import Folder
 from tramita.sources.schemas import SCHEMAS
 from tramita.sources.scratch import scratch_path
-from tramita.sources.store import Store
+from tramita.sources.store import Load, Store
 from tramita.streaming import documents, results, runner, sql
 from tramita.streaming.seen import SeenRows
 
@@ -139,6 +139,26 @@ def test_rows_with_a_malformed_time_are_quarantined(spark, awkward, output):
     assert tuples(quarantined, "raw_flog") == sorted((flog,) for flog in MALFORMED_TIMES * 2)
 
 
+def test_the_quarantine_reads_only_malformed_rows_and_keeps_copies(
+    spark, tables, monkeypatch, output
+):
+    def count_and_write(load, written):
+        read.update({table.name: rows_read(rows) for table, rows in written.items()})
+        write(load, written)
+
+    write, read = Load.write, {}
+    monkeypatch.setattr(Load, "write", count_and_write)
+    # The unreadable log time is made up for the test.
+    odd = [folder_document(flog="ayer", rut=None), folder_document(flog=None)]
+    folders = [folder_document(rut=rut) for rut in (None, "1-9", "2-7")]
+    data = tables(folder_report=[*odd, *folders] * 2)
+    records = documents.stream_documents_to_file(spark, data, output=output)
+    quarantined = Store(spark, output).read_all(documents.MALFORMED_ROWS)
+    assert tuples(records, "worker_key") == [(None,), ("1-9",), ("2-7",)]
+    assert tuples(quarantined, "rut", "raw_flog") == [(None, "ayer")] * 2
+    assert (read["quarantine"], read["records"]) == (2, 3)
+
+
 def test_batch_jobs_and_the_stream_share_one_ledger(spark, tables, output):
     data = tables(result_posts=[post(1, "alta", result())])
     record_hire_results(spark, data, ledger=output)

@@ -38,16 +38,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared.rstrip('/')}/tramita-{context.applicationId}/{name}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Write rows to scratch and read them back, in their own session or in ``spark``.
 
     This cuts the lineage, and tells the optimizer the true size of the rows. A micro-batch that is
     read back in the main session can be used repeatedly without touching the stream's state, and
     with adaptive execution, which stateful streams lack.
+
+    A filter on the column ``partition_by``, which comes back last, opens only its own rows' files.
     """
     spark = spark or rows.sparkSession
     step = _Step(spark)
-    rows.write.options(**DATA_FILES_ONLY).parquet(step.path)
+    rows.write.options(**DATA_FILES_ONLY).parquet(step.path, partitionBy=partition_by)
     if releases := _releases.get():
         releases.callback(step.release)
     return spark.read.schema(rows.schema).parquet(escape_glob(step.path))

@@ -99,13 +99,13 @@ def stream_documents_to_file(
         report.screened(stream_table(spark, data_dir, report.table, files_per_batch))
         for report in DOCUMENT_REPORTS
     )
-    flog = F.col("flog")
+    flog, malformed = F.col("flog"), F.col("malformed")
     seen = SeenRows(store, day=flog.cast("date"))
 
     def append(batch: DataFrame, load: Load) -> None:
-        with staged(batch, spark) as rows:
-            new, _ = seen.add(_filing_records(rows.where(flog.isNotNull()), catalogue), load.batch)
-            load.write({FILING_RECORDS: new, MALFORMED_ROWS: rows.where(flog.isNull())})
+        with staged(batch.withColumn("malformed", flog.isNull()), spark, "malformed") as rows:
+            new, _ = seen.add(_filing_records(rows.where(~malformed), catalogue), load.batch)
+            load.write({FILING_RECORDS: new, MALFORMED_ROWS: rows.where(malformed)})
 
     catch_up(screened.drop("landed_at"), store, append)
     return store.read_all(FILING_RECORDS)

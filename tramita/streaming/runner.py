@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -91,16 +92,21 @@ def _local_settings(spark: SparkSession) -> dict[str, object]:
 
 
 @contextmanager
-def staged(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+def staged(batch: DataFrame, spark: SparkSession, flag: str | None = None) -> Iterator[DataFrame]:
     """A micro-batch read back in ``spark``. Within the block, more rows make more tasks.
 
     One batch may hold a table's whole history. Left alone, Spark would give a task millions of its
     rows, and shuffle them into a fixed number of partitions.
+
+    The rows are stored apart by the boolean column ``flag``, so that each part is read alone.
     """
     small_files = {"spark.sql.files.maxRecordsPerFile": ROWS_PER_FILE}
-    with session_settings(batch.sparkSession, small_files):
-        rows = materialize(batch, spark)
-    partitions = max(len(rows.inputFiles()), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A task that may open more files than a flag has values doesn't sort its rows to write them.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": 4}
+    with session_settings(batch.sparkSession, small_files | unsorted):
+        rows = materialize(batch, spark, partition_by=flag)
+    part_files = Counter(path.rpartition("/")[0] for path in rows.inputFiles())
+    partitions = max([*part_files.values(), int(spark.conf.get("spark.sql.shuffle.partitions"))])
     small_tasks = {
         "spark.sql.files.maxPartitionBytes": TASK_BYTES,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
